@@ -45,3 +45,17 @@ def first_match(text: Column | str, pattern: str, group: int = 1) -> Column:
 def without_code_fences(text: Column | str) -> Column:
     """A language model's answer without the Markdown fences around its SQL."""
     return strip(F.replace(F.replace(text, F.lit("```sql")), F.lit("```")))
+
+
+def first_filled(texts: Column) -> Column:
+    """The first of an array's texts that is neither null nor empty."""
+    return F.get(F.filter(texts, lambda text: text != ""), 0)
+
+
+def first_line_with(lines: Column, marker: str) -> Column:
+    return F.get(F.filter(lines, lambda line: line.contains(marker)), 0)
+
+
+def longest_line(lines: Column) -> Column:
+    """The line with the most code points, the earliest on a tie."""
+    return F.reduce(lines, F.lit(""), lambda best, line: F.when(F.length(line) > F.length(best), line).otherwise(best))

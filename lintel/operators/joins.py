@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_LANE = 500
+MAX_LANES = 4096
+
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on equal keys, null being a key like any other, and keep the key columns of ``rows``.
@@ -24,3 +27,15 @@ def look_up(rows: DataFrame, key: Column, mapping: DataFrame, name: str, default
     """Add the column ``name``: the value that a two-column (key, value) table holds for ``key``, or ``default``."""
     found = rows.join(mapping.toDF("_key", "_value"), key == F.col("_key"), "left")
     return found.withColumn(name, F.coalesce("_value", default)).drop("_key", "_value")
+
+
+def join_in_lanes(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str, left_id: Column) -> DataFrame:
+    """An inner join whose output is far larger than its input, which adaptive execution would not notice.
+
+    Both sides carry the column ``size``, the number of rows of the key. A large key's left rows are dealt into
+    lanes by their id and its right rows are repeated in every lane, so that many tasks share the output.
+    """
+    lanes = F.least(F.ceil(F.col(size) / ROWS_PER_LANE), F.lit(MAX_LANES))
+    dealt = left.withColumn("_lane", F.pmod(F.xxhash64(left_id), lanes))
+    repeated = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop(size)
+    return dealt.join(repeated, [*keys, "_lane"]).drop("_lane")

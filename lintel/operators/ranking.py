@@ -1,4 +1,4 @@
-"""Top-k selections in which no task ever sees more than k rows per group from another."""
+"""Top-k selections and numbering that never sort a whole group in one task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lintel.operators.frames import materialise
+from lintel.operators.joins import attach
+
 
 def top(rows: DataFrame, k: int, *order: Column | str) -> DataFrame:
     """The first ``k`` rows in the given order, with their ``rank`` from 1 as the first column."""
@@ -21,3 +24,12 @@ def top_per_group(rows: DataFrame, keys: Sequence[Column | str], k: int, *order:
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).filter(F.col("rank") <= k)
+
+
+def with_position(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add each row's ``position`` from 1 in its group. A large group is numbered in ranges, by many tasks."""
+    ranges = materialise(rows.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("count")
+    offsets = ranges.groupBy(*keys, "_range").count().select(*keys, "_range", before.alias("_before"))
+    position = F.col("_before") + F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(order))
+    return attach(ranges, offsets, [*keys, "_range"]).select(*rows.columns, position.alias("position"))

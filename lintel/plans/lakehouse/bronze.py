@@ -12,8 +12,7 @@ from lintel.functions.basics import constant, digest
 from lintel.operators.frames import measured, spread, with_columns_once
 from lintel.operators.joins import attach
 from lintel.schemas import RAW_FIELDS
-from lintel.sources.inputs import read_table
-from lintel.sources.landing import read_landing_folder
+from lintel.sources.landing import landing_path, read_landing
 from lintel.sources.warehouse import Warehouse
 
 BRONZE_TABLE = "bronze_properties"
@@ -76,18 +75,17 @@ def refused_files(files: DataFrame) -> DataFrame:
 
 
 def load_bronze(
-    spark: SparkSession,
-    landing_folder: str,
+    landing: str,
     warehouse: Warehouse,
     headers: Mapping[str, Sequence[str]] = PLAIN_HEADERS,
     keep: Sequence[str] = ("file_id",),
     **notes: str,
 ) -> DataFrame:
     """Replace the bronze table with the records of a landing folder, and list the files that were refused."""
-    files = read_landing_folder(spark, landing_folder)
+    files = read_landing(warehouse.spark, landing)
     warehouse.table(REFUSED_FILES_TABLE).overwrite(refused_files(files))
     schema = ", ".join([*(f"{name} {dict(files.dtypes)[name]}" for name in keep), *(f"{f} string" for f in headers)])
-    return warehouse.table(BRONZE_TABLE, schema=schema).overwrite(file_records(files, headers, keep), **notes)
+    return warehouse.table(BRONZE_TABLE, schema=schema).overwrite(file_records(spread(files), headers, keep), **notes)
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -116,7 +114,17 @@ def check_files(files: DataFrame) -> DataFrame:
     )
 
 
+def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the bronze table with the six listing fields of every landed CSV file, united by column name."""
+    return load_bronze(landing_path(spark, data_dir), Warehouse.of(spark))
+
+
+def bronze_load_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the bronze table using the portals' own column names, so that they keep rooms, prices and addresses."""
+    return load_bronze(landing_path(spark, data_dir), Warehouse.of(spark), PORTAL_HEADERS, keep=("file_id", "source"))
+
+
 def landing_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every archived delivery's format and header, and spot files that were delivered twice."""
-    findings = check_files(spread(read_table(spark, data_dir, "landing_files")))
+    """Check every landed file's format and header, and spot files that were delivered twice."""
+    findings = check_files(spread(read_landing(spark, landing_path(spark, data_dir))))
     return Warehouse.of(spark).table("landing_file_check").overwrite(findings)

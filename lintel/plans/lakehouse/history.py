@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,17 +24,30 @@ ADS_PER_RANGE = 2**22
 AD_RANGES = 1024
 
 
+class Batch(NamedTuple):
+    month: str
+    size: int
+    condition: str
+
+    @property
+    def name(self) -> str:
+        """A month that has grown since it was last offered is a new batch."""
+        return f"{self.month}:{self.size}"
+
+
 def ad_range() -> Column:
     """The partition of a per-ad table, so that a merge rewrites only the ranges that a batch touches."""
     return F.pmod(F.expr(f"ad_id div {ADS_PER_RANGE}"), F.lit(AD_RANGES)).cast("int").alias("ad_range")
 
 
-def monthly_batches(rows: DataFrame, moment: str) -> Iterator[tuple[str, DataFrame]]:
-    """The rows of each calendar month under its name, as range filters that skip other months' files."""
-    for month in _months(rows, moment):
+def monthly_batches(rows: DataFrame, moment: str) -> list[Batch]:
+    """One batch per calendar month, as a range filter that skips other months' files. No rows make one empty batch."""
+    batches = []
+    for month, size in sorted(rows.groupBy(month_of(moment)).count().collect()):
         start = date.fromisoformat(f"{month}-01")
         end = (start + timedelta(days=31)).replace(day=1)
-        yield month, rows.filter(f"{moment} >= TIMESTAMP_NTZ'{start}' AND {moment} < TIMESTAMP_NTZ'{end}'")
+        batches.append(Batch(month, size, f"{moment} >= TIMESTAMP_NTZ'{start}' AND {moment} < TIMESTAMP_NTZ'{end}'"))
+    return batches or [Batch("none", 0, "false")]
 
 
 def _months(rows: DataFrame, moment: str) -> list[str]:
@@ -102,18 +115,22 @@ def _combine_ads(states: DataFrame) -> DataFrame:
     )
 
 
-def upsert_ads(delivery: DataFrame, batch: str, aliases: DataFrame, warehouse: Warehouse) -> None:
-    """Merge a delivery of raw records into the table of each ad's latest valid state.
+def valid_sightings(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The records that have an ad number and pass silver's rules, cleaned by them."""
+    keep = ["record_id", *AD_KEY, "scraped_at", "landed_at"]
+    return clean(raw.filter("ad_id IS NOT NULL"), aliases, keep).withColumn("landed_month", month_of("landed_at"))
+
+
+def upsert_ads(sightings: DataFrame, batch: str, warehouse: Warehouse) -> None:
+    """Merge a batch of valid sightings into the table of each ad's latest state.
 
-    The valid records are first added to a ledger that drops those it already holds, and only what the ledger
+    The sightings are first added to a ledger that drops those it already holds, and only what the ledger
     took is merged. So batches may overlap, repeat or come in any order, and a run that stops between the two
     steps finishes the second when it is started again.
     """
     ledger, ads = warehouse.table("ad_sightings", "landed_month"), warehouse.table("silver_ads", "ad_range")
     if ads.has_batch(batch):
         return
-    identified = delivery.filter(F.col("ad_id").isNotNull()).withColumn("landed_month", month_of("landed_at"))
-    sightings = clean(identified, aliases, keep=["record_id", *AD_KEY, "scraped_at", "landed_month"])
     ledger.append_unseen(sightings, "record_id", batch)
     states = ledger.read_batch(batch).select(
         ad_range(),
@@ -158,40 +175,36 @@ def price_periods(raw: DataFrame) -> DataFrame:
     )
 
 
-def _combine_summaries(states: DataFrame) -> DataFrame:
-    totals = ("total_properties", "price_total", "priced", "area_total", "sized")
-    return states.groupBy("location", "property_type").agg(
-        *(F.sum(name).alias(name) for name in totals),
-        F.min("min_price").alias("min_price"),
-        F.max("max_price").alias("max_price"),
-    )
-
+def merge_into_summary(listings: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
+    """Merge one month's listings into the stored sums and extremes per location and type.
 
-def merge_into_summary(listings: DataFrame, batch: str, warehouse: Warehouse) -> None:
-    """Add a batch of new listings to the stored sums and extremes per location and type, once."""
-    states = listings.select(
-        "location",
-        "property_type",
-        F.lit(1).alias("total_properties"),
-        exact("price").alias("price_total"),
-        F.col("price").isNotNull().cast("int").alias("priced"),
-        exact("area").alias("area_total"),
-        F.col("area").isNotNull().cast("int").alias("sized"),
-        F.col("price").alias("min_price"),
-        F.col("price").alias("max_price"),
+    The sums are kept per month, and the fuller of two versions of a month wins. So a month can be offered
+    again when late listings have arrived, and is still counted once.
+    """
+    keys = ["location", "property_type", "month"]
+    sums = F.struct(
+        F.count("*").alias("rows"),
+        F.sum(exact("price")).alias("price_total"),
+        F.count("price").alias("priced"),
+        F.sum(exact("area")).alias("area_total"),
+        F.count("area").alias("sized"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+    changes = listings.filter(batch.condition).withColumn("month", F.lit(batch.month)).groupBy(keys)
+    warehouse.table("gold_running_summary").merge(
+        changes.agg(sums.alias("sums")), lambda rows: rows.groupBy(keys).agg(F.max("sums").alias("sums")), batch.name
     )
-    warehouse.table("gold_running_summary").merge(states, _combine_summaries, batch)
 
 
 def current_summary(warehouse: Warehouse) -> DataFrame:
-    return warehouse.table("gold_running_summary").read().select(
-        "location",
-        "property_type",
-        "total_properties",
-        mean_of("price_total", "priced").alias("avg_price"),
-        mean_of("area_total", "sized").alias("avg_area"),
-        "min_price",
-        "max_price",
+    months = warehouse.table("gold_running_summary").read()
+    return months.groupBy("location", "property_type").agg(
+        F.sum("sums.rows").alias("total_properties"),
+        mean_of(F.sum("sums.price_total"), F.sum("sums.priced")).alias("avg_price"),
+        mean_of(F.sum("sums.area_total"), F.sum("sums.sized")).alias("avg_area"),
+        F.min("sums.min_price").alias("min_price"),
+        F.max("sums.max_price").alias("max_price"),
     )
 
 
@@ -212,8 +225,9 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each ad's latest valid state by merging in each month's deliveries; late rows never overwrite newer ones."""
     raw, aliases = read_table(spark, data_dir, "raw_listings"), read_table(spark, data_dir, "place_aliases")
     warehouse = Warehouse.of(spark)
-    for month, delivery in monthly_batches(raw, "landed_at"):
-        upsert_ads(delivery, month, aliases, warehouse)
+    sightings = valid_sightings(raw, aliases)
+    for batch in monthly_batches(raw, "landed_at"):
+        upsert_ads(sightings.filter(batch.condition), batch.name, warehouse)
     return current_ads(warehouse)
 
 
@@ -225,7 +239,7 @@ def ad_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the location and type summary current by merging in each month's listings instead of rebuilding it."""
-    warehouse = Warehouse.of(spark)
-    for month, listings in monthly_batches(read_table(spark, data_dir, "listings"), "listed_at"):
-        merge_into_summary(listings, month, warehouse)
+    listings, warehouse = read_table(spark, data_dir, "listings"), Warehouse.of(spark)
+    for batch in monthly_batches(listings, "listed_at"):
+        merge_into_summary(listings, batch, warehouse)
     return current_summary(warehouse)

@@ -11,10 +11,9 @@ from lintel.functions.text import strip
 from lintel.operators.frames import spread
 from lintel.operators.joins import look_up
 from lintel.plans.lakehouse.silver import passes, with_canonical_location
-from lintel.schemas import RAW_FIELDS
+from lintel.schemas import PLACEHOLDER, RAW_FIELDS
 from lintel.sources.inputs import read_table
 
-PLACEHOLDER = "N/A"
 # 2^14 registers give a standard error below 1% in at most 8 KB per sketch.
 SKETCH_PRECISION = 14
 

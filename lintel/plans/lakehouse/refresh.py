@@ -10,6 +10,8 @@ from lintel.plans.lakehouse.gold import publish_gold
 from lintel.plans.lakehouse.silver import SILVER_TABLE, to_silver
 from lintel.schemas import SILVER_SCHEMA
 from lintel.sources import files
+from lintel.sources.inputs import read_table
+from lintel.sources.landing import landing_path
 from lintel.sources.warehouse import Warehouse
 
 
@@ -25,10 +27,16 @@ def refine_bronze(warehouse: Warehouse, aliases: DataFrame) -> DataFrame:
     return publish_gold(silver_rows, warehouse, built_from=silver.stamp())
 
 
-def refresh_lakehouse(spark: SparkSession, landing_folder: str, aliases: DataFrame, warehouse: Warehouse) -> DataFrame:
+def refresh_lakehouse(landing: str, aliases: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load the landed files into bronze, clean them into silver, publish gold, and return the location summary."""
-    landed = files.fingerprint(spark, landing_folder)
+    landed = files.fingerprint(warehouse.spark, landing)
     if warehouse.table(BRONZE_TABLE).notes().get("built_from") != landed:
-        load_bronze(spark, landing_folder, warehouse, built_from=landed)
+        load_bronze(landing, warehouse, built_from=landed)
     refine_bronze(warehouse, aliases)
     return warehouse.table("gold_location_summary").read().orderBy(F.desc("total_properties"), "location")
+
+
+def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole refresh from landed files to the five gold tables, resuming after a stop."""
+    aliases = read_table(spark, data_dir, "place_aliases")
+    return refresh_lakehouse(landing_path(spark, data_dir), aliases, Warehouse.of(spark))

@@ -3,6 +3,9 @@
 RAW_FIELDS = ("title", "price", "area", "location", "bedrooms", "bathrooms")
 RAW_FIELDS_SCHEMA = ", ".join(f"{field} string" for field in RAW_FIELDS)
 
+# What a scraper writes for a field that it couldn't find.
+PLACEHOLDER = "N/A"
+
 SILVER_FIELDS = ("title", "price", "area", "bedrooms", "bathrooms", "location")
 SILVER_SCHEMA = "title string, price bigint, area int, bedrooms int, bathrooms int, location string"
 

@@ -13,10 +13,13 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from lintel.sources.files import file_system, hadoop_path
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RUN_FOLDER = f"lintel-{uuid.uuid4().hex}"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -24,10 +27,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state lives on disk instead of the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording a Python call site for every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -60,7 +59,17 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared scratch folder that nothing has used yet."""
-    return f"{scratch_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made. Results that were read from them become unusable."""
+    folder = hadoop_path(spark, _run_folder(spark))
+    file_system(spark, folder).delete(folder, True)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    return f"{scratch_root(spark).rstrip('/')}/{_RUN_FOLDER}"
 
 
 def side_by_side(

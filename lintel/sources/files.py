@@ -4,35 +4,49 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
-def _file_system(spark: SparkSession, path: str):
-    return _path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
+def file_system(spark: SparkSession, path: JavaObject) -> JavaObject:
+    return path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    target = hadoop_path(spark, path)
+    return file_system(spark, target), target
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, target = _locate(spark, path)
+    return system.exists(target)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    return _file_system(spark, path).isDirectory(_path(spark, path))
+    system, target = _locate(spark, path)
+    return system.isDirectory(target)
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match a glob, in ascending order."""
-    found = _file_system(spark, pattern).globStatus(_path(spark, pattern))
-    return [status.getPath().getName() for status in found or ()]
+    system, target = _locate(spark, pattern)
+    return [status.getPath().getName() for status in system.globStatus(target) or ()]
 
 
 def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
-    found = _file_system(spark, pattern).globStatus(_path(spark, pattern))
+    system, target = _locate(spark, pattern)
+    found = system.globStatus(target)
     return found[len(found) - 1].getPath().getName() if found else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    stream = _file_system(spark, path).open(_path(spark, path))
+    system, target = _locate(spark, path)
+    stream = system.open(target)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:
@@ -41,7 +55,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new file appear whole or not at all. An existing file is never replaced."""
-    system, target, draft = _file_system(spark, path), _path(spark, path), _path(spark, f"{path}.{uuid.uuid4().hex}")
+    system, target = _locate(spark, path)
+    draft = target.suffix(f".{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))
@@ -51,13 +66,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job in the meantime")
 
 
-def all_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder; contents are read only if the ``content`` column is used."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def all_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Every file at or below the paths; contents are read only if the ``content`` column is used."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A token that changes when a file at or below ``path`` is added, removed or rewritten."""
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A token that changes when a file at or below the paths is added, removed or rewritten."""
     stamp = F.xxhash64("path", "length", "modificationTime")
-    files, mixed = all_files(spark, path).agg(F.count("*"), F.bit_xor(stamp)).first()
+    files, mixed = all_files(spark, *paths).agg(F.count("*"), F.bit_xor(stamp)).first()
     return f"{files}:{mixed}"

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lintel.schemas import INPUT_SCHEMAS
 from lintel.sources import files
 
-BATCH_BYTES = 16 * 2**30
+BATCH_BYTES_SETTING = "spark.lintel.stream.batchBytes"
+BATCH_BYTES = 64 * 2**30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,15 +19,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def file_stream_options(files_per_batch: int | None = None) -> dict[str, str | int]:
+def inputs_stamp(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A token that changes when any of these tables does, by which a job knows that its output is still current."""
+    return files.fingerprint(spark, *(table_path(data_dir, name) for name in names))
+
+
+def file_stream_options(spark: SparkSession) -> dict[str, str]:
     """Cut a backlog into batches of bounded size, and never skip a file for having an old modification time."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
-    return {**limit, "maxFileAge": "36500d"}
+    return {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)), "maxFileAge": "36500d"}
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow an input table as a stream: every Parquet file that lands in it is read once."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(**file_stream_options(files_per_batch))
-    path = table_path(data_dir, name)
+def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    reader = spark.readStream.schema(schema).options(**file_stream_options(spark))
     # The file source watches a folder or a glob, so a table that is one file is named by a glob.
     return reader.parquet(path if files.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Follow an input table as a stream: every Parquet file that lands in it is read once."""
+    return stream_parquet(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])

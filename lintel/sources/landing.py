@@ -4,8 +4,10 @@ Each scraper has a subfolder named after its portal. A file is called ``<file_id
 ``17@20250131T081500@cardsite_4.csv``, so that a second delivery under the same name is a file of its own.
 A file with a plain name is accepted too: its id is a hash of its path and it landed when it was last modified.
 
-Scrapers write small files with headers of their own, so each file is read whole as one row. For a few large
-files use :func:`lintel.sources.csv.read_csv` and :func:`lintel.sources.csv.unite` instead.
+Scrapers write small files with headers of their own, so each file is read whole as one row. Millions of small
+files are slow to list, so they may also be handed over packed into a Parquet table with those same rows; a
+path that ends in ``.parquet`` is read that way. For a few large files use :func:`lintel.sources.csv.read_csv`
+and :func:`lintel.sources.csv.unite` instead.
 """
 
 from __future__ import annotations
@@ -13,14 +15,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.schemas import INPUT_SCHEMAS
 from lintel.sources import files
-from lintel.sources.inputs import file_stream_options
+from lintel.sources.inputs import file_stream_options, stream_parquet, table_path
 
 LANDED_AT_FORMAT = "yyyyMMdd'T'HHmmss"
 _DELIVERY_NAME = r"^(?:([0-9]{1,19})@([0-9]{8}T[0-9]{6})@)?(.*)"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
+def landing_path(spark: SparkSession, data_dir: str) -> str:
+    """The ``landing`` folder of a data folder or, if there is none, its packed ``landing_files`` table."""
+    folder = f"{str(data_dir).rstrip('/')}/landing"
+    return folder if files.is_folder(spark, folder) else table_path(data_dir, "landing_files")
+
+
 def _as_deliveries(binary_files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     number, stamp, file_name = (F.regexp_extract(name, _DELIVERY_NAME, group) for group in (1, 2, 3))
@@ -34,12 +43,16 @@ def _as_deliveries(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """One row per landed file: ``file_id, source, file_name, landed_at, content``."""
-    return _as_deliveries(files.all_files(spark, folder))
+    if path.endswith(".parquet"):
+        return spark.read.schema(INPUT_SCHEMAS["landing_files"]).parquet(path)
+    return _as_deliveries(files.all_files(spark, path))
 
 
-def watch_landing_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_landing(spark: SparkSession, path: str) -> DataFrame:
     """The same rows as a stream, each file once."""
+    if path.endswith(".parquet"):
+        return stream_parquet(spark, path, INPUT_SCHEMAS["landing_files"])
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return _as_deliveries(reader.options(**file_stream_options(files_per_batch)).load(folder))
+    return _as_deliveries(reader.options(**file_stream_options(spark)).load(path))

@@ -1,4 +1,4 @@
-"""Where jobs keep their tables.
+"""Where jobs keep their tables: plain Parquet folders, written by Spark and then published.
 
 Every write goes to a new folder and becomes visible through a small numbered manifest that is written
 last. A reader therefore sees the old table or the new one, a stopped job leaves nothing half done, and
@@ -22,11 +22,19 @@ from lintel.sources import files
 
 WAREHOUSE_SETTING = "spark.lintel.warehouse"
 
+Manifest = dict[str, Any]
+
 
 class SchemaMismatch(ValueError):
     """Rows were offered to a table whose columns or types are different."""
 
 
+def check_schema(rows: DataFrame, expected: str | StructType) -> None:
+    wanted = StructType.fromDDL(expected) if isinstance(expected, str) else expected
+    if rows.schema.simpleString() != wanted.simpleString():
+        raise SchemaMismatch(f"expected {wanted.simpleString()}, got {rows.schema.simpleString()}")
+
+
 class Versions:
     """The numbered manifests of one table or export."""
 
@@ -34,13 +42,14 @@ class Versions:
         self.spark = spark
         self.path = path
 
-    def latest(self) -> dict[str, Any] | None:
+    def latest(self) -> Manifest:
+        """The current manifest; empty if nothing has been published."""
         name = files.last_matching_name(self.spark, f"{self.path}/versions/*.json")
-        return json.loads(files.read_text(self.spark, f"{self.path}/versions/{name}")) if name else None
+        return json.loads(files.read_text(self.spark, f"{self.path}/versions/{name}")) if name else {}
 
-    def current(self) -> dict[str, Any]:
+    def current(self) -> Manifest:
         manifest = self.latest()
-        if manifest is None:
+        if not manifest:
             raise FileNotFoundError(f"nothing has been written to {self.path} yet")
         return manifest
 
@@ -50,19 +59,13 @@ class Versions:
     def folder(self, load: str) -> str:
         return f"{self.path}/data/{load}"
 
-    def publish(self, manifest: dict[str, Any], previous: dict[str, Any] | None) -> None:
+    def publish(self, manifest: Manifest, previous: Manifest) -> None:
         """Make ``manifest`` the current version; fails if another writer has already followed ``previous``."""
-        number = previous["version"] + 1 if previous else 1
+        number = previous.get("version", 0) + 1
         text = json.dumps({**manifest, "version": number})
         files.create_text(self.spark, f"{self.path}/versions/{number:010d}.json", text)
 
 
-def check_schema(rows: DataFrame, expected: str | StructType) -> None:
-    wanted = StructType.fromDDL(expected) if isinstance(expected, str) else expected
-    if rows.schema.simpleString() != wanted.simpleString():
-        raise SchemaMismatch(f"expected {wanted.simpleString()}, got {rows.schema.simpleString()}")
-
-
 class Table:
     """A Parquet table, optionally divided by one column of dates, months or numbers, with one writer at a time."""
 
@@ -73,15 +76,10 @@ class Table:
         self.versions = Versions(spark, path)
 
     def exists(self) -> bool:
-        return self.versions.latest() is not None
+        return bool(self.versions.latest())
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or those of an earlier version."""
-        if version is None:
-            manifest = self.versions.current()
-        else:
-            manifest = json.loads(files.read_text(self.spark, f"{self.versions.path}/versions/{version:010d}.json"))
-        return self._scan(manifest, manifest["folders"])
+    def read(self) -> DataFrame:
+        return self._scan(self.versions.current())
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one appended batch added."""
@@ -94,18 +92,20 @@ class Table:
         return self.versions.current()["load"]
 
     def notes(self) -> dict[str, Any]:
-        return (self.versions.latest() or {}).get("notes", {})
+        return self.versions.latest().get("notes", {})
 
     def partitions(self) -> set[str]:
-        return {_partition_of(folder) for folder in (self.versions.latest() or {}).get("folders", ())}
+        return {_partition_of(folder) for folder in self.versions.latest().get("folders", ())}
 
     def has_batch(self, batch: str) -> bool:
-        return batch in (self.versions.latest() or {}).get("batches", ())
+        return batch in self.versions.latest().get("batches", ())
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace the table and return it as stored."""
-        manifest = self._write(rows, self.versions.latest(), kept=[], batches={}, notes=notes)
-        return self._scan(manifest, manifest["folders"])
+        previous = self.versions.latest()
+        manifest = {**self._write(rows), "batches": {}, "notes": notes}
+        self.versions.publish(manifest, previous)
+        return self._scan(manifest)
 
     def refresh(self, built_from: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Overwrite the table with ``build()`` unless it was already built from the same inputs."""
@@ -113,75 +113,66 @@ class Table:
             return self.read()
         return self.overwrite(build(), built_from=built_from)
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add rows. A named batch is added once, however often it is offered."""
-        previous = self._open_batch(rows, batch)
-        if batch not in previous["batches"]:
-            self._write(rows, previous, previous["folders"], previous["batches"], batch=batch)
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add a batch of rows once, however often it is offered."""
+        if previous := self._awaiting(rows, batch):
+            self._commit(rows, batch, previous)
 
     def append_unseen(self, rows: DataFrame, key: str, batch: str) -> None:
         """Add the rows whose ``key`` isn't stored yet, once each. Rows that share a key must be copies.
 
-        Copies fall in the same partition, so only the keys of the partitions that the batch touches are
-        read, and the cost follows the batch rather than the table.
+        Copies fall in the same partition, so only the partitions and the range of keys that the batch touches
+        are read, and the cost follows the batch rather than the table.
         """
-        previous = self._open_batch(rows, batch)
-        if batch in previous["batches"]:
+        if not (previous := self._awaiting(rows, batch)):
             return
-        with cached(rows.distinct()) as fresh:
-            if previous["folders"]:
-                stored = self._scan(previous, self._touched_folders(previous, fresh))
-                fresh = fresh.join(stored.select(key), key, "left_anti").select(*rows.columns)
-            self._write(fresh, previous, previous["folders"], previous["batches"], batch=batch)
+        if not previous["folders"]:
+            self._commit(rows.distinct(), batch, previous)
+            return
+        with cached(rows):
+            touched, first_key, last_key = self._touched(previous, rows, f"min({key})", f"max({key})")
+            stored = self._scan(previous, touched).select(key).filter(F.col(key).between(first_key, last_key))
+            self._commit(rows.distinct().join(stored, key, "left_anti").select(rows.columns), batch, previous)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str) -> None:
         """Fold a batch into the table, once, rewriting only the partitions that it touches.
 
-        ``combine`` reduces rows of the table's shape to one per key; it is applied to the batch, and then
-        to the result together with the stored rows.
+        ``combine`` reduces rows of the table's shape to one per key; it gets the changes together with the
+        stored rows.
         """
-        changes = combine(changes)
-        previous = self._open_batch(changes, batch)
-        if batch in previous["batches"]:
-            return
-        if not (previous["folders"] and self.partition_by):
-            merged = combine(self._scan(previous, previous["folders"]).unionByName(changes))
-            self._write(merged, previous, [], previous["batches"], batch=batch)
+        if not (previous := self._awaiting(changes, batch)):
             return
-        with cached(changes):
-            touched = self._touched_folders(previous, changes)
-            merged = combine(self._scan(previous, touched).unionByName(changes))
-            self._write(merged, previous, sorted({*previous["folders"]} - {*touched}), previous["batches"], batch=batch)
 
-    def _open_batch(self, rows: DataFrame, batch: str | None) -> dict[str, Any]:
-        previous = self.versions.latest()
-        if previous is None:
-            return {"version": 0, "schema": rows.schema.jsonValue(), "folders": [], "batches": {}}
+        def rewrite(folders: list[str]) -> None:
+            merged = combine(changes.unionByName(self._scan(previous, folders)) if folders else changes)
+            self._commit(merged, batch, previous, replaced=set(folders))
+
+        if previous["folders"] and self.partition_by:
+            with cached(changes):
+                rewrite(*self._touched(previous, changes))
+        else:
+            rewrite(previous["folders"])
+
+    def _awaiting(self, rows: DataFrame, batch: str) -> Manifest | None:
+        """The manifest that the batch has to follow, or ``None`` if the table already holds the batch."""
+        previous = self.versions.latest() or {"schema": rows.schema.jsonValue(), "folders": [], "batches": {}}
         check_schema(rows, StructType.fromJson(previous["schema"]))
-        return previous
+        return None if batch in previous["batches"] else previous
 
-    def _touched_folders(self, manifest: dict[str, Any], rows: DataFrame) -> list[str]:
-        if not self.partition_by:
-            return manifest["folders"]
-        values = {value for (value,) in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()}
-        return [folder for folder in manifest["folders"] if _partition_of(folder) in values]
+    def _touched(self, manifest: Manifest, rows: DataFrame, *aggregates: str) -> tuple:
+        """The stored folders of the partitions that the rows fall in, followed by the aggregates' values."""
+        values, *results = rows.selectExpr(f"collect_set(string({self.partition_by or 'NULL'}))", *aggregates).first()
+        return [folder for folder in manifest["folders"] if _partition_of(folder) in {None, *values}], *results
 
-    def _scan(self, manifest: dict[str, Any], folders: Collection[str]) -> DataFrame:
+    def _scan(self, manifest: Manifest, folders: Collection[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
+        folders = manifest["folders"] if folders is None else folders
         if not folders:
             return local_frame(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.versions.path}/data")
-        return reader.parquet(*map(self.versions.folder, folders)).select(*map(_quoted, schema.names))
-
-    def _write(
-        self,
-        rows: DataFrame,
-        previous: dict[str, Any] | None,
-        kept: list[str],
-        batches: dict[str, str],
-        batch: str | None = None,
-        notes: dict[str, Any] | None = None,
-    ) -> dict[str, Any]:
+        return reader.parquet(*map(self.versions.folder, folders)).selectExpr(*(f"`{name}`" for name in schema.names))
+
+    def _write(self, rows: DataFrame) -> Manifest:
         if self.schema:
             check_schema(rows, self.schema)
         load = self.versions.new_load()
@@ -193,24 +184,19 @@ class Table:
         else:
             rows.write.parquet(folder)
             written = [load]
-        manifest = {
-            "load": load,
-            "schema": rows.schema.jsonValue(),
-            "folders": kept + written,
-            "batches": {**batches, batch: load} if batch else batches,
-            "notes": notes or {},
-        }
-        self.versions.publish(manifest, previous)
-        return manifest
+        return {"load": load, "schema": rows.schema.jsonValue(), "folders": written}
 
-
-def _partition_of(folder: str) -> str | None:
-    value = folder.rpartition("=")[2]
-    return None if value == "__HIVE_DEFAULT_PARTITION__" else value
+    def _commit(self, rows: DataFrame, batch: str, previous: Manifest, replaced: Collection[str] = ()) -> None:
+        written = self._write(rows)
+        folders = [folder for folder in previous["folders"] if folder not in replaced] + written["folders"]
+        batches = {**previous["batches"], batch: written["load"]}
+        self.versions.publish({**written, "folders": folders, "batches": batches}, previous)
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def _partition_of(folder: str) -> str | None:
+    """The partition value of ``load=.../column=value``; ``None`` for a null value or an undivided table."""
+    value = folder.partition("/")[2].partition("=")[2]
+    return None if value in ("", "__HIVE_DEFAULT_PARTITION__") else value
 
 
 class Warehouse:
