@@ -68,7 +68,7 @@ def append_deliveries(raw: DataFrame, history: Table) -> None:
     stored = [date.fromisoformat(day) for day in history.partitions()]
     rows = raw.withColumn("ingest_date", day_of("landed_at")).filter(~F.col("ingest_date").isin(stored))
     if not (history.exists() and rows.isEmpty()):
-        history.append(rows)
+        history.append(rows, batch=f"after-{len(stored)}-deliveries")
 
 
 def delivery_report(history: DataFrame) -> DataFrame:
