@@ -105,8 +105,8 @@ def within(html: Column, selector: Selector) -> Column:
 def list_items(html: Column, selector: Selector) -> Column:
     """The items that are direct children of the matching lists."""
     child = F.lit(f"<(?i:li){_NAME_ENDS}{_REST_OF_TAG}{_LIST_ITEM_CONTENT}|{Selector().element()}")
-    children = F.flatten(F.transform(select_all(html, selector), lambda ul: F.regexp_extract_all(content(ul), child, 0)))
-    return F.filter(children, lambda element: element.rlike(rf"\A<(?i:li){_NAME_ENDS}"))
+    children = F.transform(select_all(html, selector), lambda found: F.regexp_extract_all(content(found), child, 0))
+    return F.filter(F.flatten(children), lambda element: element.rlike(rf"\A<(?i:li){_NAME_ENDS}"))
 
 
 def script_text(page: Column | str, selector: Selector) -> Column:

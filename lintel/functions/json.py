@@ -11,21 +11,25 @@ from lintel.functions.basics import let
 def document(text: Column) -> Column:
     """The text as a variant if it is exactly one complete JSON value.
 
-    Spark's parser stops after the first value and ignores what follows, so the text is parsed as the first
-    element of a list whose second element has to be reached.
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first
+    element of a list, whose second element, the text's checksum, has to be reached.
     """
-    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))), "$", "array<variant>")
-    return let(
-        pair,
-        lambda values: F.when(
-            (F.size(values) == 2) & (F.try_variant_get(F.get(values, 1), "$", "string") == "end"), F.get(values, 0)
-        ),
-    )
-
-
-def json_type(value: Column) -> Column:
-    """``OBJECT``, ``ARRAY``, ``STRING``, ``BOOLEAN``, ``VOID``, or ``BIGINT``, ``DECIMAL`` or ``DOUBLE``."""
-    return F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    seal = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+
+    def if_sealed(values: Column) -> Column:
+        return F.when(F.try_variant_get(values, "$[1]", "bigint") == seal, F.try_variant_get(values, "$[0]", "variant"))
+
+    return let(pair, if_sealed)
+
+
+def is_string(value: Column) -> Column:
+    return F.to_json(value).startswith('"')
+
+
+def integer(value: Column) -> Column:
+    """A value that is written as a whole number; null for any other, such as ``"7"`` or ``7.5``."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
 def members(value: Column) -> Column:

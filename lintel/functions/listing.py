@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,8 +54,10 @@ def types_named(lower_title: Column) -> Column:
 
 def is_ready(lower_title: Column, whole_words: bool = False) -> Column:
     """1 if the title has a readiness phrase, else 0. As a substring, ``rtm`` is also found in ``apartment``."""
-    phrases = "(?:" + "|".join(map(re.escape, READY_PHRASES)) + ")"
-    return F.when(lower_title.rlike(as_whole_words(phrases) if whole_words else phrases), 1).otherwise(0)
+    ready = reduce(or_, map(lower_title.contains, READY_PHRASES))
+    if whole_words:
+        ready &= lower_title.rlike(as_whole_words("(?:" + "|".join(map(re.escape, READY_PHRASES)) + ")"))
+    return F.when(ready, 1).otherwise(0)
 
 
 def price_per_sqm(price: Column | str = "price", area: Column | str = "area") -> Column:

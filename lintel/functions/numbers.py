@@ -7,46 +7,48 @@ from pyspark.sql import functions as F
 
 PLAIN_DECIMAL = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)\z"
 _SIGNED_DIGITS = r"\A *[+-]?[0-9]+ *\z"
+_POSITIVE_DIGITS = r"\A *\+?0*[1-9][0-9]* *\z"
+# Some digit other than 0, and at most one dot.
+_POSITIVE_AMOUNT = r"\A(?=[^1-9]*+[1-9])[^.]*+\.?+[^.]*+\z"
 
 # Bedroom values that stand for a single room.
 ONE_ROOM_WORDS = ("studio", "office")
 
 
-def whole_amount(raw: Column, data_type: str) -> Column:
-    """The digits before the first dot as a whole number, null if it doesn't fit the type."""
+def amount(raw: Column, data_type: str) -> Column:
+    """The number that the digits and dots of a price or area spell, without its fraction.
+
+    It is null if they spell no number, or one that is 0 or too large for the type.
+    """
     digits = F.regexp_replace(F.substring_index(raw, ".", 1), "[^0-9]+", "")
-    return F.concat(F.lit("0"), digits).try_cast(data_type)
+    return F.when(raw.rlike(_POSITIVE_AMOUNT), F.concat(F.lit("0"), digits).try_cast(data_type))
 
 
 def amount_problem(raw: Column, data_type: str) -> Column:
-    """Why the digits and dots of a price or area aren't a positive number of the type; null if they are."""
+    """Why :func:`amount` is null; null if it isn't."""
     return (
         F.when(raw.isNull(), "missing")
         .when(~raw.rlike("[0-9]") | raw.rlike(r"\.[^.]*+\."), "unreadable")
         .when(~raw.rlike("[1-9]"), "not_positive")
-        .when(whole_amount(raw, data_type).isNull(), "overflow")
+        .when(amount(raw, data_type).isNull(), "overflow")
     )
 
 
-def asking_price(raw: Column) -> Column:
-    """A scraped price as a whole number of at least 1, or null."""
-    return F.when(amount_problem(raw, "bigint").isNull(), F.nullif(whole_amount(raw, "bigint"), F.lit(0)))
-
-
 def bedroom_text(raw: Column) -> Column:
     return F.when(F.lower(raw).isin(*ONE_ROOM_WORDS), "1").otherwise(raw)
 
 
 def room_count(raw: Column) -> Column:
-    return F.when(raw.rlike(_SIGNED_DIGITS), raw.try_cast("int"))
+    """A positive integer with nothing but spaces around it, or null."""
+    return F.when(raw.rlike(_POSITIVE_DIGITS), raw.try_cast("int"))
 
 
 def room_problem(raw: Column) -> Column:
-    """Why a room count isn't a positive integer; null if it is."""
+    """Why :func:`room_count` is null; null if it isn't."""
     return (
         F.when(raw.isNull(), "missing")
         .when(~raw.rlike(_SIGNED_DIGITS), "unreadable")
-        .when(raw.contains("-") | ~raw.rlike("[1-9]"), "not_positive")
+        .when(~raw.rlike(_POSITIVE_DIGITS), "not_positive")
         .when(raw.try_cast("int").isNull(), "overflow")
     )
 

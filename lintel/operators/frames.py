@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lintel.session import scratch_folder
+from lintel.sources import files
 
-# Just under Spark's default limit for broadcasting a join side.
+# Up to this size rows may be broadcast or ranked in one task. It is just under Spark's limit for broadcasts.
+SMALL_BYTES_SETTING = "spark.lintel.smallBytes"
 SMALL_BYTES = 8 * 2**20
-SPLIT_BYTES = 128 * 2**20
+
+# By default Spark reads files in splits between these two sizes.
+MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 4 * 2**20, 128 * 2**20
 WORTH_A_TASK_BYTES = 128 * 2**10
 
 
@@ -31,29 +36,42 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind the rows are small enough for one task to hold them all."""
+    return _estimated_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_BYTES_SETTING, str(SMALL_BYTES)))
+
+
 def measured(summary: DataFrame) -> DataFrame:
     """Prepare an aggregate for being joined to a large table.
 
     Spark guesses an aggregate's size from its input, so it would shuffle the large table even if the
     aggregate turns out tiny. Once written, its real size decides between a broadcast and a shuffle.
     """
-    return summary if estimated_bytes(summary) <= SMALL_BYTES else materialise(summary)
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Share an input of a few files among all cores before costly per-row work. Larger inputs pass untouched."""
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
-    if size >= cores * SPLIT_BYTES:
-        return rows
-    tasks = min(cores, math.ceil(size / WORTH_A_TASK_BYTES))
-    return rows.repartition(tasks) if tasks > max(1, len(rows.inputFiles())) else rows
+    return summary if is_small(summary) else materialise(summary)
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a table out to all cores by its first column, its id, if reading it would keep most of them idle.
+
+    A Parquet row group is read by one task, so this helps a table of a few row groups before costly per-row
+    work. Any larger table passes untouched.
+    """
+    spark, size = table.sparkSession, _estimated_bytes(table)
+    cores = spark.sparkContext.defaultParallelism
+    wanted = min(cores, math.ceil(size / WORTH_A_TASK_BYTES))
+    if wanted <= 1 or size >= cores * MAX_SPLIT_BYTES:
+        return table
+    paths = [unquote(path) for path in table.inputFiles()]
+    if len(paths) * 2 > wanted:
+        return table
+    pieces = sum(files.row_groups(spark, path) if path.endswith(".parquet") else 1 for path in paths)
+    readers = min(pieces, math.ceil(size / MIN_SPLIT_BYTES))
+    return table if readers * 2 > wanted else table.repartition(wanted, table.columns[0])
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -68,10 +68,23 @@ def best_matches(queries: np.ndarray, items: np.ndarray, ids: np.ndarray, k: int
 def nearest_rows(query_ids: np.ndarray, queries: np.ndarray, items: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
     """``query_id, id, similarity`` for the ``k`` items of a block that are closest to each query."""
     ids, similarities = best_matches(queries, unit_rows(items["vector"]), items["id"].to_numpy(), k)
-    return pa.table({"query_id": query_ids.repeat(ids.shape[1]), "id": ids.ravel(), "similarity": similarities.ravel()})
+    asked_by = query_ids.repeat(ids.shape[1])
+    return pa.table({"query_id": asked_by, "id": ids.ravel(), "similarity": similarities.ravel()})
 
 
 def nearest_cells(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.Array:
     """For each vector, the numbers of its ``count`` closest centres."""
     cells, _ = best_matches(unit_rows(vectors), centres, np.arange(len(centres), dtype=np.int32), count)
-    return pa.ListArray.from_arrays(np.arange(0, cells.size + 1, cells.shape[1], dtype=np.int32), cells.ravel())
+    return _as_lists(cells)
+
+
+def sums_of_directions(senses: pa.Array) -> pa.Array:
+    """Per non-empty list of ``(code, points)``: the sum of the codes' 64 bits, read as -1 or 1, times their points."""
+    codes, points = (field.to_numpy() for field in senses.flatten().flatten())
+    starts = senses.offsets.to_numpy()[:-1] - senses.offsets[0].as_py()
+    sums = np.stack([np.add.reduceat((((codes >> bit) & 1) * 2 - 1) * points, starts) for bit in range(64)], axis=1)
+    return _as_lists(sums.astype(np.float32))
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())

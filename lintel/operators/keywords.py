@@ -57,7 +57,7 @@ def _by_pattern(text: Column, entries: list[Row], entry_type: str, whole_words:
     }
     lookup = constant(implied, f"map<string,array<{entry_type}>>")
     longest = F.regexp_extract_all(text, F.lit(longest_keyword_at_each_position(entries_of, whole_words)), 1)
-    return F.sort_array(F.array_distinct(F.flatten(F.transform(F.array_distinct(longest), lambda word: lookup[word]))))
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(longest, lambda word: lookup[word]))))
 
 
 def _by_join(rows: DataFrame, text: Column, dictionary: DataFrame, name: str, whole_words: bool) -> DataFrame:

@@ -47,7 +47,9 @@ class _Ruler:
         return self.squared("bedrooms", bedrooms) + self.squared("bathrooms", bathrooms)
 
 
-def _with_radius(asks: DataFrame, stock: DataFrame, lines: DataFrame, keys: Sequence[str], ruler: _Ruler, k: int) -> DataFrame:
+def _with_radius(
+    asks: DataFrame, stock: DataFrame, lines: DataFrame, keys: Sequence[str], ruler: _Ruler, k: int
+) -> DataFrame:
     """Add a ``radius`` within which there are ``k`` homes; null in a group where no line has that many."""
     fullest = top_per_group(lines.filter(F.col("homes") >= k), keys, LINES_FOR_RADIUS, F.desc("homes"), *ROOMS)
     choices = fullest.groupBy(*keys).agg(F.collect_list(F.struct(*ROOMS, "smallest", "largest")).alias("lines"))
@@ -85,7 +87,9 @@ def _with_radius(asks: DataFrame, stock: DataFrame, lines: DataFrame, keys: Sequ
     return landed.select(*asks.columns, (radius * (1 + 1e-12) + 2 * 10.0**-TIE_DECIMALS).alias("radius"))
 
 
-def _within_radius(asks: DataFrame, stock: DataFrame, lines: DataFrame, keys: Sequence[str], ruler: _Ruler) -> DataFrame:
+def _within_radius(
+    asks: DataFrame, stock: DataFrame, lines: DataFrame, keys: Sequence[str], ruler: _Ruler
+) -> DataFrame:
     """Each ask with every home inside its radius, and their ``distance``."""
     radius = F.coalesce("radius", F.lit(float("inf")))
     to_line = ruler.squared_to_line(F.col("bedrooms"), F.col("bathrooms"))

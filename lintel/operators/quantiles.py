@@ -1,14 +1,13 @@
-"""Exact quantiles that never gather a group's values in one place."""
+"""Exact quantiles that never gather a large group's values in one place."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from decimal import Decimal
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.operators.frames import measured
+from lintel.operators.frames import is_small, measured
 from lintel.operators.joins import attach
 
 # Buckets per factor of e: each spans about 0.1% of its values, and all 64-bit numbers need under 50,000.
@@ -20,59 +19,76 @@ def log_bucket(value: Column, buckets_per_e: int = BUCKETS_PER_E) -> Column:
     return F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * buckets_per_e)
 
 
+def _holds(rank: str) -> str:
+    """Whether a bucket or value, which has ``_before`` rows below it, includes the zero-based rank."""
+    return f"{rank} - _before BETWEEN 0 AND _rows - 1"
+
+
+def _window(keys: Sequence[str], order: str) -> str:
+    return f"{'PARTITION BY ' + ', '.join(keys) if keys else ''} ORDER BY {order}"
+
+
+def _holding_ranks(
+    values: DataFrame, keys: Sequence[str], step: str, ranks: Sequence[str], totals: Sequence[str]
+) -> DataFrame:
+    """Count each group's rows per ``step``, a bucket or a value, and keep the steps that hold one of the ranks."""
+    upwards = _window(keys, step)
+    whole_group = f"{upwards} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return (
+        values.groupBy(*keys, step)
+        .agg(F.count("*").alias("_rows"), *(F.sum(name).alias(name) for name in totals))
+        .selectExpr(
+            *keys,
+            step,
+            "_rows",
+            f"sum(_rows) OVER ({upwards}) - _rows AS _before",
+            f"sum(_rows) OVER ({whole_group}) AS n",
+            *(f"sum({name}) OVER ({whole_group}) AS {name}" for name in totals),
+        )
+        .filter(" OR ".join(map(_holds, ranks)))
+    )
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: Column,
     quantiles: Mapping[str, float],
-    scale: Callable[[Column], Column] = lambda value: value.cast("double"),
+    scale: str = "double",
     totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Per group: the count ``n`` of non-null values and their quantiles, interpolated at rank q(n - 1).
 
     Spark's ``percentile`` keeps all of a group's distinct values in one task. Here a first pass counts rows
     per narrow bucket of values, which tells the buckets that hold the wanted ranks; a second pass shuffles
-    the distinct values of those buckets only.
+    the distinct values of those buckets only. A small input is counted by value straight away.
 
-    ``scale`` is a rising function that is applied before interpolating, as for quantiles of log prices.
+    ``scale`` names a rising SQL function that is applied before interpolating, such as ``log1p``.
     ``totals`` are summed per group along the way.
     """
     totals = totals or {}
     values = rows.select(*keys, value.alias("_value"), *(column.alias(name) for name, column in totals.items()))
-    values = values.filter(F.col("_value").isNotNull()).withColumn("_bucket", log_bucket(F.col("_value")))
-
-    positions = {name: (F.col("n") - 1) * F.lit(Decimal(str(q))) for name, q in quantiles.items()}
-    ranks = {name: (F.floor(position), F.ceil(position)) for name, position in positions.items()}
-
-    def holds(rank: Column) -> Column:
-        return (F.col("_before") <= rank) & (rank < F.col("_before") + F.col("_rows"))
-
-    group = Window.partitionBy(*keys).orderBy("_bucket")
-    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    wanted_buckets = (
-        values.groupBy(*keys, "_bucket")
-        .agg(F.count("*").alias("_rows"), *(F.sum(name).alias(name) for name in totals))
-        .withColumns(
-            {
-                "_before": F.sum("_rows").over(group) - F.col("_rows"),
-                "n": F.sum("_rows").over(whole_group),
-                **{name: F.sum(name).over(whole_group) for name in totals},
-            }
+    values = values.filter("_value IS NOT NULL")
+    # Decimal arithmetic keeps a whole rank whole, so that a cut at such a rank is exactly a value.
+    positions = {name: f"(n - 1) * {q}BD" for name, q in quantiles.items()}
+    ranks = [f"{rounded}({position})" for position in positions.values() for rounded in ("floor", "ceil")]
+
+    if is_small(values):
+        ranked = _holding_ranks(values, keys, "_value", ranks, list(totals))
+    else:
+        values, bucket = values.withColumn("_bucket", log_bucket(F.col("_value"))), [*keys, "_bucket"]
+        wanted = measured(_holding_ranks(values, keys, "_bucket", ranks, list(totals)))
+        ranked = (
+            attach(values.drop(*totals), wanted, bucket, "inner")
+            .groupBy(*bucket, "_value", "_before", "n", *totals)
+            .agg(F.count("*").alias("_rows"))
+            .withColumn("_before", F.expr(f"_before + sum(_rows) OVER ({_window(bucket, '_value')}) - _rows"))
         )
-        .filter(F.exists(F.array(*(rank for pair in ranks.values() for rank in pair)), holds))
-        .drop("_rows")
-    )
-
-    bucket = Window.partitionBy(*keys, "_bucket").orderBy("_value")
-    ranked_values = (
-        attach(values.drop(*totals), measured(wanted_buckets), [*keys, "_bucket"], "inner")
-        .groupBy(*keys, "_bucket", "_value", "_before", "n", *totals)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_before", F.col("_before") + F.sum("_rows").over(bucket) - F.col("_rows"))
-    )
 
-    def interpolated(name: str) -> Column:
-        lower, upper = (scale(F.max(F.when(holds(rank), F.col("_value")))) for rank in ranks[name])
-        return (lower + (upper - lower) * (positions[name] % 1).cast("double")).alias(name)
+    def interpolated(name: str, position: str) -> Column:
+        lower, upper = (
+            f"{scale}(max(_value) FILTER (WHERE {_holds(f'{rounded}({position})')}))" for rounded in ("floor", "ceil")
+        )
+        return F.expr(f"{lower} + ({upper} - {lower}) * double({position} % 1) AS {name}")
 
-    return ranked_values.groupBy(*keys, "n", *totals).agg(*map(interpolated, quantiles))
+    return ranked.groupBy(*keys, "n", *totals).agg(*(interpolated(*item) for item in positions.items()))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lintel.functions.basics import constant
-from lintel.operators.frames import materialise
+from lintel.operators.frames import materialise, measured
 from lintel.operators.joins import attach
 from lintel.operators.quantiles import log_bucket
 from lintel.operators.ranking import top_per_group
@@ -36,15 +36,21 @@ def _node_keys(floors: Mapping[str, str]) -> list[str]:
     return ["scope", *(f"_{measure}_node" for measure in floors)]
 
 
-def _nodes_of_rows(rows: DataFrame, floors: Mapping[str, str]) -> DataFrame:
-    rows = rows.withColumn("scope", F.explode("scopes")).drop("scopes")
-    for measure in floors:
-        value = f"greatest(bigint({measure}), 0)"
+def _in_asked_nodes(rows: DataFrame, floors: Mapping[str, str], probes: DataFrame) -> DataFrame:
+    """Each row once per node that it lies in, as far as the probes ask for it.
+
+    A row is repeated along a measure only where some ask sets a bound on that measure.
+    """
+    rows, keys = rows.withColumn("scope", F.explode("scopes")).drop("scopes"), _node_keys(floors)
+    for level, measure in enumerate(floors, start=1):
+        value, node = f"greatest(bigint({measure}), 0)", keys[level]
+        asked = measured(probes.groupBy(keys[:level]).agg(F.expr(f"max({node}) > 0 AS _bounded")))
         rows = (
-            rows.selectExpr("*", f"length(bin({value})) AS _bits")
-            .selectExpr("*", "explode(sequence(0, _bits)) AS _bit")
+            attach(rows, asked, keys[:level], "inner")
+            .selectExpr("*", f"length(bin({value})) AS _bits")
+            .selectExpr("*", "explode(sequence(IF(_bounded, 0, _bits), _bits)) AS _bit")
             .filter(f"_bit = _bits OR getbit({value}, _bit) = 1")
-            .selectExpr("* EXCEPT (_bits, _bit)", f"shiftleft(shiftright({value}, _bit), _bit) AS _{measure}_node")
+            .selectExpr("* EXCEPT (_bounded, _bits, _bit)", f"shiftleft(shiftright({value}, _bit), _bit) AS {node}")
         )
     return rows
 
@@ -64,9 +70,10 @@ def first_in_range(
     """For each distinct scope and bounds of ``asks``: the ``order`` columns of its first ``k`` rows, with ``rank``."""
     ask_keys, node_keys = ["scope", *floors.values()], _node_keys(floors)
     probes = materialise(_nodes_of_asks(asks.select(ask_keys).distinct(), floors, rows))
-    contenders = top_per_group(rows.select("scopes", *dict.fromkeys([*floors, *order])), [*floors, "scopes"], k, *order)
-    in_asked_nodes = _nodes_of_rows(contenders, floors).join(probes, node_keys, "left_semi")
-    per_node = top_per_group(in_asked_nodes.select(*node_keys, *order), node_keys, k, *order)
+    narrow = rows.select("scopes", *dict.fromkeys([*floors, *order]))
+    contenders = _in_asked_nodes(top_per_group(narrow, [*floors, "scopes"], k, *order), floors, probes)
+    probed = contenders.select(*node_keys, *order).join(probes, node_keys, "left_semi")
+    per_node = top_per_group(probed, node_keys, k, *order)
     return top_per_group(attach(probes, per_node, node_keys, "inner").select(*ask_keys, *order), ask_keys, k, *order)
 
 
@@ -101,7 +108,7 @@ def totals_in_range(rows: DataFrame, asks: DataFrame, floors: Mapping[str, str],
         .agg(*combined)
     )
     shelved = (
-        _nodes_of_rows(cells, floors)
+        _in_asked_nodes(cells, floors, probes)
         .selectExpr(*_node_keys(floors), *_TOTALS, on_both_levels("_rung", "_value"))
         .filter("position IS NOT NULL")
         .join(probes, shelf_keys, "left_semi")

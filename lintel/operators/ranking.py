@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lintel.operators.frames import materialise
+from lintel.operators.frames import is_small, materialise
 from lintel.operators.joins import attach
 
 
@@ -26,10 +26,17 @@ def top_per_group(rows: DataFrame, keys: Sequence[Column | str], k: int, *order:
     return rows.withColumn("rank", rank).filter(F.col("rank") <= k)
 
 
+def in_slices(rows: DataFrame, *order: str) -> DataFrame:
+    """Add ``slice``, which never falls along the order and cuts the rows into shares that each fit one task."""
+    return materialise(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+
+
 def with_position(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add each row's ``position`` from 1 in its group. A large group is numbered in ranges, by many tasks."""
-    ranges = materialise(rows.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id()))
-    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("count")
-    offsets = ranges.groupBy(*keys, "_range").count().select(*keys, "_range", before.alias("_before"))
-    position = F.col("_before") + F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(order))
-    return attach(ranges, offsets, [*keys, "_range"]).select(*rows.columns, position.alias("position"))
+    """Add each row's ``position`` from 1 in its group. A large input is numbered in slices, by many tasks."""
+    if is_small(rows):
+        return rows.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(order)).cast("bigint"))
+    sliced = in_slices(rows, *keys, order)
+    before = F.sum("count").over(Window.partitionBy(*keys).orderBy("slice")) - F.col("count")
+    offsets = sliced.groupBy(*keys, "slice").count().select(*keys, "slice", before.alias("_before"))
+    position = F.col("_before") + F.row_number().over(Window.partitionBy(*keys, "slice").orderBy(order))
+    return attach(sliced, offsets, [*keys, "slice"]).select(*rows.columns, position.alias("position"))

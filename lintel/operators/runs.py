@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lintel.operators.frames import materialise
 from lintel.operators.joins import attach
+from lintel.operators.ranking import in_slices
 
 MAX_ROWS_PER_WINDOW = 1_000_000
 
@@ -21,19 +22,19 @@ def value_runs(
     value: str,
     max_rows_per_window: int = MAX_ROWS_PER_WINDOW,
 ) -> DataFrame:
-    """One row per run of equal, non-null values, in the order of ``time`` and then ``tie_break``.
+    """One row per run of equal, non-null values, in the order of ``time`` and then ``tie_break``. Copies count once.
 
     Returns the keys, ``run_no`` from 1, the value, ``previous_value``, ``run_start``, ``next_start`` (null for
-    the last run) and ``run_rows``. A group with more rows than one window should sort is cut into minutes.
+    the last run) and ``run_rows``. A group with more rows than one window should sort is cut into slices.
     """
+    rows = materialise(rows.select(*keys, time, tie_break, value))
     large = materialise(rows.groupBy(*keys).count().filter(F.col("count") > max_rows_per_window).drop("count"))
-    if large.isEmpty():
-        starts = _starts_of_whole_groups(rows, keys, time, tie_break, value)
-    else:
-        starts = _starts_of_whole_groups(attach(rows, large, keys, "left_anti"), keys, time, tie_break, value)
-        starts = starts.unionByName(
-            _starts_of_sliced_groups(attach(rows, large, keys, "left_semi"), keys, time, tie_break, value)
-        )
+    # One shuffle by key serves both for dropping copies and for the windows.
+    ordinary = attach(rows, large, keys, "left_anti").repartition(*keys).distinct()
+    starts = _starts_of_whole_groups(ordinary, keys, time, tie_break, value)
+    if not large.isEmpty():
+        sliced = in_slices(attach(rows, large, keys, "left_semi").distinct(), *keys, time, tie_break)
+        starts = starts.unionByName(_starts_of_sliced_groups(sliced, keys, time, tie_break, value))
     return starts.select(
         *keys,
         F.col("run_no").cast("int"),
@@ -49,11 +50,12 @@ def _changes(rows: DataFrame, parts: Sequence[str], time: str, tie_break: str, v
     """The first row of each part and every row whose value differs from the one before."""
     ordered = Window.partitionBy(*parts).orderBy(time, tie_break)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = F.row_number().over(ordered).cast("bigint")
     return rows.select(
         *parts,
         value,
         F.lag(value).over(ordered).alias("previous_value"),
-        F.struct(F.row_number().over(ordered).cast("bigint").alias("position"), F.col(time).alias("time")).alias("start"),
+        F.struct(position.alias("position"), F.col(time).alias("time")).alias("start"),
         F.count("*").over(whole).alias("part_rows"),
     ).filter(~F.col(value).eqNullSafe(F.col("previous_value")))
 
@@ -68,20 +70,19 @@ def _starts_of_whole_groups(rows: DataFrame, keys: Sequence[str], time: str, tie
 
 
 def _starts_of_sliced_groups(rows: DataFrame, keys: Sequence[str], time: str, tie_break: str, value: str) -> DataFrame:
-    """Find runs within each minute, then stitch the minutes together from one summary row each."""
-    parts = [*keys, "minute"]
-    minute = F.substring(F.col(time).cast("string"), 1, len("yyyy-MM-dd HH:mm"))
-    changes = materialise(_changes(rows.withColumn("minute", minute), parts, time, tie_break, value))
+    """Find runs within each slice, then stitch the slices together from one summary row each."""
+    parts = [*keys, "slice"]
+    changes = materialise(_changes(rows, parts, time, tie_break, value))
 
-    def shifted(start: str):
+    def shifted(start: str) -> Column:
         position = F.col(f"{start}.position") + F.col("rows_before")
         return F.when(F.col(start).isNotNull(), F.col(start).withField("position", position))
 
-    by_minute = Window.partitionBy(*keys).orderBy("minute")
-    earlier = by_minute.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy(*keys).orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
+    by_slice = Window.partitionBy(*keys).orderBy("slice")
+    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*keys).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
     opens_a_run = ~F.col("first_value").eqNullSafe(F.col("value_before"))
-    minutes = (
+    slices = (
         changes.groupBy(*parts, "part_rows")
         .agg(
             F.min_by(value, "start").alias("first_value"),
@@ -92,7 +93,7 @@ def _starts_of_sliced_groups(rows: DataFrame, keys: Sequence[str], time: str, ti
         )
         .withColumns(
             {
-                "value_before": F.lag("last_value").over(by_minute),
+                "value_before": F.lag("last_value").over(by_slice),
                 "rows_before": F.coalesce(F.sum("part_rows").over(earlier), F.lit(0)),
                 "group_rows": F.sum("part_rows").over(Window.partitionBy(*keys)),
             }
@@ -110,7 +111,7 @@ def _starts_of_sliced_groups(rows: DataFrame, keys: Sequence[str], time: str, ti
 
     ordered = Window.partitionBy(*parts).orderBy("start.position")
     return (
-        attach(changes, minutes, parts, "inner")
+        attach(changes, slices, parts, "inner")
         .withColumns({"previous_value": F.coalesce("previous_value", "value_before"), "start": shifted("start")})
         .filter(~F.col(value).eqNullSafe(F.col("previous_value")))
         .select(

@@ -1,8 +1,10 @@
 """An exact search for sets of words that share at least four fifths of their union.
 
-With all words in one order, rare ones first, a set can skip only a few of its words before it reaches the first
-ones that it shares with a match. Each such choice of first words is a *signature*, and only sets with a common
-signature are ever compared (the prefix filter of Xiao et al. 2008, with the longer prefixes of Wang et al. 2012).
+Only sets with a common *signature* are ever compared. In a thinly populated cell that is the cell itself. In a
+crowded one, words are put in one order, rare ones first. A set can skip only a few of its words before it reaches
+the first ones that it shares with a match, and each such choice of first words is a signature (the prefix filter
+of Xiao et al. 2008, with the longer prefixes of Wang et al. 2012). A bitmap of each set's words then rules out
+nearly all false candidates before any words are fetched (Sandes et al. 2017).
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lintel.functions.basics import constant
 from lintel.operators.components import connected_components
-from lintel.operators.frames import materialise, spread, with_columns_once
+from lintel.operators.frames import materialise, measured, spread, with_columns_once
 from lintel.operators.joins import attach, join_in_lanes, look_up
 from lintel.operators.ranking import top_per_group
 
@@ -26,6 +28,9 @@ THRESHOLD = Fraction(4, 5)
 _MAY_SKIP = 1 - THRESHOLD
 _SMALLER_MAY_SKIP = (1 - THRESHOLD) / (1 + THRESHOLD)
 
+# A cell with more sets than each of these numbers gets signatures of two, three and four words. Longer
+# signatures make more entries but fewer comparisons.
+POPULATIONS = (64, 1024, 32_768)
 # A larger set has too many choices of several first words, and is matched on one.
 LARGEST_SHORT_SET = 20
 # The commonest words are moved to the end of the order, in tiers that reach down to these ranks.
@@ -45,36 +50,50 @@ def _signature_choices(size: int, length: int) -> list[dict]:
     for words in {length_for(other) for other in range(max(1, math.ceil(size * THRESHOLD)), size + 1)}:
         for at in combinations(range(min(size, int(size * _MAY_SKIP) + words)), words):
             skips = at[-1] + 1 - words
-            choices.append({"at": at, "skips": skips, "leads": words == length_for(size) and skips <= size * _SMALLER_MAY_SKIP})
+            leads = words == length_for(size) and skips <= size * _SMALLER_MAY_SKIP
+            choices.append({"at": at, "skips": skips, "leads": leads})
     return choices
 
 
+def _in_shared_cells(sets: DataFrame) -> DataFrame:
+    """One row per set and cell that it isn't alone in, with its words as ``hashes`` and as a ``bitmap``."""
+    placed = sets.withColumn("cell", F.explode("cells")).selectExpr("id", "words", "xxhash64(block, cell) AS cell")
+    populations = measured(placed.groupBy("cell").agg(F.count("*").alias("population")).filter("population > 1"))
+    return materialise(
+        attach(placed, populations, ["cell"], "inner")
+        .selectExpr("id", "cell", "population", "transform(words, word -> xxhash64(word)) AS hashes")
+        .withColumn("size", F.size("hashes"))
+        .withColumn("bitmap", F.expr("reduce(hashes, 0L, (bits, hash) -> bits | shiftleft(1L, int(hash & 63)))"))
+    )
+
+
 def _rare_words_first(sets: DataFrame) -> Column:
-    """A set's words as hashes in ascending order, with the frequency tier in their top bits."""
-    counts = sets.selectExpr("explode(words) AS word").groupBy(F.xxhash64("word").alias("hash")).count()
-    common = [f"{row.hash}L" for row in counts.orderBy(F.desc("count"), "hash").head(FREQUENCY_TIERS[-1])] or ["0L"]
+    """A set's hashes in ascending order, with the word's frequency tier in their top bits."""
+    counts = sets.selectExpr("explode(hashes) AS hash").groupBy("hash").count()
+    common = [f"{row.hash}L" for row in counts.orderBy(F.desc("count"), "hash").head(FREQUENCY_TIERS[-1])]
     tier = " + ".join(f"bigint(hash IN ({', '.join(common[:rank])}))" for rank in FREQUENCY_TIERS)
-    hashes = "transform(words, word -> xxhash64(word))"
-    return F.expr(f"sort_array(transform({hashes}, hash -> shiftleft({tier}, 61) + shiftrightunsigned(hash, 3)))")
+    return F.expr(f"sort_array(transform(hashes, hash -> shiftleft({tier}, 61) + shiftrightunsigned(hash, 3)))")
 
 
-def _signatures(sets: DataFrame, length: int) -> DataFrame:
-    """One entry per set, cell and signature. ``most_shared`` is what is left of the set after its skips."""
-    sizes = range(int(LARGEST_SHORT_SET / THRESHOLD) + 1)
+def _entries_by_words(sets: DataFrame) -> DataFrame:
+    """One entry per set, cell and signature that another set has too."""
+    lengths, sizes = range(2, len(POPULATIONS) + 2), range(int(LARGEST_SHORT_SET / THRESHOLD) + 1)
     of_short_sets = constant(
-        [_signature_choices(size, length) for size in sizes], "array<array<struct<at array<int>, skips int, leads boolean>>>"
-    )
+        [[_signature_choices(size, length) for size in sizes] for length in lengths],
+        "array<array<array<struct<at array<int>, skips int, leads boolean>>>>",
+    )[F.expr(" + ".join(f"int(population > {limit})" for limit in POPULATIONS[1:]))]
     of_long_sets = F.expr(
         f"transform(sequence(0, int(size * {_MAY_SKIP})),"
         f" at -> named_struct('at', array(at), 'skips', at, 'leads', at <= size * {_SMALLER_MAY_SKIP}))"
     )
-    first_words = ", ".join(f"get(ordered, get(at, {index}))" for index in range(length))
-    return (
-        with_columns_once(spread(sets), ordered=_rare_words_first(sets), size=F.size("words"), home=F.xxhash64("block"))
-        .select("id", "size", "ordered", "home", F.explode("cells").alias("cell"))
+    first_words = ", ".join(f"get(ordered, get(at, {index}))" for index in range(lengths[-1]))
+    entries = (
+        with_columns_once(spread(sets), ordered=_rare_words_first(sets))
         .select("*", F.inline(F.coalesce(F.get(of_short_sets, "size"), of_long_sets)))
-        .selectExpr(f"xxhash64(home, cell, {first_words}) AS signature", "id", "size", "size - skips AS most_shared", "leads")
+        .selectExpr(f"xxhash64(cell, {first_words}) AS signature", "id", "size", "bitmap", "skips", "leads")
     )
+    crowds = entries.groupBy("signature").agg(F.count("*").alias("crowd"), F.max("leads").alias("led"))
+    return materialise(attach(entries, crowds.filter("crowd > 1 AND led").drop("led"), ["signature"], "inner"))
 
 
 def _enough(shared: Column, sizes: Column) -> Column:
@@ -87,22 +106,24 @@ class SimilarSets:
 
     Two sets match if they have the same ``block``, a common element of ``cells``, similar ``words``, and meet
     ``compatible``, a condition on the structs ``left`` and ``right``. Identical sets should be merged beforehand.
-    A longer signature makes more entries but fewer comparisons, which pays off in large blocks.
     """
 
-    def __init__(self, sets: DataFrame, signature_length: int, compatible: Column | None = None):
+    def __init__(self, sets: DataFrame, compatible: Column | None = None):
         self.sets = sets
         self.compatible = F.lit(True) if compatible is None else compatible
-        entries = _signatures(sets, signature_length)
-        crowds = entries.groupBy("signature").agg(F.count("*").alias("crowd"), F.max("leads").alias("led"))
-        self.entries = materialise(attach(entries, crowds.filter("crowd > 1 AND led").drop("led"), ["signature"], "inner"))
+        placed, is_crowded = _in_shared_cells(sets), F.col("population") > POPULATIONS[0]
+        self.entries = placed.filter(~is_crowded).selectExpr(
+            "cell AS signature", "id", "size", "bitmap", "0 AS skips", "true AS leads", "population AS crowd"
+        )
+        if not placed.filter(is_crowded).isEmpty():
+            self.entries = self.entries.unionByName(_entries_by_words(placed.filter(is_crowded)))
 
     def pairs(self) -> DataFrame:
         """Every match as ``left_id < right_id`` with its ``similarity``."""
         return self._matches(self.entries, self.entries, "left_id < right_id").drop("locality")
 
     def earlier_matches(self) -> DataFrame:
-        """For every set that matches one with a lower id: ``left_id``, one such ``right_id``, and their ``similarity``.
+        """For every set that matches one with a lower id: ``left_id``, one such ``right_id``, and the ``similarity``.
 
         A set stops looking once it has a match, so a crowd of look-alikes costs a few comparisons each.
         """
@@ -154,13 +175,18 @@ class SimilarSets:
             "crowd",
             "id AS left_id",
             "size AS left_size",
-            "most_shared AS left_most_shared",
+            "skips AS left_skips",
+            "bitmap AS left_bitmap",
         )
         right = members.withColumnsRenamed({"leads": "member_leads", "id": "right_id"})
+        # Skipped words aren't shared, and every bit in which the bitmaps differ is a word of just one of the sets.
+        most_shared = F.expr(
+            "least(left_size - left_skips, size - skips, (left_size + size - bit_count(left_bitmap ^ bitmap)) div 2)"
+        )
         candidates = (
             join_in_lanes(left, right, ["signature", "member_leads"], "crowd", F.col("left_id"))
             .filter(direction)
-            .filter(_enough(F.least("left_most_shared", "most_shared"), F.col("left_size") + F.col("size")))
+            .filter(_enough(most_shared, F.expr("left_size + size")))
             .select("left_id", "right_id")
             .distinct()
         )

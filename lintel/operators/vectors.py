@@ -26,8 +26,10 @@ MAX_BROADCAST_QUERIES = 10_000
 VECTORS_PER_TILE = 65_536
 # This bounds the centres, which are broadcast, to 16 MB for vectors of 64 numbers.
 MAX_CELLS = 32_768
+SAMPLES_PER_CELL = 128
 TRIAL_QUERIES = 256
 
+_CENTRES = "cell int, centre array<double>"
 _MATCHES = "query_id bigint, id bigint, similarity double"
 
 
@@ -97,7 +99,8 @@ def exact_search(items: DataFrame, queries: DataFrame, k: int, max_broadcast: in
     else:
         matches = _compare_by_cell(*(rows.withColumn("cell", F.lit(0)) for rows in (items, materialise(queries))), k)
     closeness = F.rint(F.col("similarity") * 10.0**TIE_DECIMALS)
-    return top_per_group(matches, ["query_id"], k, closeness.desc(), "id").select("query_id", "rank", "id", "similarity")
+    nearest = top_per_group(matches, ["query_id"], k, closeness.desc(), "id")
+    return nearest.select("query_id", "rank", "id", "similarity")
 
 
 def _with_cells(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
@@ -119,19 +122,22 @@ class VectorIndex:
 
     def build(self, items: DataFrame, seed: int = 42) -> None:
         """Replace the index. Cells are few and large, as comparing within one is far cheaper than shuffling to it."""
-        cells = min(MAX_CELLS, math.isqrt(items.count()) // 4)
+        size = items.count()
+        cells = min(MAX_CELLS, math.isqrt(size) // 4)
         if cells > 1:
+            # Every vector is filed, but a sample is enough to place the centres.
+            sample = items.sample(min(1.0, cells * SAMPLES_PER_CELL / size), seed=seed)
             directions = Normalizer(inputCol="raw", outputCol="features").transform(
-                items.select(array_to_vector("vector").alias("raw"))
+                sample.select(array_to_vector("vector").alias("raw"))
             )
-            model = KMeans(k=cells, initMode="random", maxIter=4, seed=seed).fit(directions)
+            model = KMeans(k=cells, initMode="random", maxIter=4, seed=seed).fit(directions.checkpoint())
             centres = [centre.tolist() for centre in model.clusterCenters()]
         else:
             centres = [row.vector for row in items.head(1)] or [[0.0]]
 
         previous, load = self.versions.latest(), self.versions.new_load()
         folder = self.versions.folder(load)
-        local_frame(self.spark, enumerate(centres), "cell int, centre array<double>").write.parquet(f"{folder}/centres")
+        local_frame(self.spark, enumerate(centres), _CENTRES).write.parquet(f"{folder}/centres")
         filed = _with_cells(items, unit_rows(centres), 1).selectExpr("cells[0] AS cell", "id", "vector")
         filed.sortWithinPartitions("cell").write.parquet(f"{folder}/vectors")
         self.versions.publish({"load": load}, previous)
@@ -144,15 +150,16 @@ class VectorIndex:
 
         Identical queries are searched once, and of identical items only the first ``k`` take part.
         """
-        centres = unit_rows([row.centre for row in sorted(self._read("centres", "cell int, centre array<double>").collect())])
+        centres = unit_rows([row.centre for row in sorted(self._read("centres", _CENTRES).collect())])
         items = materialise(top_per_group(self.vectors(), [F.xxhash64("vector"), "vector"], k, "id").drop("rank"))
         distinct = queries.groupBy("vector").agg(F.min("id").alias("id"))
         probing = materialise(_with_cells(distinct, centres, _cells_to_probe(items, queries, centres, k, recall)))
 
         matches = _compare_by_cell(items, probing.withColumn("cell", F.explode("cells")), k)
-        nearest = top_per_group(matches, ["query_id"], k, F.desc("similarity"), "id").withColumnRenamed("query_id", "first")
-        copies = attach(queries.selectExpr("id AS query_id", "vector"), probing.selectExpr("id AS first", "vector"), ["vector"])
-        return attach(copies.drop("vector"), nearest, ["first"], "inner").select("query_id", "rank", "id", "similarity")
+        nearest = top_per_group(matches.toDF("first", "id", "similarity"), ["first"], k, F.desc("similarity"), "id")
+        firsts = probing.selectExpr("id AS first", "vector")
+        copies = attach(queries.selectExpr("id AS query_id", "vector"), firsts, ["vector"]).drop("vector")
+        return attach(copies, nearest, ["first"], "inner").select("query_id", "rank", "id", "similarity")
 
     def _read(self, part: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.versions.folder(self.versions.current()['load'])}/{part}")

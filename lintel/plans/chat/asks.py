@@ -93,7 +93,8 @@ def ask_cheapest_by_place(spark: SparkSession, data_dir: str, property_type: str
     # A place's cheapest are among the cheapest of the locations in it, so only those are matched to places.
     contenders = top_per_group(offers, ["location"], k, *CHEAPEST_FIRST)
     names = read_table(spark, data_dir, "places").selectExpr("location AS place", "lower(location) AS keyword")
-    placed = with_keywords(contenders, F.lower("location"), names, "found").withColumn("place", F.explode("found.place"))
+    matched = with_keywords(contenders, F.lower("location"), names, "found")
+    placed = matched.withColumn("place", F.explode("found.place"))
     return top_per_group(placed, ["place"], k, *CHEAPEST_FIRST).select("place", "rank", *OFFER_COLUMNS)
 
 

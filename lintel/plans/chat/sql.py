@@ -26,7 +26,8 @@ WITH asked AS (
         QUALIFY rank() OVER (PARTITION BY question_id, kind ORDER BY length(term) DESC, term) = 1)
 SELECT question_id, min(target) FILTER (kind = 'type') AS property_type,
     coalesce(list(target ORDER BY target) FILTER (kind = 'place'), []) AS places,
-    try_cast(replace(budget.number, ',', '') || CASE WHEN budget.unit != '' THEN 'e6' ELSE '' END AS DOUBLE) AS max_price,
+    try_cast(replace(budget.number, ',', '') || CASE WHEN budget.unit != '' THEN 'e6' ELSE '' END AS DOUBLE)
+        AS max_price,
     try_cast(replace(regexp_extract(text, '(?:over|أكبر من) {_NUMBER}', 1), ',', '') AS DOUBLE) AS min_area
 FROM asked LEFT JOIN winners USING (question_id) GROUP BY question_id, text, budget
 """
@@ -79,7 +80,8 @@ FROM used WHERE NOT EXISTS (FROM listed WHERE field = used.field AND entry = val
 
 TYPE_COUNTS_BY_PLACE = """
 SELECT place, property_type, count(*) AS n_listings
-FROM listings JOIN (VALUES ('Brinurty'), ('Quenra City'), ('Sorvani')) asked (place) ON location ILIKE '%' || place || '%'
+FROM listings JOIN (VALUES ('Brinurty'), ('Quenra City'), ('Sorvani')) asked (place)
+    ON location ILIKE '%' || place || '%'
 GROUP BY ALL
 """
 

@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.basics import constant, day_of, exact, mean_of, month_of
-from lintel.functions.numbers import asking_price
-from lintel.operators.frames import spread, with_columns_once
+from lintel.functions.numbers import amount
+from lintel.operators.frames import materialise, spread, with_columns_once
 from lintel.operators.runs import value_runs
 from lintel.plans.lakehouse.silver import clean
 from lintel.schemas import INPUT_SCHEMAS, RAW_FIELDS, SILVER_FIELDS
-from lintel.sources.inputs import read_table
+from lintel.sources.inputs import read_table, read_tables
 from lintel.sources.warehouse import Table, Warehouse, check_schema
 
+ADS_TABLE = "silver_ads"
 AD_KEY = ("source", "ad_id")
 
 # Portals number their ads in sequence, so a delivery mostly touches a few ranges of ad numbers.
@@ -55,7 +56,7 @@ def _months(rows: DataFrame, moment: str) -> list[str]:
 
 
 def bronze_history(warehouse: Warehouse) -> Table:
-    return warehouse.table("bronze_history", partition_by="ingest_date")
+    return warehouse.table("bronze_history", partition_by="ingest_date", rebalance=True)
 
 
 def append_deliveries(raw: DataFrame, history: Table) -> None:
@@ -117,34 +118,33 @@ def _combine_ads(states: DataFrame) -> DataFrame:
 
 def valid_sightings(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """The records that have an ad number and pass silver's rules, cleaned by them."""
-    keep = ["record_id", *AD_KEY, "scraped_at", "landed_at"]
-    return clean(raw.filter("ad_id IS NOT NULL"), aliases, keep).withColumn("landed_month", month_of("landed_at"))
+    numbered = raw.filter("ad_id IS NOT NULL").withColumn("landed_month", month_of("landed_at"))
+    return clean(numbered, aliases, keep=["record_id", *AD_KEY, "scraped_at", "landed_month"])
 
 
 def upsert_ads(sightings: DataFrame, batch: str, warehouse: Warehouse) -> None:
     """Merge a batch of valid sightings into the table of each ad's latest state.
 
-    The sightings are first added to a ledger that drops those it already holds, and only what the ledger
-    took is merged. So batches may overlap, repeat or come in any order, and a run that stops between the two
-    steps finishes the second when it is started again.
+    Seeing a record again can't change an ad's latest state, but would raise its count. So the record ids are
+    first added to a ledger that drops those it already holds, and only what the ledger took is counted. Batches
+    may therefore overlap, repeat or come in any order, and a run that stops between the two steps finishes the
+    second when it is started again.
     """
-    ledger, ads = warehouse.table("ad_sightings", "landed_month"), warehouse.table("silver_ads", "ad_range")
-    if ads.has_batch(batch):
-        return
-    ledger.append_unseen(sightings, "record_id", batch)
-    states = ledger.read_batch(batch).select(
-        ad_range(),
+    ledger = warehouse.table("ad_sightings", partition_by="landed_month")
+    ledger.append_unseen(sightings.select("record_id", *AD_KEY, "landed_month"), "record_id", batch)
+    counted = ledger.read_batch(batch).selectExpr(*AD_KEY, "1L AS sightings")
+    states = sightings.select(
         *AD_KEY,
         F.struct("scraped_at", "record_id", *SILVER_FIELDS).alias("latest"),
         day_of("scraped_at").alias("first_seen"),
-        F.lit(1).cast("bigint").alias("sightings"),
     )
-    ads.merge(states, _combine_ads, batch)
+    changes = states.unionByName(counted, allowMissingColumns=True).select(ad_range(), "*")
+    warehouse.table(ADS_TABLE, partition_by="ad_range", rebalance=True).merge(changes, _combine_ads, batch)
 
 
 def current_ads(warehouse: Warehouse) -> DataFrame:
     """One row per ad: its latest valid record, when it was first and last seen, and how often."""
-    return warehouse.table("silver_ads").read().select(
+    return warehouse.table(ADS_TABLE).read().select(
         *AD_KEY,
         *(f"latest.{field}" for field in ("record_id", *SILVER_FIELDS)),
         "first_seen",
@@ -155,15 +155,13 @@ def current_ads(warehouse: Warehouse) -> DataFrame:
 
 def priced_sightings(raw: DataFrame) -> DataFrame:
     """The records that have an ad number and a usable price."""
-    priced = with_columns_once(raw.filter(F.col("ad_id").isNotNull()), amount=asking_price(F.col("price")))
-    return priced.filter(F.col("amount").isNotNull()).select(
-        *AD_KEY, "scraped_at", "record_id", F.col("amount").alias("price")
-    )
+    priced = with_columns_once(raw.filter("ad_id IS NOT NULL"), amount=amount(F.col("price"), "bigint"))
+    return priced.filter("amount >= 1").selectExpr(*AD_KEY, "scraped_at", "record_id", "amount AS price")
 
 
 def price_periods(raw: DataFrame) -> DataFrame:
     """One row per stretch of consecutive sightings at which an ad had the same price."""
-    runs = value_runs(priced_sightings(raw).distinct(), AD_KEY, "scraped_at", "record_id", "price")
+    runs = value_runs(priced_sightings(raw), AD_KEY, "scraped_at", "record_id", "price")
     return runs.select(
         *AD_KEY,
         F.col("run_no").alias("version"),
@@ -217,17 +215,19 @@ def bronze_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the market as silver would have held it at the end of each month."""
-    raw = spread(read_table(spark, data_dir, "raw_listings"))
-    return month_end_snapshots(raw, read_table(spark, data_dir, "place_aliases"))
+    return month_end_snapshots(*read_tables(spark, data_dir, "raw_listings", "place_aliases"))
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each ad's latest valid state by merging in each month's deliveries; late rows never overwrite newer ones."""
-    raw, aliases = read_table(spark, data_dir, "raw_listings"), read_table(spark, data_dir, "place_aliases")
+    """Keep each ad's latest valid state by merging in monthly deliveries; late rows never overwrite newer ones."""
+    raw, aliases = read_tables(spark, data_dir, "raw_listings", "place_aliases")
     warehouse = Warehouse.of(spark)
-    sightings = valid_sightings(raw, aliases)
-    for batch in monthly_batches(raw, "landed_at"):
-        upsert_ads(sightings.filter(batch.condition), batch.name, warehouse)
+    ads = warehouse.table(ADS_TABLE)
+    if due := [batch for batch in monthly_batches(raw, "landed_at") if not ads.has_batch(batch.name)]:
+        landed = spread(raw).filter(" OR ".join(batch.condition for batch in due))
+        sightings = materialise(valid_sightings(landed, aliases))
+        for batch in due:
+            upsert_ads(sightings.filter(F.col("landed_month") == batch.month), batch.name, warehouse)
     return current_ads(warehouse)
 
 

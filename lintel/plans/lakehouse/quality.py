@@ -2,51 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions import places
-from lintel.functions.basics import digest, month_of, row_hash
+from lintel.functions.basics import month_of, row_hash
 from lintel.functions.text import strip
 from lintel.operators.frames import spread
-from lintel.operators.joins import look_up
+from lintel.operators.joins import attach, look_up
 from lintel.plans.lakehouse.silver import passes, with_canonical_location
 from lintel.schemas import PLACEHOLDER, RAW_FIELDS
-from lintel.sources.inputs import read_table
+from lintel.sources.inputs import read_table, read_tables
 
 # 2^14 registers give a standard error below 1% in at most 8 KB per sketch.
 SKETCH_PRECISION = 14
+# Shorter spellings resemble each other by chance.
+SHORTEST_SUGGESTION = 5
 
 
 def reconcile(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per source: ``landed = copies + repeats + rejected + kept``.
 
     A copy repeats a record id. A repeat is a record whose six fields an earlier record already had, from
-    whichever source. Rows are reduced to a digest and a verdict before anything is shuffled.
+    whichever source. The texts are shuffled once, and only the originals are judged.
     """
-    judged = raw.withColumns({"fields": digest(*RAW_FIELDS), "passed": passes()})
-    verdicts = with_canonical_location(judged, aliases, places.mentions_ago("location")).select(
-        "record_id", "source", "fields", "passed", (F.col("location") == places.UNKNOWN_LOCATION).alias("unknown")
+    originals = raw.groupBy(*RAW_FIELDS).agg(F.min("record_id").alias("record_id")).withColumn("passed", passes())
+    verdicts = with_canonical_location(originals, aliases, places.mentions_ago("location")).select(
+        "record_id", "passed", (F.col("location") == places.UNKNOWN_LOCATION).alias("unplaced")
     )
-    per_source = (
-        verdicts.groupBy(*verdicts.columns)
-        .count()
-        .groupBy("fields", "passed", "unknown", "source")
-        .agg(F.sum("count").alias("landed"), F.count("*").alias("records"), F.min("record_id").alias("first_record"))
-    )
-    # At most one row per source is left of any six fields.
-    original = F.col("first_record") == F.min("first_record").over(Window.partitionBy("fields"))
-    kept = F.col("original") & F.col("passed")
+    records = raw.groupBy("record_id", "source").agg(F.count("*").alias("landings"))
     return (
-        per_source.withColumn("original", original)
+        records.join(verdicts, "record_id", "left")
         .groupBy("source")
         .agg(
-            F.sum("landed").alias("landed"),
-            (F.sum("landed") - F.sum("records")).alias("copies"),
-            (F.sum("records") - F.count_if("original")).alias("repeats"),
-            (F.count_if("original") - F.count_if(kept)).alias("rejected"),
-            F.count_if(kept).alias("kept"),
-            F.count_if(kept & F.col("unknown")).alias("unknown_location"),
+            F.expr("sum(landings) AS landed"),
+            F.expr("sum(landings - 1) AS copies"),
+            F.expr("count_if(passed IS NULL) AS repeats"),
+            F.expr("count_if(NOT passed) AS rejected"),
+            F.expr("count_if(passed) AS kept"),
+            F.expr("count_if(passed AND unplaced) AS unknown_location"),
         )
     )
 
@@ -93,6 +87,31 @@ def explain_locations(raw: DataFrame, aliases: DataFrame, gazetteer: DataFrame)
     return named.select("raw_location", "records", "token", rule, "location", "listed")
 
 
+def _with_one_letter_dropped(name: str) -> str:
+    shortened = f"transform(sequence(1, length({name}) + 1), at -> overlay({name}, '', at, 1))"
+    return f"explode(array_distinct({shortened})) AS shortened"
+
+
+def suggest_aliases(raw: DataFrame, aliases: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Unknown district spellings that are one slip away from a known one, as new rows for the alias table.
+
+    Two spellings are that close if they are equal once at most one letter is dropped from each, which covers a
+    missing, added, wrong or swapped letter. They meet by equality on those shortened forms.
+    """
+    known = gazetteer.selectExpr("lower(location) AS alias", "location").union(aliases.select("alias", "location"))
+    longest = known.select(F.max(F.length("alias"))).scalar()
+    unknown = (
+        raw.filter(~places.is_ad_age("location"))
+        .groupBy(places.district_token("location").alias("alias"))
+        .agg(F.count_distinct("record_id").alias("records"))
+        .join(known, "alias", "left_anti")
+        .filter(F.length("alias").between(SHORTEST_SUGGESTION, longest + 1))
+    )
+    forms = _with_one_letter_dropped("alias")
+    close = attach(unknown.selectExpr("*", forms), known.selectExpr("location", forms), ["shortened"], "inner")
+    return close.select("alias", "location", "records").distinct()
+
+
 def estimate_distinct_ads(raw: DataFrame) -> DataFrame:
     """Per source and month, and per source over all months: rows, and estimated different ads and locations.
 
@@ -118,17 +137,22 @@ def estimate_distinct_ads(raw: DataFrame) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account, per portal, for every row that is lost between bronze and silver."""
-    return reconcile(spread(read_table(spark, data_dir, "raw_listings")), read_table(spark, data_dir, "place_aliases"))
+    return reconcile(read_table(spark, data_dir, "raw_listings"), read_table(spark, data_dir, "place_aliases"))
 
 
 def source_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each portal's fields month by month, to notice when a scraper stops delivering usable values."""
-    return profile_fields(read_table(spark, data_dir, "raw_listings"))
+    return profile_fields(spread(read_table(spark, data_dir, "raw_listings")))
 
 
 def location_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what silver makes of every raw location text, so that the alias table can be maintained."""
-    return explain_locations(*(read_table(spark, data_dir, name) for name in ("raw_listings", "place_aliases", "places")))
+    return explain_locations(*read_tables(spark, data_dir, "raw_listings", "place_aliases", "places"))
+
+
+def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose aliases for misspelt districts, with the number of records that each would put right."""
+    return suggest_aliases(*read_tables(spark, data_dir, "raw_listings", "place_aliases", "places"))
 
 
 def approx_distinct_ads(spark: SparkSession, data_dir: str) -> DataFrame:

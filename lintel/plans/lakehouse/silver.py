@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,25 +22,42 @@ from lintel.sources.warehouse import Warehouse
 SILVER_TABLE = "silver_properties"
 QUARANTINE_TABLE = "silver_quarantine"
 
+_AMOUNT_TYPES = {"price": "bigint", "area": "int"}
 
-def _problems() -> dict[str, Column]:
+
+def _room_counts() -> dict[str, Column]:
     return {
-        "location": F.when(F.col("location").isNull(), "missing"),
-        "bathrooms": numbers.room_problem(F.col("bathrooms")),
-        "bedrooms": numbers.room_problem(numbers.bedroom_text(F.col("bedrooms"))),
-        "area": numbers.amount_problem(F.col("area"), "int"),
-        "price": numbers.amount_problem(F.col("price"), "bigint"),
+        "bedrooms": numbers.room_count(numbers.bedroom_text(F.col("bedrooms"))),
+        "bathrooms": numbers.room_count(F.col("bathrooms")),
     }
 
 
+def _numbers() -> dict[str, Column]:
+    """The four numbers of a raw row, each null unless it is readable, positive and fits its type."""
+    return {field: numbers.amount(F.col(field), kind) for field, kind in _AMOUNT_TYPES.items()} | _room_counts()
+
+
 def passes() -> Column:
-    """Whether a raw row has a location and four readable, positive numbers that fit their types."""
-    return F.coalesce(*_problems().values()).isNull()
+    """Whether a raw row has a location and all four numbers."""
+    return reduce(and_, map(F.isnotnull, ["location", *_numbers().values()]))
 
 
 def failure_reasons() -> Column:
     """Every failure of a raw row as ``field:problem``, sorted; empty exactly if the row passes."""
-    return F.array_compact(F.array(*(F.concat(F.lit(f"{f}:"), problem) for f, problem in sorted(_problems().items()))))
+    problems = {
+        **{field: numbers.amount_problem(F.col(field), kind) for field, kind in _AMOUNT_TYPES.items()},
+        "bedrooms": numbers.room_problem(numbers.bedroom_text(F.col("bedrooms"))),
+        "bathrooms": numbers.room_problem(F.col("bathrooms")),
+        "location": F.when(F.isnull("location"), "missing"),
+    }
+    return F.array_compact(F.array(*(F.concat(F.lit(f"{field}:"), problems[field]) for field in sorted(problems))))
+
+
+def _typed(raw: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """The rows that have a location and all the values, with those in place of their texts."""
+    parsed = with_columns_once(raw.filter("location IS NOT NULL"), **{f"_{name}": values[name] for name in values})
+    complete = parsed.filter(" AND ".join(f"_{field} IS NOT NULL" for field in values))
+    return complete.drop(*values).withColumnsRenamed({f"_{field}": field for field in values})
 
 
 def with_canonical_location(rows: DataFrame, aliases: DataFrame, is_garbage: Column) -> DataFrame:
@@ -55,23 +74,10 @@ def with_canonical_location(rows: DataFrame, aliases: DataFrame, is_garbage: Col
     return named.withColumn("location", location).drop("_token", "_name")
 
 
-def _room_counts() -> dict[str, Column]:
-    return {
-        "bedrooms": numbers.room_count(numbers.bedroom_text(F.col("bedrooms"))),
-        "bathrooms": numbers.room_count(F.col("bathrooms")),
-    }
-
-
 def clean(raw: DataFrame, aliases: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The raw rows that pass, typed and with canonical locations. Fractions are cut off; repeats stay."""
-    typed = raw.filter(passes()).withColumns(
-        {
-            "price": numbers.whole_amount(F.col("price"), "bigint"),
-            "area": numbers.whole_amount(F.col("area"), "int"),
-            **_room_counts(),
-        }
-    )
-    return with_canonical_location(typed, aliases, places.mentions_ago("location")).select(*keep, *SILVER_FIELDS)
+    named = with_canonical_location(_typed(raw, _numbers()), aliases, places.mentions_ago("location"))
+    return named.select(*keep, *SILVER_FIELDS)
 
 
 def to_silver(bronze: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -85,25 +91,22 @@ def to_repaired_silver(bronze: DataFrame, aliases: DataFrame) -> DataFrame:
     It reads ``130 Sq. M.`` and ``1.500.000``, rejects an area that is cut off to 0, keeps places whose name
     contains "ago", merges second spellings, and drops repeats after cleaning instead of before.
     """
-
-    def whole(field: str, data_type: str) -> Column:
-        return F.substring_index(numbers.first_amount(F.col(field)), ".", 1).try_cast(data_type)
-
-    values = {"price": whole("price", "bigint"), "area": whole("area", "int"), **_room_counts()}
-    parsed = F.struct(*(value.alias(field) for field, value in values.items()))
-    typed = (
-        with_columns_once(bronze.filter(F.col("location").isNotNull()), parsed=parsed)
-        .select("title", "parsed.*", "location")
-        .filter("price > 0 AND area > 0 AND bedrooms > 0 AND bathrooms > 0")
-    )
+    amounts = {
+        field: F.substring_index(numbers.first_amount(F.col(field)), ".", 1).try_cast(kind)
+        for field, kind in _AMOUNT_TYPES.items()
+    }
+    typed = _typed(bronze, amounts | _room_counts()).filter("price > 0 AND area > 0")
     named = with_canonical_location(typed, aliases, places.is_ad_age("location"))
     return named.withColumn("location", places.respell(F.col("location"))).select(*SILVER_FIELDS).distinct()
 
 
+def with_reasons(failing: DataFrame) -> DataFrame:
+    return failing.select("record_id", "source", *RAW_FIELDS, failure_reasons().alias("reasons"))
+
+
 def quarantine(raw: DataFrame) -> DataFrame:
     """The records that silver drops, unchanged, each once and with all its reasons."""
-    failing = raw.filter(~passes()).select("record_id", "source", *RAW_FIELDS).distinct()
-    return failing.withColumn("reasons", failure_reasons())
+    return with_reasons(raw.filter(~passes()).select("record_id", "source", *RAW_FIELDS).distinct())
 
 
 def normalise_units(raw: DataFrame, unit_rates: DataFrame) -> DataFrame:
@@ -127,7 +130,7 @@ def normalise_units(raw: DataFrame, unit_rates: DataFrame) -> DataFrame:
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the silver table: drop repeats, parse and validate the numbers, and name each location."""
-    silver = to_silver(spread(read_table(spark, data_dir, "raw_listings")), read_table(spark, data_dir, "place_aliases"))
+    silver = to_silver(read_table(spark, data_dir, "raw_listings"), read_table(spark, data_dir, "place_aliases"))
     return Warehouse.of(spark).table(SILVER_TABLE, schema=SILVER_SCHEMA).overwrite(silver)
 
 
@@ -145,7 +148,8 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert prices in mixed currencies to EGP and areas in mixed units to square metres."""
-    return normalise_units(read_table(spark, data_dir, "raw_listings"), read_table(spark, data_dir, "unit_rates"))
+    raw = spread(read_table(spark, data_dir, "raw_listings"))
+    return normalise_units(raw, read_table(spark, data_dir, "unit_rates"))
 
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -188,7 +188,8 @@ PRICED_SIGHTINGS = f"""(
 
 PRICE_PERIODS = f"""
 WITH flagged AS (
-        SELECT *, price IS DISTINCT FROM lag(price) OVER (PARTITION BY source, ad_id ORDER BY scraped_at, record_id) AS opens
+        SELECT *, price IS DISTINCT FROM lag(price)
+            OVER (PARTITION BY source, ad_id ORDER BY scraped_at, record_id) AS opens
         FROM {PRICED_SIGHTINGS}),
     numbered AS (
         SELECT *, count_if(opens) OVER (PARTITION BY source, ad_id ORDER BY scraped_at, record_id)::INTEGER AS version
@@ -206,3 +207,15 @@ SELECT location, property_type, count(*) AS total_properties, avg(price) AS avg_
     min(price) AS min_price, max(price) AS max_price
 FROM listings GROUP BY ALL
 """
+
+_SHORTENED = "list_transform(range(length(alias) + 1), lambda i: alias[:i] || alias[i + 2:]) AS shortened"
+
+ALIAS_SUGGESTIONS = rf"""
+WITH known AS (SELECT lower(location) AS alias, location FROM places UNION SELECT alias, location FROM place_aliases),
+    spellings AS (
+        SELECT {_TOKEN} AS alias, count(*) AS records FROM {RECORDS} r
+        WHERE NOT regexp_full_match(lower(r.location), ' *[0-9]+\s+(hour|day|week|month)s?\s+ago *') GROUP BY 1)
+SELECT DISTINCT s.alias, k.location, s.records
+FROM (SELECT *, {_SHORTENED} FROM spellings ANTI JOIN known USING (alias) WHERE length(alias) >= 5) s
+    JOIN (SELECT *, {_SHORTENED} FROM known) k ON list_has_any(s.shortened, k.shortened)
+"""

@@ -67,8 +67,8 @@ def mart_rows(listings: DataFrame, gazetteer: DataFrame) -> DataFrame:
     usable = listings.filter("price > 0 AND area > 0")
     rows = look_up(usable, F.col("location"), gazetteer.select("location", "region"), "region", F.lit(UNKNOWN_LOCATION))
     groups = [
-        F.struct(F.lit(mart).alias("mart"), *(name if name in used else F.lit("ALL").alias(name) for name in DIMENSIONS))
-        for mart, used in MARTS.items()
+        F.struct(F.lit(mart).alias("mart"), *(key if key in keys else F.lit("ALL").alias(key) for key in DIMENSIONS))
+        for mart, keys in MARTS.items()
     ]
     rows = rows.fillna(UNKNOWN_LOCATION, list(DIMENSIONS)).select(F.inline(F.array(*groups)), "price", "area")
     return exact_quantiles(

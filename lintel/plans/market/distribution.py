@@ -9,10 +9,9 @@ from lintel.functions.basics import month_of
 from lintel.operators.frames import measured
 from lintel.operators.joins import attach
 from lintel.operators.quantiles import exact_quantiles
+from lintel.schemas import SEGMENT
 from lintel.sources.inputs import read_table
 
-SEGMENT = ("location", "property_type")
-
 # A price is implausible if it lies this many times the 10% to 90% range beyond that range, on a log scale.
 FENCE_WIDTH = 1.5
 # The shares of all prices below the two cuts that remove deposits, rents and extra zeros.
@@ -25,7 +24,7 @@ def _in_segments(listings: DataFrame) -> DataFrame:
 
 def price_fences(listings: DataFrame) -> DataFrame:
     """Per location and type: the count ``n``, the quantiles ``q10`` and ``q90`` of the log price, and its fences."""
-    quantiles = exact_quantiles(listings, SEGMENT, F.col("price"), {"q10": 0.1, "q90": 0.9}, scale=F.log1p)
+    quantiles = exact_quantiles(listings, SEGMENT, F.col("price"), {"q10": 0.1, "q90": 0.9}, scale="log1p")
     margin = FENCE_WIDTH * (F.col("q90") - F.col("q10"))
     return measured(quantiles.withColumns({"low_fence": F.col("q10") - margin, "high_fence": F.col("q90") + margin}))
 

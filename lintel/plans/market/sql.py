@@ -1,5 +1,6 @@
 """The results of the market jobs, stated independently in DuckDB's SQL."""
 
+from lintel.plans.scraping.sql import CATALOGUE_LISTINGS
 from lintel.plans.sql import AREA_SEGMENT, PRICE_PER_SQM, TITLE_TYPE, TYPES_IN_TITLE, month, stripped
 
 _READY = "ready to move|ready-to-move|rtm|move in|move-in"
@@ -50,7 +51,8 @@ HIGHEST_ENCODED_COMPOUNDS = f"""
 SELECT row_number() OVER (ORDER BY encoded DESC, compound)::INTEGER AS rank, *
 FROM (
     SELECT compound, count(*) AS n_listings,
-        (sum(ln(1e0 + price)) + 5 * (SELECT avg(ln(1e0 + price)) FROM listings WHERE price > 0)) / (count(*) + 5) AS encoded
+        (sum(ln(1e0 + price)) + 5 * (SELECT avg(ln(1e0 + price)) FROM listings WHERE price > 0))
+            / (count(*) + 5) AS encoded
     FROM {_WITH_COMPOUND} WHERE compound != 'unknown' AND price > 0 GROUP BY compound)
 QUALIFY rank <= 10
 """
@@ -118,3 +120,11 @@ FROM (
     FROM listings LEFT JOIN places USING (location) WHERE price > 0 AND area > 0)
 GROUP BY GROUPING SETS ((), (r), (r, l), (r, l, t), (t)) HAVING count(*) > 0
 """
+
+PLANS_BY_DEVELOPER = f"""
+SELECT developer, count(*) AS units, avg(price) AS avg_price, count(*) FILTER (is_cash) AS cash_units,
+    avg(down_payment_pct) FILTER (NOT coalesce(is_cash, false)) AS avg_down_payment_pct,
+    avg(payment_years) FILTER (NOT coalesce(is_cash, false)) AS avg_payment_years
+FROM (SELECT DISTINCT ON (id) * FROM ({CATALOGUE_LISTINGS}) WHERE id IS NOT NULL ORDER BY page_id DESC, item_no DESC)
+GROUP BY developer
+"""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lintel.functions.basics import constant
 from lintel.functions.statistics import smoothed_mean
 from lintel.operators.frames import local_frame
 from lintel.operators.joins import look_up
@@ -46,15 +47,14 @@ def fit_maps(train: DataFrame) -> DataFrame:
         .agg(F.sum("train_rows").alias("train_rows"), F.sum("total").alias("total"))
     )
 
-    name, rows = F.col("map_name"), F.col("train_rows")
-    global_mean = F.lit(train.agg(F.avg("log_price")).first()[0])
+    # The model knows only a closed list of types.
+    mean, types = train.selectExpr("avg(log_price)", "sort_array(collect_set(property_type))").first()
+    name, rows, global_mean = F.col("map_name"), F.col("train_rows"), F.lit(mean)
     weight = F.when(name == "compound", COMPOUND_SMOOTHING).otherwise(LOCATION_SMOOTHING)
-    # Only the few types share a window; every other key has one to itself.
-    among_types = Window.partitionBy(name, F.when(name != "type_index", F.col("map_key"))).orderBy("map_key")
     value = (
         F.when(name == "global_mean", global_mean)
         .when(name == "location_count", rows)
-        .when(name == "type_index", F.row_number().over(among_types) - 1)
+        .when(name == "type_index", F.array_position(constant(types, "array<string>"), F.col("map_key")) - 1)
         .otherwise(smoothed_mean(F.col("total"), rows, global_mean, weight))
     )
     return per_key.select("map_name", "map_key", "train_rows", value.alias("value"))
@@ -92,8 +92,8 @@ class Encodings:
 
     def choices(self) -> DataFrame:
         """The names that the model knows as ``list_name, position, value``; no compound is offered first."""
-        lists = F.create_map(*(F.lit(name) for pair in CHOICE_LISTS.items() for name in pair))
-        values = self.maps.select(F.try_element_at(lists, "map_name").alias("list_name"), F.col("map_key").alias("value"))
+        list_name = F.try_element_at(constant(CHOICE_LISTS, "map<string,string>"), "map_name")
+        values = self.maps.select(list_name.alias("list_name"), F.col("map_key").alias("value"))
         is_compound = F.col("list_name") == "compounds"
         named = values.dropna().filter(~(is_compound & (F.col("value") == UNKNOWN_COMPOUND)))
         listed = with_position(named, ["list_name"], "value").select(

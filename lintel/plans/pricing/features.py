@@ -12,9 +12,12 @@ from lintel.operators.ranking import top
 from lintel.plans.market.titles import with_title_signals
 from lintel.plans.pricing.encodings import Encodings, fit_maps
 from lintel.plans.pricing.frame import model_rows, split_of_listing
-from lintel.sources.inputs import inputs_stamp, read_table
+from lintel.sources.inputs import inputs_stamp, read_tables
 from lintel.sources.warehouse import Warehouse
 
+MODEL_INPUTS = ("listings", "compounds")
+# What has to be known of a home to compute its features.
+HOME_COLUMNS = ("area", "bedrooms", "bathrooms", "location", "property_type", "compound", "is_ready")
 FEATURES = (
     "area",
     "log_area",
@@ -45,7 +48,7 @@ def price_errors(log_prediction: Column | str) -> list[Column]:
 
 
 def with_features(homes: DataFrame, encodings: Encodings) -> DataFrame:
-    """Add the features to rows with area, rooms, ``location``, ``property_type``, ``compound`` and ``is_ready``."""
+    """Add the features to rows that have the ``HOME_COLUMNS``."""
     numbers = {name: F.col(name).cast("double") for name in ("area", "bedrooms", "bathrooms", "is_ready")}
     return encodings.apply(homes.withColumns(numbers)).selectExpr(
         "*",
@@ -77,13 +80,14 @@ def prepare(data_dir: str, warehouse: Warehouse) -> ModelData:
     spark = warehouse.spark
 
     def select_rows() -> DataFrame:
-        frame = model_rows(read_table(spark, data_dir, "listings"))
-        signals = with_title_signals(frame, read_table(spark, data_dir, "compounds"))
+        listings, compounds = read_tables(spark, data_dir, *MODEL_INPUTS)
+        signals = with_title_signals(model_rows(listings), compounds)
         return signals.withColumn("split", split_of_listing()).drop("title")
 
-    stamp = inputs_stamp(spark, data_dir, "listings", "compounds")
+    stamp = inputs_stamp(spark, data_dir, *MODEL_INPUTS)
     rows = warehouse.table("model_rows").refresh(stamp, select_rows)
-    encodings = Encodings(warehouse.table("model_maps").refresh(stamp, lambda: fit_maps(rows.filter("split = 'train'"))))
+    maps = warehouse.table("model_maps").refresh(stamp, lambda: fit_maps(rows.filter("split = 'train'")))
+    encodings = Encodings(maps)
     return ModelData(with_features(rows, encodings).filter(F.lit(encodings.global_mean is not None)), encodings)
 
 

@@ -14,10 +14,11 @@ from lintel.functions.basics import row_hash
 from lintel.functions.listing import PROPERTY_TYPES
 from lintel.functions.places import respell
 from lintel.functions.text import strip
+from lintel.operators.frames import spread
 from lintel.operators.joins import attach
 from lintel.operators.quantiles import exact_quantiles
-from lintel.plans.market.distribution import PRICE_CUTS, SEGMENT, price_fences
-from lintel.schemas import SILVER_FIELDS
+from lintel.plans.market.distribution import PRICE_CUTS, price_fences
+from lintel.schemas import SEGMENT, SILVER_FIELDS
 from lintel.sources.inputs import read_table
 from lintel.sources.warehouse import Warehouse
 
@@ -33,10 +34,6 @@ FOLDS = 5
 FRAME_COLUMNS = ("listing_id", *SILVER_FIELDS, "property_type", "log_price")
 
 
-def tidy_location() -> Column:
-    return respell(strip("location"))
-
-
 def fold_of_listing() -> Column:
     return F.pmod("listing_id", F.lit(FOLDS))
 
@@ -45,37 +42,47 @@ def split_of_listing() -> Column:
     return F.when(fold_of_listing() == 0, "test").otherwise("train")
 
 
-def _screen(listings: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
-    """All listings with their segment's fences, and the model's filters by name, in the order they apply.
+def _tidied(listings: DataFrame) -> DataFrame:
+    return listings.withColumns({"location": respell(strip("location")), "log_price": F.log1p("price")})
+
+
+class Screen:
+    """The model's ``filters`` by name, in the order they apply to the rows of :meth:`with_fences`.
 
-    The cuts and fences are taken from the rows that the filters before them leave.
+    The price cuts and the fences are taken from the listings that the filters before them leave.
     """
-    rows = listings.withColumns({"location": tidy_location(), "log_price": F.log1p("price")})
-    filters = {
-        "complete": F.expr("location IS NOT NULL AND price >= 0 AND area >= 0 AND bedrooms >= 0 AND bathrooms >= 0"),
-        "known_type": F.col("property_type").isin(MODEL_TYPES),
-    }
 
-    def remaining() -> DataFrame:
-        return rows.filter(reduce(and_, filters.values()))
+    def __init__(self, listings: DataFrame):
+        rows = _tidied(listings)
+        complete = "location IS NOT NULL AND price >= 0 AND area >= 0 AND bedrooms >= 0 AND bathrooms >= 0"
+        self.filters = {"complete": F.expr(complete), "known_type": F.col("property_type").isin(MODEL_TYPES)}
+
+        cuts = exact_quantiles(rows.filter(self.passes), [], F.col("price"), PRICE_CUTS).first()
+        self.filters["price_trim"] = F.col("price").between(cuts.low_cut, cuts.high_cut) if cuts else F.lit(False)
+        self.filters["unit_price"] = F.try_divide("price", "area") >= MIN_UNIT_PRICE
+
+        self.fences = price_fences(rows.filter(self.passes))
+        self.filters["segment_fence"] = F.expr("log_price BETWEEN low_fence AND high_fence")
+
+    @property
+    def passes(self) -> Column:
+        return reduce(and_, self.filters.values())
 
-    cuts = exact_quantiles(remaining(), [], F.col("price"), PRICE_CUTS).collect()
-    filters["price_trim"] = F.col("price").between(cuts[0].low_cut, cuts[0].high_cut) if cuts else F.lit(False)
-    filters["unit_price"] = F.try_divide("price", "area") >= MIN_UNIT_PRICE
-    fences = price_fences(remaining())
-    filters["segment_fence"] = F.col("log_price").between(F.col("low_fence"), F.col("high_fence"))
-    return attach(rows, fences, SEGMENT), filters
+    def with_fences(self, listings: DataFrame) -> DataFrame:
+        """All the listings with a tidied ``location``, their ``log_price`` and their segment's fences."""
+        return attach(_tidied(listings), self.fences, SEGMENT)
 
 
 def model_rows(listings: DataFrame) -> DataFrame:
     """Complete listings of known types, without price outliers overall or within their location and type."""
-    rows, filters = _screen(listings)
-    return rows.filter(reduce(and_, filters.values())).select(*FRAME_COLUMNS)
+    screen = Screen(listings)
+    return screen.with_fences(spread(listings)).filter(screen.passes).select(*FRAME_COLUMNS)
 
 
 def funnel(listings: DataFrame) -> DataFrame:
     """The rows that enter and leave each filter, counted in one pass."""
-    rows, filters = _screen(listings)
+    screen = Screen(listings)
+    rows, filters = screen.with_fences(listings), screen.filters
     survivors = F.array(F.count("*"), *map(F.count_if, accumulate(filters.values(), and_)))
     return (
         rows.agg(survivors.alias("survivors"))
@@ -95,16 +102,17 @@ def split_by_ad(listings: DataFrame, test_share: float = 0.2, seed: int = SEED)
 
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listings that the price model learns from, and log how many the segment fences removed."""
-    rows, filters = _screen(read_table(spark, data_dir, "listings"))
-    within_fences = filters.pop("segment_fence")
-    outliers = Observation()
+    listings = read_table(spark, data_dir, "listings")
+    screen, outliers = Screen(listings), Observation()
+    *earlier_filters, within_fences = screen.filters.values()
     kept = (
-        rows.filter(reduce(and_, filters.values()))
+        screen.with_fences(listings)
+        .filter(reduce(and_, earlier_filters))
         .observe(outliers, F.count_if(~within_fences).alias("removed"))
         .filter(within_fences)
     )
     stored = Warehouse.of(spark).table("model_frame").overwrite(kept.select(*FRAME_COLUMNS))
-    log.info("The segment fences removed %d listings.", outliers.get["removed"])
+    log.info("The segment fences removed %d listings.", 0 if stored.isEmpty() else outliers.get["removed"])
     return stored
 
 

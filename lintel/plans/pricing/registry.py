@@ -5,20 +5,21 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import Any, TypeVar
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lintel.operators.frames import local_frame
 from lintel.plans.pricing.encodings import Encodings
-from lintel.plans.pricing.features import FEATURES, with_features
+from lintel.plans.pricing.features import FEATURES, MODEL_INPUTS, with_features
 from lintel.plans.pricing.learners import predict
-from lintel.session import side_by_side
-from lintel.sources.warehouse import Manifest, Versions, Warehouse
+from lintel.session import scratch_folder, side_by_side
+from lintel.sources.inputs import inputs_stamp
+from lintel.sources.warehouse import WAREHOUSE_SETTING, Manifest, Versions, Warehouse
 
 Verdict = TypeVar("Verdict")
 
@@ -53,6 +54,14 @@ class ModelExport:
         self.spark = warehouse.spark
         self.versions = Versions(warehouse.spark, warehouse.path(name))
 
+    @classmethod
+    def served(cls, spark: SparkSession, data_dir: str) -> ModelExport:
+        """The export that scoring uses. Without a warehouse it is kept in scratch, one for each state of the inputs."""
+        root = spark.conf.get(WAREHOUSE_SETTING, None) or scratch_folder(
+            spark, "models", inputs_stamp(spark, data_dir, *MODEL_INPUTS)
+        )
+        return cls(Warehouse(spark, root))
+
     def exists(self) -> bool:
         return bool(self.versions.latest())
 
@@ -86,8 +95,7 @@ class ModelExport:
         return PriceModel(_KINDS[manifest["kind"]].load(f"{folder}/regressor"), Encodings(maps), manifest["features"])
 
 
-@dataclass(frozen=True)
-class Run:
+class Run(NamedTuple):
     """One fit: its settings, and its errors in EGP on rows that it didn't see."""
 
     name: str
@@ -97,16 +105,12 @@ class Run:
     rmse: float | None
     mae: float | None
     r2: float | None
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
 
 def record_runs(runs: Sequence[Run], warehouse: Warehouse) -> DataFrame:
-    """Append the runs to the run table and return them as its rows."""
+    """Append the runs to the run table, each under a new id, and return them as its rows."""
     now = datetime.now(UTC).replace(tzinfo=None)
-    rows = [
-        (run.run_id, run.name, now, json.dumps(run.parameters), run.train_rows, run.test_rows, run.rmse, run.mae, run.r2)
-        for run in runs
-    ]
+    rows = [(uuid.uuid4().hex, name, now, json.dumps(parameters), *figures) for name, parameters, *figures in runs]
     recorded = local_frame(warehouse.spark, rows, RUNS_SCHEMA)
-    warehouse.table(RUNS_TABLE).append(recorded, batch=runs[0].run_id)
+    warehouse.table(RUNS_TABLE).append(recorded, batch=uuid.uuid4().hex)
     return recorded

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import math
+import sys
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions import json
-from lintel.functions.numbers import decimal_number
+from lintel.functions.numbers import PLAIN_DECIMAL
 from lintel.operators.frames import spread, with_columns_once
 from lintel.plans.market.titles import UNKNOWN_COMPOUND
 from lintel.sources.inputs import read_table
@@ -18,45 +18,38 @@ NAME_FIELDS = ("location", "property_type", "compound")
 DEFAULTS = {"is_ready": 0.0, "compound": UNKNOWN_COMPOUND}
 
 
-def _number(member: Column) -> Column:
-    """A JSON number, or a string that holds a plain decimal number, if it is finite and not negative."""
-    number = F.when(member["kind"] == "STRING", decimal_number(member["text"])).otherwise(
-        member["text"].try_cast("double")
-    )
-    return F.when((number >= 0) & (number < math.inf), number)
-
+def _value(field: str) -> Column:
+    """A field of the parsed body, or its default if it is absent; null if it is unusable.
 
-def _name(member: Column) -> Column:
-    return F.when(member["kind"] == "STRING", member["text"])
+    Names must be strings. Numbers may be quoted, and must be finite and not negative.
+    """
+    member = F.try_variant_get("document", f"$.{field}", "variant")
+    text, quoted = member.try_cast("string"), json.is_string(member)
+    if field in NAME_FIELDS:
+        given = F.when(quoted, text)
+    else:
+        number = text.try_cast("double")
+        given = F.when((text.rlike(PLAIN_DECIMAL) | ~quoted) & number.between(0, sys.float_info.max), number)
+    return F.when(text.isNull(), F.lit(DEFAULTS.get(field))).otherwise(given)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Replace ``body`` by ``status``, the ``reason`` for a rejection, and the fields, which are null unless ok."""
-    fields = (*NUMBER_FIELDS, *NAME_FIELDS)
-
-    def described(member: Column) -> Column:
-        return F.struct(json.json_type(member).alias("kind"), member.try_cast("string").alias("text"))
-
-    def value(field: str) -> Column:
-        member = F.col("given")[fields.index(field)]
-        read = _number if field in NUMBER_FIELDS else _name
-        return F.when(member["text"].isNull(), F.lit(DEFAULTS.get(field))).otherwise(read(member))
-
-    unusable = F.concat_ws(", ", *(F.when(F.isnull(field), field) for field in fields))
-    status = F.when(F.isnull("members"), "malformed").when(unusable != "", "invalid").otherwise("ok")
-    reason = F.when(F.isnull("members"), "the body is not a JSON object").when(
-        unusable != "", F.concat(F.lit("missing or unusable: "), unusable)
-    )
+    fields, body = (*NUMBER_FIELDS, *NAME_FIELDS), F.col("body")
+    unusable = ", ".join(f"IF({field} IS NULL, '{field}', NULL)" for field in fields)
     return (
-        with_columns_once(requests, members=json.members(json.document(F.col("body"))))
-        .transform(with_columns_once, given=F.transform(F.array(*(f"members.{field}" for field in fields)), described))
-        .transform(with_columns_once, **{field: value(field) for field in fields})
-        .withColumns({"status": status, "reason": reason})
-        .withColumns({field: F.expr(f"IF(status = 'ok', {field}, NULL)") for field in fields})
-        .drop("body", "members", "given")
+        with_columns_once(requests, document=F.when(body.rlike(r"\A\s*\{"), json.document(body)))
+        .transform(with_columns_once, **{field: _value(field) for field in fields})
+        .withColumn("unusable", F.expr(f"nullif(concat_ws(', ', {unusable}), '')"))
+        .selectExpr(
+            *(name for name in requests.columns if name != "body"),
+            "CASE WHEN document IS NULL THEN 'malformed' WHEN unusable IS NULL THEN 'ok' ELSE 'invalid' END AS status",
+            "IF(document IS NULL, 'the body is not a JSON object', 'missing or unusable: ' || unusable) AS reason",
+            *(f"IF(unusable IS NULL, {field}, NULL) AS {field}" for field in fields),
+        )
     )
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed requests; retries of one count once."""
-    return parse_requests(spread(read_table(spark, data_dir, "price_requests"))).distinct()
+    return parse_requests(spread(read_table(spark, data_dir, "price_requests")).distinct())

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from lintel.operators.frames import spread
 from lintel.plans.market.titles import with_title_signals
-from lintel.plans.pricing.features import FEATURES, prepare, to_price, with_features
-from lintel.plans.pricing.frame import tidy_location
+from lintel.plans.pricing.features import FEATURES, MODEL_INPUTS, prepare, to_price, with_features
+from lintel.plans.pricing.frame import Screen, split_of_listing
 from lintel.plans.pricing.registry import PriceModel
 from lintel.plans.pricing.requests import NUMBER_FIELDS, read_requests
 from lintel.plans.pricing.training import served_model
-from lintel.sources.inputs import read_table
+from lintel.sources.inputs import read_tables
 from lintel.sources.warehouse import Warehouse
 
 
@@ -26,10 +26,18 @@ def answer_requests(parsed: DataFrame, model: PriceModel) -> DataFrame:
 
 def value_listings(listings: DataFrame, compounds: DataFrame, model: PriceModel) -> DataFrame:
     """The model's ``fair_price`` for every listing that it can describe, outliers and unknown types included."""
-    homes = listings.filter("price > 0 AND area > 0 AND bedrooms >= 0 AND bathrooms >= 0")
-    homes = homes.dropna(subset=["location", "property_type"]).withColumn("location", tidy_location())
-    scored = model.score(with_title_signals(homes, compounds))
-    return scored.select("listing_id", "price", to_price("predicted_log_price").alias("fair_price"))
+    screen = Screen(listings)
+    homes = (
+        screen.with_fences(spread(listings))
+        .filter("price > 0 AND area > 0 AND bedrooms >= 0 AND bathrooms >= 0")
+        .filter("location IS NOT NULL AND property_type IS NOT NULL")
+        .withColumn("in_training", (screen.passes & (split_of_listing() == "train")).eqNullSafe(True))
+    )
+    return (
+        model.score(with_title_signals(homes, compounds))
+        .withColumn("fair_price", to_price("predicted_log_price"))
+        .selectExpr("listing_id", "price", "in_training", "fair_price", "price / fair_price AS price_ratio")
+    )
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +59,5 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def fair_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a fair price for every listing on the market, and how far its asking price is from it."""
     warehouse = Warehouse.of(spark)
-    listings, compounds = spread(read_table(spark, data_dir, "listings")), read_table(spark, data_dir, "compounds")
-    learnt_from = prepare(data_dir, warehouse).train.selectExpr("listing_id", "true AS in_training")
-    estimates = (
-        value_listings(listings, compounds, served_model(data_dir, warehouse))
-        .join(learnt_from, "listing_id", "left")
-        .fillna(False, ["in_training"])
-        .selectExpr("listing_id", "price", "in_training", "fair_price", "price / fair_price AS price_ratio")
-    )
+    estimates = value_listings(*read_tables(spark, data_dir, *MODEL_INPUTS), served_model(data_dir, warehouse))
     return warehouse.table("gold_fair_prices").overwrite(estimates)

@@ -42,9 +42,11 @@ maps (map_name, map_key, train_rows, value) AS MATERIALIZED (
     SELECT 'location', location, count(*), (sum(log_price) + 10 * min(g)) / (count(*) + 10) FROM train GROUP BY 2
     UNION ALL SELECT 'loc_type', location || '_' || property_type, count(*),
         (sum(log_price) + 10 * min(g)) / (count(*) + 10) FROM train GROUP BY 2
-    UNION ALL SELECT 'compound', compound, count(*), (sum(log_price) + 5 * min(g)) / (count(*) + 5) FROM train GROUP BY 2
+    UNION ALL SELECT 'compound', compound, count(*),
+        (sum(log_price) + 5 * min(g)) / (count(*) + 5) FROM train GROUP BY 2
     UNION ALL SELECT 'location_count', location, count(*), count(*) FROM train GROUP BY 2
-    UNION ALL SELECT 'type_index', property_type, count(*), rank() OVER (ORDER BY property_type) - 1 FROM train GROUP BY 2
+    UNION ALL SELECT 'type_index', property_type, count(*),
+        rank() OVER (ORDER BY property_type) - 1 FROM train GROUP BY 2
     UNION ALL SELECT 'global_mean', 'all', count(*), g FROM train GROUP BY g)"""
 
 
@@ -78,7 +80,8 @@ WITH {_FITTED}, choices (list_name, value) AS (
     SELECT 'locations', location FROM train UNION SELECT 'property_types', property_type FROM train
     UNION SELECT 'compounds', compound FROM train UNION SELECT 'compounds', 'unknown')
 SELECT list_name, row_number() OVER (
-    PARTITION BY list_name ORDER BY NOT (list_name = 'compounds' AND value = 'unknown'), value)::INTEGER AS position, value
+    PARTITION BY list_name ORDER BY NOT (list_name = 'compounds' AND value = 'unknown'), value
+)::INTEGER AS position, value
 FROM choices
 """
 
@@ -106,7 +109,8 @@ YARDSTICKS = f"WITH {_FEATURED}" + " UNION ALL ".join(
 def _number(field: str, default: str = "NULL") -> str:
     text, kind = f"(document ->> '{field}')", f"json_type(document, '{field}')"
     return rf"""CASE WHEN {text} IS NULL THEN {default}
-        WHEN ({kind} IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') OR regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)'))
+        WHEN ({kind} IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+                OR regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)'))
             AND try_cast({text} AS DOUBLE) BETWEEN 0 AND 1.7e308 THEN try_cast({text} AS DOUBLE) END AS {field}"""
 
 
@@ -122,10 +126,17 @@ PARSED_REQUESTS = f"""(
     FROM (
         SELECT *, {_number('area')}, {_number('bedrooms')}, {_number('bathrooms')}, {_number('is_ready', '0')},
             {_name('location')}, {_name('property_type')}, {_name('compound', "'unknown'")}
-        FROM (SELECT DISTINCT request_id, try_cast(body AS JSON) AS document FROM price_requests)))"""
+        FROM (SELECT DISTINCT request_id, received_at, try_cast(body AS JSON) AS document FROM price_requests)))"""
 
 REQUEST_FEATURES = f"""
 WITH {_FITTED}, requests AS MATERIALIZED {PARSED_REQUESTS}, accepted AS MATERIALIZED (FROM requests WHERE status = 'ok')
 SELECT * FROM (SELECT request_id, status FROM requests)
     LEFT JOIN ({_features('accepted', 'request_id')}) USING (request_id)
 """
+
+UNSEEN_NAMES = f"WITH {_FITTED}, requests AS MATERIALIZED {PARSED_REQUESTS}" + " UNION ALL ".join(
+    f"""
+    SELECT '{field}' AS field, {field} AS name, count(*) AS requests, max(received_at) AS last_requested
+    FROM requests WHERE status = 'ok' AND {field} NOT IN (SELECT {field} FROM train) GROUP BY {field}"""
+    for field in ("location", "property_type", "compound")
+)

@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.operators.frames import local_frame
-from lintel.plans.pricing.features import FEATURES, LABEL, ModelData, prepare, price_errors, rank_features, to_price
+from lintel.plans.pricing.features import (
+    FEATURES,
+    HOME_COLUMNS,
+    LABEL,
+    ModelData,
+    prepare,
+    price_errors,
+    rank_features,
+    to_price,
+)
 from lintel.plans.pricing.learners import (
     Boosting,
     Forest,
@@ -30,16 +39,16 @@ BASELINE_MODEL = "price_model_baseline"
 
 def _boost(data: ModelData, settings: Boosting) -> tuple[GBTRegressionModel, dict, int]:
     """Boosted trees on all training rows, the parameters to record, and the number of those rows."""
-    with examples_of(data.train) as examples:
-        model = fit_boosted_trees(examples, settings)
-    return model, {**asdict(settings), "trees_built": model.getNumTrees}, examples.count
+    examples = examples_of(data.train)
+    model = fit_boosted_trees(examples, settings)
+    return model, {**asdict(settings), "trees_built": model.getNumTrees}, examples.fitted
 
 
 def _test_errors(regressor: Model, data: ModelData) -> dict:
     return predict(regressor, data.test).agg(*price_errors("predicted_log_price")).first().asDict()
 
 
-def release(data: ModelData, warehouse: Warehouse) -> tuple[PriceModel, DataFrame]:
+def release(data: ModelData, export: ModelExport, warehouse: Warehouse) -> tuple[PriceModel, DataFrame]:
     """Fit the best known settings and export the model; return it as loaded from the export, and its run.
 
     The export takes the place of the previous one only after it has predicted the test rows exactly like the
@@ -48,23 +57,21 @@ def release(data: ModelData, warehouse: Warehouse) -> tuple[PriceModel, DataFram
     fitted, parameters, train_rows = _boost(data, best_settings(warehouse))
 
     def check(loaded: PriceModel) -> tuple[PriceModel, dict]:
-        homes = predict(fitted, data.test, "expected").select(
-            "area", "bedrooms", "bathrooms", "location", "property_type", "compound", "is_ready", "price", "expected"
-        )
+        homes = predict(fitted, data.test, "expected").select(*HOME_COLUMNS, "price", "expected")
         deviating = F.count_if(F.col("predicted_log_price") != F.col("expected")).alias("deviating")
         errors = loaded.score(homes).agg(deviating, *price_errors("predicted_log_price")).first().asDict()
         if errors.pop("deviating"):
             raise RuntimeError("The exported model doesn't predict like the fitted one; it was not released.")
         return loaded, errors
 
-    model, errors = ModelExport(warehouse).publish(PriceModel(fitted, data.encodings), check)
+    model, errors = export.publish(PriceModel(fitted, data.encodings), check)
     return model, record_runs([Run("final", parameters, train_rows, **errors)], warehouse)
 
 
 def served_model(data_dir: str, warehouse: Warehouse) -> PriceModel:
     """The exported model; one is trained and released only if there is none."""
-    export = ModelExport(warehouse)
-    return export.load() if export.exists() else release(prepare(data_dir, warehouse), warehouse)[0]
+    export = ModelExport.served(warehouse.spark, data_dir)
+    return export.load() if export.exists() else release(prepare(data_dir, warehouse), export, warehouse)[0]
 
 
 def price_model_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,20 +96,19 @@ def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a linear model, a random forest and boosted trees on the held-out listings, and serve the best."""
     warehouse = Warehouse.of(spark)
     data = prepare(data_dir, warehouse)
+    examples = examples_of(data.train)
     learners = {
-        "boosted_trees": (lambda examples: fit_boosted_trees(examples, Boosting()), asdict(Boosting())),
-        "linear": (fit_linear, {}),
-        "random_forest": (lambda examples: fit_forest(examples, Forest()), asdict(Forest())),
+        "boosted_trees": (lambda: fit_boosted_trees(examples, Boosting()), asdict(Boosting())),
+        "linear": (lambda: fit_linear(examples), {}),
+        "random_forest": (lambda: fit_forest(examples, Forest()), asdict(Forest())),
     }
-    with examples_of(data.train) as examples:
-
-        def enter(name: str) -> tuple[Run, Model]:
-            fit, parameters = learners[name]
-            model = fit(examples)
-            return Run(name, parameters, examples.count, **_test_errors(model, data)), model
 
-        entries = side_by_side(spark, enter, learners)
+    def enter(name: str) -> tuple[Run, Model]:
+        fit, parameters = learners[name]
+        model = fit()
+        return Run(name, parameters, examples.fitted, **_test_errors(model, data)), model
 
+    entries = side_by_side(spark, enter, learners)
     best, regressor = min(entries, key=lambda entry: (entry[0].rmse or 0.0, entry[0].name))
     ModelExport(warehouse).publish(PriceModel(regressor, data.encodings))
     runs = record_runs([run for run, _ in entries], warehouse).withColumnRenamed("run_name", "model")
@@ -113,6 +119,6 @@ def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_model_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole training job, from listings to an exported final model, and record how well it predicts."""
     warehouse = Warehouse.of(spark)
-    model, run = release(prepare(data_dir, warehouse), warehouse)
+    model, run = release(prepare(data_dir, warehouse), ModelExport.served(spark, data_dir), warehouse)
     n_features = F.lit(len(model.features)).alias("n_features")
     return run.select("run_name", "train_rows", "test_rows", n_features, "rmse", "mae", "r2")

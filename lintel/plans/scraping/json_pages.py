@@ -73,10 +73,9 @@ EMBEDDED_FIELDS = {
 
 def parse_catalogue(pages: DataFrame) -> DataFrame:
     """Each catalogue response with its declared ``total``, its ``records``, and its ``problem`` if it has one."""
-    total = F.try_variant_get("document", "$.total", "variant")
     return with_columns_once(fetched(pages, "apisite"), document=json.document(F.col("body"))).select(
         *PAGE_COLUMNS,
-        F.when(json.json_type(total) == "BIGINT", total.try_cast("bigint")).alias("total"),
+        json.integer(F.try_variant_get("document", "$.total", "variant")).alias("total"),
         F.try_variant_get("document", "$.results", f"array<{CATALOGUE_RECORD}>").alias("records"),
         F.when(F.col("document").isNull(), "not complete JSON").alias("problem"),
     )

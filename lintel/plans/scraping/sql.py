@@ -40,7 +40,8 @@ FROM (
 EMBEDDED_LISTINGS = """
 WITH counted AS (
         SELECT page_id, crawl_id, page_no, regexp_extract(body, '<meta[^>]*itemprop="numberOfItems"[^>]*>') AS meta,
-            try_cast(regexp_extract(body, '(?s)<script[^>]*id="__NEXT_DATA__"[^>]*>(.*?)(</script>|$)', 1) AS JSON) AS payload,
+            try_cast(regexp_extract(body, '(?s)<script[^>]*id="__NEXT_DATA__"[^>]*>(.*?)(</script>|$)', 1) AS JSON)
+                AS payload,
             json_extract(payload, '$.props.pageProps.searchResult.listings[*]') AS entries
         FROM crawl_pages WHERE source = 'jsonsite' AND status = 200 AND meta != ''),
     live AS (
@@ -48,7 +49,8 @@ WITH counted AS (
         QUALIFY NOT bool_or(contains(meta, 'content="0"') OR coalesce(len(entries) = 0, false))
             OVER (PARTITION BY crawl_id ORDER BY page_no)),
     items AS (
-        SELECT page_id, generate_subscripts(entries, 1)::INTEGER AS item_no, json_extract(unnest(entries), 'property') AS p
+        SELECT page_id, generate_subscripts(entries, 1)::INTEGER AS item_no,
+            json_extract(unnest(entries), 'property') AS p
         FROM live)
 SELECT page_id, item_no, p ->> 'title' AS title, (p ->> '$.price.value')::DOUBLE AS price,
     p ->> '$.location.full_name' AS location, (p ->> '$.size.value')::DOUBLE AS area,
@@ -75,11 +77,13 @@ WITH counted AS (
         QUALIFY page_id = min(page_id) OVER (PARTITION BY crawl_id, page_no)),
     crawls AS (
         SELECT crawl_id, arg_min(total, page_no) AS declared_total, list(page_no) AS pages,
-            coalesce(sum(records), 0)::BIGINT AS records, coalesce(list_unique(flatten(list(ids))), 0)::BIGINT AS distinct_ids
+            coalesce(sum(records), 0)::BIGINT AS records,
+            coalesce(list_unique(flatten(list(ids))), 0)::BIGINT AS distinct_ids
         FROM (SELECT DISTINCT crawl_id FROM crawl_pages WHERE source = 'apisite') LEFT JOIN counted USING (crawl_id)
         GROUP BY crawl_id)
 SELECT crawl_id, declared_total, ceil(declared_total / 50)::INTEGER AS expected_pages,
-    list_filter(generate_series(1, expected_pages), lambda page: NOT list_contains(pages, page))::INTEGER[] AS missing_pages,
+    list_filter(generate_series(1, expected_pages), lambda page: NOT list_contains(pages, page))::INTEGER[]
+        AS missing_pages,
     records, distinct_ids, coalesce(len(missing_pages) = 0 AND distinct_ids >= declared_total, false) AS complete
 FROM crawls
 """

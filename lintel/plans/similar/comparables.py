@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lintel.operators.frames import materialise
 from lintel.operators.neighbours import MEASURES, with_nearest
-from lintel.plans.market.distribution import SEGMENT
 from lintel.plans.pricing.requests import read_requests
+from lintel.schemas import SEGMENT
 from lintel.sources.inputs import read_table
 
 COMPARABLES = 5

@@ -64,14 +64,13 @@ class NearDuplicates:
         bands_in_reach = F.sequence("band", _band(F.col("high") * (_PRICE_RATIO + 1e-9)))
         self.similar = SimilarSets(
             self.variants.withColumns({"words": F.split("wording", " "), "cells": bands_in_reach}).drop("wording"),
-            signature_length=2,
             compatible=_prices_match("least(left.high, right.high)", "greatest(left.low, right.low)"),
         )
 
     def pairs(self) -> DataFrame:
         """Every matching pair of listings. Copies make quadratically many; :meth:`clusters` never lists them."""
-        among_copies = self.variants.filter("copies > 1").selectExpr("id AS left_id", "id AS right_id", "1D AS similarity")
-        links = self.similar.pairs().unionByName(among_copies)
+        copied = self.variants.filter("copies > 1").selectExpr("id AS left_id", "id AS right_id", "1D AS similarity")
+        links = self.similar.pairs().unionByName(copied)
         members = attach(self.ads, self.variants, _VARIANT, "inner")
         ad = "struct(listing_id, source, price)"
         from_left = attach(links, members.selectExpr("id AS left_id", f"{ad} AS a"), ["left_id"], "inner")
@@ -90,7 +89,7 @@ class NearDuplicates:
         )
 
     def clusters(self) -> DataFrame:
-        """Every listing with its folded ``location``, its ``price``, and the cluster that chains of matches put it in."""
+        """Every listing with its folded ``location``, its ``price``, and the cluster that its matches put it in."""
         linked = look_up(self.variants, F.col("id"), self.similar.components(), "cluster_id", F.col("id"))
         merged = linked.filter("copies > 1 OR cluster_id != id").select(*_VARIANT, "cluster_id")
         members = materialise(
@@ -119,11 +118,13 @@ def reposts(listings: DataFrame) -> DataFrame:
     """Every listing whose title shares 80% of its words with an earlier one in its location, and one such listing."""
     titles = materialise(listings.select("listing_id", fold("location").alias("block"), _wording()))
     titles = titles.filter("block IS NOT NULL AND wording != ''")
-    firsts = materialise(titles.groupBy("wording", "block").agg(F.min("listing_id").alias("id"), F.count("*").alias("copies")))
+    firsts = materialise(
+        titles.groupBy("wording", "block").agg(F.min("listing_id").alias("id"), F.count("*").alias("copies"))
+    )
 
     repeated = attach(titles, firsts.filter("copies > 1"), ["wording", "block"], "inner").filter("listing_id != id")
     sets = firsts.selectExpr("id", "block", "array(0) AS cells", "split(wording, ' ') AS words")
-    reworded = SimilarSets(sets, signature_length=4).earlier_matches()
+    reworded = SimilarSets(sets).earlier_matches()
     return repeated.selectExpr("listing_id", "id AS earlier_id", "1D AS similarity").union(reworded)
 
 

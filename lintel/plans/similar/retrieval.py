@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from lintel.functions.text import fold, western_digits, word_set
 from lintel.operators.frames import materialise, spread, with_columns_once
 from lintel.operators.joins import attach
+from lintel.operators.kernels import sums_of_directions
 from lintel.operators.keywords import with_keywords
 from lintel.operators.ranking import top_per_group
 from lintel.operators.vectors import VectorIndex, exact_search, is_usable
+from lintel.schemas import SEGMENT
 from lintel.sources import files
 from lintel.sources.inputs import read_table, table_path
 from lintel.sources.warehouse import Warehouse
@@ -31,7 +33,7 @@ def learn_meanings(listings: DataFrame) -> DataFrame:
     A concept is a location or a type. So "flat" and its Arabic counterpart both come to mean an apartment, and
     the name of an estate comes to mean its district.
     """
-    concepts = F.array_compact(F.array(*(F.concat(F.lit(f"{name}:"), fold(name)) for name in ("location", "property_type"))))
+    concepts = F.array_compact(F.array(*(F.concat(F.lit(f"{name}:"), fold(name)) for name in SEGMENT)))
     # The empty text stands for any word and for any concept, which gives all the totals in the same pass.
     counts = materialise(
         with_columns_once(listings.filter("title IS NOT NULL"), words=word_set("title"), concepts=concepts)
@@ -43,7 +45,8 @@ def learn_meanings(listings: DataFrame) -> DataFrame:
     titled = counts.filter("word = '' AND concept = ''").select("count").scalar()
     of_words = counts.filter("concept = ''").selectExpr("word", "count AS uses")
     of_concepts = counts.filter("word = ''").select("concept", (F.col("count") / (titled + 1)).alias("base_rate"))
-    together = attach(attach(counts.filter("word != '' AND concept != ''"), of_words, ["word"]), of_concepts, ["concept"])
+    pairs = counts.filter("word != '' AND concept != ''")
+    together = attach(attach(pairs, of_words, ["word"]), of_concepts, ["concept"])
     weight = f"(count / (uses + {DOUBT}) - base_rate) / (1 - base_rate) AS weight"
     return together.selectExpr("word", "concept", weight).filter(F.col("weight") >= MIN_ASSOCIATION)
 
@@ -54,16 +57,16 @@ def embed(texts: DataFrame, meanings: DataFrame) -> DataFrame:
     Every word and concept points in the direction given by the bits of its hash, and a text is the weighted sum
     of its words and of what they stand for (random indexing, Kanerva et al. 2000).
     """
-    senses = meanings.groupBy("word").agg(F.expr("collect_list((xxhash64(concept) AS code, weight)) AS senses"))
-    own_sense = f"(xxhash64(word) AS code, {OWN_WEIGHT}D AS weight)"
     # Whole-number weights add up to the same vector in any order.
-    sums = ", ".join(f"float(sum((getbit(code, {bit}) * 2 - 1) * points))" for bit in range(DIMENSIONS))
+    sense = "(xxhash64({}) AS code, int({} * 1000) AS points)"
+    senses = meanings.groupBy("word").agg(F.expr(f"collect_list({sense.format('concept', 'weight')}) AS senses"))
+    words = texts.select("id", F.explode(word_set(western_digits("text"))).alias("word"))
     return (
-        attach(texts.select("id", F.explode(word_set(western_digits("text"))).alias("word")), senses, ["word"])
-        .selectExpr("id", f"inline(array_append(coalesce(senses, array()), {own_sense}))")
-        .selectExpr("id", "code", "bigint(weight * 1000) AS points")
+        attach(words, senses, ["word"])
+        .selectExpr("id", f"array_append(coalesce(senses, array()), {sense.format('word', OWN_WEIGHT)}) AS senses")
         .groupBy("id")
-        .agg(F.expr(f"array({sums}) AS vector"))
+        .agg(F.flatten(F.collect_list("senses")).alias("senses"))
+        .select("id", F.arrow_udf(sums_of_directions, "array<float>")("senses").alias("vector"))
     )
 
 
@@ -110,7 +113,7 @@ def embedding_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_text_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrieve the five listings whose titles are closest in meaning to each Arabic or English question."""
-    questions = read_table(spark, data_dir, "questions")
+    questions = spread(read_table(spark, data_dir, "questions"))
     if files.exists(spark, table_path(data_dir, "question_terms")):
         questions = with_glosses(questions, read_table(spark, data_dir, "question_terms"))
     return retrieve_listings(questions, spread(read_table(spark, data_dir, "listings")), Warehouse.of(spark))

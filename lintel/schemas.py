@@ -9,6 +9,9 @@ PLACEHOLDER = "N/A"
 SILVER_FIELDS = ("title", "price", "area", "bedrooms", "bathrooms", "location")
 SILVER_SCHEMA = "title string, price bigint, area int, bedrooms int, bathrooms int, location string"
 
+# Homes are compared with those of the same segment of the market.
+SEGMENT = ("location", "property_type")
+
 INPUT_SCHEMAS = {
     "raw_listings": (
         "record_id bigint, source string, ad_id bigint, scraped_at timestamp_ntz, landed_at timestamp_ntz, "

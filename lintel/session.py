@@ -57,9 +57,9 @@ def scratch_root(spark: SparkSession) -> str:
     return spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path under the shared scratch folder that nothing has used yet."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, label: str, key: str | None = None) -> str:
+    """A path under the shared scratch folder: a new one or, within this process, the same one for the same key."""
+    return f"{_run_folder(spark)}/{label}-{key or uuid.uuid4().hex}"
 
 
 def clear_scratch(spark: SparkSession) -> None:

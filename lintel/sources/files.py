@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def hadoop_path(spark: SparkSession, path: str) -> JavaObject:
@@ -66,13 +66,26 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was written by another job in the meantime")
 
 
-def all_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """Every file at or below the paths; contents are read only if the ``content`` column is used."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+def row_groups(spark: SparkSession, path: str) -> int:
+    """The number of pieces in which a Parquet file can be read."""
+    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(
+        spark._jsc.hadoopConfiguration(), hadoop_path(spark, path)
+    )
+    return footer.getBlocks().size()
 
 
-def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """A token that changes when a file at or below the paths is added, removed or rewritten."""
-    stamp = F.xxhash64("path", "length", "modificationTime")
-    files, mixed = all_files(spark, *paths).agg(F.count("*"), F.bit_xor(stamp)).first()
-    return f"{files}:{mixed}"
+def all_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file at or below the path; contents are read only if the ``content`` column is used."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A token that changes when a file at or below the path is added, removed or rewritten."""
+    system, target = _locate(spark, path)
+    status = system.getFileStatus(target)
+    if status.isFile():
+        facts = status.getPath().toString(), status.getLen(), status.getModificationTime()
+    else:
+        mixed = "bit_xor(xxhash64(path, length, modificationTime))"
+        facts = tuple(all_files(spark, path).selectExpr("count(*)", mixed).first())
+    return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]

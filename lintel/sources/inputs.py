@@ -19,9 +19,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def inputs_stamp(spark: SparkSession, data_dir: str, *names: str) -> str:
     """A token that changes when any of these tables does, by which a job knows that its output is still current."""
-    return files.fingerprint(spark, *(table_path(data_dir, name) for name in names))
+    return "-".join(files.fingerprint(spark, table_path(data_dir, name)) for name in names)
 
 
 def file_stream_options(spark: SparkSession) -> dict[str, str]:

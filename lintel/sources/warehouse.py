@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lintel.operators.frames import cached, local_frame
+from lintel.operators.frames import local_frame
 from lintel.session import scratch_folder
 from lintel.sources import files
 
@@ -67,12 +67,24 @@ class Versions:
 
 
 class Table:
-    """A Parquet table, optionally divided by one column of dates, months or numbers, with one writer at a time."""
-
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, schema: str | None = None):
+    """A Parquet table, optionally divided by one column of dates, months or numbers, with one writer at a time.
+
+    Set ``rebalance`` if one write may span many partitions. It costs a shuffle, which gathers each partition's
+    rows into few files and shares a very large partition among tasks.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        schema: str | None = None,
+        rebalance: bool = False,
+    ):
         self.spark = spark
         self.partition_by = partition_by
         self.schema = schema
+        self.rebalance = rebalance
         self.versions = Versions(spark, path)
 
     def exists(self) -> bool:
@@ -97,6 +109,12 @@ class Table:
     def partitions(self) -> set[str]:
         return {_partition_of(folder) for folder in self.versions.latest().get("folders", ())}
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the current version doesn't use. They can be expired once no job reads or writes them."""
+        used = {folder.partition("/")[0] for folder in self.versions.current()["folders"]}
+        loads = files.matching_names(self.spark, self.versions.folder("*"))
+        return [self.versions.folder(load) for load in loads if load not in used]
+
     def has_batch(self, batch: str) -> bool:
         return batch in self.versions.latest().get("batches", ())
 
@@ -126,13 +144,12 @@ class Table:
         """
         if not (previous := self._awaiting(rows, batch)):
             return
-        if not previous["folders"]:
-            self._commit(rows.distinct(), batch, previous)
-            return
-        with cached(rows):
+        unseen = rows.distinct()
+        if previous["folders"]:
             touched, first_key, last_key = self._touched(previous, rows, f"min({key})", f"max({key})")
             stored = self._scan(previous, touched).select(key).filter(F.col(key).between(first_key, last_key))
-            self._commit(rows.distinct().join(stored, key, "left_anti").select(rows.columns), batch, previous)
+            unseen = unseen.join(stored, key, "left_anti").select(rows.columns)
+        self._commit(unseen, batch, previous)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str) -> None:
         """Fold a batch into the table, once, rewriting only the partitions that it touches.
@@ -142,16 +159,11 @@ class Table:
         """
         if not (previous := self._awaiting(changes, batch)):
             return
-
-        def rewrite(folders: list[str]) -> None:
-            merged = combine(changes.unionByName(self._scan(previous, folders)) if folders else changes)
-            self._commit(merged, batch, previous, replaced=set(folders))
-
-        if previous["folders"] and self.partition_by:
-            with cached(changes):
-                rewrite(*self._touched(previous, changes))
-        else:
-            rewrite(previous["folders"])
+        folders = previous["folders"]
+        if len(folders) > 1:
+            (folders,) = self._touched(previous, changes)
+        merged = combine(changes.unionByName(self._scan(previous, folders)) if folders else changes)
+        self._commit(merged, batch, previous, replaced=set(folders))
 
     def _awaiting(self, rows: DataFrame, batch: str) -> Manifest | None:
         """The manifest that the batch has to follow, or ``None`` if the table already holds the batch."""
@@ -178,8 +190,8 @@ class Table:
         load = self.versions.new_load()
         folder = self.versions.folder(load)
         if self.partition_by:
-            # Rebalancing gathers each partition's rows into few files and splits a very large partition.
-            rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by).parquet(folder)
+            arranged = rows.hint("rebalance", self.partition_by) if self.rebalance else rows
+            arranged.write.partitionBy(self.partition_by).parquet(folder)
             written = [f"{load}/{name}" for name in files.matching_names(self.spark, f"{folder}/*=*")]
         else:
             rows.write.parquet(folder)
@@ -214,8 +226,10 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, partition_by: str | None = None, schema: str | None = None) -> Table:
-        return Table(self.spark, self.path(name), partition_by, schema)
+    def table(
+        self, name: str, partition_by: str | None = None, schema: str | None = None, rebalance: bool = False
+    ) -> Table:
+        return Table(self.spark, self.path(name), partition_by, schema, rebalance)
 
     def register_views(self, names: Iterable[str]) -> None:
         """Offer the current version of these tables to SQL under their own names."""

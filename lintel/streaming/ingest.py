@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.basics import day_of, month_of
+from lintel.operators.frames import spread
 from lintel.plans.lakehouse.bronze import file_records, refused_files
 from lintel.schemas import RAW_FIELDS
 from lintel.sources.inputs import stream_table
@@ -20,7 +21,7 @@ _LATE = "landed_at - scraped_at > INTERVAL 168 HOURS"
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest scraped rows into bronze exactly once, although deliveries repeat and arrive late."""
     warehouse = Warehouse.of(spark)
-    bronze = warehouse.table("live_bronze", partition_by="ingest_date")
+    bronze = warehouse.table("live_bronze", partition_by="ingest_date", rebalance=True)
     records = stream_table(spark, data_dir, "raw_listings").withColumn("ingest_date", day_of("landed_at"))
     catch_up(records, "bronze", warehouse, lambda rows, batch: bronze.append_unseen(rows, "record_id", batch))
     return bronze.read()
@@ -33,7 +34,7 @@ def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def store(files: DataFrame, batch: str) -> None:
         refused.append(refused_files(files), batch)
-        dated = files.withColumn("ingest_date", day_of("landed_at"))
+        dated = spread(files).withColumn("ingest_date", day_of("landed_at"))
         bronze.append(file_records(dated, keep=("file_id", "source", "ingest_date")), batch)
 
     catch_up(watch_landing(spark, landing_path(spark, data_dir)), "landing", warehouse, store)

@@ -5,22 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.functions.basics import day_of, digest, exact, mean_of, month_of
-from lintel.operators.frames import cached
+from lintel.functions.basics import day_of, exact, mean_of, month_of
+from lintel.operators.frames import cached, with_columns_once
 from lintel.plans.lakehouse.history import AD_KEY, ad_range, priced_sightings
-from lintel.plans.lakehouse.silver import clean, passes, quarantine
+from lintel.plans.lakehouse.silver import clean, passes, with_reasons
 from lintel.schemas import RAW_FIELDS, SILVER_SCHEMA
 from lintel.sources.inputs import read_table, stream_table
 from lintel.sources.warehouse import Warehouse
 from lintel.streaming.runner import catch_up
 
 
-def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean bronze rows into silver as they arrive, skipping ads already seen and setting bad rows aside.
+def first_sightings(raw: DataFrame) -> DataFrame:
+    """Of a stream in update mode: each passing raw row the first time it is seen, and each failing record once.
 
-    An ad may come back after any length of time, so the stream's state keeps a 32-byte digest of each for good.
-    A failing row is remembered by its record id instead, as every failing record belongs in the quarantine.
+    ``dropDuplicates`` would send all copies of a much-repeated ad to one task, whereas an aggregation merges
+    them before the shuffle. Each batch has one timestamp, which a replay keeps, so a row is new as long as it
+    has been seen at one time only. An ad may come back after any length of time, so the state is kept for good.
     """
+    judged = with_columns_once(raw, failed=~passes()).selectExpr(
+        *RAW_FIELDS,
+        "IF(failed, record_id, NULL) AS record_id",
+        "IF(failed, source, NULL) AS source",
+        "current_timestamp() AS batch_time",
+    )
+    seen = judged.groupBy(*RAW_FIELDS, "record_id", "source").agg(F.expr("min(batch_time) = max(batch_time) AS new"))
+    return seen.filter("new").drop("new")
+
+
+def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bronze rows into silver as they arrive, skipping ads already seen and setting bad rows aside."""
     warehouse, aliases = Warehouse.of(spark), read_table(spark, data_dir, "place_aliases")
     silver, rejected = warehouse.table("live_silver", schema=SILVER_SCHEMA), warehouse.table("live_quarantine")
 
@@ -29,11 +42,9 @@ def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
             # The state advances only when the batch is computed, even if both tables already hold it.
             rows.count()
             silver.append(clean(rows, aliases), batch)
-            rejected.append(quarantine(rows), batch)
+            rejected.append(with_reasons(rows.filter("record_id IS NOT NULL")), batch)
 
-    identity = F.when(passes(), digest(*RAW_FIELDS)).otherwise(digest("record_id"))
-    raw = stream_table(spark, data_dir, "raw_listings").select("record_id", "source", *RAW_FIELDS)
-    catch_up(raw.withColumn("identity", identity).dropDuplicates(["identity"]), "silver", warehouse, store)
+    catch_up(first_sightings(stream_table(spark, data_dir, "raw_listings")), "silver", warehouse, store)
     return silver.read()
 
 
@@ -87,7 +98,7 @@ def _combine_prices(rows: DataFrame) -> DataFrame:
 def stream_ad_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every ad's price as sightings arrive in any order, and flag ads that are now cheaper than at first."""
     warehouse = Warehouse.of(spark)
-    ads = warehouse.table("live_ad_prices", partition_by="ad_range")
+    ads = warehouse.table("live_ad_prices", partition_by="ad_range", rebalance=True)
     sighting = F.struct("scraped_at", "record_id", "price")
     one_sighting = priced_sightings(stream_table(spark, data_dir, "raw_listings")).select(
         ad_range(),

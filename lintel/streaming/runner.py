@@ -21,6 +21,7 @@ def catch_up(stream: DataFrame, name: str, warehouse: Warehouse, store: Callable
     settings = stream.sparkSession.conf
     writer = (
         stream.writeStream.foreachBatch(lambda rows, number: store(rows, f"{name}-{number}"))
+        .outputMode("update")
         .option("checkpointLocation", warehouse.path(f"progress/{name}"))
         .trigger(availableNow=True)
     )

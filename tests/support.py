@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
-from lintel.schemas import INPUT_SCHEMAS
+from lintel.plans.lakehouse.sql import SILVER
+from lintel.schemas import INPUT_SCHEMAS, RAW_FIELDS
+from lintel.sources.warehouse import Versions
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -38,6 +44,11 @@ def table_rows(data_dir: Path | str, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
 
 
+def copy_tables(source: Path | str, target: Path | str, *tables: str) -> None:
+    for table in tables:
+        add_rows(target, table, table_rows(source, table))
+
+
 def database(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's input tables as views."""
     connection = duckdb.connect()
@@ -48,6 +59,16 @@ def database(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def refined(bronze: Iterable[Sequence], report: str, data_dir: Path | str) -> list[tuple]:
+    """What a statement over ``listings`` gives in DuckDB if those are the silver rows of these six-field records."""
+    schema = pa.schema((field, pa.string()) for field in RAW_FIELDS)
+    with duckdb.connect() as connection:
+        connection.register("raw_listings", pa.Table.from_pylist([dict(zip(RAW_FIELDS, row)) for row in bronze], schema))
+        connection.register("place_aliases", pa.Table.from_pylist(table_rows(data_dir, "place_aliases")))
+        connection.execute(f"CREATE TABLE listings AS {SILVER}")
+        return connection.sql(report).fetchall()
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
@@ -83,3 +104,42 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: Path | str) -> Non
         columns = list(zip(expected.columns, map(str, expected.types), strict=True))
         assert [(name, _duckdb_type(kind)) for name, kind in actual.dtypes] == columns, f"{actual.dtypes} != {columns}"
         assert_rows(actual, expected.fetchall())
+
+
+def rows_by(result: DataFrame, key: str) -> dict:
+    """The rows by the values of a column, which have to be unique."""
+    rows = result.collect()
+    keyed = {row[key]: row for row in rows}
+    assert len(keyed) == len(rows), f"{key} is not unique"
+    return keyed
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_before_publishing(table: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to be stopped when it has written, but not published, a version of the table."""
+    publish, published = Versions.publish, count()
+
+    def publish_or_stop(versions: Versions, *arguments) -> None:
+        if versions.path.endswith(f"/{table}") and next(published) >= after:
+            raise Stopped("stopped on purpose")
+        publish(versions, *arguments)
+
+    with mock.patch.object(Versions, "publish", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
