@@ -80,9 +80,9 @@ def first_in_range(
 def totals_in_range(rows: DataFrame, asks: DataFrame, floors: Mapping[str, str], value: str, ceiling: str) -> DataFrame:
     """For each distinct scope and bounds of ``asks``: ``n``, ``total``, ``lowest`` and ``highest`` of a positive value.
 
-    An ask may also set an inclusive upper bound on that value, in its column ``ceiling``. That is a running
-    total within each node, taken on two levels so that no window is long: over whole buckets of values on
-    shelf 0, and over single values on the shelf of the bucket that the bound cuts through.
+    An ask that no row fits is left out. It may also set an inclusive upper bound on that value, in its column
+    ``ceiling``. That is a running total within each node, taken on two levels so that no window is long: over whole
+    buckets of values on shelf 0, and over single values on the shelf of the bucket that the bound cuts through.
     """
     ask_keys, shelf_keys = ["scope", *floors.values(), ceiling], [*_node_keys(floors), "shelf"]
     limit = F.greatest(F.coalesce(ceiling, F.lit(LARGEST)), F.lit(0))
@@ -119,6 +119,6 @@ def totals_in_range(rows: DataFrame, asks: DataFrame, floors: Mapping[str, str],
         .groupBy(*shelf_keys, "position")
         .agg(F.max("asked").alias("asked"), *combined)
         .withColumns({name: combine(name).over(so_far) for name, combine in _TOTALS.items()})
-        .filter("asked")
+        .filter("asked AND n IS NOT NULL")
     )
     return attach(probes, running, [*shelf_keys, "position"], "inner").groupBy(ask_keys).agg(*combined)

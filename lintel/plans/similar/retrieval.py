@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.text import fold, western_digits, word_set
-from lintel.operators.frames import materialise, spread, with_columns_once
+from lintel.operators.frames import materialise, measured, spread, with_columns_once
 from lintel.operators.joins import attach
 from lintel.operators.kernels import sums_of_directions
 from lintel.operators.keywords import with_keywords
@@ -23,47 +23,52 @@ DIMENSIONS = 64
 MIN_ASSOCIATION = 0.15
 # A word is counted as if this many more listings had it that say nothing, so that rare words weigh less.
 DOUBT = 2
-# What a word contributes as itself, next to at most 1 for what it stands for.
-OWN_WEIGHT = 0.15
+# What a word contributes as itself, next to at most 1 for what it stands for; hardly anything if no listing has it.
+OWN_WEIGHT, STRANGER_WEIGHT = 0.15, 0.01
+
+
+def _description() -> Column:
+    """A listing's title followed by its location, which many titles leave out."""
+    return western_digits(F.concat_ws(" ", "title", "location"))
 
 
 def learn_meanings(listings: DataFrame) -> DataFrame:
-    """What title words stand for, as ``word, concept, weight``, learnt from the listings that use them.
+    """What words stand for, as ``word, concept, weight``, learnt from the listings that use them.
 
-    A concept is a location or a type. So "flat" and its Arabic counterpart both come to mean an apartment, and
-    the name of an estate comes to mean its district.
+    A concept is the word itself, a location or a type. So "flat" and its Arabic counterpart both come to mean an
+    apartment, and the name of an estate comes to mean its district.
     """
     concepts = F.array_compact(F.array(*(F.concat(F.lit(f"{name}:"), fold(name)) for name in SEGMENT)))
     # The empty text stands for any word and for any concept, which gives all the totals in the same pass.
     counts = materialise(
-        with_columns_once(listings.filter("title IS NOT NULL"), words=word_set("title"), concepts=concepts)
+        with_columns_once(listings, words=word_set(_description()), concepts=concepts)
         .selectExpr("explode(array_append(words, '')) AS word", "array_append(concepts, '') AS concepts")
         .selectExpr("word", "explode(concepts) AS concept")
         .groupBy("word", "concept")
         .count()
     )
-    titled = counts.filter("word = '' AND concept = ''").select("count").scalar()
+    described = counts.filter("word = '' AND concept = ''").select("count").scalar()
     of_words = counts.filter("concept = ''").selectExpr("word", "count AS uses")
-    of_concepts = counts.filter("word = ''").select("concept", (F.col("count") / (titled + 1)).alias("base_rate"))
+    of_concepts = counts.filter("word = ''").select("concept", (F.col("count") / (described + 1)).alias("base_rate"))
     pairs = counts.filter("word != '' AND concept != ''")
     together = attach(attach(pairs, of_words, ["word"]), of_concepts, ["concept"])
     weight = f"(count / (uses + {DOUBT}) - base_rate) / (1 - base_rate) AS weight"
-    return together.selectExpr("word", "concept", weight).filter(F.col("weight") >= MIN_ASSOCIATION)
+    associated = together.selectExpr("word", "concept", weight).filter(F.col("weight") >= MIN_ASSOCIATION)
+    return associated.union(of_words.select("word", "word", F.lit(OWN_WEIGHT)))
 
 
 def embed(texts: DataFrame, meanings: DataFrame) -> DataFrame:
     """``id, vector`` for the rows ``id, text`` that have any word.
 
-    Every word and concept points in the direction given by the bits of its hash, and a text is the weighted sum
-    of its words and of what they stand for (random indexing, Kanerva et al. 2000).
+    Every concept points in the direction given by the bits of its hash, and a text is the weighted sum of what
+    its words stand for (random indexing, Kanerva et al. 2000).
     """
     # Whole-number weights add up to the same vector in any order.
     sense = "(xxhash64({}) AS code, int({} * 1000) AS points)"
     senses = meanings.groupBy("word").agg(F.expr(f"collect_list({sense.format('concept', 'weight')}) AS senses"))
-    words = texts.select("id", F.explode(word_set(western_digits("text"))).alias("word"))
     return (
-        attach(words, senses, ["word"])
-        .selectExpr("id", f"array_append(coalesce(senses, array()), {sense.format('word', OWN_WEIGHT)}) AS senses")
+        attach(texts.select("id", F.explode(word_set("text")).alias("word")), measured(senses), ["word"])
+        .selectExpr("id", f"coalesce(senses, array({sense.format('word', STRANGER_WEIGHT)})) AS senses")
         .groupBy("id")
         .agg(F.flatten(F.collect_list("senses")).alias("senses"))
         .select("id", F.arrow_udf(sums_of_directions, "array<float>")("senses").alias("vector"))
@@ -78,10 +83,15 @@ def with_glosses(questions: DataFrame, terms: DataFrame) -> DataFrame:
 
 def retrieve_listings(questions: DataFrame, listings: DataFrame, warehouse: Warehouse, k: int = 5) -> DataFrame:
     """Embed and index all titles, and return the ``k`` listings closest in meaning to each question."""
-    meanings = warehouse.table("title_meanings").overwrite(learn_meanings(listings))
+    titled = listings.filter("title IS NOT NULL")
+    meanings = warehouse.table("title_meanings").overwrite(learn_meanings(titled))
+
+    def embedded(rows: DataFrame, key: str, text: Column) -> DataFrame:
+        return materialise(embed(rows.select(F.col(key).alias("id"), text.alias("text")), meanings))
+
     index = VectorIndex(warehouse.spark, warehouse.path("title_index"))
-    index.build(materialise(embed(listings.selectExpr("listing_id AS id", "title AS text"), meanings)))
-    asked = materialise(embed(questions.selectExpr("question_id AS id", "question AS text"), meanings))
+    index.build(embedded(titled, "listing_id", _description()))
+    asked = embedded(questions, "question_id", western_digits("question"))
     found = index.search(asked, k, recall=0.95).toDF("question_id", "rank", "listing_id", "similarity")
     return attach(found, listings.select("listing_id", "title", "location", "property_type", "price"), ["listing_id"])
 

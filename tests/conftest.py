@@ -14,6 +14,9 @@ from lintel.sources.warehouse import WAREHOUSE_SETTING, Warehouse
 from tests.odd_rows import ODD_ROWS
 from tests.support import add_rows, copy_tables, settings
 
+# Tests run many short queries, which the quick compiler serves best.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -22,8 +25,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tests run many short queries, which the quick compiler serves best.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the time zone, so the tests use one with daylight saving time.
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -68,19 +68,20 @@ _LISTING_CHANGES = [
 
 _HEADER = "title,price,location,area,bedrooms,bathrooms"
 _FILES = [
-    ("quoted.csv", f'﻿{_HEADER}\r\n"a, ""b""\nc",5,"x\n/\ny",70,1,1\r\n\r\n"",,,,,\r\nend\\,6, z ,80,2,2'),
+    ("quoted.csv", f'\ufeff{_HEADER}\r\n"a, ""b""\nc",5,"x\n/\ny",70,1,1\r\n\r\n"",,,,,\r\nend\\,6, z ,80,2,2'),
     ("ragged.csv", f"\n\n{_HEADER}\nshort,1\nlong,1,a,2,3,4,5,6\n \nsay 5\" wide,7,a,2,3,4\n"),
     ("mapped.csv", '"Title",Price (EGP),Location Cluster,Full Address,Beds,Type,PRICE\nFlat,1,no,Sorvani,2,Loft,9\n'),
     ("long.csv", _HEADER + '\n"' + 'a""b,' * 20_000 + '",5,Sorvani,70,1,1\n'),
     *[("header.csv", _HEADER), ("null.csv", None)] * 2,
-    *[("empty.csv", ""), ("mark.csv", "﻿\n"), ("book.xlsx", "PK\x03\x04,\n1,2"), ("LOUD.CSV", f"{_HEADER}\na,1")],
+    *[("empty.csv", ""), ("mark.csv", "\ufeff\n"), ("book.xlsx", "PK\x03\x04,\n1,2"), ("LOUD.CSV", f"{_HEADER}\na,1")],
 ]
 
 _CARDS = """<!-- <article class="listing-card">commented out</article> -->
 <script>let sample = '<article class="listing-card"><h2>in a script</h2></article>';</script>
 <ARTICLE data-note="a > b" class='wide listing-card'>
   <h2>outside the details</h2><data id=p value="1&#44;200 &amp; more">shown</data>
-  <div class="listing-card-details"><div><div></div></div><h2> Villa&nbsp;<b>&lt;new&gt;</b> &#x1F3E0;&amp;amp;</h2></div>
+  <div class="listing-card-details"><div><div></div></div>
+    <h2> Villa&nbsp;<b>&lt;new&gt;</b> &#x1F3E0;&amp;amp;</h2></div>
   <div class="text-caption-1">not this</div><div class="text-gray__dark_2 x text-caption-1">Sorvani
 /
 Main St</div>
@@ -153,11 +154,17 @@ _TURNS = [
 ]
 
 _VECTORS = [None, [], [1.0] * 63, [0.0] * 64, *([last, *[1.0] * 63] for last in (None, float("nan"), float("inf")))]
-_LABELLED_VECTORS = [*((vector, 0) for vector in _VECTORS), *[([1.0] * 64, None)] * 7, ([2.0] * 64, 99), ([-2.0] * 64, 99)]
+_LABELLED_VECTORS = [
+    *((vector, 0) for vector in _VECTORS),
+    *[([1.0] * 64, None)] * 7,
+    *(([value] * 64, 99) for value in (2.0, -2.0)),
+]
 
 ODD_ROWS = {
     "raw_listings": _RAW_ROWS + _RAW_ROWS[::3],
-    "listings": [{"listing_id": number, **LISTING, **change} for number, change in enumerate(_LISTING_CHANGES, FIRST_ID)],
+    "listings": [
+        {"listing_id": number, **LISTING, **change} for number, change in enumerate(_LISTING_CHANGES, FIRST_ID)
+    ],
     "landing_files": [(number, "cardsite", name, MOMENT, text) for number, (name, text) in enumerate(_FILES, FIRST_ID)],
     "crawl_pages": [
         (number, source, FIRST_ID + crawl, page_no, MOMENT, status, "https://portal.example/", body)

@@ -62,10 +62,11 @@ def database(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
 def refined(bronze: Iterable[Sequence], report: str, data_dir: Path | str) -> list[tuple]:
     """What a statement over ``listings`` gives in DuckDB if those are the silver rows of these six-field records."""
     schema = pa.schema((field, pa.string()) for field in RAW_FIELDS)
+    records = [dict(zip(RAW_FIELDS, row, strict=True)) for row in bronze]
     with duckdb.connect() as connection:
-        connection.register("raw_listings", pa.Table.from_pylist([dict(zip(RAW_FIELDS, row)) for row in bronze], schema))
+        connection.register("raw_listings", pa.Table.from_pylist(records, schema))
         connection.register("place_aliases", pa.Table.from_pylist(table_rows(data_dir, "place_aliases")))
-        connection.execute(f"CREATE TABLE listings AS {SILVER}")
+        connection.execute(f"CREATE TABLE listings AS SELECT row_number() OVER () AS listing_id, * FROM ({SILVER})")
         return connection.sql(report).fetchall()
 
 

@@ -12,13 +12,12 @@ from lintel.plans.lakehouse.refresh import medallion_refresh
 from lintel.plans.lakehouse.silver import SILVER_TABLE
 from lintel.schemas import RAW_FIELDS
 from lintel.sources.csv import read_csv, unite
-from tests.odd_rows import MOMENT
 from tests.support import add_rows, assert_rows, copy_tables, refined, stopped_before_publishing, table_rows
 
 
 def parse(file: dict) -> tuple[list[str] | None, list[list[str]]]:
     """A landed file's lower-case header and its records."""
-    text = (file["content"] or "").removeprefix("﻿") if file["file_name"].endswith(".csv") else ""
+    text = (file["content"] or "").removeprefix("\ufeff") if file["file_name"].endswith(".csv") else ""
     records = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
     return ([name.lower() for name in records[0]], records[1:]) if records else (None, [])
 
@@ -44,7 +43,9 @@ def test_every_record_is_read_by_its_own_header_and_a_rerun_changes_nothing(spar
 
 def test_header_map_keeps_the_portals_own_columns(spark, tables, files):
     expected = [
-        (file["file_id"], file["source"], *fields) for file in files for fields in fields_of(file, bronze.PORTAL_HEADERS)
+        (file["file_id"], file["source"], *fields)
+        for file in files
+        for fields in fields_of(file, bronze.PORTAL_HEADERS)
     ]
     assert_rows(bronze.bronze_load_mapped(spark, tables), expected)
 
@@ -76,7 +77,7 @@ def test_file_check_finds_wrong_formats_ragged_records_and_redeliveries(spark, t
 
 
 def test_large_files_are_united_by_column_name(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('﻿title,bedrooms\n"two\nlines",03\n', encoding="utf-8")
+    (tmp_path / "a.csv").write_text('\ufefftitle,bedrooms\n"two\nlines",03\n', encoding="utf-8")
     (tmp_path / "b.csv").write_text("Beds,Other,TITLE,Price (EGP)\n2,x,Loft,5\n")
     sources = [read_csv(spark, str(tmp_path / name)) for name in ("a.csv", "b.csv")]
     united = unite(sources, bronze.PORTAL_HEADERS).select("title", "price", "bedrooms")
@@ -97,6 +98,6 @@ def test_refresh_resumes_after_a_stop_and_follows_new_files(spark, tables, files
     assert_rows(medallion_refresh(spark, data_dir), expected)
     assert stamps() == finished and all(warehouse.table(name).exists() for name in GOLD_TABLES)
 
-    add_rows(data_dir, "landing_files", [{**file, "file_id": -file["file_id"] - 1, "landed_at": MOMENT} for file in files])
+    add_rows(data_dir, "landing_files", [{**file, "file_id": -file["file_id"] - 1} for file in files])
     assert_rows(medallion_refresh(spark, data_dir), expected)
     assert stamps() != finished

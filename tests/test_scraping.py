@@ -59,7 +59,7 @@ def articles(tables: str, source: str, *classes: str) -> Iterator[tuple[int, int
 
 def card_rows(tables: str) -> Iterator[tuple]:
     for page_id, number, card in articles(tables, "cardsite", "listing-card"):
-        titles = (text(h2) for details in with_classes(card, "div", "listing-card-details") for h2 in details.iter("h2"))
+        titles = (text(h2) for box in with_classes(card, "div", "listing-card-details") for h2 in box.iter("h2"))
         prices = (data.get("value") for data in card.iter("data"))
         locations = map(text, with_classes(card, "div", "text-caption-1", "text-gray__dark_2"))
         sizes = (text(item) for items in with_classes(card, "ul", "list-none") for item in items.findall("li"))
@@ -100,7 +100,8 @@ def labelled_rows(tables: str) -> Iterator[tuple]:
 
 def test_card_pages_and_their_listing_file(spark, tables, warehouse):
     expected = list(card_rows(tables))
-    assert (FIRST_ID, 1, "Villa\xa0<new> 🏠&amp;", "1,200 & more", "Sorvani\n/\nMain St", "70 m²inner", "", "2") in expected
+    tricky = FIRST_ID, 1, "Villa\xa0<new> 🏠&amp;", "1,200 & more", "Sorvani\n/\nMain St", "70 m²inner", "", "2"
+    assert tricky in expected
     assert_rows(html_pages.scrape_card_pages(spark, tables), expected)
 
     exported = CsvExport(spark, warehouse.path("cardsite_csv")).read()
