@@ -56,7 +56,7 @@ def measured(summary: DataFrame) -> DataFrame:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Deal a table out to all cores by its first column, its id, if reading it would keep most of them idle.
+    """Deal a table out to all cores by its first column, its id, if reading it would leave many of them idle.
 
     A Parquet row group is read by one task, so this helps a table of a few row groups before costly per-row
     work. Any larger table passes untouched.
@@ -66,12 +66,11 @@ def spread(table: DataFrame) -> DataFrame:
     wanted = min(cores, math.ceil(size / WORTH_A_TASK_BYTES))
     if wanted <= 1 or size >= cores * MAX_SPLIT_BYTES:
         return table
-    paths = [unquote(path) for path in table.inputFiles()]
-    if len(paths) * 2 > wanted:
+    paths, enough = [unquote(path) for path in table.inputFiles()], wanted * 3 / 4
+    if len(paths) >= enough:
         return table
     pieces = sum(files.row_groups(spark, path) if path.endswith(".parquet") else 1 for path in paths)
-    readers = min(pieces, math.ceil(size / MIN_SPLIT_BYTES))
-    return table if readers * 2 > wanted else table.repartition(wanted, table.columns[0])
+    return table if min(pieces, size / MIN_SPLIT_BYTES) >= enough else table.repartition(wanted, table.columns[0])
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:

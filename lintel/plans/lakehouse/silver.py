@@ -135,7 +135,7 @@ def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_repaired(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the silver table using the more forgiving rules of :func:`to_repaired_silver`."""
+    """Replace the silver table by more forgiving rules, which read dotted numbers and merge second spellings."""
     raw, aliases = spread(read_table(spark, data_dir, "raw_listings")), read_table(spark, data_dir, "place_aliases")
     return Warehouse.of(spark).table(SILVER_TABLE, schema=SILVER_SCHEMA).overwrite(to_repaired_silver(raw, aliases))
 

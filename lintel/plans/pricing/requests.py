@@ -18,13 +18,17 @@ NAME_FIELDS = ("location", "property_type", "compound")
 DEFAULTS = {"is_ready": 0.0, "compound": UNKNOWN_COMPOUND}
 
 
+def _member(field: str) -> Column:
+    member = F.try_variant_get("document", f"$.{field}", "variant")
+    return F.struct(member.try_cast("string").alias("text"), json.is_string(member).alias("quoted"))
+
+
 def _value(field: str) -> Column:
-    """A field of the parsed body, or its default if it is absent; null if it is unusable.
+    """A member's value, or its default if it is absent; null if it is unusable.
 
     Names must be strings. Numbers may be quoted, and must be finite and not negative.
     """
-    member = F.try_variant_get("document", f"$.{field}", "variant")
-    text, quoted = member.try_cast("string"), json.is_string(member)
+    text, quoted = F.col(f"{field}.text"), F.col(f"{field}.quoted")
     if field in NAME_FIELDS:
         given = F.when(quoted, text)
     else:
@@ -39,7 +43,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     unusable = ", ".join(f"IF({field} IS NULL, '{field}', NULL)" for field in fields)
     return (
         with_columns_once(requests, document=F.when(body.rlike(r"\A\s*\{"), json.document(body)))
-        .transform(with_columns_once, **{field: _value(field) for field in fields})
+        .transform(with_columns_once, **{field: _member(field) for field in fields})
+        .withColumns({field: _value(field) for field in fields})
         .withColumn("unusable", F.expr(f"nullif(concat_ws(', ', {unusable}), '')"))
         .selectExpr(
             *(name for name in requests.columns if name != "body"),

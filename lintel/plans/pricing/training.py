@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.ml import Model
 from pyspark.ml.regression import GBTRegressionModel
@@ -48,13 +48,15 @@ def _test_errors(regressor: Model, data: ModelData) -> dict:
     return predict(regressor, data.test).agg(*price_errors("predicted_log_price")).first().asDict()
 
 
-def release(data: ModelData, export: ModelExport, warehouse: Warehouse) -> tuple[PriceModel, DataFrame]:
-    """Fit the best known settings and export the model; return it as loaded from the export, and its run.
+def release(
+    data: ModelData, settings: Boosting, export: ModelExport, warehouse: Warehouse
+) -> tuple[PriceModel, DataFrame]:
+    """Fit and export the model; return it as loaded from the export, and its run.
 
     The export takes the place of the previous one only after it has predicted the test rows exactly like the
     fitted model.
     """
-    fitted, parameters, train_rows = _boost(data, best_settings(warehouse))
+    fitted, parameters, train_rows = _boost(data, settings)
 
     def check(loaded: PriceModel) -> tuple[PriceModel, dict]:
         homes = predict(fitted, data.test, "expected").select(*HOME_COLUMNS, "price", "expected")
@@ -71,7 +73,9 @@ def release(data: ModelData, export: ModelExport, warehouse: Warehouse) -> tuple
 def served_model(data_dir: str, warehouse: Warehouse) -> PriceModel:
     """The exported model; one is trained and released only if there is none."""
     export = ModelExport.served(warehouse.spark, data_dir)
-    return export.load() if export.exists() else release(prepare(data_dir, warehouse), export, warehouse)[0]
+    if export.exists():
+        return export.load()
+    return release(prepare(data_dir, warehouse), best_settings(warehouse), export, warehouse)[0]
 
 
 def price_model_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +120,15 @@ def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select("model", "train_rows", "test_rows", "rmse", "mae", "r2", is_best)
 
 
-def price_model_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole training job, from listings to an exported final model, and record how well it predicts."""
+def price_model_release(
+    spark: SparkSession, data_dir: str, min_improvement: float = Boosting.min_improvement
+) -> DataFrame:
+    """Run the whole training job, from listings to an exported final model, and record how well it predicts.
+
+    A lower ``min_improvement`` builds more trees, which takes longer and predicts better.
+    """
     warehouse = Warehouse.of(spark)
-    model, run = release(prepare(data_dir, warehouse), ModelExport.served(spark, data_dir), warehouse)
+    settings = replace(best_settings(warehouse), min_improvement=min_improvement)
+    model, run = release(prepare(data_dir, warehouse), settings, ModelExport.served(spark, data_dir), warehouse)
     n_features = F.lit(len(model.features)).alias("n_features")
     return run.select("run_name", "train_rows", "test_rows", n_features, "rmse", "mae", "r2")
