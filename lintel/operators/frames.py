@@ -24,6 +24,7 @@ SMALL_BYTES = 8 * 2**20
 # By default Spark reads files in splits between these two sizes.
 MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 4 * 2**20, 128 * 2**20
 WORTH_A_TASK_BYTES = 128 * 2**10
+MAX_SKETCHES = 16_384
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -73,6 +74,11 @@ def spread(table: DataFrame) -> DataFrame:
     return table if min(pieces, size / MIN_SPLIT_BYTES) >= enough else table.repartition(wanted, table.columns[0])
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Bound the number of tasks that read the rows: each makes a sketch per group, and one task merges them all."""
+    return rows.coalesce(MAX_SKETCHES)
+
+
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that a later filter on them doesn't make Spark compute them a second time."""
     return rows.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))

@@ -124,7 +124,10 @@ def with_nearest(wanted: DataFrame, homes: DataFrame, keys: Sequence[str], k: in
     spot = {f"at_{name}": F.col(name).cast("double") for name in MEASURES}
     ask_keys = [*spot, *keys]
     wanted = wanted.withColumns(spot)
-    asks = _with_radius(wanted.select(ask_keys).distinct(), stock, lines, keys, ruler, k)
+    # The different spots are few but each is much work, so Spark is kept from merging them into one task.
+    cores = wanted.sparkSession.sparkContext.defaultParallelism
+    spots = wanted.select(ask_keys).distinct().repartition(cores, *ask_keys)
+    asks = _with_radius(spots, stock, lines, keys, ruler, k)
     candidates = _within_radius(asks, stock, lines, keys, ruler).select(*ask_keys, "distance", *details)
     nearest = (
         top_per_group(candidates, ask_keys, k, F.rint(F.col("distance") * 10.0**TIE_DECIMALS), "id")

@@ -73,7 +73,7 @@ def exact_quantiles(
     positions = {name: f"(n - 1) * {q}BD" for name, q in quantiles.items()}
     ranks = [f"{rounded}({position})" for position in positions.values() for rounded in ("floor", "ceil")]
 
-    if is_small(values):
+    if is_small(rows):
         ranked = _holding_ranks(values, keys, "_value", ranks, list(totals))
     else:
         values, bucket = values.withColumn("_bucket", log_bucket(F.col("_value"))), [*keys, "_bucket"]

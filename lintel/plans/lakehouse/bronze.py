@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lintel.functions import csv
 from lintel.functions.basics import constant, digest
-from lintel.operators.frames import measured, spread, with_columns_once
+from lintel.operators.frames import materialise, measured, spread, with_columns_once
 from lintel.operators.joins import attach
 from lintel.schemas import RAW_FIELDS
 from lintel.sources.landing import landing_path, read_landing
@@ -99,16 +99,17 @@ def check_files(files: DataFrame) -> DataFrame:
     )
     ragged = F.filter("body", lambda record: F.size(csv.cells(record)) != F.size("header"))
 
-    files = files.withColumn("delivery", digest("file_name", "content"))
-    originals = files.groupBy("delivery").agg(F.min("file_id").alias("original"), F.count("*").alias("deliveries"))
-    findings = _with_records(files).select(
-        "file_id",
-        "delivery",
-        status.alias("status"),
-        missing.alias("missing"),
-        F.array_size("body").cast("bigint").alias("records"),
-        F.array_size(ragged).cast("bigint").alias("ragged"),
+    findings = materialise(
+        _with_records(files).select(
+            "file_id",
+            digest("file_name", "content").alias("delivery"),
+            status.alias("status"),
+            missing.alias("missing"),
+            F.array_size("body").cast("bigint").alias("records"),
+            F.array_size(ragged).cast("bigint").alias("ragged"),
+        )
     )
+    originals = findings.groupBy("delivery").agg(F.min("file_id").alias("original"), F.count("*").alias("deliveries"))
     return attach(findings, measured(originals.filter("deliveries > 1")), ["delivery"]).select(
         "file_id", "status", "missing", "records", "ragged", F.nullif("original", "file_id").alias("copy_of")
     )

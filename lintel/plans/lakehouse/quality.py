@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lintel.functions import places
 from lintel.functions.basics import month_of, row_hash
 from lintel.functions.text import strip
-from lintel.operators.frames import spread
+from lintel.operators.frames import for_sketching, spread
 from lintel.operators.joins import attach, look_up
 from lintel.plans.lakehouse.silver import passes, with_canonical_location
 from lintel.schemas import PLACEHOLDER, RAW_FIELDS
@@ -119,7 +119,7 @@ def estimate_distinct_ads(raw: DataFrame) -> DataFrame:
     are shuffled.
     """
     location = F.when(F.col("location").isNotNull(), F.xxhash64("location"))
-    monthly = raw.groupBy("source", month_of("scraped_at").alias("month")).agg(
+    monthly = for_sketching(raw).groupBy("source", month_of("scraped_at").alias("month")).agg(
         F.count("*").alias("rows"),
         F.hll_sketch_agg(row_hash(*RAW_FIELDS), SKETCH_PRECISION).alias("ads"),
         F.hll_sketch_agg(location, SKETCH_PRECISION).alias("locations"),

@@ -16,7 +16,7 @@ from lintel.operators.ranking import top_per_group
 from lintel.plans.market.titles import with_title_signals
 from lintel.schemas import SILVER_FIELDS
 from lintel.session import side_by_side
-from lintel.sources.inputs import read_table
+from lintel.sources.inputs import read_table, read_tables
 from lintel.sources.warehouse import Warehouse
 
 DIMENSIONS = ("region", "location", "property_type")
@@ -88,20 +88,20 @@ def mart_rows(listings: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 def geocode_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each listing its district's region and coordinates from the gazetteer."""
-    located = geocode(*(read_table(spark, data_dir, name) for name in ("listings", "places", "place_aliases")))
+    located = geocode(*read_tables(spark, data_dir, "listings", "places", "place_aliases"))
     return located.select("listing_id", "matched_by", "place", "region", "lat", "lon")
 
 
 def one_big_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one wide table for dashboards, divided by the month of listing."""
-    lookups = (read_table(spark, data_dir, name) for name in ("places", "place_aliases", "compounds"))
+    lookups = read_tables(spark, data_dir, "places", "place_aliases", "compounds")
     wide = widen(spread(read_table(spark, data_dir, "listings")), *lookups)
     return Warehouse.of(spark).table("one_big_table", partition_by="listed_month").overwrite(wide)
 
 
 def market_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill one table per dashboard mart, all from the same result: the country, regions, locations and types."""
-    rows = materialise(mart_rows(read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "places")))
+    rows = materialise(mart_rows(*read_tables(spark, data_dir, "listings", "places")))
     warehouse = Warehouse.of(spark)
 
     def publish(mart: str) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lintel.functions.basics import month_of
-from lintel.operators.frames import measured
+from lintel.operators.frames import for_sketching, measured
 from lintel.operators.joins import attach
 from lintel.operators.quantiles import exact_quantiles
 from lintel.schemas import SEGMENT
@@ -42,13 +42,14 @@ def fence_report(listings: DataFrame) -> DataFrame:
     )
 
 
-def estimate_price_cuts(listings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def estimate_price_cuts(listings: DataFrame, accuracy: int = 4_000) -> DataFrame:
     """Prices within ``1 / accuracy`` in rank of the two cuts, and the exact number of prices between them.
 
     Only fixed-size sketches leave the tasks. They hold doubles, so the counting pass also finds the whole
     prices that the estimates stand for.
     """
-    estimates = listings.agg(F.percentile_approx("price", list(PRICE_CUTS.values()), accuracy)).first()[0]
+    cuts = F.percentile_approx("price", list(PRICE_CUTS.values()), accuracy)
+    (estimates,) = for_sketching(listings).agg(cuts).first()
     kept = F.when(F.col("price").cast("double").between(*estimates or (0, 0)), F.col("price"))
     return listings.agg(
         F.count("price").alias("priced"),
@@ -58,11 +59,11 @@ def estimate_price_cuts(listings: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
-def estimate_segment_quantiles(listings: DataFrame, accuracy: int = 1_000) -> DataFrame:
+def estimate_segment_quantiles(listings: DataFrame, accuracy: int = 400) -> DataFrame:
     """Per location and type: prices within ``1 / accuracy`` in rank of the 10%, 50% and 90% quantiles."""
     estimates = F.percentile_approx("price", [0.1, 0.5, 0.9], accuracy).alias("prices")
     return (
-        _in_segments(listings)
+        for_sketching(_in_segments(listings))
         .groupBy(*SEGMENT)
         .agg(F.count("*").alias("n_listings"), estimates)
         .selectExpr(*SEGMENT, "n_listings", "prices[0] AS p10", "prices[1] AS p50", "prices[2] AS p90")

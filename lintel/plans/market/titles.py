@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lintel.functions.listing import UNKNOWN_TYPE, is_ready, types_named
 from lintel.functions.statistics import smoothed_mean
-from lintel.operators.frames import materialise, spread
+from lintel.operators.frames import local_frame, materialise, spread
 from lintel.operators.keywords import with_keywords
 from lintel.operators.quantiles import exact_quantiles
 from lintel.operators.ranking import top
@@ -50,12 +50,14 @@ def coverage(signals: DataFrame) -> DataFrame:
     scopes = counts.selectExpr(
         "inline(array(('source' AS scope, source), ('all' AS scope, 'all' AS source)))", "compound", "count"
     )
+    # The overall row is there even without listings.
+    scopes = scopes.union(local_frame(signals.sparkSession, [("all", "all", None, 0)], scopes.schema))
     listings = F.sum("count")
     identified = F.sum(F.when(F.col("compound").isNotNull(), F.col("count")).otherwise(0))
     return scopes.groupBy("scope", "source").agg(
         listings.alias("n_listings"),
         identified.alias("identified"),
-        (identified / listings).alias("coverage"),
+        F.try_divide(identified, listings).alias("coverage"),
         F.count_distinct("compound").alias("distinct_compounds"),
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.operators.frames import spread
@@ -16,11 +16,16 @@ from lintel.sources.inputs import read_tables
 from lintel.sources.warehouse import Warehouse
 
 
+def whole_price() -> Column:
+    """A scored row's price in whole EGP, rounded half to even."""
+    return F.rint(F.expm1("predicted_log_price")).try_cast("bigint")
+
+
 def answer_requests(parsed: DataFrame, model: PriceModel) -> DataFrame:
     """Each parsed request with its price in whole EGP, or with the reason why it has none."""
     # Rejected requests ride along on zeros, which saves a second pass over the requests.
     scored = model.score(parsed.fillna(0.0, list(NUMBER_FIELDS)))
-    price = F.when(F.col("status") == "ok", F.rint(F.expm1("predicted_log_price")).try_cast("bigint"))
+    price = F.when(F.col("status") == "ok", whole_price())
     return scored.select("request_id", "received_at", "status", price.alias("price_egp"), "reason")
 
 

@@ -121,7 +121,7 @@ class Table:
     def overwrite(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace the table and return it as stored."""
         previous = self.versions.latest()
-        manifest = {**self._write(rows), "batches": {}, "notes": notes}
+        manifest = {**self._write(rows, self.rebalance), "batches": {}, "notes": notes}
         self.versions.publish(manifest, previous)
         return self._scan(manifest)
 
@@ -184,13 +184,13 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.versions.path}/data")
         return reader.parquet(*map(self.versions.folder, folders)).selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _write(self, rows: DataFrame) -> Manifest:
+    def _write(self, rows: DataFrame, rebalance: bool) -> Manifest:
         if self.schema:
             check_schema(rows, self.schema)
         load = self.versions.new_load()
         folder = self.versions.folder(load)
         if self.partition_by:
-            arranged = rows.hint("rebalance", self.partition_by) if self.rebalance else rows
+            arranged = rows.hint("rebalance", self.partition_by) if rebalance else rows
             arranged.write.partitionBy(self.partition_by).parquet(folder)
             written = [f"{load}/{name}" for name in files.matching_names(self.spark, f"{folder}/*=*")]
         else:
@@ -199,7 +199,8 @@ class Table:
         return {"load": load, "schema": rows.schema.jsonValue(), "folders": written}
 
     def _commit(self, rows: DataFrame, batch: str, previous: Manifest, replaced: Collection[str] = ()) -> None:
-        written = self._write(rows)
+        # Rewriting a single partition leaves nothing to gather.
+        written = self._write(rows, self.rebalance and len(replaced) != 1)
         folders = [folder for folder in previous["folders"] if folder not in replaced] + written["folders"]
         batches = {**previous["batches"], batch: written["load"]}
         self.versions.publish({**written, "folders": folders, "batches": batches}, previous)

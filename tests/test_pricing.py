@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 
 from lintel.operators.frames import materialise
+from lintel.plans.chat.estimates import chat_price_estimates
 from lintel.plans.pricing import monitoring, scoring, sql, training, tuning
 from lintel.plans.pricing.features import FEATURES, LABEL, ModelData, prepare
 from lintel.plans.pricing.learners import Boosting, examples_of, fit_boosted_trees, predict
 from lintel.plans.pricing.registry import RUNS_TABLE, SERVED_MODEL, ModelExport
 from lintel.sources.warehouse import WAREHOUSE_SETTING, Warehouse
 from lintel.streaming.scoring import stream_score_requests
-from tests.odd_rows import ODD_ROWS
+from tests.odd_rows import MOMENT, ODD_ROWS
 from tests.support import (
     add_rows,
     assert_rows,
@@ -183,3 +184,23 @@ def test_errors_by_location_add_up_to_those_of_the_release(spark, market, releas
     assert rows.sum() == released.test_rows
     assert np.average(column(found, "mae"), weights=rows) == pytest.approx(released.mae)
     assert np.average(column(found, "rmse") ** 2, weights=rows) == pytest.approx(released.rmse**2)
+
+
+def test_a_home_described_in_the_chat_costs_what_a_request_for_it_gets(spark, market, released, data_dir):
+    copy_tables(market, data_dir, "listings")
+    # Made-up chat turns.
+    turns = [
+        "A 4-bed villa, 3 baths, 310 m², in New Velmara under 1 million",
+        "فيلا ٤ غرف ٣ حمام ٣١٠ متر في فيلمارا الجديدة أقل من 900 مليون",
+        "Any villa in New Velmara?",
+        "Any villa?",
+        None,
+    ]
+    add_rows(data_dir, "questions", [(number, MOMENT, turn, None) for number, turn in enumerate(turns)])
+    home = {"area": 310, "bedrooms": 4, "bathrooms": 3, "location": "New Velmara", "property_type": "Villa"}
+    add_rows(data_dir, "price_requests", [(1, MOMENT, json.dumps(home))])
+
+    price = scoring.score_requests(spark, data_dir).first().price_egp
+    found = rows_by(chat_price_estimates(spark, data_dir), "question_id")
+    assert {number: row.within_budget for number, row in found.items()} == {0: False, 1: True, 2: None}
+    assert found[0].price_egp == found[1].price_egp == price and 150 < found[2].area < 600
