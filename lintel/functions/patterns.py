@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Collection
-from itertools import groupby
+from itertools import batched, groupby
 
 from lintel.functions.text import WORD_CHARACTERS
 
@@ -13,6 +13,9 @@ from lintel.functions.text import WORD_CHARACTERS
 WORD_START = f"(?<![{WORD_CHARACTERS}\U00010400])"
 WORD_END = f"(?![{WORD_CHARACTERS}])"
 
+GUARDED_CHARACTERS = 4
+INITIALS_PER_GUARD = 6
+
 
 def as_whole_words(pattern: str) -> str:
     return WORD_START + pattern + WORD_END
@@ -32,12 +35,25 @@ def _shared_prefixes(keywords: list[str]) -> str:
     return f"{re.escape(prefix)}(?:{'|'.join(branches)}){'?' if '' in rests else ''}"
 
 
+def _guard(keywords: Collection[str]) -> str:
+    """A loose but cheap test of the next few characters, which rules out most places where no keyword begins."""
+    classes = []
+    for characters in map(set, zip(*(keyword[:GUARDED_CHARACTERS] for keyword in keywords), strict=False)):
+        # Java tests Latin-1 characters in one step but all others one by one, so those become a single range.
+        others = {character for character in characters if ord(character) > 0xFF}
+        span = f"{min(others)}-{max(others)}" if others else ""
+        classes.append(f"[{re.escape(''.join(sorted(characters - others)))}{span}]")
+    return f"(?={''.join(classes)})"
+
+
 def longest_keyword_at_each_position(keywords: Collection[str], whole_words: bool = False) -> str:
     """A pattern that consumes nothing, so that overlapping keywords are all found; group 1 is the keyword."""
     if not keywords:
         return "(?!)()"
-    # Two character classes rule out most positions before any alternative is tried.
-    leading = range(min(2, *map(len, keywords)))
-    guard = "".join(f"[{re.escape(''.join(sorted({keyword[i] for keyword in keywords})))}]" for i in leading)
-    found = f"({_shared_prefixes(sorted(keywords))})"
-    return f"(?={guard})(?={as_whole_words(found) if whole_words else found})"
+    branches = []
+    # In falling order, an empty keyword is tried last.
+    for initials in batched(sorted({keyword[:1] for keyword in keywords}, reverse=True), INITIALS_PER_GUARD):
+        group = sorted(keyword for keyword in keywords if keyword[:1] in initials)
+        branches.append(_guard(group) + _shared_prefixes(group))
+    found = f"({'|'.join(branches)})"
+    return f"{_guard(keywords)}(?={as_whole_words(found) if whole_words else found})"

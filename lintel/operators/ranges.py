@@ -70,9 +70,11 @@ def first_in_range(
     """For each distinct scope and bounds of ``asks``: the ``order`` columns of its first ``k`` rows, with ``rank``."""
     ask_keys, node_keys = ["scope", *floors.values()], _node_keys(floors)
     probes = materialise(_nodes_of_asks(asks.select(ask_keys).distinct(), floors, rows))
-    narrow = rows.select("scopes", *dict.fromkeys([*floors, *order]))
-    contenders = _in_asked_nodes(top_per_group(narrow, [*floors, "scopes"], k, *order), floors, probes)
-    probed = contenders.select(*node_keys, *order).join(probes, node_keys, "left_semi")
+    contenders = rows.select("scopes", *dict.fromkeys([*floors, *order]))
+    if order[0] not in floors:
+        # Many rows are then alike in all that can be asked for, and only the first k of those can be an answer.
+        contenders = top_per_group(contenders, [*floors, "scopes"], k, *order)
+    probed = _in_asked_nodes(contenders, floors, probes).select(*node_keys, *order).join(probes, node_keys, "left_semi")
     per_node = top_per_group(probed, node_keys, k, *order)
     return top_per_group(attach(probes, per_node, node_keys, "inner").select(*ask_keys, *order), ask_keys, k, *order)
 

@@ -11,7 +11,7 @@ from lintel.operators.frames import materialise
 from lintel.operators.joins import attach
 from lintel.operators.ranking import in_slices
 
-MAX_ROWS_PER_WINDOW = 1_000_000
+MAX_ROWS_PER_WINDOW = 100_000
 
 
 def value_runs(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +23,12 @@ def whole_price() -> Column:
     return F.rint(F.expm1("predicted_log_price")).try_cast("bigint")
 
 
-def answer_requests(parsed: DataFrame, model: PriceModel) -> DataFrame:
+def answer_requests(parsed: DataFrame, model: PriceModel, keep: Sequence[str] = ()) -> DataFrame:
     """Each parsed request with its price in whole EGP, or with the reason why it has none."""
     # Rejected requests ride along on zeros, which saves a second pass over the requests.
     scored = model.score(parsed.fillna(0.0, list(NUMBER_FIELDS)))
     price = F.when(F.col("status") == "ok", whole_price())
-    return scored.select("request_id", "received_at", "status", price.alias("price_egp"), "reason")
+    return scored.select("request_id", "received_at", "status", price.alias("price_egp"), "reason", *keep)
 
 
 def value_listings(listings: DataFrame, compounds: DataFrame, model: PriceModel) -> DataFrame:

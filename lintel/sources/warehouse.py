@@ -136,20 +136,21 @@ class Table:
         if previous := self._awaiting(rows, batch):
             self._commit(rows, batch, previous)
 
-    def append_unseen(self, rows: DataFrame, key: str, batch: str) -> None:
-        """Add the rows whose ``key`` isn't stored yet, once each. Rows that share a key must be copies.
+    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` isn't stored yet, once each. Rows that share a key must be copies.
 
-        Copies fall in the same partition, so only the partitions and the range of keys that the batch touches
-        are read, and the cost follows the batch rather than the table.
+        Copies fall in the same partition, so only the partitions and the range of keys that the rows touch are
+        read, and the cost follows the batch rather than the table.
         """
-        if not (previous := self._awaiting(rows, batch)):
-            return
-        unseen = rows.distinct()
-        if previous["folders"]:
-            touched, first_key, last_key = self._touched(previous, rows, f"min({key})", f"max({key})")
-            stored = self._scan(previous, touched).select(key).filter(F.col(key).between(first_key, last_key))
-            unseen = unseen.join(stored, key, "left_anti").select(rows.columns)
-        self._commit(unseen, batch, previous)
+        manifest = self.versions.latest()
+        if not manifest.get("folders"):
+            return rows.distinct()
+        touched, first_key, last_key = self._touched(manifest, rows, f"min({key})", f"max({key})")
+        stored = self._scan(manifest, touched).select(key).filter(F.col(key).between(first_key, last_key))
+        return rows.distinct().join(stored, key, "left_anti").select(rows.columns)
+
+    def append_unseen(self, rows: DataFrame, key: str, batch: str) -> None:
+        self.append(self.unseen(rows, key), batch)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str) -> None:
         """Fold a batch into the table, once, rewriting only the partitions that it touches.

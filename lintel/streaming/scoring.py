@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lintel.functions.basics import month_of
+from lintel.operators.frames import spread
 from lintel.plans.pricing.requests import parse_requests
 from lintel.plans.pricing.scoring import answer_requests
 from lintel.plans.pricing.training import served_model
@@ -19,8 +20,9 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     model, answers = served_model(data_dir, warehouse), warehouse.table("live_request_prices", "received_month")
 
     def store(requests: DataFrame, batch: str) -> None:
-        answered = answer_requests(parse_requests(requests), model)
-        answers.append_unseen(answered.withColumn("received_month", month_of("received_at")), "request_id", batch)
+        dated = spread(requests).withColumn("received_month", month_of("received_at"))
+        unanswered = answers.unseen(dated, "request_id")
+        answers.append(answer_requests(parse_requests(unanswered), model, keep=["received_month"]), batch)
 
     catch_up(stream_table(spark, data_dir, "price_requests"), "requests", warehouse, store)
     return answers.read().select("request_id", "received_at", "status", "price_egp")

@@ -17,9 +17,10 @@ INTENTS = {
     "Who won the match?": "unanswerable",
     "Hello, I need a flat in New Velmara": "offers",
     "محتاج شقة أقل من ٦.٥ مليون أكبر من 100 متر": "offers",
-    "Everything from four to six million": "offers",
     "show 3 apartments between 4,000,000 and 5,100,000 over 150 m²": "offers",
     "Any villa under 1": "offers",
+    "A flat under 90 m²": "unanswerable",
+    "Villas with more than 4 bedrooms": "unanswerable",
     "How many apartments in Sorvani?": "ads",
     "How many villas under 1?": "ads",
     "متوسط سعر شقة في فيلمارا الجديدة": "average_price",
@@ -35,6 +36,12 @@ INTENTS = {
     "Any news of a price drop?": "price_cuts",
     "Anything at o'hara\\?": "offers",
 }
+# Questions, and how their bounds have to appear in the statement.
+BOUNDS = {
+    "Everything from four to six million": "price >= 4000000 AND price <= 6000000 ORDER",
+    "Show me 3-bed flats above 4.5 million, larger than 100 m²": "price >= 4500001 AND area >= 101 AND bedrooms = 3",
+    "عدد شقق ٣ غرف اقل من 6 مليون": "price > 0 AND price <= 5999999 AND bedrooms = 3",
+}
 
 
 def test_logged_sql_runs_read_only_and_on_the_gold_tables_alone(spark, tables, data_dir, warehouse, tmp_path):
@@ -77,11 +84,11 @@ def test_logged_sql_runs_read_only_and_on_the_gold_tables_alone(spark, tables, d
 def test_each_answer_is_what_its_own_statement_gives(spark, tables, data_dir, warehouse):
     copy_tables(tables, data_dir, "listings")
     add_rows(data_dir, "question_terms", [("o'hara\\", "place", "O'Hara\\")])
-    add_rows(data_dir, "questions", [(n, MOMENT, question, None) for n, question in enumerate(INTENTS)])
+    add_rows(data_dir, "questions", [(n, MOMENT, question, None) for n, question in enumerate([*INTENTS, *BOUNDS])])
     found = rows_by(translate.chat_text_to_sql(spark, data_dir), "question_id")
     assert {question: found[n].intent for n, question in enumerate(INTENTS)} == INTENTS
-    between = found[list(INTENTS).index("Everything from four to six million")]
-    assert "price >= 4000000 AND price <= 6000000" in between.statement and between.n_rows == 10
+    for n, bounds in enumerate(BOUNDS.values(), start=len(INTENTS)):
+        assert f"WHERE {bounds}" in found[n].statement and found[n].n_rows > 0
 
     sql = statements.ReadOnlySql(warehouse, GOLD_TABLES)
     answered = [row for row in found.values() if row.statement]

@@ -91,8 +91,9 @@ def test_runs_are_stitched_across_the_slices_of_a_large_group(spark, draw, many_
 @pytest.mark.parametrize("whole_words", [False, True])
 @pytest.mark.parametrize("max_inline_entries", [100, 0])
 def test_keywords_by_pattern_and_by_join(spark, draw, whole_words, max_inline_entries):
-    keywords = ["ab", "ab c", "abc", "b", "c.", "(a", "ab c ab", "\\", "ش"]
-    texts = [None, "", *("".join(draw.choices(["ab", "c", " ", " ", ".", "(", "\\", "ش"], k=9)) for _ in range(200))]
+    keywords = ["ab", "ab c", "abc", "b", "c.", "(a", "ab c ab", "\\", "ش", "ي🏠", "🏠", " c", "]-^"]
+    pieces = ["ab", "ab", "c", " ", " ", ".", "(", "\\", "ش", "ي", "🏠", "]-^"]
+    texts = [None, "", *("".join(draw.choices(pieces, k=9)) for _ in range(200))]
     edge = (r"(?<!\w){}(?!\w)" if whole_words else "{}").format
     expected = [(text, [word for word in keywords if re.search(edge(re.escape(word)), text or "")]) for text in texts]
 
