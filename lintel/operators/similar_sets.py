@@ -30,7 +30,7 @@ _SMALLER_MAY_SKIP = (1 - THRESHOLD) / (1 + THRESHOLD)
 
 # A cell with more sets than each of these numbers gets signatures of two, three and four words. Longer
 # signatures make more entries but fewer comparisons.
-POPULATIONS = (64, 1024, 32_768)
+POPULATIONS = (64, 8_192, 262_144)
 # A larger set has too many choices of several first words, and is matched on one.
 LARGEST_SHORT_SET = 20
 # The commonest words are moved to the end of the order, in tiers that reach down to these ranks.

@@ -31,7 +31,7 @@ _WITH_COMPOUND = f"listings JOIN ({TITLE_SIGNALS}) USING (listing_id)"
 COMPOUND_COVERAGE = f"""
 SELECT CASE grouping(listings.source) WHEN 1 THEN 'all' ELSE 'source' END AS scope,
     coalesce(listings.source, 'all') AS source, count(*) AS n_listings,
-    count(nullif(compound, 'unknown')) AS identified, identified / n_listings AS coverage,
+    count(nullif(compound, 'unknown')) AS identified, identified / nullif(n_listings, 0) AS coverage,
     count(DISTINCT nullif(compound, 'unknown')) AS distinct_compounds
 FROM {_WITH_COMPOUND} GROUP BY ROLLUP (listings.source)
 """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timedelta
+from itertools import product
 
 FIRST_ID = 9_000_000
 # This time doesn't exist in the tests' time zone, where the clocks go forward that night.
@@ -32,6 +33,7 @@ _TITLES = (None, "", " padded ", 'say "hi", then\nleave', "back\\slash\\", '\\"'
 _RAW_CHANGES = [
     *({field: text} for field in ("price", "area") for text in (*_AMOUNTS, *_LIMITS)),
     *({field: text} for field in ("bedrooms", "bathrooms") for text in _ROOMS),
+    *({field: "".join(text)} for field in ("price", "bedrooms") for text in product("05.,- ", repeat=3)),
     *({"location": text} for text in _LOCATIONS),
     *({"title": text} for text in _TITLES),
     *({"landed_at": MOMENT + timedelta(hours=hours, microseconds=over)} for hours in (24, 168) for over in (0, 1)),

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from lintel.plans.lakehouse.refresh import medallion_refresh
 from lintel.plans.lakehouse.silver import SILVER_TABLE
 from lintel.schemas import RAW_FIELDS
 from lintel.sources.csv import read_csv, unite
+from tests.odd_rows import MOMENT
 from tests.support import add_rows, assert_rows, copy_tables, refined, stopped_before_publishing, table_rows
 
 
@@ -76,6 +78,14 @@ def test_file_check_finds_wrong_formats_ragged_records_and_redeliveries(spark, t
     assert_rows(bronze.landing_file_check(spark, tables), expected)
 
 
+def test_any_text_survives_being_written_as_csv_and_loaded(spark, data_dir):
+    draw, content = random.Random(3), io.StringIO()
+    records = [["".join(draw.choices('a ,"\n\r\\ش', k=draw.randrange(5))) for _ in RAW_FIELDS] for _ in range(500)]
+    csv.writer(content).writerows([RAW_FIELDS, *records])
+    add_rows(data_dir, "landing_files", [(1, "cardsite", "random.csv", MOMENT, content.getvalue())])
+    assert_rows(bronze.bronze_load(spark, data_dir), [(1, *(cell or None for cell in record)) for record in records])
+
+
 def test_large_files_are_united_by_column_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text('\ufefftitle,bedrooms\n"two\nlines",03\n', encoding="utf-8")
     (tmp_path / "b.csv").write_text("Beds,Other,TITLE,Price (EGP)\n2,x,Loft,5\n")

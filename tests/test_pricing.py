@@ -116,11 +116,11 @@ def test_drawn_settings_differ_and_stay_in_range():
         assert 0.6 <= trial.row_sample <= 1 and 0.6 <= trial.feature_sample <= 1
 
 
-def test_a_restarted_search_skips_finished_trials_and_stores_the_best(data, warehouse):
+def test_a_restarted_search_skips_finished_trials_and_stores_the_best(spark, tables, warehouse):
     assert tuning.best_settings(warehouse) == Boosting()
-    first = rows_by(tuning.search_settings(data.train, "search", warehouse, trials=2), "trial")
+    first = rows_by(tuning.price_model_tuning(spark, tables, trials=2), "trial")
     with mock.patch.object(tuning, "fit_boosted_trees", wraps=fit_boosted_trees) as fits:
-        trials = rows_by(tuning.search_settings(data.train, "search", warehouse, trials=4), "trial")
+        trials = rows_by(tuning.price_model_tuning(spark, tables, trials=4), "trial")
     assert fits.call_count == 2 and [trials[n].rmse for n in first] == [row.rmse for row in first.values()]
 
     (best,) = (row for row in trials.values() if row.is_best)
