@@ -14,6 +14,11 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_blank(text: Column | str) -> Column:
+    """Whether the text is null, empty or only white space."""
+    return F.coalesce(strip(text) == "", F.lit(True))
+
+
 def fold(text: Column | str) -> Column:
     """The form in which names are compared: stripped and in lower case."""
     return F.lower(strip(text))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lintel.operators.frames import is_small, measured
+
 ROWS_PER_LANE = 500
 MAX_LANES = 4096
 
@@ -23,6 +25,11 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(facts.withColumnsRenamed(hidden), same_keys, how).drop(*hidden.values())
 
 
+def fetch(picks: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Add the columns of a large table to rows picked from it. If those turn out few, the table isn't shuffled."""
+    return attach(picks if is_small(table) else measured(picks), table, [key], "inner")
+
+
 def look_up(rows: DataFrame, key: Column, mapping: DataFrame, name: str, default: Column) -> DataFrame:
     """Add the column ``name``: the value that a two-column (key, value) table holds for ``key``, or ``default``."""
     found = rows.join(mapping.toDF("_key", "_value"), key == F.col("_key"), "left")

@@ -14,7 +14,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.functions.text import strip, without_code_fences
+from lintel.functions.text import is_blank, without_code_fences
 from lintel.operators.frames import local_frame
 from lintel.plans.lakehouse.gold import current_gold
 from lintel.session import scratch_folder, side_by_side
@@ -81,8 +81,8 @@ def route_turns(questions: DataFrame) -> DataFrame:
     """Each turn's ``route``, with the ``statement`` to run or the ``response`` to give."""
     reply = F.col("reply")
     route = (
-        F.when(F.coalesce(strip("question"), F.lit("")) == "", "empty")
-        .when(F.coalesce(reply, F.lit("")) == "", "no_reply")
+        F.when(is_blank("question"), "empty")
+        .when(is_blank(reply), "no_reply")
         .when(F.upper(reply) == SMALL_TALK_REPLY, "greeting")
         .otherwise("sql")
     )

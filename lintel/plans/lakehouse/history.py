@@ -13,11 +13,12 @@ from lintel.functions.numbers import amount
 from lintel.operators.frames import materialise, spread, with_columns_once
 from lintel.operators.runs import value_runs
 from lintel.plans.lakehouse.silver import clean
-from lintel.schemas import INPUT_SCHEMAS, RAW_FIELDS, SILVER_FIELDS
+from lintel.schemas import INPUT_SCHEMAS, RAW_FIELDS, SEGMENT, SILVER_FIELDS
 from lintel.sources.inputs import read_table, read_tables
 from lintel.sources.warehouse import Table, Warehouse, check_schema
 
 ADS_TABLE = "silver_ads"
+SUMMARY_TABLE = "gold_running_summary"
 AD_KEY = ("source", "ad_id")
 
 # Portals number their ads in sequence, so a delivery mostly touches a few ranges of ad numbers.
@@ -173,14 +174,20 @@ def price_periods(raw: DataFrame) -> DataFrame:
     )
 
 
+def _combine_months(groups: DataFrame) -> DataFrame:
+    offered = groups.groupBy(*SEGMENT).agg(F.expr("array_distinct(flatten(collect_list(months))) AS months"))
+    superseded = "exists(months, other -> other.month = sums.month AND other.rows > sums.rows)"
+    return offered.withColumn("months", F.expr(f"filter(months, sums -> NOT {superseded})"))
+
+
 def merge_into_summary(listings: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-    """Merge one month's listings into the stored sums and extremes per location and type.
+    """Merge one month's listings into the stored row of each location and type.
 
-    The sums are kept per month, and the fuller of two versions of a month wins. So a month can be offered
-    again when late listings have arrived, and is still counted once.
+    A row keeps its sums and extremes per month, and the fuller of two versions of a month wins. So a month can be
+    offered again when late listings have arrived, and is still counted once.
     """
-    keys = ["location", "property_type", "month"]
     sums = F.struct(
+        F.lit(batch.month).alias("month"),
         F.count("*").alias("rows"),
         F.sum(exact("price")).alias("price_total"),
         F.count("price").alias("priced"),
@@ -189,20 +196,18 @@ def merge_into_summary(listings: DataFrame, batch: Batch, warehouse: Warehouse)
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )
-    changes = listings.filter(batch.condition).withColumn("month", F.lit(batch.month)).groupBy(keys)
-    warehouse.table("gold_running_summary").merge(
-        changes.agg(sums.alias("sums")), lambda rows: rows.groupBy(keys).agg(F.max("sums").alias("sums")), batch.name
-    )
+    changes = listings.filter(batch.condition).groupBy(*SEGMENT).agg(F.array(sums).alias("months"))
+    warehouse.table(SUMMARY_TABLE).merge(changes, _combine_months, batch.name)
 
 
 def current_summary(warehouse: Warehouse) -> DataFrame:
-    months = warehouse.table("gold_running_summary").read()
-    return months.groupBy("location", "property_type").agg(
-        F.sum("sums.rows").alias("total_properties"),
-        mean_of(F.sum("sums.price_total"), F.sum("sums.priced")).alias("avg_price"),
-        mean_of(F.sum("sums.area_total"), F.sum("sums.sized")).alias("avg_area"),
-        F.min("sums.min_price").alias("min_price"),
-        F.max("sums.max_price").alias("max_price"),
+    months = warehouse.table(SUMMARY_TABLE).read().select(*SEGMENT, F.inline("months"))
+    return months.groupBy(*SEGMENT).agg(
+        F.sum("rows").alias("total_properties"),
+        mean_of(F.sum("price_total"), F.sum("priced")).alias("avg_price"),
+        mean_of(F.sum("area_total"), F.sum("sized")).alias("avg_area"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
     )
 
 

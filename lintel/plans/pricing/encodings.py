@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lintel.functions.basics import constant
 from lintel.functions.statistics import smoothed_mean
-from lintel.operators.frames import local_frame
+from lintel.operators.frames import local_frame, measured
 from lintel.operators.joins import look_up
 from lintel.operators.ranking import with_position
 from lintel.plans.market.titles import COMPOUND_SMOOTHING, UNKNOWN_COMPOUND
@@ -65,6 +65,13 @@ class Encodings:
 
     def __init__(self, maps: DataFrame):
         self.maps = maps
+        self._by_name: dict[str, DataFrame] = {}
+
+    def _map(self, name: str) -> DataFrame:
+        """One map with a size of its own, so that a large map doesn't keep the small ones from being broadcast."""
+        if name not in self._by_name:
+            self._by_name[name] = measured(self.maps.filter(F.col("map_name") == name).select("map_key", "value"))
+        return self._by_name[name]
 
     @cached_property
     def _fallbacks(self) -> dict[str, float]:
@@ -86,8 +93,7 @@ class Encodings:
             ("location_count", "location_count", 1.0),
             ("property_type_enc", "type_index", -1.0),
         ):
-            mapping = self.maps.filter(F.col("map_name") == name).select("map_key", "value")
-            homes = look_up(homes, keys[name], mapping, feature, F.lit(unseen))
+            homes = look_up(homes, keys[name], self._map(name), feature, F.lit(unseen))
         return homes
 
     def choices(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lintel.functions.text import fold, western_digits, word_set
 from lintel.operators.frames import materialise, measured, spread, with_columns_once
-from lintel.operators.joins import attach
+from lintel.operators.joins import attach, fetch
 from lintel.operators.kernels import sums_of_directions
 from lintel.operators.keywords import with_keywords
 from lintel.operators.ranking import top_per_group
@@ -93,7 +93,7 @@ def retrieve_listings(questions: DataFrame, listings: DataFrame, warehouse: Ware
     index.build(embedded(titled, "listing_id", _description()))
     asked = embedded(questions, "question_id", western_digits("question"))
     found = index.search(asked, k, recall=0.95).toDF("question_id", "rank", "listing_id", "similarity")
-    return attach(found, listings.select("listing_id", "title", "location", "property_type", "price"), ["listing_id"])
+    return fetch(found, listings.select("listing_id", "title", "location", "property_type", "price"), "listing_id")
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:

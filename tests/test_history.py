@@ -34,7 +34,7 @@ def test_ads_dont_depend_on_how_batches_are_cut_ordered_or_interrupted(spark, ta
 def test_summary_takes_late_listings_of_months_that_it_already_holds(spark, tables, data_dir, warehouse):
     listings = [row for row in table_rows(tables, "listings") if row["listed_at"].month in (2, 3)]
     add_rows(data_dir, "listings", listings[::2])
-    with stopped_before_publishing("gold_running_summary", after=1):
+    with stopped_before_publishing(history.SUMMARY_TABLE, after=1):
         history.gold_summary_merge(spark, data_dir)
     add_rows(data_dir, "listings", listings[1::2])
     for _ in range(2):

@@ -7,6 +7,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lintel.operators.frames import materialise
 from lintel.plans.chat.estimates import chat_price_estimates
@@ -127,6 +128,12 @@ def test_a_restarted_search_skips_finished_trials_and_stores_the_best(spark, tab
     assert best.rmse == min(row.rmse for row in trials.values())
     assert tuning.best_settings(warehouse) == tuning.draw_settings(best.trial)
 
+    train = prepare(tables, warehouse).train
+    same_trees = replace(tuning.draw_settings(best.trial), n_trees=best.trees_built, min_improvement=0)
+    refitted = fit_boosted_trees(examples_of(train, watched=F.expr("listing_id % 5 = 1")), same_trees)
+    validation = predict(refitted, train.filter("listing_id % 5 = 1")).collect()
+    assert best.rmse == pytest.approx(errors(validation, column(validation, "predicted_log_price"))[0])
+
 
 def test_release_reports_what_its_export_predicts(released, data, shared):
     export = ModelExport(shared)
