@@ -127,5 +127,5 @@ def bronze_load_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed file's format and header, and spot files that were delivered twice."""
-    findings = check_files(spread(read_landing(spark, landing_path(spark, data_dir))))
+    findings = check_files(spread(read_landing(spark, landing_path(spark, data_dir), include_empty=True)))
     return Warehouse.of(spark).table("landing_file_check").overwrite(findings)

@@ -12,9 +12,12 @@ and :func:`lintel.sources.csv.unite` instead.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.operators.frames import local_frame
 from lintel.schemas import INPUT_SCHEMAS
 from lintel.sources import files
 from lintel.sources.inputs import file_stream_options, stream_parquet, table_path
@@ -43,11 +46,22 @@ def _as_deliveries(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """One row per landed file: ``file_id, source, file_name, landed_at, content``."""
+def _with_empty_files(binary_files: DataFrame) -> DataFrame:
+    """Spark lists a file without bytes but gives no row for it, so those rows are made from the listing."""
+    paths = (unquote(uri).replace(":///", ":/", 1) for uri in binary_files.inputFiles())
+    listed = local_frame(binary_files.sparkSession, zip(paths), "path string")
+    return binary_files.unionByName(listed.join(binary_files, "path", "left_anti"), allowMissingColumns=True)
+
+
+def read_landing(spark: SparkSession, path: str, include_empty: bool = False) -> DataFrame:
+    """One row per landed file: ``file_id, source, file_name, landed_at, content``.
+
+    A folder's files without any bytes are left out unless they are asked for, which costs a join.
+    """
     if path.endswith(".parquet"):
         return spark.read.schema(INPUT_SCHEMAS["landing_files"]).parquet(path)
-    return _as_deliveries(files.all_files(spark, path))
+    found = files.all_files(spark, path)
+    return _as_deliveries(_with_empty_files(found) if include_empty else found)
 
 
 def watch_landing(spark: SparkSession, path: str) -> DataFrame:

@@ -111,9 +111,11 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current version doesn't use. They can be expired once no job reads or writes them."""
-        used = {folder.partition("/")[0] for folder in self.versions.current()["folders"]}
-        loads = files.matching_names(self.spark, self.versions.folder("*"))
-        return [self.versions.folder(load) for load in loads if load not in used]
+        used = set(self.versions.current()["folders"])
+        partly_used = {folder.partition("/")[0] for folder in used} - used
+        loads = set(files.matching_names(self.spark, self.versions.folder("*")))
+        folders = (loads - partly_used).union(*map(self._partition_folders, partly_used))
+        return [self.versions.folder(folder) for folder in sorted(folders - used)]
 
     def has_batch(self, batch: str) -> bool:
         return batch in self.versions.latest().get("batches", ())
@@ -193,12 +195,15 @@ class Table:
         if self.partition_by:
             arranged = rows.hint("rebalance", self.partition_by) if rebalance else rows
             arranged.write.partitionBy(self.partition_by).parquet(folder)
-            written = [f"{load}/{name}" for name in files.matching_names(self.spark, f"{folder}/*=*")]
+            written = self._partition_folders(load)
         else:
             rows.write.parquet(folder)
             written = [load]
         return {"load": load, "schema": rows.schema.jsonValue(), "folders": written}
 
+    def _partition_folders(self, load: str) -> list[str]:
+        return [f"{load}/{name}" for name in files.matching_names(self.spark, f"{self.versions.folder(load)}/*=*")]
+
     def _commit(self, rows: DataFrame, batch: str, previous: Manifest, replaced: Collection[str] = ()) -> None:
         # Rewriting a single partition leaves nothing to gather.
         written = self._write(rows, self.rebalance and len(replaced) != 1)

@@ -71,7 +71,7 @@ _LISTING_CHANGES = [
 _HEADER = "title,price,location,area,bedrooms,bathrooms"
 _FILES = [
     ("quoted.csv", f'\ufeff{_HEADER}\r\n"a, ""b""\nc",5,"x\n/\ny",70,1,1\r\n\r\n"",,,,,\r\nend\\,6, z ,80,2,2'),
-    ("ragged.csv", f"\n\n{_HEADER}\nshort,1\nlong,1,a,2,3,4,5,6\n \nsay 5\" wide,7,a,2,3,4\n"),
+    ("ragged 100% [1].csv", f"\n\n{_HEADER}\nshort,1\nlong,1,a,2,3,4,5,6\n \nsay 5\" wide,7,a,2,3,4\n"),
     ("mapped.csv", '"Title",Price (EGP),Location Cluster,Full Address,Beds,Type,PRICE\nFlat,1,no,Sorvani,2,Loft,9\n'),
     ("long.csv", _HEADER + '\n"' + 'a""b,' * 20_000 + '",5,Sorvani,70,1,1\n'),
     *[("header.csv", _HEADER), ("null.csv", None)] * 2,

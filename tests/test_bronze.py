@@ -3,7 +3,6 @@
 import csv
 import io
 import random
-from pathlib import Path
 
 import pytest
 
@@ -13,23 +12,11 @@ from lintel.plans.lakehouse.refresh import medallion_refresh
 from lintel.plans.lakehouse.silver import SILVER_TABLE
 from lintel.schemas import RAW_FIELDS
 from lintel.sources.csv import read_csv, unite
+from tests.landed_files import fields_of, land, parse
 from tests.odd_rows import MOMENT
 from tests.support import add_rows, assert_rows, copy_tables, refined, stopped_before_publishing, table_rows
 
 
-def parse(file: dict) -> tuple[list[str] | None, list[list[str]]]:
-    """A landed file's lower-case header and its records."""
-    text = (file["content"] or "").removeprefix("\ufeff") if file["file_name"].endswith(".csv") else ""
-    records = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
-    return ([name.lower() for name in records[0]], records[1:]) if records else (None, [])
-
-
-def fields_of(file: dict, headers=bronze.PLAIN_HEADERS) -> list[tuple]:
-    header, records = parse(file)
-    chosen = [next((name for name in names if name in (header or ())), None) for names in headers.values()]
-    return [tuple(dict(zip(header, record)).get(name) or None for name in chosen) for record in records]
-
-
 @pytest.fixture(scope="module")
 def files(tables) -> list[dict]:
     return table_rows(tables, "landing_files")
@@ -52,13 +39,10 @@ def test_header_map_keeps_the_portals_own_columns(spark, tables, files):
     assert_rows(bronze.bronze_load_mapped(spark, tables), expected)
 
 
-def test_a_folder_of_files_loads_like_the_packed_table(spark, tables, files, data_dir):
-    for file in files:
-        name = f"{file['file_id']}@{file['landed_at']:%Y%m%dT%H%M%S}@{file['file_name']}"
-        path = Path(data_dir, "landing", file["source"], name)
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes((file["content"] or "").encode())
-    assert_rows(bronze.bronze_load_mapped(spark, data_dir), bronze.bronze_load_mapped(spark, tables))
+def test_a_folder_of_files_is_loaded_and_checked_like_the_packed_table(spark, tables, files, data_dir):
+    land(files, data_dir)
+    for job in (bronze.bronze_load_mapped, bronze.landing_file_check):
+        assert_rows(job(spark, data_dir), job(spark, tables))
 
 
 def test_file_check_finds_wrong_formats_ragged_records_and_redeliveries(spark, tables, files):

@@ -4,12 +4,14 @@ import re
 
 import pytest
 
+from lintel.operators.joins import attach
 from lintel.plans.chat import answers, asks
 from lintel.plans.lakehouse import gold, silver
 from lintel.plans.market import distribution, titles
 from lintel.plans.scraping import crawls, html_pages
 from lintel.plans.similar import comparables, duplicates
 from lintel.sources.inputs import read_table, read_tables
+from tests.support import settings
 
 JOINING_JOBS = (
     answers.chat_answer_batch,
@@ -51,6 +53,19 @@ def test_a_hot_group_is_cut_to_its_top_rows_before_the_shuffle(spark, tables, pl
     assert re.search(r"row_number\(\), 10, Partial", plan_of(asks.ask_cheapest_by_place(spark, tables)))
 
 
+def test_a_hot_key_is_shared_among_tasks_when_its_facts_are_too_large_to_broadcast(spark, plan_of, as_if_large):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "sha2(string(id), 256)")
+    joined = attach(rows, rows.groupBy("key").count(), ["key"])
+    scaled_down = {
+        "spark.sql.shuffle.partitions": 32,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "400k",
+    }
+    with settings(spark, scaled_down):
+        assert len(joined.collect()) == 60_000
+    assert "skew=true" in plan_of(joined)
+
+
 @pytest.mark.parametrize("job", JOINING_JOBS)
 def test_nothing_is_cross_joined_broadcast_by_force_or_gathered_in_one_task(spark, tables, plan_of, as_if_large, job):
     assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition", plan_of(job(spark, tables)))

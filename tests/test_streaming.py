@@ -7,9 +7,10 @@ import pytest
 
 from lintel.plans.lakehouse import sql as lakehouse_sql
 from lintel.sources.inputs import BATCH_BYTES_SETTING
+from lintel.sources.warehouse import WAREHOUSE_SETTING
 from lintel.streaming import ingest, layers, sql
+from tests.landed_files import fields_of, land
 from tests.support import add_rows, assert_matches_sql, assert_rows, settings, stopped_before_publishing, table_rows
-from tests.test_bronze import fields_of
 
 
 @pytest.fixture
@@ -48,6 +49,15 @@ def test_each_landed_file_is_loaded_once(roughly, tables, warehouse):
     assert warehouse.table("live_refused_files").read().count() == refused
 
 
+def test_a_watched_folder_gives_what_the_packed_table_gives(spark, tables, data_dir, tmp_path):
+    files, expected = table_rows(tables, "landing_files"), ingest.stream_landing_files(spark, tables)
+    with settings(spark, {WAREHOUSE_SETTING: tmp_path / "warehouse"}):
+        for delivery in (files[::2], files[1::2]):
+            land(delivery, data_dir)
+            counts = ingest.stream_landing_files(spark, data_dir)
+    assert_rows(counts, expected)
+
+
 def test_intake_counts_each_record_once_and_sets_late_ones_aside(roughly, data_dir, warehouse):
     intake = roughly(ingest.stream_daily_intake, "raw_listings", "live_daily_intake")
     assert_matches_sql(intake, sql.DAILY_INTAKE, data_dir)

@@ -1,12 +1,13 @@
 """Tables are replaced whole, take each batch once, and are never deleted from."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from lintel.operators.frames import local_frame, materialise, spread
-from lintel.session import CHECKPOINT_SETTING
+from lintel.session import CHECKPOINT_SETTING, scratch_root
 from lintel.sources.inputs import inputs_stamp, read_table
 from lintel.sources.warehouse import SchemaMismatch, Warehouse
 from tests.support import add_rows, assert_rows, stopped_before_publishing
@@ -71,6 +72,7 @@ def test_a_merge_rewrites_only_the_partitions_it_touches(warehouse, rows):
         table.merge(rows((2, "2025-02", 1), (3, "2025-03", 1)), add_up, "b")
     assert_rows(table.read(), [(1, "2025-01", 5), (2, "2025-02", 7), (3, "2025-03", 1)])
     assert [Path(file).parent.name for file in before & set(table.read().inputFiles())] == ["month=2025-01"]
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["month=2025-02"]
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark, rows):
@@ -79,6 +81,14 @@ def test_scratch_data_goes_to_the_shared_folder(spark, rows):
     assert Warehouse.of(spark).root.startswith(shared)
 
 
+def test_a_cluster_has_to_name_the_shared_folder():
+    on_a_cluster = mock.Mock()
+    on_a_cluster.sparkContext.master = "yarn"
+    on_a_cluster.sparkContext.getCheckpointDir.return_value = on_a_cluster.conf.get.return_value = None
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_root(on_a_cluster)
+
+
 def test_the_stamp_of_a_table_changes_with_its_files(spark, data_dir):
     before = inputs_stamp(spark, data_dir, "compounds")
     assert inputs_stamp(spark, data_dir, "compounds") == before
