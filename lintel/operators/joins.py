@@ -45,4 +45,6 @@ def join_in_lanes(left: DataFrame, right: DataFrame, keys: Sequence[str], size:
     lanes = F.least(F.ceil(F.col(size) / ROWS_PER_LANE), F.lit(MAX_LANES))
     dealt = left.withColumn("_lane", F.pmod(F.xxhash64(left_id), lanes))
     repeated = right.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop(size)
-    return dealt.join(repeated, [*keys, "_lane"]).drop("_lane")
+    # A stated number of tasks keeps Spark from merging the lanes again for their small input.
+    tasks, in_lane = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*keys, "_lane"]
+    return dealt.repartition(tasks, *in_lane).join(repeated.repartition(tasks, *in_lane), in_lane).drop("_lane")
