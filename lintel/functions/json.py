@@ -23,8 +23,9 @@ def document(text: Column) -> Column:
     return let(pair, if_sealed)
 
 
-def is_string(value: Column) -> Column:
-    return F.to_json(value).startswith('"')
+def is_string(value: Column | str, path: str) -> Column:
+    """Whether there is a string at the path. It is the only JSON type that can be read as bytes."""
+    return F.try_variant_get(value, path, "binary").isNotNull()
 
 
 def integer(value: Column) -> Column:

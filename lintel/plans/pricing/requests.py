@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,39 +19,48 @@ NAME_FIELDS = ("location", "property_type", "compound")
 DEFAULTS = {"is_ready": 0.0, "compound": UNKNOWN_COMPOUND}
 
 
-def _member(field: str) -> Column:
-    member = F.try_variant_get("document", f"$.{field}", "variant")
-    return F.struct(member.try_cast("string").alias("text"), json.is_string(member).alias("quoted"))
+def _number(text: Column, quoted: Column) -> Column:
+    """A JSON number, or a string that holds a plain decimal number, if it is finite and not negative."""
+    number = text.try_cast("double")
+    return F.when((~quoted | text.rlike(PLAIN_DECIMAL)) & number.between(0, sys.float_info.max), number)
 
 
-def _value(field: str) -> Column:
-    """A member's value, or its default if it is absent; null if it is unusable.
+def _name(text: Column, quoted: Column) -> Column:
+    return F.when(quoted, text)
 
-    Names must be strings. Numbers may be quoted, and must be finite and not negative.
-    """
-    text, quoted = F.col(f"{field}.text"), F.col(f"{field}.quoted")
-    if field in NAME_FIELDS:
-        given = F.when(quoted, text)
-    else:
-        number = text.try_cast("double")
-        given = F.when((text.rlike(PLAIN_DECIMAL) | ~quoted) & number.between(0, sys.float_info.max), number)
-    return F.when(text.isNull(), F.lit(DEFAULTS.get(field))).otherwise(given)
+
+def _values(fields: Sequence[str], read: Callable[[Column, Column], Column]) -> Column:
+    """An array with what ``read`` makes of each field of the parsed body, or with its default if it is absent."""
+
+    def member(field: str) -> Column:
+        return F.struct(
+            F.try_variant_get("document", f"$.{field}", "string").alias("text"),
+            json.is_string("document", f"$.{field}").alias("quoted"),
+            F.lit(DEFAULTS.get(field)).alias("default"),
+        )
+
+    def value(given: Column) -> Column:
+        return F.when(given["text"].isNull(), given["default"]).otherwise(read(given["text"], given["quoted"]))
+
+    # One expression per field would make a generated method too long for the JVM to compile.
+    return F.transform(F.array(*map(member, fields)), value)
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Replace ``body`` by ``status``, the ``reason`` for a rejection, and the fields, which are null unless ok."""
-    fields, body = (*NUMBER_FIELDS, *NAME_FIELDS), F.col("body")
-    unusable = ", ".join(f"IF({field} IS NULL, '{field}', NULL)" for field in fields)
+    body = F.col("body")
+    values = {field: f"numbers[{at}]" for at, field in enumerate(NUMBER_FIELDS)}
+    values |= {field: f"names[{at}]" for at, field in enumerate(NAME_FIELDS)}
+    unusable = ", ".join(f"IF({value} IS NULL, '{field}', NULL)" for field, value in values.items())
     return (
         with_columns_once(requests, document=F.when(body.rlike(r"\A\s*\{"), json.document(body)))
-        .transform(with_columns_once, **{field: _member(field) for field in fields})
-        .withColumns({field: _value(field) for field in fields})
+        .transform(with_columns_once, numbers=_values(NUMBER_FIELDS, _number), names=_values(NAME_FIELDS, _name))
         .withColumn("unusable", F.expr(f"nullif(concat_ws(', ', {unusable}), '')"))
         .selectExpr(
             *(name for name in requests.columns if name != "body"),
             "CASE WHEN document IS NULL THEN 'malformed' WHEN unusable IS NULL THEN 'ok' ELSE 'invalid' END AS status",
             "IF(document IS NULL, 'the body is not a JSON object', 'missing or unusable: ' || unusable) AS reason",
-            *(f"IF(unusable IS NULL, {field}, NULL) AS {field}" for field in fields),
+            *(f"IF(unusable IS NULL, {value}, NULL) AS {field}" for field, value in values.items()),
         )
     )
 
