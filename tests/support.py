@@ -52,10 +52,8 @@ def copy_tables(source: Path | str, target: Path | str, *tables: str) -> None:
 def database(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's input tables as views."""
     connection = duckdb.connect()
-    for table in INPUT_SCHEMAS:
-        path = Path(data_dir, f"{table}.parquet")
-        if path.exists():
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
