@@ -153,17 +153,17 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on a sample of whole labelled texts, bounded in number and in bytes; held-out labels are never read.
 
-    Without examples of both classes nothing can be learnt, and the model scores every text 0.
+    If no wording sets toxic examples apart, as when they are missing or too few, the model scores every text 0.
     """
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy(F.xxhash64("doc_id")))
     sample = labelled_sample(documents, labels, "toxic", max_documents).filter(F.octet_length("text") <= max_bytes // 8)
     sample = sample.withColumn("so_far", bytes_so_far).filter(F.col("so_far") <= max_bytes).toArrow()
-    toxic = sample["label"].to_numpy()
-    if toxic.all() or not toxic.any():
-        return ToxicityModel(Dictionaries(b"", b""), Evidence(np.zeros(CELLS), 0.0, 0.0), 0.0, -np.inf)
-
-    windows = Windows.of(sample["text"].combine_chunks())
+    toxic, windows = sample["label"].to_numpy(), Windows.of(sample["text"].combine_chunks())
     stems, folds = _stems(windows.words), np.arange(len(toxic)) % CALIBRATION_FOLDS
+    final = _train(windows, stems, toxic, ~toxic)
+    if not final.toxic:
+        return ToxicityModel(final, Evidence(np.zeros(CELLS), 0.0, 0.0), 0.0, -np.inf)
+
     counts = np.zeros((len(toxic), CELLS), dtype=np.int32)
     for unseen in (folds == fold for fold in range(CALIBRATION_FOLDS)):
         cells, needed = np.zeros(len(windows.words), dtype=int), windows.uses(unseen) > 0
@@ -171,7 +171,7 @@ def fit_toxicity(
         cells[needed] = dictionaries.cells()(objects(windows.words.filter(needed)))
         counts[unseen] = windows.per_cell(cells)[unseen]
     evidence = Evidence.fit(counts, toxic)
-    return ToxicityModel(_train(windows, stems, toxic, ~toxic), evidence, *fit_sigmoid(evidence.weigh(counts), toxic))
+    return ToxicityModel(final, evidence, *fit_sigmoid(evidence.weigh(counts), toxic))
 
 
 def _stems(words: pa.Array) -> list[np.ndarray]:
