@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -15,52 +17,53 @@ from lintel.operators.runs import value_runs
 from lintel.plans.lakehouse.silver import clean
 from lintel.schemas import INPUT_SCHEMAS, RAW_FIELDS, SEGMENT, SILVER_FIELDS
 from lintel.sources.inputs import read_table, read_tables
-from lintel.sources.warehouse import Table, Warehouse, check_schema
+from lintel.sources.warehouse import BatchLog, Table, Warehouse, check_schema
 
 ADS_TABLE = "silver_ads"
 SUMMARY_TABLE = "gold_running_summary"
 AD_KEY = ("source", "ad_id")
 
-# Portals number their ads in sequence, so a delivery mostly touches a few ranges of ad numbers.
-ADS_PER_RANGE = 2**22
-AD_RANGES = 1024
+Step = Callable[[DataFrame], DataFrame]
 
 
 class Batch(NamedTuple):
+    """One month's rows of a delivery. Its name follows from their ids, so only the very same rows repeat it."""
+
+    name: str
     month: str
-    size: int
     condition: str
 
-    @property
-    def name(self) -> str:
-        """A month that has grown since it was last offered is a new batch."""
-        return f"{self.month}:{self.size}"
-
-
-def ad_range() -> Column:
-    """The partition of a per-ad table, so that a merge rewrites only the ranges that a batch touches."""
-    return F.pmod(F.expr(f"ad_id div {ADS_PER_RANGE}"), F.lit(AD_RANGES)).cast("int").alias("ad_range")
 
-
-def monthly_batches(rows: DataFrame, moment: str) -> list[Batch]:
+def monthly_batches(rows: DataFrame, moment: str, key: str) -> list[Batch]:
     """One batch per calendar month, as a range filter that skips other months' files. No rows make one empty batch."""
-    batches = []
-    for month, size in sorted(rows.groupBy(month_of(moment)).count().collect()):
+    batches, checksums = [], (F.sum(exact(F.xxhash64(F.lit(seed), key))) for seed in "ab")
+    for month, *sums in sorted(rows.groupBy(month_of(moment)).agg(*checksums).collect()):
         start = date.fromisoformat(f"{month}-01")
         end = (start + timedelta(days=31)).replace(day=1)
-        batches.append(Batch(month, size, f"{moment} >= TIMESTAMP_NTZ'{start}' AND {moment} < TIMESTAMP_NTZ'{end}'"))
-    return batches or [Batch("none", 0, "false")]
+        name = f"{month}-{hashlib.sha256(repr(sums).encode()).hexdigest()[:32]}"
+        batches.append(Batch(name, month, f"{moment} >= TIMESTAMP_NTZ'{start}' AND {moment} < TIMESTAMP_NTZ'{end}'"))
+    return batches or [Batch("none", "none", "false")]
+
+
+def merge_logged(ledger: BatchLog, table: Table, as_changes: Step, combine: Step) -> None:
+    """Merge into the table each batch of the ledger that it lacks, such as one that a stopped run left behind.
+
+    The ledger takes each row once, so deliveries may overlap, repeat, or come in any order.
+    """
+    for batch in ledger.batches():
+        if not table.has_batch(batch):
+            table.merge(as_changes(ledger.read_batch(batch)), combine, batch)
 
 
 def _months(rows: DataFrame, moment: str) -> list[str]:
     return sorted(month for (month,) in rows.select(month_of(moment)).distinct().collect())
 
 
-def bronze_history(warehouse: Warehouse) -> Table:
-    return warehouse.table("bronze_history", partition_by="ingest_date", rebalance=True)
+def bronze_history(warehouse: Warehouse) -> BatchLog:
+    return warehouse.log("bronze_history", partition_by="ingest_date", rebalance=True)
 
 
-def append_deliveries(raw: DataFrame, history: Table) -> None:
+def append_deliveries(raw: DataFrame, history: BatchLog) -> None:
     """Append, unchanged, the daily deliveries that the history doesn't hold yet.
 
     A delivery is all rows of one landing date. The new ones become visible together or not at all, and rows
@@ -112,7 +115,7 @@ def month_end_snapshots(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def _combine_ads(states: DataFrame) -> DataFrame:
-    return states.groupBy("ad_range", *AD_KEY).agg(
+    return states.groupBy(*AD_KEY).agg(
         F.max("latest").alias("latest"), F.min("first_seen").alias("first_seen"), F.sum("sightings").alias("sightings")
     )
 
@@ -123,24 +126,23 @@ def valid_sightings(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     return clean(numbered, aliases, keep=["record_id", *AD_KEY, "scraped_at", "landed_month"])
 
 
+def _sightings_ledger(warehouse: Warehouse) -> BatchLog:
+    return warehouse.log("ad_sightings", partition_by="landed_month")
+
+
+def _as_states(sightings: DataFrame) -> DataFrame:
+    latest = F.struct("scraped_at", "record_id", *SILVER_FIELDS).alias("latest")
+    return sightings.select(*AD_KEY, latest, day_of("scraped_at").alias("first_seen"), F.expr("1L AS sightings"))
+
+
 def upsert_ads(sightings: DataFrame, batch: str, warehouse: Warehouse) -> None:
-    """Merge a batch of valid sightings into the table of each ad's latest state.
+    """Merge a batch of valid sightings into the table of each ad's latest state; a record counts only once."""
+    _sightings_ledger(warehouse).append_unseen(sightings, "record_id", batch)
+    _update_ads(warehouse)
 
-    Seeing a record again can't change an ad's latest state, but would raise its count. So the record ids are
-    first added to a ledger that drops those it already holds, and only what the ledger took is counted. Batches
-    may therefore overlap, repeat or come in any order, and a run that stops between the two steps finishes the
-    second when it is started again.
-    """
-    ledger = warehouse.table("ad_sightings", partition_by="landed_month")
-    ledger.append_unseen(sightings.select("record_id", *AD_KEY, "landed_month"), "record_id", batch)
-    counted = ledger.read_batch(batch).selectExpr(*AD_KEY, "1L AS sightings")
-    states = sightings.select(
-        *AD_KEY,
-        F.struct("scraped_at", "record_id", *SILVER_FIELDS).alias("latest"),
-        day_of("scraped_at").alias("first_seen"),
-    )
-    changes = states.unionByName(counted, allowMissingColumns=True).select(ad_range(), "*")
-    warehouse.table(ADS_TABLE, partition_by="ad_range", rebalance=True).merge(changes, _combine_ads, batch)
+
+def _update_ads(warehouse: Warehouse) -> None:
+    merge_logged(_sightings_ledger(warehouse), warehouse.table(ADS_TABLE), _as_states, _combine_ads)
 
 
 def current_ads(warehouse: Warehouse) -> DataFrame:
@@ -174,21 +176,9 @@ def price_periods(raw: DataFrame) -> DataFrame:
     )
 
 
-def _combine_months(groups: DataFrame) -> DataFrame:
-    offered = groups.groupBy(*SEGMENT).agg(F.expr("array_distinct(flatten(collect_list(months))) AS months"))
-    superseded = "exists(months, other -> other.month = sums.month AND other.rows > sums.rows)"
-    return offered.withColumn("months", F.expr(f"filter(months, sums -> NOT {superseded})"))
-
-
-def merge_into_summary(listings: DataFrame, batch: Batch, warehouse: Warehouse) -> None:
-    """Merge one month's listings into the stored row of each location and type.
-
-    A row keeps its sums and extremes per month, and the fuller of two versions of a month wins. So a month can be
-    offered again when late listings have arrived, and is still counted once.
-    """
-    sums = F.struct(
-        F.lit(batch.month).alias("month"),
-        F.count("*").alias("rows"),
+def _as_sums(listings: DataFrame) -> DataFrame:
+    return listings.groupBy(*SEGMENT).agg(
+        F.count("*").alias("total_properties"),
         F.sum(exact("price")).alias("price_total"),
         F.count("price").alias("priced"),
         F.sum(exact("area")).alias("area_total"),
@@ -196,18 +186,29 @@ def merge_into_summary(listings: DataFrame, batch: Batch, warehouse: Warehouse)
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )
-    changes = listings.filter(batch.condition).groupBy(*SEGMENT).agg(F.array(sums).alias("months"))
-    warehouse.table(SUMMARY_TABLE).merge(changes, _combine_months, batch.name)
-
-
-def current_summary(warehouse: Warehouse) -> DataFrame:
-    months = warehouse.table(SUMMARY_TABLE).read().select(*SEGMENT, F.inline("months"))
-    return months.groupBy(*SEGMENT).agg(
-        F.sum("rows").alias("total_properties"),
-        mean_of(F.sum("price_total"), F.sum("priced")).alias("avg_price"),
-        mean_of(F.sum("area_total"), F.sum("sized")).alias("avg_area"),
-        F.min("min_price").alias("min_price"),
-        F.max("max_price").alias("max_price"),
+
+
+def _add_up_sums(sums: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("total_properties", "price_total", "priced", "area_total", "sized"))
+    extremes = F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price")
+    return sums.groupBy(*SEGMENT).agg(*totals, *extremes)
+
+
+def merge_into_summary(listings: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add the listings that aren't counted yet, a month at a time, to the sums of each location and type."""
+    ledger, summary = warehouse.log("summed_listings", partition_by="listed_month"), warehouse.table(SUMMARY_TABLE)
+    entry = "listing_id", *SEGMENT, "price", "area", month_of("listed_at").alias("listed_month")
+    for batch in monthly_batches(listings, "listed_at", "listing_id"):
+        if not ledger.has_batch(batch.name):
+            ledger.append_unseen(listings.filter(batch.condition).select(*entry), "listing_id", batch.name)
+    merge_logged(ledger, summary, _as_sums, _add_up_sums)
+    return summary.read().select(
+        *SEGMENT,
+        "total_properties",
+        mean_of("price_total", "priced").alias("avg_price"),
+        mean_of("area_total", "sized").alias("avg_area"),
+        "min_price",
+        "max_price",
     )
 
 
@@ -227,8 +228,9 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each ad's latest valid state by merging in monthly deliveries; late rows never overwrite newer ones."""
     raw, aliases = read_tables(spark, data_dir, "raw_listings", "place_aliases")
     warehouse = Warehouse.of(spark)
-    ads = warehouse.table(ADS_TABLE)
-    if due := [batch for batch in monthly_batches(raw, "landed_at") if not ads.has_batch(batch.name)]:
+    ledger = _sightings_ledger(warehouse)
+    _update_ads(warehouse)
+    if due := [batch for batch in monthly_batches(raw, "landed_at", "record_id") if not ledger.has_batch(batch.name)]:
         landed = spread(raw).filter(" OR ".join(batch.condition for batch in due))
         sightings = materialise(valid_sightings(landed, aliases))
         for batch in due:
@@ -244,7 +246,4 @@ def ad_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the location and type summary current by merging in each month's listings instead of rebuilding it."""
-    listings, warehouse = read_table(spark, data_dir, "listings"), Warehouse.of(spark)
-    for batch in monthly_batches(listings, "listed_at"):
-        merge_into_summary(listings, batch, warehouse)
-    return current_summary(warehouse)
+    return merge_into_summary(read_table(spark, data_dir, "listings"), Warehouse.of(spark))

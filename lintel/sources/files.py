@@ -38,12 +38,6 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in system.globStatus(target) or ()]
 
 
-def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
-    system, target = _locate(spark, pattern)
-    found = system.globStatus(target)
-    return found[len(found) - 1].getPath().getName() if found else None
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     system, target = _locate(spark, path)
     stream = system.open(target)
@@ -62,7 +56,14 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
+    move_into_place(spark, draft.toString(), path)
+
+
+def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, which has to be free."""
+    system, target = _locate(spark, path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(hadoop_path(spark, draft), target):
         raise FileExistsError(f"{path} was written by another job in the meantime")
 
 

@@ -1,22 +1,21 @@
-"""Where jobs keep their tables: plain Parquet folders, written by Spark and then published.
+"""Where jobs keep their tables: plain Parquet folders that Spark writes, published whole and named in the session.
 
-Every write goes to a new folder and becomes visible through a small numbered manifest that is written
-last. A reader therefore sees the old table or the new one, a stopped job leaves nothing half done, and
-the manifest says which batches a table already holds. Nothing is ever deleted.
+Only two things are added to Spark's own writer: a replaced table appears all at once, and a named batch counts once.
+Neither costs more as history grows. A table takes one writer at a time, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from bisect import bisect_left
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lintel.operators.frames import local_frame
 from lintel.session import scratch_folder
 from lintel.sources import files
 
@@ -36,16 +35,23 @@ def check_schema(rows: DataFrame, expected: str | StructType) -> None:
 
 
 class Versions:
-    """The numbered manifests of one table or export."""
+    """Publishing: every load goes to a new folder, and a small numbered manifest, written last, points to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
     def latest(self) -> Manifest:
-        """The current manifest; empty if nothing has been published."""
-        name = files.last_matching_name(self.spark, f"{self.path}/versions/*.json")
-        return json.loads(files.read_text(self.spark, f"{self.path}/versions/{name}")) if name else {}
+        """The current manifest, found by bisection; empty if nothing has been published."""
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, self._manifest(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+        return json.loads(files.read_text(self.spark, self._manifest(number))) if number else {}
 
     def current(self) -> Manifest:
         manifest = self.latest()
@@ -54,50 +60,59 @@ class Versions:
         return manifest
 
     def new_load(self) -> str:
-        return f"load=x{uuid.uuid4().hex}"
+        return f"load-{uuid.uuid4().hex}"
 
     def folder(self, load: str) -> str:
-        return f"{self.path}/data/{load}"
+        return f"{self.path}/{load}"
 
     def publish(self, manifest: Manifest, previous: Manifest) -> None:
         """Make ``manifest`` the current version; fails if another writer has already followed ``previous``."""
         number = previous.get("version", 0) + 1
-        text = json.dumps({**manifest, "version": number})
-        files.create_text(self.spark, f"{self.path}/versions/{number:010d}.json", text)
+        files.create_text(self.spark, self._manifest(number), json.dumps({**manifest, "version": number}))
 
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
 
-class Table:
-    """A Parquet table, optionally divided by one column of dates, months or numbers, with one writer at a time.
 
-    Set ``rebalance`` if one write may span many partitions. It costs a shuffle, which gathers each partition's
-    rows into few files and shares a very large partition among tasks.
-    """
+class _Parquet:
+    """Set ``rebalance`` if a write spans many partitions; it gathers each into few files and splits very large ones."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        schema: str | None = None,
-        rebalance: bool = False,
-    ):
-        self.spark = spark
-        self.partition_by = partition_by
-        self.schema = schema
-        self.rebalance = rebalance
-        self.versions = Versions(spark, path)
+    def __init__(self, warehouse: Warehouse, name: str, partition_by: str | None, schema: str | None, rebalance: bool):
+        self.spark, self.path, self.name = warehouse.spark, warehouse.path(name), name
+        self.partition_by, self.schema, self.rebalance = partition_by, schema, rebalance
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.schema:
+            check_schema(rows, self.schema)
+        arranged = rows.hint("rebalance", self.partition_by) if self.rebalance else rows
+        arranged.write.parquet(folder, partitionBy=self.partition_by)
+
+    def _scan(self, folder: str, schema: dict) -> DataFrame:
+        struct = StructType.fromJson(schema)
+        return self.spark.read.schema(struct).parquet(folder).selectExpr(*(f"`{name}`" for name in struct.names))
+
+    def _named(self, rows: DataFrame) -> DataFrame:
+        rows.createOrReplaceTempView(self.name)
+        return rows
+
+
+class Table(_Parquet):
+    """A table that is replaced as a whole."""
+
+    @property
+    def versions(self) -> Versions:
+        return Versions(self.spark, self.path)
 
     def exists(self) -> bool:
         return bool(self.versions.latest())
 
     def read(self) -> DataFrame:
-        return self._scan(self.versions.current())
+        """The current rows, which SQL then finds under the table's name."""
+        return self._named(self.read_unnamed())
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one appended batch added."""
+    def read_unnamed(self) -> DataFrame:
         manifest = self.versions.current()
-        load = manifest["batches"][batch]
-        return self._scan(manifest, [folder for folder in manifest["folders"] if folder.startswith(load)])
+        return self._scan(self.versions.folder(manifest["load"]), manifest["schema"])
 
     def stamp(self) -> str:
         """A token that names the table's current contents."""
@@ -106,26 +121,17 @@ class Table:
     def notes(self) -> dict[str, Any]:
         return self.versions.latest().get("notes", {})
 
-    def partitions(self) -> set[str]:
-        return {_partition_of(folder) for folder in self.versions.latest().get("folders", ())}
-
     def superseded_folders(self) -> list[str]:
         """The folders that the current version doesn't use. They can be expired once no job reads or writes them."""
-        used = set(self.versions.current()["folders"])
-        partly_used = {folder.partition("/")[0] for folder in used} - used
-        loads = set(files.matching_names(self.spark, self.versions.folder("*")))
-        folders = (loads - partly_used).union(*map(self._partition_folders, partly_used))
-        return [self.versions.folder(folder) for folder in sorted(folders - used)]
-
-    def has_batch(self, batch: str) -> bool:
-        return batch in self.versions.latest().get("batches", ())
+        loads = set(files.matching_names(self.spark, self.versions.folder("load-*"))) - {self.stamp()}
+        return sorted(map(self.versions.folder, loads))
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Replace the table and return it as stored."""
-        previous = self.versions.latest()
-        manifest = {**self._write(rows, self.rebalance), "batches": {}, "notes": notes}
-        self.versions.publish(manifest, previous)
-        return self._scan(manifest)
+        previous, load = self.versions.latest(), self.versions.new_load()
+        self._write(rows, self.versions.folder(load))
+        self.versions.publish({"load": load, "schema": rows.schema.jsonValue(), "notes": notes}, previous)
+        return self.read()
 
     def refresh(self, built_from: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Overwrite the table with ``build()`` unless it was already built from the same inputs."""
@@ -133,89 +139,81 @@ class Table:
             return self.read()
         return self.overwrite(build(), built_from=built_from)
 
+    def has_batch(self, batch: str) -> bool:
+        return files.exists(self.spark, self._receipt(batch)) or self.notes().get("batch") == batch
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str) -> None:
+        """Fold a named batch into the table, once. ``combine`` reduces stored rows and changes to one row per key.
+
+        A version names the batch that made it, and that batch gets its receipt before the next version appears.
+        """
+        if self.has_batch(batch):
+            return
+        if last := self.notes().get("batch"):
+            if not files.exists(self.spark, self._receipt(last)):
+                files.create_text(self.spark, self._receipt(last), "")
+            changes = changes.unionByName(self.read())
+        self.overwrite(combine(changes), batch=batch)
+
+    def _receipt(self, batch: str) -> str:
+        return f"{self.path}/receipts/{batch}"
+
+
+class BatchLog(_Parquet):
+    """An append-only table: one Parquet folder, partitioned by batch. A batch is renamed into it once complete."""
+
+    def exists(self) -> bool:
+        return files.exists(self.spark, f"{self.path}/data")
+
+    def read(self) -> DataFrame:
+        """All rows so far, which SQL then finds under the table's name."""
+        return self._named(self._scan(f"{self.path}/data", self._stored_schema()))
+
+    def read_batch(self, batch: str) -> DataFrame:
+        return self._scan(self._folder(batch), self._stored_schema())
+
+    def has_batch(self, batch: str) -> bool:
+        return files.exists(self.spark, self._folder(batch))
+
+    def batches(self) -> list[str]:
+        return [name.partition("=")[2] for name in files.matching_names(self.spark, self._folder("*"))]
+
+    def partitions(self) -> set[str]:
+        return {name.partition("=")[2] for name in files.matching_names(self.spark, f"{self._folder('*')}/*=*")}
+
     def append(self, rows: DataFrame, batch: str) -> None:
-        """Add a batch of rows once, however often it is offered."""
-        if previous := self._awaiting(rows, batch):
-            self._commit(rows, batch, previous)
+        """Add a batch of rows once, however often it is offered. Its name consists of letters, digits and hyphens."""
+        if not files.exists(self.spark, f"{self.path}/schema.json"):
+            files.create_text(self.spark, f"{self.path}/schema.json", rows.schema.json())
+        check_schema(rows, StructType.fromJson(self._stored_schema()))
+        if not self.has_batch(batch):
+            draft = f"{self.path}/drafts/{uuid.uuid4().hex}"
+            self._write(rows, draft)
+            self.publish(draft, batch)
+
+    def publish(self, draft: str, batch: str) -> None:
+        files.move_into_place(self.spark, draft, self._folder(batch))
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` isn't stored yet, once each. Rows that share a key must be copies.
 
-        Copies fall in the same partition, so only the partitions and the range of keys that the rows touch are
-        read, and the cost follows the batch rather than the table.
+        Copies fall in the same partition, so only the partitions and the range of keys that the rows touch are read.
         """
-        manifest = self.versions.latest()
-        if not manifest.get("folders"):
+        if not self.exists():
             return rows.distinct()
-        touched, first_key, last_key = self._touched(manifest, rows, f"min({key})", f"max({key})")
-        stored = self._scan(manifest, touched).select(key).filter(F.col(key).between(first_key, last_key))
-        return rows.distinct().join(stored, key, "left_anti").select(rows.columns)
+        part = F.col(self.partition_by) if self.partition_by else F.lit(0)
+        parts, first_key, last_key = rows.agg(F.collect_set(part), F.min(key), F.max(key)).first()
+        stored = self.read().filter((part.isin(parts) | part.isNull()) & F.col(key).between(first_key, last_key))
+        return rows.distinct().join(stored.select(key), key, "left_anti").select(rows.columns)
 
     def append_unseen(self, rows: DataFrame, key: str, batch: str) -> None:
         self.append(self.unseen(rows, key), batch)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: str) -> None:
-        """Fold a batch into the table, once, rewriting only the partitions that it touches.
+    def _folder(self, batch: str) -> str:
+        return f"{self.path}/data/batch={batch}"
 
-        ``combine`` reduces rows of the table's shape to one per key; it gets the changes together with the
-        stored rows.
-        """
-        if not (previous := self._awaiting(changes, batch)):
-            return
-        folders = previous["folders"]
-        if len(folders) > 1:
-            (folders,) = self._touched(previous, changes)
-        merged = combine(changes.unionByName(self._scan(previous, folders)) if folders else changes)
-        self._commit(merged, batch, previous, replaced=set(folders))
-
-    def _awaiting(self, rows: DataFrame, batch: str) -> Manifest | None:
-        """The manifest that the batch has to follow, or ``None`` if the table already holds the batch."""
-        previous = self.versions.latest() or {"schema": rows.schema.jsonValue(), "folders": [], "batches": {}}
-        check_schema(rows, StructType.fromJson(previous["schema"]))
-        return None if batch in previous["batches"] else previous
-
-    def _touched(self, manifest: Manifest, rows: DataFrame, *aggregates: str) -> tuple:
-        """The stored folders of the partitions that the rows fall in, followed by the aggregates' values."""
-        values, *results = rows.selectExpr(f"collect_set(string({self.partition_by or 'NULL'}))", *aggregates).first()
-        return [folder for folder in manifest["folders"] if _partition_of(folder) in {None, *values}], *results
-
-    def _scan(self, manifest: Manifest, folders: Collection[str] | None = None) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"])
-        folders = manifest["folders"] if folders is None else folders
-        if not folders:
-            return local_frame(self.spark, [], schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.versions.path}/data")
-        return reader.parquet(*map(self.versions.folder, folders)).selectExpr(*(f"`{name}`" for name in schema.names))
-
-    def _write(self, rows: DataFrame, rebalance: bool) -> Manifest:
-        if self.schema:
-            check_schema(rows, self.schema)
-        load = self.versions.new_load()
-        folder = self.versions.folder(load)
-        if self.partition_by:
-            arranged = rows.hint("rebalance", self.partition_by) if rebalance else rows
-            arranged.write.partitionBy(self.partition_by).parquet(folder)
-            written = self._partition_folders(load)
-        else:
-            rows.write.parquet(folder)
-            written = [load]
-        return {"load": load, "schema": rows.schema.jsonValue(), "folders": written}
-
-    def _partition_folders(self, load: str) -> list[str]:
-        return [f"{load}/{name}" for name in files.matching_names(self.spark, f"{self.versions.folder(load)}/*=*")]
-
-    def _commit(self, rows: DataFrame, batch: str, previous: Manifest, replaced: Collection[str] = ()) -> None:
-        # Rewriting a single partition leaves nothing to gather.
-        written = self._write(rows, self.rebalance and len(replaced) != 1)
-        folders = [folder for folder in previous["folders"] if folder not in replaced] + written["folders"]
-        batches = {**previous["batches"], batch: written["load"]}
-        self.versions.publish({**written, "folders": folders, "batches": batches}, previous)
-
-
-def _partition_of(folder: str) -> str | None:
-    """The partition value of ``load=.../column=value``; ``None`` for a null value or an undivided table."""
-    value = folder.partition("/")[2].partition("=")[2]
-    return None if value in ("", "__HIVE_DEFAULT_PARTITION__") else value
+    def _stored_schema(self) -> dict:
+        return json.loads(files.read_text(self.spark, f"{self.path}/schema.json"))
 
 
 class Warehouse:
@@ -233,12 +231,21 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(
-        self, name: str, partition_by: str | None = None, schema: str | None = None, rebalance: bool = False
-    ) -> Table:
-        return Table(self.spark, self.path(name), partition_by, schema, rebalance)
+    def section(self, name: str) -> Warehouse:
+        """A subfolder whose tables don't replace those of the same name here."""
+        return Warehouse(self.spark, self.path(name))
 
-    def register_views(self, names: Iterable[str]) -> None:
-        """Offer the current version of these tables to SQL under their own names."""
-        for name in names:
-            self.table(name).read().createOrReplaceTempView(name)
+    def table(self, name: str, partition_by: str | None = None, schema: str | None = None) -> Table:
+        return Table(self, name, partition_by, schema, rebalance=False)
+
+    def log(
+        self, name: str, partition_by: str | None = None, schema: str | None = None, rebalance: bool = False
+    ) -> BatchLog:
+        return BatchLog(self, name, partition_by, schema, rebalance)
+
+    def register(self, *names: str) -> None:
+        """Let this session's SQL find tables that other sessions published: those named, or else all."""
+        for name in names or files.matching_names(self.spark, self.path("*")):
+            for stored in (self.table(name), self.log(name)):
+                if stored.exists():
+                    stored.read()

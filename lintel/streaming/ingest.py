@@ -21,7 +21,7 @@ _LATE = "landed_at - scraped_at > INTERVAL 168 HOURS"
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest scraped rows into bronze exactly once, although deliveries repeat and arrive late."""
     warehouse = Warehouse.of(spark)
-    bronze = warehouse.table("live_bronze", partition_by="ingest_date", rebalance=True)
+    bronze = warehouse.log("live_bronze", partition_by="ingest_date", rebalance=True)
     records = stream_table(spark, data_dir, "raw_listings").withColumn("ingest_date", day_of("landed_at"))
     catch_up(records, "bronze", warehouse, lambda rows, batch: bronze.append_unseen(rows, "record_id", batch))
     return bronze.read()
@@ -30,7 +30,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each landed CSV file's records to bronze once, and count files and records per portal and day."""
     warehouse = Warehouse.of(spark)
-    bronze, refused = warehouse.table("live_bronze_files"), warehouse.table("live_refused_files")
+    bronze, refused = warehouse.log("live_bronze_files"), warehouse.log("live_refused_files")
 
     def store(files: DataFrame, batch: str) -> None:
         refused.append(refused_files(files), batch)
@@ -69,7 +69,7 @@ def _intake(records: DataFrame) -> DataFrame:
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records that each scraper delivers per day, setting aside those that land over a week late."""
     warehouse = Warehouse.of(spark)
-    seen, late = warehouse.table("live_intake_ledger", "landed_month"), warehouse.table("live_late_records")
+    seen, late = warehouse.log("live_intake_ledger", "landed_month"), warehouse.log("live_late_records")
     intake = warehouse.table("live_daily_intake")
 
     def store(rows: DataFrame, batch: str) -> None:

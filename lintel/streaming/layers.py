@@ -5,52 +5,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.functions.basics import day_of, exact, mean_of, month_of
-from lintel.operators.frames import cached, with_columns_once
-from lintel.plans.lakehouse.history import AD_KEY, ad_range, priced_sightings
+from lintel.functions.basics import day_of, digest, exact, mean_of
+from lintel.operators.frames import materialise, spread, with_columns_once
+from lintel.plans.lakehouse.history import AD_KEY, priced_sightings
 from lintel.plans.lakehouse.silver import clean, passes, with_reasons
 from lintel.schemas import RAW_FIELDS, SILVER_SCHEMA
 from lintel.sources.inputs import read_table, stream_table
-from lintel.sources.warehouse import Warehouse
+from lintel.sources.warehouse import BatchLog, Warehouse
 from lintel.streaming.runner import catch_up
 
 
-def first_sightings(raw: DataFrame) -> DataFrame:
-    """Of a stream in update mode: each passing raw row the first time it is seen, and each failing record once.
-
-    ``dropDuplicates`` would send all copies of a much-repeated ad to one task, whereas an aggregation merges
-    them before the shuffle. Each batch has one timestamp, which a replay keeps, so a row is new as long as it
-    has been seen at one time only. An ad may come back after any length of time, so the state is kept for good.
-    """
+def first_sightings(raw: DataFrame, seen: BatchLog) -> DataFrame:
+    """The passing raw rows and the failing records whose ``digest`` the ledger lacks, each once."""
     judged = with_columns_once(raw, failed=~passes()).selectExpr(
-        *RAW_FIELDS,
-        "IF(failed, record_id, NULL) AS record_id",
-        "IF(failed, source, NULL) AS source",
-        "current_timestamp() AS batch_time",
+        *RAW_FIELDS, "IF(failed, record_id, NULL) AS record_id", "IF(failed, source, NULL) AS source"
     )
-    seen = judged.groupBy(*RAW_FIELDS, "record_id", "source").agg(F.expr("min(batch_time) = max(batch_time) AS new"))
-    return seen.filter("new").drop("new")
+    rows = judged.distinct().withColumn("digest", digest(*RAW_FIELDS, "record_id"))
+    if not seen.exists():
+        return rows
+    # The ledger is narrowed to the batch first, so that a small batch doesn't shuffle it.
+    rows = materialise(rows)
+    return rows.join(seen.read().join(rows.select("digest"), "digest", "left_semi"), "digest", "left_anti")
 
 
 def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean bronze rows into silver as they arrive, skipping ads already seen and setting bad rows aside."""
+    """Clean bronze rows into silver as they arrive, skipping ads already seen and setting bad rows aside.
+
+    An ad may come back after any length of time, so the stream keeps no state but a stored ledger of digests.
+    """
     warehouse, aliases = Warehouse.of(spark), read_table(spark, data_dir, "place_aliases")
-    silver, rejected = warehouse.table("live_silver", schema=SILVER_SCHEMA), warehouse.table("live_quarantine")
+    silver, rejected = warehouse.log("live_silver", schema=SILVER_SCHEMA), warehouse.log("live_quarantine")
+    seen = warehouse.log("live_silver_digests")
 
-    def store(rows: DataFrame, batch: str) -> None:
-        with cached(rows):
-            # The state advances only when the batch is computed, even if both tables already hold it.
-            rows.count()
-            silver.append(clean(rows, aliases), batch)
-            rejected.append(with_reasons(rows.filter("record_id IS NOT NULL")), batch)
+    def store(raw: DataFrame, batch: str) -> None:
+        rows = materialise(first_sightings(spread(raw), seen))
+        silver.append(clean(rows, aliases), batch)
+        rejected.append(with_reasons(rows.filter("record_id IS NOT NULL")), batch)
+        # The ledger comes last, so that a batch that is offered again finds the same rows to be new.
+        seen.append(rows.select("digest"), batch)
 
-    catch_up(first_sightings(stream_table(spark, data_dir, "raw_listings")), "silver", warehouse, store)
+    catch_up(stream_table(spark, data_dir, "raw_listings"), "silver", warehouse, store)
     return silver.read()
 
 
 def _add_up_days(rows: DataFrame) -> DataFrame:
     totals = ("total_properties", "price_total", "priced", "unit_price_total", "unit_priced")
-    return rows.groupBy("listed_month", "listed_date", "location").agg(
+    return rows.groupBy("listed_date", "location").agg(
         *(F.sum(name).alias(name) for name in totals),
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
@@ -60,10 +60,9 @@ def _add_up_days(rows: DataFrame) -> DataFrame:
 def stream_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily market figures per location up to date, correcting past days for late arrivals."""
     warehouse = Warehouse.of(spark)
-    days = warehouse.table("live_daily_market", partition_by="listed_month")
+    days = warehouse.table("live_daily_market")
     unit_price = F.when(F.col("area") > 0, F.col("price") / F.col("area"))
     one_listing = stream_table(spark, data_dir, "listings").select(
-        month_of("listed_at").alias("listed_month"),
         day_of("listed_at").alias("listed_date"),
         "location",
         F.lit(1).alias("total_properties"),
@@ -87,7 +86,7 @@ def stream_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _combine_prices(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("ad_range", *AD_KEY).agg(
+    return rows.groupBy(*AD_KEY).agg(
         F.min("first").alias("first"),
         F.max("latest").alias("latest"),
         F.min("lowest_price").alias("lowest_price"),
@@ -98,10 +97,9 @@ def _combine_prices(rows: DataFrame) -> DataFrame:
 def stream_ad_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every ad's price as sightings arrive in any order, and flag ads that are now cheaper than at first."""
     warehouse = Warehouse.of(spark)
-    ads = warehouse.table("live_ad_prices", partition_by="ad_range", rebalance=True)
+    ads = warehouse.table("live_ad_prices")
     sighting = F.struct("scraped_at", "record_id", "price")
     one_sighting = priced_sightings(stream_table(spark, data_dir, "raw_listings")).select(
-        ad_range(),
         *AD_KEY,
         sighting.alias("first"),
         sighting.alias("latest"),

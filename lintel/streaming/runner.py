@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame
 
 from lintel.sources.warehouse import Warehouse
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def catch_up(stream: DataFrame, name: str, warehouse: Warehouse, store: Callable[[DataFrame, str], None]) -> None:
     """Hand every batch that is available to ``store``, with a name for it, and return when none is left.
@@ -18,19 +15,6 @@ def catch_up(stream: DataFrame, name: str, warehouse: Warehouse, store: Callable
     Progress is kept in the warehouse under ``name``. After a stop Spark offers the unfinished batch again with
     the same rows and the same name, and a table takes a named batch only once.
     """
-    settings = stream.sparkSession.conf
-    writer = (
-        stream.writeStream.foreachBatch(lambda rows, number: store(rows, f"{name}-{number}"))
-        .outputMode("update")
-        .option("checkpointLocation", warehouse.path(f"progress/{name}"))
-        .trigger(availableNow=True)
-    )
-    # State may outgrow the executors' heap, so it goes to disk unless the session has chosen a store itself.
-    chosen = settings.get(STATE_STORE_SETTING, None)
-    settings.set(STATE_STORE_SETTING, chosen or STATE_ON_DISK)
-    try:
-        query = writer.start()
-    finally:
-        if not chosen:
-            settings.unset(STATE_STORE_SETTING)
-    query.awaitTermination()
+    writer = stream.writeStream.foreachBatch(lambda rows, number: store(rows, f"{name}-{number}"))
+    writer = writer.option("checkpointLocation", warehouse.path(f"progress/{name}")).trigger(availableNow=True)
+    writer.start().awaitTermination()

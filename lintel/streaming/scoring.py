@@ -17,7 +17,7 @@ from lintel.streaming.runner import catch_up
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price requests as they stream in with the exported model, answering each request once."""
     warehouse = Warehouse.of(spark)
-    model, answers = served_model(data_dir, warehouse), warehouse.table("live_request_prices", "received_month")
+    model, answers = served_model(data_dir, warehouse), warehouse.log("live_request_prices", "received_month")
 
     def store(requests: DataFrame, batch: str) -> None:
         dated = spread(requests).withColumn("received_month", month_of("received_at"))

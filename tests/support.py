@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lintel.plans.lakehouse.sql import SILVER
 from lintel.schemas import INPUT_SCHEMAS, RAW_FIELDS
-from lintel.sources.warehouse import Versions
+from lintel.sources.warehouse import BatchLog, Versions
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -132,13 +132,16 @@ class Stopped(Exception):
 
 @contextmanager
 def stopped_before_publishing(table: str, after: int = 0) -> Iterator[None]:
-    """Expect the block to be stopped when it has written, but not published, a version of the table."""
-    publish, published = Versions.publish, count()
+    """Expect the block to be stopped when it has written, but not published, a version or batch of the table."""
+    published = count()
 
-    def publish_or_stop(versions: Versions, *arguments) -> None:
-        if versions.path.endswith(f"/{table}") and next(published) >= after:
-            raise Stopped("stopped on purpose")
-        publish(versions, *arguments)
+    def stopping(owner: type):
+        def publish_or_stop(target, *arguments, publish=owner.publish) -> None:
+            if target.path.endswith(f"/{table}") and next(published) >= after:
+                raise Stopped("stopped on purpose")
+            publish(target, *arguments)
 
-    with mock.patch.object(Versions, "publish", publish_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        return mock.patch.object(owner, "publish", publish_or_stop)
+
+    with stopping(Versions), stopping(BatchLog), pytest.raises(Exception, match="stopped on purpose"):
         yield

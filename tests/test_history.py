@@ -39,3 +39,27 @@ def test_summary_takes_late_listings_of_months_that_it_already_holds(spark, tabl
     add_rows(data_dir, "listings", listings[1::2])
     for _ in range(2):
         assert_matches_sql(history.gold_summary_merge(spark, data_dir), sql.LOCATION_TYPE_SUMMARY, data_dir)
+
+
+def deliver(spark, job, table, deliveries, tmp_path, statement):
+    """Offer each delivery alone, and expect the result of all rows so far each time."""
+    known = {}
+    for number, rows in enumerate(deliveries):
+        known |= {next(iter(row.values())): row for row in rows}
+        add_rows(tmp_path / f"delivery{number}", table, rows)
+        add_rows(tmp_path / f"all{number}", table, known.values())
+        assert_matches_sql(job(spark, tmp_path / f"delivery{number}"), statement, tmp_path / f"all{number}")
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "moment", "statement"),
+    [
+        (history.silver_upsert, "raw_listings", "landed_at", sql.LATEST_ADS),
+        (history.gold_summary_merge, "listings", "listed_at", sql.LOCATION_TYPE_SUMMARY),
+    ],
+    ids=["ads", "summary"],
+)
+def test_deliveries_are_told_apart_by_content(spark, samples, warehouse, tmp_path, job, table, moment, statement):
+    rows = [row for row in table_rows(samples / "sf0.01", table) if row[moment].month == 2]
+    equal_size, late, grown, repeated = rows[150:300], rows[300:350], rows[:400], rows[:150]
+    deliver(spark, job, table, [rows[:150], equal_size, late, grown, repeated], tmp_path, statement)

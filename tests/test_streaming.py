@@ -2,11 +2,13 @@
 
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
 from lintel.plans.lakehouse import sql as lakehouse_sql
 from lintel.sources.inputs import BATCH_BYTES_SETTING
+from lintel.sources.landing import PART_BYTES_SETTING
 from lintel.sources.warehouse import WAREHOUSE_SETTING
 from lintel.streaming import ingest, layers, sql
 from tests.landed_files import fields_of, land
@@ -46,12 +48,12 @@ def test_each_landed_file_is_loaded_once(roughly, tables, warehouse):
     expected = [(*day, len(dict(rows)), len(rows), sum(whole for _, whole in rows)) for day, rows in by_day.items()]
     assert_rows(counts, expected)
     refused = sum(not file["file_name"].endswith(".csv") for file in files)
-    assert warehouse.table("live_refused_files").read().count() == refused
+    assert warehouse.log("live_refused_files").read().count() == refused
 
 
 def test_a_watched_folder_gives_what_the_packed_table_gives(spark, tables, data_dir, tmp_path):
     files, expected = table_rows(tables, "landing_files"), ingest.stream_landing_files(spark, tables)
-    with settings(spark, {WAREHOUSE_SETTING: tmp_path / "warehouse"}):
+    with settings(spark, {WAREHOUSE_SETTING: tmp_path / "warehouse", PART_BYTES_SETTING: 8000}):
         for delivery in (files[::2], files[1::2]):
             land(delivery, data_dir)
             counts = ingest.stream_landing_files(spark, data_dir)
@@ -61,13 +63,15 @@ def test_a_watched_folder_gives_what_the_packed_table_gives(spark, tables, data_
 def test_intake_counts_each_record_once_and_sets_late_ones_aside(roughly, data_dir, warehouse):
     intake = roughly(ingest.stream_daily_intake, "raw_listings", "live_daily_intake")
     assert_matches_sql(intake, sql.DAILY_INTAKE, data_dir)
-    assert warehouse.table("live_late_records").read().count() == sum(row.late for row in intake.collect()) > 0
+    assert warehouse.log("live_late_records").read().count() == sum(row.late for row in intake.collect()) > 0
 
 
 def test_silver_skips_ads_already_seen_and_quarantines_each_bad_record_once(roughly, data_dir, warehouse):
     silver = roughly(layers.stream_silver_clean, "raw_listings", "live_quarantine")
     assert_matches_sql(silver, lakehouse_sql.SILVER, data_dir)
-    assert_matches_sql(warehouse.table("live_quarantine").read(), lakehouse_sql.QUARANTINE, data_dir)
+    assert_matches_sql(warehouse.log("live_quarantine").read(), lakehouse_sql.QUARANTINE, data_dir)
+    assert warehouse.log("live_silver_digests").read().dtypes == [("digest", "binary")]
+    assert not Path(warehouse.path("progress/silver/state")).exists()
 
 
 def test_daily_market_corrects_past_days(roughly, data_dir):

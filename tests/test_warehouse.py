@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from lintel.operators.frames import local_frame, materialise, spread
+from lintel.plans.lakehouse.gold import GOLD_TABLES, gold_build
 from lintel.session import CHECKPOINT_SETTING, scratch_root
 from lintel.sources.inputs import inputs_stamp, read_table
 from lintel.sources.warehouse import SchemaMismatch, Warehouse
-from tests.support import add_rows, assert_rows, stopped_before_publishing
+from tests.support import add_rows, assert_rows, stopped_before_publishing, table_rows
 
 SCHEMA = "id bigint, month string, amount bigint"
 
@@ -43,14 +44,14 @@ def test_the_slower_of_two_writers_fails(warehouse, rows):
 def test_rows_of_another_shape_are_refused(warehouse, rows):
     with pytest.raises(SchemaMismatch):
         warehouse.table("declared", schema=SCHEMA).overwrite(rows().drop("amount"))
-    table = warehouse.table("sales")
+    table = warehouse.log("sales")
     table.append(rows((1, "2025-01", 5)), "a")
     with pytest.raises(SchemaMismatch):
         table.append(rows().withColumn("amount", F.lit("5")), "b")
 
 
 def test_batches_and_keys_are_taken_once(warehouse, rows):
-    table = warehouse.table("sales", partition_by="month")
+    table = warehouse.log("sales", partition_by="month")
     one, two, three = (1, "2025-01", 5), (2, None, 6), (3, "2025-02", 7)
     table.append_unseen(rows(), "id", "nothing")
     table.append(rows(one, two), "a")
@@ -60,19 +61,28 @@ def test_batches_and_keys_are_taken_once(warehouse, rows):
     assert_rows(table.read_batch("b"), [three])
 
 
-def test_a_merge_rewrites_only_the_partitions_it_touches(warehouse, rows):
-    table = warehouse.table("sales", partition_by="month", rebalance=True)
+def test_merged_batches_count_once_and_commits_dont_grow(warehouse, rows):
+    table = warehouse.table("sales")
 
     def add_up(changes):
         return changes.groupBy("id", "month").agg(F.sum("amount").alias("amount"))
 
     table.merge(rows((1, "2025-01", 5), (2, "2025-02", 6)), add_up, "a")
-    before = set(table.read().inputFiles())
+    for batch in "bbcadbe":
+        table.merge(rows((2, "2025-02", 1), (3, "2025-03", 1)), add_up, batch)
+    assert_rows(table.read(), [(1, "2025-01", 5), (2, "2025-02", 10), (3, "2025-03", 4)])
+    sizes = [manifest.stat().st_size for manifest in Path(table.path, "versions").glob("*.json")]
+    assert sizes == 5 * sizes[:1]
+
+
+def test_sql_finds_the_current_rows_by_name_in_this_session_and_the_next(spark, tables, warehouse):
     for _ in range(2):
-        table.merge(rows((2, "2025-02", 1), (3, "2025-03", 1)), add_up, "b")
-    assert_rows(table.read(), [(1, "2025-01", 5), (2, "2025-02", 7), (3, "2025-03", 1)])
-    assert [Path(file).parent.name for file in before & set(table.read().inputFiles())] == ["month=2025-01"]
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["month=2025-02"]
+        gold_build(spark, tables)
+    later = spark.newSession()
+    Warehouse(later, warehouse.root).register()
+    for session in (spark, later):
+        assert all(map(session.catalog.tableExists, GOLD_TABLES))
+        assert session.table("gold_df").count() == len(table_rows(tables, "listings"))
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark, rows):
