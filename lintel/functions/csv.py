@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z)({_CELL}(?:,{_CELL})*+)"
+RECORD = rf"(?!\r?\n|\z)({_CELL}(?:,{_CELL})*+)"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
 def records(content: Column | str) -> Column:
     """The non-empty records, header first. A quoted cell may run over several lines."""
-    return F.regexp_extract_all(F.regexp_replace(content, rf"\A{_BYTE_ORDER_MARK}", ""), F.lit(_RECORD), 1)
+    return F.regexp_extract_all(F.regexp_replace(content, rf"\A{_BYTE_ORDER_MARK}", ""), F.lit(RECORD), 1)
 
 
 def cells(record: Column) -> Column:

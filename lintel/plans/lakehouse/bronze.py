@@ -49,7 +49,8 @@ def file_records(
     """One row per data record of every CSV file, read by that file's own header.
 
     Values stay untrimmed text. A field is null if the file lacks its column, the record is too short or the
-    cell is empty. ``keep`` names the columns of the file that its records carry along.
+    cell is empty. ``keep`` names the columns of the file that its records carry along, or ``record_no``, their
+    number in it from 1.
     """
     wanted = constant([[name.lower() for name in names] for names in headers.values()], "array<array<string>>")
 
@@ -61,7 +62,9 @@ def file_records(
     return (
         _with_records(files.filter(_is_csv()))
         .withColumn("positions", F.transform(wanted, position))
-        .select(*keep, "positions", F.explode_outer("body").alias("record"))
+        .select("*", F.posexplode_outer("body").alias("index", "record"))
+        .withColumn("record_no", F.col("records_before") + F.col("index") + 1)
+        .select(*keep, "positions", "record")
         .filter(F.col("record").isNotNull())
         .transform(with_columns_once, cells=csv.cells(F.col("record")))
         .withColumn("values", values)
@@ -82,10 +85,11 @@ def load_bronze(
     **notes: str,
 ) -> DataFrame:
     """Replace the bronze table with the records of a landing folder, and list the files that were refused."""
-    files = read_landing(warehouse.spark, landing)
-    warehouse.table(REFUSED_FILES_TABLE).overwrite(refused_files(files))
-    schema = ", ".join([*(f"{name} {dict(files.dtypes)[name]}" for name in keep), *(f"{f} string" for f in headers)])
-    return warehouse.table(BRONZE_TABLE, schema=schema).overwrite(file_records(spread(files), headers, keep), **notes)
+    refused = refused_files(read_landing(warehouse.spark, landing, even_if_empty=r"(?<!\.csv)$"))
+    warehouse.table(REFUSED_FILES_TABLE).overwrite(refused)
+    records = file_records(spread(read_landing(warehouse.spark, landing)), headers, keep)
+    schema = ", ".join([*(f"{name} {dict(records.dtypes)[name]}" for name in keep), *(f"{f} string" for f in headers)])
+    return warehouse.table(BRONZE_TABLE, schema=schema).overwrite(records, **notes)
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -99,14 +103,20 @@ def check_files(files: DataFrame) -> DataFrame:
     )
     ragged = F.filter("body", lambda record: F.size(csv.cells(record)) != F.size("header"))
 
+    of_parts = _with_records(files).select(
+        "file_id",
+        digest("file_name", "content").alias("part"),
+        status.alias("status"),
+        missing.alias("missing"),
+        F.array_size("body").alias("records"),
+        F.array_size(ragged).alias("ragged"),
+        "records_before",
+    )
     findings = materialise(
-        _with_records(files).select(
-            "file_id",
-            digest("file_name", "content").alias("delivery"),
-            status.alias("status"),
-            missing.alias("missing"),
-            F.array_size("body").cast("bigint").alias("records"),
-            F.array_size(ragged).cast("bigint").alias("ragged"),
+        of_parts.groupBy("file_id", "status", "missing").agg(
+            digest(F.sort_array(F.collect_list(F.struct("records_before", "part")))).alias("delivery"),
+            F.sum("records").alias("records"),
+            F.sum("ragged").alias("ragged"),
         )
     )
     originals = findings.groupBy("delivery").agg(F.min("file_id").alias("original"), F.count("*").alias("deliveries"))
@@ -127,5 +137,5 @@ def bronze_load_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed file's format and header, and spot files that were delivered twice."""
-    findings = check_files(spread(read_landing(spark, landing_path(spark, data_dir), include_empty=True)))
+    findings = check_files(spread(read_landing(spark, landing_path(spark, data_dir), even_if_empty=".")))
     return Warehouse.of(spark).table("landing_file_check").overwrite(findings)

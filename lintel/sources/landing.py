@@ -4,27 +4,42 @@ Each scraper has a subfolder named after its portal. A file is called ``<file_id
 ``17@20250131T081500@cardsite_4.csv``, so that a second delivery under the same name is a file of its own.
 A file with a plain name is accepted too: its id is a hash of its path and it landed when it was last modified.
 
-Scrapers write small files with headers of their own, so each file is read whole as one row. Millions of small
-files are slow to list, so they may also be handed over packed into a Parquet table with those same rows; a
-path that ends in ``.parquet`` is read that way. For a few large files use :func:`lintel.sources.csv.read_csv`
-and :func:`lintel.sources.csv.unite` instead.
+Every file has a header of its own, so files are read as rows of text. A small file is one row. A large one is
+streamed into parts of whole records, each under a copy of the header, so no task ever holds all of it. Millions of
+small files are slow to list, so they may also be handed over packed into a Parquet table with one row each; a path
+that ends in ``.parquet`` is read that way.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import io
+import re
+import sys
+from collections.abc import Iterator
+from functools import partial
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.functions.csv import RECORD
 from lintel.operators.frames import local_frame
 from lintel.schemas import INPUT_SCHEMAS
 from lintel.sources import files
 from lintel.sources.inputs import file_stream_options, stream_parquet, table_path
 
+PART_BYTES_SETTING = "spark.lintel.landing.partBytes"
+PART_BYTES = 16 * 2**20
 LANDED_AT_FORMAT = "yyyyMMdd'T'HHmmss"
 _DELIVERY_NAME = r"^(?:([0-9]{1,19})@([0-9]{8}T[0-9]{6})@)?(.*)"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_PART_SCHEMA = "path string, modificationTime timestamp, content binary, records_before bigint"
+_WHOLE_FILE = "0L AS records_before"
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def landing_path(spark: SparkSession, data_dir: str) -> str:
@@ -43,30 +58,80 @@ def _as_deliveries(binary_files: DataFrame) -> DataFrame:
         file_name.alias("file_name"),
         F.when(stamp != "", F.to_timestamp_ntz(stamp, F.lit(LANDED_AT_FORMAT))).otherwise(modified).alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
+        "records_before",
     )
 
 
-def _with_empty_files(binary_files: DataFrame) -> DataFrame:
-    """Spark lists a file without bytes but gives no row for it, so those rows are made from the listing."""
-    paths = (unquote(uri).replace(":///", ":/", 1) for uri in binary_files.inputFiles())
+def _runs_of_records(stream: io.TextIOBase, size: int) -> Iterator[list[str]]:
+    """Reading a block ahead tells where a quoted cell ends, provided that it is shorter than a block."""
+    text = stream.read(size)
+    while ahead := stream.read(size):
+        settled, text, records, position = len(text), text + ahead, [], 0
+        for record in re.finditer(RECORD, text):
+            if record.end() > settled:
+                break
+            records.append(record[0])
+            position = record.end()
+        yield records
+        text = text[position:]
+    yield re.findall(RECORD, text)
+
+
+def _parts(path: str, size: int) -> Iterator[tuple[str, int]]:
+    """Each part's text and the number of data records before it. There is always a first part."""
+    header, before = [], 0
+    if path.endswith(".csv"):
+        system, name = FileSystem.from_uri(quote(path, safe=":/@").replace("s3a://", "s3://", 1))
+        with io.TextIOWrapper(system.open_input_file(name), "utf-8-sig", "replace", newline="") as stream:
+            for records in _runs_of_records(stream, size):
+                header, records = (header, records) if header else (records[:1], records[1:])
+                if records:
+                    yield "\r\n".join(header + records), before
+                    before += len(records)
+    if not before:
+        yield "".join(header), 0
+
+
+def _in_parts(listed: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in listed:
+        for row, path in enumerate(batch["path"].to_pylist()):
+            for text, before in _parts(path, size):
+                part = batch.slice(row, 1).append_column("content", pa.array([text.encode()]))
+                yield part.append_column("records_before", pa.array([before]))
+
+
+def _contents(binary_files: DataFrame) -> DataFrame:
+    size = int(binary_files.sparkSession.conf.get(PART_BYTES_SETTING, str(PART_BYTES)))
+    small = binary_files.filter(f"length <= {size}").selectExpr("path", "modificationTime", "content", _WHOLE_FILE)
+    large = binary_files.filter(f"length > {size}").select("path", "modificationTime")
+    return small.union(large.mapInArrow(partial(_in_parts, size=size), _PART_SCHEMA))
+
+
+def _empty_files(binary_files: DataFrame, names: str) -> DataFrame:
+    """Spark lists a file without bytes but gives no row for it, so those rows are made from its listing."""
+    paths = (unquote(uri).replace(":///", ":/", 1) for uri in binary_files.inputFiles() if re.search(names, uri))
     listed = local_frame(binary_files.sparkSession, zip(paths), "path string")
-    return binary_files.unionByName(listed.join(binary_files, "path", "left_anti"), allowMissingColumns=True)
+    return listed.join(binary_files, "path", "left_anti").selectExpr("path", _WHOLE_FILE)
 
 
-def read_landing(spark: SparkSession, path: str, include_empty: bool = False) -> DataFrame:
-    """One row per landed file: ``file_id, source, file_name, landed_at, content``.
+def read_landing(spark: SparkSession, path: str, even_if_empty: str | None = None) -> DataFrame:
+    """``file_id, source, file_name, landed_at, content, records_before`` for each part of each landed file.
 
-    A folder's files without any bytes are left out unless they are asked for, which costs a join.
+    ``records_before`` is 0 exactly for a file's first part. A folder's files without any bytes are left out, unless
+    their path matches the pattern ``even_if_empty``.
     """
     if path.endswith(".parquet"):
-        return spark.read.schema(INPUT_SCHEMAS["landing_files"]).parquet(path)
+        return spark.read.schema(INPUT_SCHEMAS["landing_files"]).parquet(path).selectExpr("*", _WHOLE_FILE)
     found = files.all_files(spark, path)
-    return _as_deliveries(_with_empty_files(found) if include_empty else found)
+    parts = _contents(found)
+    if even_if_empty:
+        parts = parts.unionByName(_empty_files(found, even_if_empty), allowMissingColumns=True)
+    return _as_deliveries(parts)
 
 
 def watch_landing(spark: SparkSession, path: str) -> DataFrame:
     """The same rows as a stream, each file once."""
     if path.endswith(".parquet"):
-        return stream_parquet(spark, path, INPUT_SCHEMAS["landing_files"])
+        return stream_parquet(spark, path, INPUT_SCHEMAS["landing_files"]).selectExpr("*", _WHOLE_FILE)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return _as_deliveries(reader.options(**file_stream_options(spark)).load(path))
+    return _as_deliveries(_contents(reader.options(**file_stream_options(spark)).load(path)))

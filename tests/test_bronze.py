@@ -12,9 +12,10 @@ from lintel.plans.lakehouse.refresh import medallion_refresh
 from lintel.plans.lakehouse.silver import SILVER_TABLE
 from lintel.schemas import RAW_FIELDS
 from lintel.sources.csv import read_csv, unite
+from lintel.sources.landing import PART_BYTES, PART_BYTES_SETTING, read_landing
 from tests.landed_files import fields_of, land, parse
 from tests.odd_rows import MOMENT
-from tests.support import add_rows, assert_rows, copy_tables, refined, stopped_before_publishing, table_rows
+from tests.support import add_rows, assert_rows, copy_tables, refined, settings, stopped_before_publishing, table_rows
 
 
 @pytest.fixture(scope="module")
@@ -39,10 +40,26 @@ def test_header_map_keeps_the_portals_own_columns(spark, tables, files):
     assert_rows(bronze.bronze_load_mapped(spark, tables), expected)
 
 
-def test_a_folder_of_files_is_loaded_and_checked_like_the_packed_table(spark, tables, files, data_dir):
+@pytest.mark.parametrize("part_bytes", [PART_BYTES, 8000])
+def test_a_folder_of_files_is_loaded_and_checked_like_the_packed_table(spark, tables, files, data_dir, part_bytes):
     land(files, data_dir)
-    for job in (bronze.bronze_load_mapped, bronze.landing_file_check):
-        assert_rows(job(spark, data_dir), job(spark, tables))
+    with settings(spark, {PART_BYTES_SETTING: part_bytes}):
+        for job in (bronze.bronze_load_mapped, bronze.landing_file_check):
+            assert_rows(job(spark, data_dir), job(spark, tables))
+
+
+def test_a_large_file_is_read_in_small_parts_and_an_empty_spreadsheet_is_refused(spark, data_dir, warehouse):
+    draw, content = random.Random(5), io.StringIO()
+    titles = ["".join(draw.choices('a,"\n\rش', k=draw.randint(1, 30))) for _ in range(2000)]
+    csv.writer(content).writerows(zip(["title", *titles]))
+    file = {"file_id": 1, "source": "cardsite", "file_name": "a b.csv", "landed_at": MOMENT}
+    sheet = {**file, "file_id": 2, "file_name": "empty.xlsx", "content": ""}
+    land([{**file, "content": "\ufeff" + content.getvalue()}, sheet], data_dir)
+    with settings(spark, {PART_BYTES_SETTING: 500}):
+        assert max(len(part.content) for part in read_landing(spark, f"{data_dir}/landing").collect()) < 1200
+        loaded = bronze.load_bronze(f"{data_dir}/landing", warehouse, keep=["record_no"])
+    assert_rows(loaded.select("record_no", "title"), enumerate(titles, 1))
+    assert_rows(spark.table(bronze.REFUSED_FILES_TABLE).select("file_id", "file_name"), [(2, "empty.xlsx")])
 
 
 def test_file_check_finds_wrong_formats_ragged_records_and_redeliveries(spark, tables, files):
