@@ -1,7 +1,8 @@
 """Picking elements, texts and attributes out of HTML, without leaving the JVM.
 
 An *element* here is a piece of markup from its opening tag up to, but without, its closing tag. A page that
-is cut off simply ends its open elements. Elements of one name may be nested ``MAX_NESTING`` deep.
+is cut off simply ends its open elements. Every tag is first marked with its level among the tags of its name, so
+an element ends at the next closing tag with the same name and level, however deeply others are nested in it.
 """
 
 from __future__ import annotations
@@ -13,13 +14,12 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lintel.functions.basics import constant
+from lintel.functions.basics import constant, let
 from lintel.functions.text import first_match, strip
 
-MAX_NESTING = 16
-
 _ANY_NAME = r"[a-zA-Z][^\s/>]*+"
 _NAME_ENDS = r"(?=[\s/>])"
+_LEVEL = " -?[0-9]++ "
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>"""
 _ATTRIBUTE = r"""[\s/]*+[^\s/>=]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 # Elements that never have content.
@@ -39,17 +39,15 @@ def _having(attribute_name: str, value: str) -> str:
     return f"(?={_up_to_value(attribute_name)}(?:{'|'.join(quotings)}))"
 
 
-def _balanced(name: str, depth: int = MAX_NESTING) -> str:
-    """Content up to the closing tag of ``name``, stepping over nested elements of that name."""
-    nested = rf"<{name}{_NAME_ENDS}{_balanced(name, depth - 1)}(?:</{name}\s*+>)?+|" if depth else ""
-    return rf"(?:[^<]++|{nested}<(?!/{name}[\s>]))*+"
+def _up_to_closing(group: str) -> str:
+    """Content up to the closing tag with the name and level that a group has captured."""
+    return rf"(?:[^<]++|<(?!/(?i:\k<{group}>)))*+"
 
 
 # A list item needs no closing tag: the next item or the end of its list ends it too.
 _LIST = "(?i:[uo]l)"
-_LIST_ITEM_CONTENT = (
-    rf"(?:[^<]++|<{_LIST}{_NAME_ENDS}{_balanced(_LIST)}(?:</{_LIST}\s*+>)?+|<(?!/?(?i:li){_NAME_ENDS}|/{_LIST}[\s>]))*+"
-)
+_NESTED_LIST = rf"<(?<list>{_LIST}{_LEVEL}){_up_to_closing('list')}(?:</)?+"
+_LIST_ITEM_CONTENT = rf"(?:[^<]++|{_NESTED_LIST}|<(?!/?(?i:li){_NAME_ENDS}|/{_LIST} ))*+"
 
 
 @dataclass(frozen=True)
@@ -77,15 +75,61 @@ class Selector:
         return f"<{self._name()}{self._tests()}{_REST_OF_TAG}"
 
     def element(self) -> str:
-        content = _LIST_ITEM_CONTENT if self.tag == "li" else _balanced(r"(?i:\k<name>)")
-        chosen = f"(?=(?<name>{self._name()}){self._tests()})"
+        content = _LIST_ITEM_CONTENT if self.tag == "li" else _up_to_closing("own")
+        chosen = f"(?={self._name()}{self._tests()})(?=(?<own>{_ANY_NAME}{_LEVEL}))"
         return f"<{chosen}(?:{_VOID}{_NAME_ENDS}{_REST_OF_TAG}|{_ANY_NAME}{_REST_OF_TAG}{content})"
 
 
 def markup(page: Column | str) -> Column:
     """A page without comments, scripts, styles and a last tag that was cut off. Start every search from this."""
     hidden = rf"<!--.*?(?:-->|\z)|<(?i:(script|style)){_NAME_ENDS}.*?(?:</(?i:\1)\s*+>|\z)|</?[a-zA-Z][^>]*+\z"
-    return F.regexp_replace(page, f"(?s){hidden}", "")
+    visible = F.regexp_replace(page, f"(?s){hidden}", "")
+    # Each piece is a tag, if there is one, and the text that follows it.
+    pieces = F.regexp_extract_all(visible, F.lit(f"(?:</?{_ANY_NAME}{_REST_OF_TAG}|(?s:.))[^<]*+"), 0)
+    return let(pieces, _with_levels)
+
+
+def _with_levels(pieces: Column) -> Column:
+    """Join the pieces, with each tag's level after its name."""
+
+    def marked(heads: Column, levels: Column) -> Column:
+        def mark(head: Column, i: Column) -> Column:
+            rest = F.substr(pieces[i], F.length(head) + 1)
+            return F.when(head == "", rest).otherwise(F.concat_ws(" ", head, levels[i], rest))
+
+        return F.array_join(F.transform(heads, mark), "")
+
+    heads = F.transform(pieces, lambda piece: F.regexp_extract(piece, rf"\A</?{_ANY_NAME}", 0))
+    return let(heads, lambda heads: let(_levels(heads), lambda levels: marked(heads, levels)))
+
+
+def _levels(heads: Column) -> Column:
+    """For each of ``<name`` and ``</name``, a number that an opening tag shares with its closing tag.
+
+    In the order of names and then positions, the k-th opening tag stands at an index that tells how many closing
+    tags precede it, and the other way round. Pairs of numbers are packed into one, as those sort fastest.
+    """
+
+    def pair(high: Column, low: Column) -> Column:
+        return F.shiftleft(high.cast("bigint"), 32) + low
+
+    def low(packed: Column) -> Column:
+        return packed.bitwiseAND(2**32 - 1)
+
+    def key(head: Column, position: Column) -> Column:
+        name = F.lower(F.ltrim(head, F.lit("</")))
+        return pair(F.hash(name), 2 * position + head.startswith("</").cast("int"))
+
+    def by_position(keys: Column) -> Column:
+        def of_kind(closing: int) -> Column:
+            indexes = F.filter(F.transform(keys, lambda _, i: i), lambda i: keys[i].bitwiseAND(1) == closing)
+            return F.transform(
+                indexes, lambda i, k: pair(F.shiftright(low(keys[i]), 1), 2**30 + (i - 2 * k - 1 if closing else 2 * k - i))
+            )
+
+        return F.transform(F.sort_array(F.concat(of_kind(0), of_kind(1))), lambda packed: low(packed) - 2**30)
+
+    return let(F.sort_array(F.transform(heads, key)), by_position)
 
 
 def select_all(html: Column, selector: Selector) -> Column:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from lintel.functions.basics import let
 
+# With this setting the last value of a repeated key wins; without it the whole document is rejected.
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 
 def document(text: Column) -> Column:
     """The text as a variant if it is exactly one complete JSON value.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lintel.operators.frames import is_small, measured
+from lintel.session import prefer
 
 ROWS_PER_LANE = 500
 MAX_LANES = 4096
@@ -20,6 +21,7 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     shuffled, and adaptive execution splits a hot key among many tasks. It can do that only if neither side
     arrives already grouped by the join key, which the null-safe comparison guarantees.
     """
+    prefer(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin")
     hidden = {key: f"_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in hidden.items()]
     return rows.join(facts.withColumnsRenamed(hidden), same_keys, how).drop(*hidden.values())

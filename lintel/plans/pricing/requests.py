@@ -12,6 +12,7 @@ from lintel.functions import json
 from lintel.functions.numbers import PLAIN_DECIMAL
 from lintel.operators.frames import spread, with_columns_once
 from lintel.plans.market.titles import UNKNOWN_COMPOUND
+from lintel.session import prefer
 from lintel.sources.inputs import read_table
 
 NUMBER_FIELDS = ("area", "bedrooms", "bathrooms", "is_ready")
@@ -48,6 +49,7 @@ def _values(fields: Sequence[str], read: Callable[[Column, Column], Column]) ->
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Replace ``body`` by ``status``, the ``reason`` for a rejection, and the fields, which are null unless ok."""
+    prefer(requests.sparkSession, json.REPEATED_KEYS_SETTING)
     body = F.col("body")
     values = {field: f"numbers[{at}]" for at, field in enumerate(NUMBER_FIELDS)}
     values |= {field: f"names[{at}]" for at, field in enumerate(NAME_FIELDS)}

@@ -10,6 +10,7 @@ from lintel.functions.html import Selector
 from lintel.operators.frames import materialise, measured, spread, with_columns_once
 from lintel.operators.joins import attach
 from lintel.plans.scraping.portal import export_listing_file, fetched, numbered
+from lintel.session import prefer
 from lintel.sources.inputs import read_table
 from lintel.sources.warehouse import Warehouse
 
@@ -73,6 +74,7 @@ EMBEDDED_FIELDS = {
 
 def parse_catalogue(pages: DataFrame) -> DataFrame:
     """Each catalogue response with its declared ``total``, its ``records``, and its ``problem`` if it has one."""
+    prefer(pages.sparkSession, json.REPEATED_KEYS_SETTING)
     return with_columns_once(fetched(pages, "apisite"), document=json.document(F.col("body"))).select(
         *PAGE_COLUMNS,
         json.integer(F.try_variant_get("document", "$.total", "variant")).alias("total"),
@@ -86,6 +88,7 @@ def parse_embedded(pages: DataFrame) -> DataFrame:
 
     Past its last result the portal goes on serving pages, so a crawl ends at the first one that is empty.
     """
+    prefer(pages.sparkSession, json.REPEATED_KEYS_SETTING)
     item_count = html.select_first(html.markup("body"), Selector("meta", attribute="itemprop", equals="numberOfItems"))
     payload = html.script_text("body", Selector("script", attribute="id", equals="__NEXT_DATA__"))
     entries = F.try_variant_get("document", EMBEDDED_LIST, "array<struct<property variant>>")

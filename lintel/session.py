@@ -26,7 +26,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,6 +37,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prefer(spark: SparkSession, setting: str, value: str = "true") -> None:
+    """Choose a setting that an operator relies on, in any session that hasn't decided on it itself."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
 

@@ -11,12 +11,12 @@ from xml.etree.ElementTree import Element, SubElement
 import pytest
 from pyspark.sql import functions as F
 
-from lintel.plans.scraping import daily, html_pages, json_pages, sql
+from lintel.plans.scraping import crawls, daily, html_pages, json_pages, sql
 from lintel.plans.scraping.portal import FILE_FIELDS
 from lintel.plans.sql import TITLE_TYPE
 from lintel.sources.csv import CsvExport
-from tests.odd_rows import FIRST_ID
-from tests.support import assert_rows, database, refined, table_rows
+from tests.odd_rows import FIRST_ID, MOMENT
+from tests.support import add_rows, assert_rows, database, refined, table_rows
 
 
 class Tree(HTMLParser):
@@ -115,6 +115,30 @@ def test_labelled_pages_fall_back_field_by_field(spark, tables):
     assert_rows(html_pages.scrape_labelled_pages(spark, tables), expected)
 
 
+def test_elements_may_be_nested_to_any_depth(spark, data_dir):
+    boxes, lists = "<div>" * 100 + "</DIV>" * 100, "<ul><li>" * 100 + "!" + "</li></ul>" * 100
+    card = (
+        f'<article class="listing-card"><div class="listing-card-details">{boxes}<h2>Deep</h2></div><h2>Outside</h2>'
+        f'<data value="<b>5"></data><ul class="list-none"><li>90{lists}</li><li>2</li></ul></article>'
+    )
+    labelled = f'<article><h2>Deep</h2><div aria-label="Location">{boxes}Sorvani</div> outside</article>'
+    pages = [(1, "cardsite", card), (2, "labelsite", labelled)]
+    add_rows(data_dir, "crawl_pages", [(n, source, 1, 1, MOMENT, 200, "u", body) for n, source, body in pages])
+    assert_rows(html_pages.scrape_card_pages(spark, data_dir), [(1, 1, "Deep", "<b>5", None, "90!", "2", None)])
+    assert_rows(html_pages.scrape_labelled_pages(spark, data_dir), [(2, 1, "Deep", None, "Sorvani", None, None, None)])
+
+
+def test_the_last_of_repeated_json_keys_wins(spark, data_dir):
+    catalogue = '{"x": 1, "x": 2, "total": 9, "total": 1, "results": [{"id": 4, "title": "Old", "title": "New"}]}'
+    listings = '{"searchResult": {"listings": [{"property": {"title": "Old", "title": "New"}}]}}'
+    embedded = f'<meta itemprop="numberOfItems" content="1"><script id="__NEXT_DATA__">{{"props": {{"pageProps": {listings}}}}}'
+    pages = [(1, "apisite", catalogue), (2, "jsonsite", f"{embedded}</script>")]
+    add_rows(data_dir, "crawl_pages", [(n, source, n, 1, MOMENT, 200, "u", body) for n, source, body in pages])
+    for job in (json_pages.scrape_api_catalogue, json_pages.scrape_embedded_json):
+        assert_rows(job(spark.newSession(), data_dir).select("title"), [("New",)])
+    assert_rows(crawls.api_crawl_completeness(spark.newSession(), data_dir), [(1, 1, 1, [], 1, 1, True)])
+
+
 def test_skipped_pages_are_reported_with_their_reason(spark, tables, warehouse):
     json_pages.scrape_embedded_json(spark, tables)
     skipped = warehouse.table("jsonsite_skipped_pages").read().filter(F.col("page_id") >= FIRST_ID)
