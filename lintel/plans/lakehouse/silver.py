@@ -95,9 +95,20 @@ def to_repaired_silver(bronze: DataFrame, aliases: DataFrame) -> DataFrame:
         field: F.substring_index(numbers.first_amount(F.col(field)), ".", 1).try_cast(kind)
         for field, kind in _AMOUNT_TYPES.items()
     }
-    typed = _typed(bronze, amounts | _room_counts()).filter("price > 0 AND area > 0")
+    return _repaired(bronze, amounts, aliases).select(*SILVER_FIELDS).distinct()
+
+
+def _repaired(raw: DataFrame, amounts: Mapping[str, Column], aliases: DataFrame) -> DataFrame:
+    typed = _typed(raw, {**amounts, **_room_counts()}).filter("price > 0 AND area > 0")
     named = with_canonical_location(typed, aliases, places.is_ad_age("location"))
-    return named.withColumn("location", places.respell(F.col("location"))).select(*SILVER_FIELDS).distinct()
+    return named.withColumn("location", places.respell(F.col("location")))
+
+
+def clean_with_units(raw: DataFrame, unit_rates: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The rows that pass the forgiving rules once their price is in whole EGP and their area in whole m²."""
+    price = F.when(F.col("price_egp") < 2.0**63, F.col("price_egp").try_cast("bigint"))
+    amounts = {"price": price, "area": F.col("area_sqm").try_cast("int")}
+    return _repaired(with_converted_units(raw, unit_rates), amounts, aliases).select(raw.columns)
 
 
 def with_reasons(failing: DataFrame) -> DataFrame:
@@ -109,10 +120,9 @@ def quarantine(raw: DataFrame) -> DataFrame:
     return with_reasons(raw.filter(~passes()).select("record_id", "source", *RAW_FIELDS).distinct())
 
 
-def normalise_units(raw: DataFrame, unit_rates: DataFrame) -> DataFrame:
-    """Each record's price in EGP and area in m², converted by the longest unit sign that its text contains."""
-    rows = raw.select("record_id", "price", "area").distinct()
-    converted = []
+def with_converted_units(raw: DataFrame, unit_rates: DataFrame) -> DataFrame:
+    """Add each row's price in EGP and area in m², converted by the longest unit sign that its text contains."""
+    rows, converted = raw, []
     for field, kind, unit_name, amount_name in (
         ("price", "currency", "currency", "price_egp"),
         ("area", "area", "area_unit", "area_sqm"),
@@ -125,7 +135,7 @@ def normalise_units(raw: DataFrame, unit_rates: DataFrame) -> DataFrame:
         unit = F.get(f"{field}_units", 0)
         amount = numbers.first_amount(text).try_cast("double") * F.coalesce(unit["factor"], F.lit(1.0))
         converted += [unit["keyword"].alias(unit_name), amount.alias(amount_name)]
-    return rows.select("record_id", *converted)
+    return rows.select(*raw.columns, *converted)
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +158,8 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unit_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert prices in mixed currencies to EGP and areas in mixed units to square metres."""
-    raw = spread(read_table(spark, data_dir, "raw_listings"))
-    return normalise_units(raw, read_table(spark, data_dir, "unit_rates"))
+    records = spread(read_table(spark, data_dir, "raw_listings")).select("record_id", "price", "area").distinct()
+    return with_converted_units(records, read_table(spark, data_dir, "unit_rates")).drop("price", "area")
 
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
