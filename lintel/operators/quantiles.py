@@ -56,6 +56,7 @@ def exact_quantiles(
     quantiles: Mapping[str, float],
     scale: str = "double",
     totals: Mapping[str, Column] | None = None,
+    interpolate: bool = True,
 ) -> DataFrame:
     """Per group: the count ``n`` of non-null values and their quantiles, interpolated at rank q(n - 1).
 
@@ -64,13 +65,13 @@ def exact_quantiles(
     the distinct values of those buckets only. A small input is counted by value straight away.
 
     ``scale`` names a rising SQL function that is applied before interpolating, such as ``log1p``.
-    ``totals`` are summed per group along the way.
+    ``totals`` are summed per group along the way. Without ``interpolate``, a quantile is the ceil(qn)-th value.
     """
     totals = totals or {}
     values = rows.select(*keys, value.alias("_value"), *(column.alias(name) for name, column in totals.items()))
     values = values.filter("_value IS NOT NULL")
     # Decimal arithmetic keeps a whole rank whole, so that a cut at such a rank is exactly a value.
-    positions = {name: f"(n - 1) * {q}BD" for name, q in quantiles.items()}
+    positions = {name: f"(n - 1) * {q}BD" if interpolate else f"(ceil(n * {q}BD) - 1)" for name, q in quantiles.items()}
     ranks = [f"{rounded}({position})" for position in positions.values() for rounded in ("floor", "ceil")]
 
     if is_small(rows):

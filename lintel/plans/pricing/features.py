@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from lintel.plans.pricing.frame import model_rows, split_of_listing
 from lintel.sources.inputs import inputs_stamp, read_tables
 from lintel.sources.warehouse import Warehouse
 
+FEATURES_TABLE = "model_features"
 MODEL_INPUTS = ("listings", "compounds")
 # What has to be known of a home to compute its features.
 HOME_COLUMNS = ("area", "bedrooms", "bathrooms", "location", "property_type", "compound", "is_ready")
@@ -76,15 +78,18 @@ class ModelData:
 
 
 def prepare(data_dir: str, warehouse: Warehouse) -> ModelData:
-    """Store the model's rows and export its maps, unless both are up to date, and load them again."""
-    spark = warehouse.spark
+    """The model's rows and maps for the listings table."""
 
     def select_rows() -> DataFrame:
-        listings, compounds = read_tables(spark, data_dir, *MODEL_INPUTS)
+        listings, compounds = read_tables(warehouse.spark, data_dir, *MODEL_INPUTS)
         signals = with_title_signals(model_rows(listings), compounds)
         return signals.withColumn("split", split_of_listing()).drop("title")
 
-    stamp = inputs_stamp(spark, data_dir, *MODEL_INPUTS)
+    return prepare_rows(select_rows, inputs_stamp(warehouse.spark, data_dir, *MODEL_INPUTS), warehouse)
+
+
+def prepare_rows(select_rows: Callable[[], DataFrame], stamp: str, warehouse: Warehouse) -> ModelData:
+    """Store the model's rows and export its maps, unless both were made from the same inputs, and load them again."""
     rows = warehouse.table("model_rows").refresh(stamp, select_rows)
     maps = warehouse.table("model_maps").refresh(stamp, lambda: fit_maps(rows.filter("split = 'train'")))
     encodings = Encodings(maps)
@@ -117,7 +122,7 @@ def model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 13 features of the training and test rows, from maps fitted on the training rows."""
     warehouse = Warehouse.of(spark)
     features = prepare(data_dir, warehouse).rows.select("listing_id", "split", *FEATURES, LABEL)
-    return warehouse.table("model_features").overwrite(features)
+    return warehouse.table(FEATURES_TABLE).overwrite(features)
 
 
 def choice_lists(spark: SparkSession, data_dir: str) -> DataFrame:

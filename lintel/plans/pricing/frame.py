@@ -73,10 +73,10 @@ class Screen:
         return attach(_tidied(listings), self.fences, SEGMENT)
 
 
-def model_rows(listings: DataFrame) -> DataFrame:
+def model_rows(listings: DataFrame, *extras: Column) -> DataFrame:
     """Complete listings of known types, without price outliers overall or within their location and type."""
     screen = Screen(listings)
-    return screen.with_fences(spread(listings)).filter(screen.passes).select(*FRAME_COLUMNS)
+    return screen.with_fences(spread(listings)).filter(screen.passes).select(*FRAME_COLUMNS, *extras)
 
 
 def funnel(listings: DataFrame) -> DataFrame:

@@ -9,14 +9,15 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any, NamedTuple, TypeVar
 
-from pyspark.ml import Model, PipelineModel
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
+from lintel.operators.boosting import TreeEnsemble
 from lintel.operators.frames import local_frame
 from lintel.plans.pricing.encodings import Encodings
 from lintel.plans.pricing.features import FEATURES, MODEL_INPUTS, with_features
-from lintel.plans.pricing.learners import predict
+from lintel.plans.pricing.learners import Regressor, predict
 from lintel.session import scratch_folder, side_by_side
 from lintel.sources.inputs import inputs_stamp
 from lintel.sources.warehouse import WAREHOUSE_SETTING, Manifest, Versions, Warehouse
@@ -31,14 +32,14 @@ RUNS_SCHEMA = (
 )
 MAPS_SCHEMA = "map_name string, map_key string, train_rows bigint, value double"
 
-_KINDS = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestRegressionModel, PipelineModel)}
+_KINDS = {kind.__name__: kind for kind in (TreeEnsemble, RandomForestRegressionModel, PipelineModel)}
 
 
 @dataclass(frozen=True)
 class PriceModel:
     """A regressor with everything that it needs to price a home."""
 
-    regressor: Model
+    regressor: Regressor
     encodings: Encodings
     features: Sequence[str] = FEATURES
 
@@ -112,5 +113,5 @@ def record_runs(runs: Sequence[Run], warehouse: Warehouse) -> DataFrame:
     now = datetime.now(UTC).replace(tzinfo=None)
     rows = [(uuid.uuid4().hex, name, now, json.dumps(parameters), *figures) for name, parameters, *figures in runs]
     recorded = local_frame(warehouse.spark, rows, RUNS_SCHEMA)
-    warehouse.table(RUNS_TABLE).append(recorded, batch=uuid.uuid4().hex)
+    warehouse.log(RUNS_TABLE).append(recorded, batch=uuid.uuid4().hex)
     return recorded

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
-from pyspark.ml import Model
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.operators.boosting import TreeEnsemble
 from lintel.operators.frames import local_frame
+from lintel.operators.trees import Boosting
 from lintel.plans.pricing.features import (
     FEATURES,
     HOME_COLUMNS,
@@ -20,15 +20,7 @@ from lintel.plans.pricing.features import (
     rank_features,
     to_price,
 )
-from lintel.plans.pricing.learners import (
-    Boosting,
-    Forest,
-    examples_of,
-    fit_boosted_trees,
-    fit_forest,
-    fit_linear,
-    predict,
-)
+from lintel.plans.pricing.learners import Forest, Regressor, as_vectors, fit_forest, fit_linear, for_boosting, predict
 from lintel.plans.pricing.registry import ModelExport, PriceModel, Run, record_runs
 from lintel.plans.pricing.tuning import best_settings
 from lintel.session import side_by_side
@@ -37,14 +29,14 @@ from lintel.sources.warehouse import Warehouse
 BASELINE_MODEL = "price_model_baseline"
 
 
-def _boost(data: ModelData, settings: Boosting) -> tuple[GBTRegressionModel, dict, int]:
+def _boost(data: ModelData, settings: Boosting) -> tuple[TreeEnsemble, dict, int]:
     """Boosted trees on all training rows, the parameters to record, and the number of those rows."""
-    examples = examples_of(data.train)
-    model = fit_boosted_trees(examples, settings)
-    return model, {**asdict(settings), "trees_built": model.getNumTrees}, examples.fitted
+    examples = for_boosting(data.train)
+    model = examples.fit(settings)
+    return model, {**asdict(settings), "trees_built": model.n_trees}, examples.fitted
 
 
-def _test_errors(regressor: Model, data: ModelData) -> dict:
+def _test_errors(regressor: Regressor, data: ModelData) -> dict:
     return predict(regressor, data.test).agg(*price_errors("predicted_log_price")).first().asDict()
 
 
@@ -92,7 +84,7 @@ def price_model_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each feature's share of the error that the baseline model's splits remove."""
     model, _, _ = _boost(prepare(data_dir, Warehouse.of(spark)), Boosting())
-    shares = zip(FEATURES, model.featureImportances.toArray().tolist(), strict=True)
+    shares = zip(FEATURES, model.importances(len(FEATURES)), strict=True)
     return rank_features(local_frame(spark, shares, "feature string, importance double"), "importance")
 
 
@@ -100,35 +92,31 @@ def model_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a linear model, a random forest and boosted trees on the held-out listings, and serve the best."""
     warehouse = Warehouse.of(spark)
     data = prepare(data_dir, warehouse)
-    examples = examples_of(data.train)
+    examples = for_boosting(data.train)
+    vectors = as_vectors(data.train, examples.fitted)
     learners = {
-        "boosted_trees": (lambda: fit_boosted_trees(examples, Boosting()), asdict(Boosting())),
-        "linear": (lambda: fit_linear(examples), {}),
-        "random_forest": (lambda: fit_forest(examples, Forest()), asdict(Forest())),
+        "boosted_trees": (lambda: examples.fit(Boosting()), asdict(Boosting())),
+        "linear": (lambda: fit_linear(vectors), {}),
+        "random_forest": (lambda: fit_forest(vectors, Forest()), asdict(Forest())),
     }
 
-    def enter(name: str) -> tuple[Run, Model]:
+    def enter(name: str) -> tuple[Run, Regressor]:
         fit, parameters = learners[name]
         model = fit()
         return Run(name, parameters, examples.fitted, **_test_errors(model, data)), model
 
     entries = side_by_side(spark, enter, learners)
     best, regressor = min(entries, key=lambda entry: (entry[0].rmse or 0.0, entry[0].name))
-    ModelExport(warehouse).publish(PriceModel(regressor, data.encodings))
+    ModelExport.served(spark, data_dir).publish(PriceModel(regressor, data.encodings))
     runs = record_runs([run for run, _ in entries], warehouse).withColumnRenamed("run_name", "model")
     is_best = (F.col("model") == best.name).alias("is_best")
     return runs.select("model", "train_rows", "test_rows", "rmse", "mae", "r2", is_best)
 
 
-def price_model_release(
-    spark: SparkSession, data_dir: str, min_improvement: float = Boosting.min_improvement
-) -> DataFrame:
-    """Run the whole training job, from listings to an exported final model, and record how well it predicts.
-
-    A lower ``min_improvement`` builds more trees, which takes longer and predicts better.
-    """
+def price_model_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole training job, from listings to an exported final model, and record how well it predicts."""
     warehouse = Warehouse.of(spark)
-    settings = replace(best_settings(warehouse), min_improvement=min_improvement)
+    settings = best_settings(warehouse)
     model, run = release(prepare(data_dir, warehouse), settings, ModelExport.served(spark, data_dir), warehouse)
     n_features = F.lit(len(model.features)).alias("n_features")
     return run.select("run_name", "train_rows", "test_rows", n_features, "rmse", "mae", "r2")

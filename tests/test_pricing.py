@@ -2,18 +2,20 @@
 
 import json
 import math
-from dataclasses import replace
+from dataclasses import asdict, replace
 from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lintel.operators import boosting
 from lintel.operators.frames import materialise
+from lintel.operators.trees import Boosting
 from lintel.plans.chat.estimates import chat_price_estimates
-from lintel.plans.pricing import monitoring, scoring, sql, training, tuning
+from lintel.plans.pricing import backtest, monitoring, scoring, sql, training, tuning
 from lintel.plans.pricing.features import FEATURES, LABEL, ModelData, prepare
-from lintel.plans.pricing.learners import Boosting, examples_of, fit_boosted_trees, predict
+from lintel.plans.pricing.learners import for_boosting, predict
 from lintel.plans.pricing.registry import RUNS_TABLE, SERVED_MODEL, ModelExport
 from lintel.sources.warehouse import WAREHOUSE_SETTING, Warehouse
 from lintel.streaming.scoring import stream_score_requests
@@ -77,14 +79,59 @@ def test_baseline_beats_the_segment_average_on_held_out_rows(spark, market, data
     truth, averages = column(test, LABEL), column(test, "loc_type_encoded")
     assert np.mean((log_prices - truth) ** 2) < 0.7 * np.mean((averages - truth) ** 2)
 
-    run = shared.table(RUNS_TABLE).read().filter("run_name = 'baseline'").first()
+    run = shared.log(RUNS_TABLE).read().filter("run_name = 'baseline'").first()
     assert (run.rmse, run.mae, run.r2) == pytest.approx(errors(test, log_prices))
-    assert json.loads(run.parameters).items() >= {"n_trees": 500, "max_depth": 6, "learning_rate": 0.05}.items()
-
-
-def test_a_fit_doesnt_depend_on_the_layout_of_its_rows(data):
-    fits = (fit_boosted_trees(examples_of(data.train.repartition(n)), Boosting(n_trees=3)) for n in (1, 7))
-    assert_rows(*(predict(model, data.test).select("listing_id", "predicted_log_price") for model in fits))
+    assert json.loads(run.parameters).items() >= {"trees_built": 500, "max_depth": 6, "learning_rate": 0.05}.items()
+
+
+def test_many_tasks_grow_the_same_trees_as_one(spark, data, monkeypatch):
+    wanted, watched = Boosting(n_trees=3, max_depth=3, l1=0.1, min_leaf_rows=5), F.expr("listing_id % 5 = 1")
+    in_one_task = for_boosting(data.train.repartition(1), watched).fit(wanted)
+    monkeypatch.setattr(boosting, "TREES_PER_REWRITE", 2)
+    with settings(spark, {boosting.ROWS_IN_ONE_TASK_SETTING: 0}):
+        in_many = for_boosting(data.train.repartition(7), watched).fit(wanted)
+    assert in_many.n_trees == 3 and in_many.trees.to_pylist() == in_one_task.trees.to_pylist()
+
+
+def test_a_split_and_its_leaves_worked_out_by_hand(spark):
+    rows = spark.sql("SELECT * FROM VALUES (1, 7D, 1D, 0D), (2, 7D, 2D, 0D), (3, 7D, 3D, 0D), (4, 7D, 9D, 8D) t(id, a, b, y)")
+    examples = boosting.BinnedRows(rows, ["a", "b"], "y", "id", F.lit(False))
+    stump = Boosting(n_trees=1, max_depth=1, learning_rate=0.5, row_sample=1, feature_sample=1, l1=2, l2=1)
+    # Around the mean of 2, the sides' residuals add up to -6 and 6, and to -4 and 4 after the first penalty.
+    for changes, predictions, shares in (
+        ({}, [1.5, 1.5, 1.5, 3], [0, 1]),
+        ({"min_split_gain": 12.1}, [2, 2, 2, 2], [0, 0]),
+        ({"min_leaf_rows": 2}, [2 - 1 / 3, 2 - 1 / 3, 2 + 1 / 3, 2 + 1 / 3], [0, 1]),
+    ):
+        model = examples.fit(replace(stump, **changes))
+        assert [value for (value,) in rows.select(model.predict("ab")).collect()] == pytest.approx(predictions)
+        assert model.importances(2) == shares
+
+
+def test_only_held_out_rows_end_a_fit_early(data):
+    hasty, few = Boosting(n_trees=300, learning_rate=0.5, patience=20), data.train.filter("listing_id < 400")
+    assert for_boosting(few).fit(hasty).n_trees == 300
+    examples = for_boosting(few, watched=F.expr("listing_id % 5 = 1"))
+    stopped, unhurried = (examples.fit(replace(hasty, patience=patience)) for patience in (20, 300))
+    assert 1 < stopped.n_trees == unhurried.n_trees < 100
+
+
+def test_backtest_fits_on_earlier_months_only(spark, market, data, shared):
+    before = ModelExport(shared).versions.latest()
+    found = {row[:2]: row for row in backtest.price_model_backtest(spark, market).collect()}
+    listed = {row["listing_id"]: f"{row['listed_at']:%Y-%m}" for row in table_rows(market, "listings")}
+    homes = data.rows.toPandas().assign(month=lambda rows: rows.listing_id.map(listed))
+    homes["key"], months = homes.location + "_" + homes.property_type, sorted(set(homes.month))
+    assert set(found) == {(cutoff, month) for cutoff in months[1:] for month in months if month >= cutoff}
+    for (cutoff, month), row in found.items():
+        train, test = homes[homes.month < cutoff], homes[homes.month == month]
+        groups, mean = train.groupby("key").log_price, train.log_price.mean()
+        misses = test.key.map((groups.sum() + 10 * mean) / (groups.count() + 10)).fillna(mean) - test.log_price
+        assert (row.train_rows, row.test_rows) == (len(train), len(test)) and abs(row.log_bias) <= row.log_rmse
+        assert (row.yardstick_rmse**2, row.yardstick_bias) == pytest.approx(((misses**2).mean(), misses.mean()))
+        assert row.log_rmse < row.yardstick_rmse or len(train) < 1000 or len(test) < 100
+    assert shared.log(RUNS_TABLE).read().filter("run_name LIKE 'backtest%'").count() == len(months) - 1
+    assert ModelExport(shared).versions.latest() == before
 
 
 def test_importances_are_ranked_shares(spark, tables, warehouse):
@@ -95,9 +142,12 @@ def test_importances_are_ranked_shares(spark, tables, warehouse):
 
 
 def test_comparison_has_exact_least_squares_and_serves_the_best(spark, tables, warehouse):
-    found = rows_by(training.model_compare(spark, tables), "model")
+    with settings(spark, {WAREHOUSE_SETTING: ""}), mock.patch.object(training, "release") as retraining:
+        found = rows_by(training.model_compare(spark, tables), "model")
+        served = training.served_model(tables, Warehouse.of(spark))
+    retraining.assert_not_called()
     data = prepare(tables, warehouse)
-    train, test = data.train.collect(), predict(ModelExport(warehouse).load().regressor, data.test).collect()
+    train, test = data.train.collect(), predict(served.regressor, data.test).collect()
     fitted, held_out = (np.array([[1, *(row[name] for name in FEATURES)] for row in rows]) for rows in (train, test))
     coefficients = np.linalg.lstsq(fitted, column(train, LABEL))[0]
     assert found["linear"][1:6] == pytest.approx((len(train), len(test), *errors(test, held_out @ coefficients)))
@@ -114,23 +164,28 @@ def test_drawn_settings_differ_and_stay_in_range():
     for trial in drawn:
         assert trial.n_trees in range(300, 1501, 50) and 3 <= trial.max_depth <= 8 and 1 <= trial.min_leaf_rows <= 20
         assert -5 <= math.log(trial.learning_rate) <= -1 and 0 <= trial.min_split_gain <= 0.5
+        assert -5 <= math.log(trial.l1) <= 2 and -5 <= math.log(trial.l2) <= 2
         assert 0.6 <= trial.row_sample <= 1 and 0.6 <= trial.feature_sample <= 1
 
 
 def test_a_restarted_search_skips_finished_trials_and_stores_the_best(spark, tables, warehouse):
     assert tuning.best_settings(warehouse) == Boosting()
     first = rows_by(tuning.price_model_tuning(spark, tables, trials=2), "trial")
-    with mock.patch.object(tuning, "fit_boosted_trees", wraps=fit_boosted_trees) as fits:
+    with mock.patch.object(tuning, "_try_settings", wraps=tuning._try_settings) as fits:
         trials = rows_by(tuning.price_model_tuning(spark, tables, trials=4), "trial")
     assert fits.call_count == 2 and [trials[n].rmse for n in first] == [row.rmse for row in first.values()]
 
     (best,) = (row for row in trials.values() if row.is_best)
     assert best.rmse == min(row.rmse for row in trials.values())
-    assert tuning.best_settings(warehouse) == tuning.draw_settings(best.trial)
+    tuned = replace(tuning.draw_settings(best.trial), n_trees=best.trees_built)
+    assert tuning.best_settings(warehouse) == tuned and min(row.trees_built for row in trials.values()) > 3
+    training.price_model_release(spark, tables)
+    recorded = json.loads(warehouse.log(RUNS_TABLE).read().first().parameters)
+    assert recorded == {**asdict(tuned), "trees_built": best.trees_built}
+    assert ModelExport(warehouse).load().regressor.n_trees == best.trees_built
 
     train = prepare(tables, warehouse).train
-    same_trees = replace(tuning.draw_settings(best.trial), n_trees=best.trees_built, min_improvement=0)
-    refitted = fit_boosted_trees(examples_of(train, watched=F.expr("listing_id % 5 = 1")), same_trees)
+    refitted = for_boosting(train.filter("listing_id % 5 != 1")).fit(tuned)
     validation = predict(refitted, train.filter("listing_id % 5 = 1")).collect()
     assert best.rmse == pytest.approx(errors(validation, column(validation, "predicted_log_price"))[0])
 
@@ -202,6 +257,8 @@ def test_a_home_described_in_the_chat_costs_what_a_request_for_it_gets(spark, ma
         "Any villa in New Velmara?",
         "Any villa?",
         None,
+        "An apartment with a terrace in New Velmara",
+        "A flat in New Velmara",
     ]
     add_rows(data_dir, "questions", [(number, MOMENT, turn, None) for number, turn in enumerate(turns)])
     home = {"area": 310, "bedrooms": 4, "bathrooms": 3, "location": "New Velmara", "property_type": "Villa"}
@@ -209,5 +266,6 @@ def test_a_home_described_in_the_chat_costs_what_a_request_for_it_gets(spark, ma
 
     price = scoring.score_requests(spark, data_dir).first().price_egp
     found = rows_by(chat_price_estimates(spark, data_dir), "question_id")
-    assert {number: row.within_budget for number, row in found.items()} == {0: False, 1: True, 2: None}
+    assert {number: row.within_budget for number, row in found.items()} == {0: False, 1: True, 2: None, 5: None, 6: None}
+    assert found[5][1:] == found[6][1:]
     assert found[0].price_egp == found[1].price_egp == price and 150 < found[2].area < 600
