@@ -46,7 +46,8 @@ def ask_type_counts(
     spark: SparkSession, data_dir: str, places: Sequence[str] = ("Brinurty", "Quenra City", "Sorvani")
 ) -> DataFrame:
     """Count what kinds of property are on offer in each of some places."""
-    counts = read_table(spark, data_dir, "listings").groupBy("location", "property_type").count()
+    in_a_place = reduce(or_, (contains_ignoring_case("location", place) for place in places), F.lit(False))
+    counts = read_table(spark, data_dir, "listings").filter(in_a_place).groupBy("location", "property_type").count()
     return (
         counts.withColumn("place", F.explode(F.array_distinct(F.lit(list(places)))))
         .filter(F.lower("location").contains(F.lower("place")))

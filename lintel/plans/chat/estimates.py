@@ -10,8 +10,7 @@ from lintel.operators.joins import attach
 from lintel.operators.ranking import top_per_group
 from lintel.plans.chat.answers import as_asks, with_scopes
 from lintel.plans.chat.filters import NUMBER, amount_value, read_filters
-from lintel.plans.chat.phrases import SIZE_UNITS
-from lintel.plans.market.titles import with_title_signals
+from lintel.plans.market.titles import with_strict_title_signals
 from lintel.plans.pricing.registry import PriceModel
 from lintel.plans.pricing.scoring import whole_price
 from lintel.plans.pricing.training import served_model
@@ -19,6 +18,9 @@ from lintel.schemas import SEGMENT
 from lintel.sources.inputs import read_tables
 from lintel.sources.warehouse import Warehouse
 
+# What follows a number that gives a home's size.
+SIZE_UNITS = {"area": "m²|m2|sqm|متر", "bedrooms": "bed|غرف", "bathrooms": "bath|حمام"}
+
 
 def _typical_homes(listings: DataFrame, terms: DataFrame) -> DataFrame:
     """For each ``scope``: its location and type with the most listings, and their usual size."""
@@ -48,7 +50,7 @@ def estimate_prices(
     asks = asks.select("question_id", "scope", "text", "max_price")
     homes = attach(asks, _typical_homes(listings, terms), ["scope"], "inner")
     described = homes.withColumns({"title": F.col("text"), **{size: _stated_or_usual(size) for size in SIZE_UNITS}})
-    return model.score(with_title_signals(described, compounds)).select(
+    return model.score(with_strict_title_signals(described, compounds)).select(
         "question_id",
         *SEGMENT,
         "compound",

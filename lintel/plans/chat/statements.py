@@ -2,82 +2,107 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Sequence
 from itertools import batched
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.functions.text import is_blank, without_code_fences
-from lintel.operators.frames import local_frame
-from lintel.plans.lakehouse.gold import current_gold
-from lintel.session import scratch_folder, side_by_side
+from lintel.operators.frames import local_frame, materialise
+from lintel.plans.lakehouse.gold import GOLD_FACTS, GOLD_TABLES, gold_for_chat
+from lintel.session import side_by_side
 from lintel.sources.inputs import read_table
-from lintel.sources.warehouse import Versions, Warehouse
+from lintel.sources.warehouse import Warehouse
 
 # What the language model replies to small talk, and what the chat then says.
 SMALL_TALK_REPLY = "NOT_A_DATA_QUERY"
 WELCOME = "Welcome! Ask about prices, places or kinds of property, and the answer will come from current listings."
 
 STATEMENTS_TABLE = "chat_statements"
-STATEMENTS_PER_PAGE = 1_000
+STATEMENTS_PER_PAGE = 256
 
-_QUOTED_OR_COMMENT = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|(--[^\n]*|/\*.*?\*/)""", re.DOTALL)
-_WRITES = re.compile(
-    r"(?is)\b(?:insert\s+(?:into|overwrite)|delete\s+from|merge\s+(?:into|with)|update\s.+\sset"
+_QUOTED = r"""\b[rR]'[^']*+'|\b[rR]"[^"]*+"|'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|`[^`]*+`"""
+_COMMENT = r"--[^\n]*+|/\*.*?\*/"
+_WRITES = (
+    r"(?is)\b(?:insert\s+(?:into|overwrite)|delete\s+from|merge\s+(?:into|with)|update\s.*\sset"
     r"|(?:create|replace|drop|alter|truncate)\s+(?:table|view))\b"
 )
 # Parts of a query that run programs or arbitrary Java methods.
 _RUNS_CODE = ("ScriptTransformation", "CallMethodViaReflection", "TryReflect")
+# Where a query's rows may come from: the files behind a view on offer, literals, and its own subqueries.
+_SOURCES = ("LogicalRelation", "OneRowRelation", "LocalRelation", "CTERelationRef", "UnionLoopRef")
+# Classes of SQLSTATE for lost connections, exhausted resources, cancellation, and failures of the system or storage.
+_PLATFORM_STATES = ("08", "53", "57", "58", "HY", "KD")
+# Errors without an SQLSTATE that a statement's own expressions can cause.
+_FAULTS_OF_EXPRESSIONS = r"java\.(?:lang\.(?!OutOfMemory|Interrupted)|util\.(?!concurrent)|time\.|text\.)"
 
 
 class Refused(Exception):
-    """The text is not a single query that only reads."""
+    """The text is not a query that only reads."""
 
 
 class ForeignTable(Exception):
     """The query reads something other than the tables on offer."""
 
 
+def refusal(statement: Column) -> Column:
+    """Why a text is not even handed to Spark's parser; null if it is."""
+    bare = F.regexp_replace(statement, f"(?s){_QUOTED}|{_COMMENT}", " ")
+    return (
+        F.when(~statement.rlike(r"(?iU)\A(?:select|with)\b"), "it doesn't start with SELECT or WITH")
+        .when(bare.rlike(r";\s*+\S"), "it holds several statements")
+        .when(bare.rlike(_WRITES), "it changes data")
+    )
+
+
 class ReadOnlySql:
     """Spark SQL over a fixed set of tables, in a session of its own that sees no other views and no files."""
 
     def __init__(self, warehouse: Warehouse, tables: Iterable[str]):
         self.session = warehouse.spark.newSession()
         self.session.conf.set("spark.sql.runSQLOnFiles", False)
-        Warehouse(self.session, warehouse.root).register_views(tables)
+        Warehouse(self.session, warehouse.root).register(*tables)
 
     def query(self, statement: str) -> DataFrame:
         """The statement's result, not yet computed."""
-        bare = _QUOTED_OR_COMMENT.sub(lambda found: " " if found[1] else " _ ", statement).strip()
-        if not re.match(r"(?i)(?:select|with)\b", statement):
-            raise Refused("it doesn't start with SELECT or WITH")
-        if ";" in bare.removesuffix(";"):
-            raise Refused("it holds several statements")
-        if _WRITES.search(bare):
-            raise Refused("it changes data")
-        # Spark runs a command as soon as it is given one. Only a query parses here, and nothing is run.
-        self.session.sql(f"DESCRIBE QUERY {statement}")
+        # Spark runs a command as soon as it is given one. Only a single query parses here, and nothing is run.
+        self.session._jsparkSession.sessionState().sqlParser().parsePlan(f"DESCRIBE QUERY {statement}")
         result = self.session.sql(statement)
         json.loads(result._jdf.queryExecution().analyzed().toJSON(), object_hook=_check_plan_part)
         return result
 
 
 def _check_plan_part(part: dict) -> dict:
-    if part.get("class", "").endswith(_RUNS_CODE):
+    kind = part.get("class", "")
+    if kind.endswith(_RUNS_CODE):
         raise Refused("it runs code outside the query")
     if part.get("product-class", "").endswith("AliasIdentifier") and part["qualifier"]:
         raise ForeignTable(f"The table {part['name']} is not on offer.")
+    if part.get("num-children") == 0 and ".expressions." not in kind and not kind.endswith(_SOURCES):
+        raise ForeignTable(f"{kind.rpartition('.')[2]} is not a table on offer.")
     return part
 
 
-def route_turns(questions: DataFrame) -> DataFrame:
+def _is_fault_of_platform(error: PySparkException | Py4JJavaError) -> bool:
+    """Whether the same statement might well succeed later, judging by the error's deepest cause."""
+    if isinstance(error, PySparkException):
+        return (error.getSqlState() or "").startswith(_PLATFORM_STATES)
+    causes = [error.java_exception]
+    while cause := causes[-1].getCause():
+        causes.append(cause)
+    root = causes[-1].toString()
+    state = root.partition("SQLSTATE: ")[2]
+    return state.startswith(_PLATFORM_STATES) if state else not re.match(_FAULTS_OF_EXPRESSIONS, root)
+
+
+def route_turns(questions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each turn's ``route``, with the ``statement`` to run or the ``response`` to give."""
     reply = F.col("reply")
     route = (
@@ -94,13 +119,13 @@ def route_turns(questions: DataFrame) -> DataFrame:
             "route",
             F.when(F.col("route") == "sql", reply).alias("statement"),
             F.when(F.col("route") == "greeting", WELCOME).alias("response"),
+            *keep,
         )
     )
 
 
 class Outcome(NamedTuple):
     statement: str
-    times_asked: int
     status: str
     error: str | None = None
     columns: list[str] | None = None
@@ -108,41 +133,46 @@ class Outcome(NamedTuple):
     result_folder: str | None = None
 
 
-_OUTCOME_SCHEMA = (
-    "statement string, times_asked bigint, status string, error string, "
-    "columns array<string>, n_rows bigint, result_folder string"
-)
+_OUTCOME_SCHEMA = "statement string, status string, error string, columns array<string>, n_rows long, result_folder string"
 
 
-def run_statements(routed: DataFrame, sql: ReadOnlySql, warehouse: Warehouse) -> DataFrame:
-    """Run every distinct statement once, each as a Spark job of its own, and store what came of it.
+def run_statements(routed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Run every distinct statement that isn't refused on the warehouse's gold tables, and store what came of each.
 
-    A result is stored in its ``result_folder`` as rows of text ``cells``, in the order of ``columns``. Statements
-    are fetched a page at a time, and no result is ever collected.
+    A statement is a Spark job, whose result goes to its ``result_folder`` as rows of text ``cells`` in the order of
+    ``columns``. Outcomes are logged a page at a time, and none is worked out twice for the same gold. A failure of
+    the cluster or its storage is no outcome, and stops the job.
     """
-    spark = warehouse.spark
-    results = Versions(spark, warehouse.path("chat_results"))
-    run_folder, pages = results.folder(results.new_load()), scratch_folder(spark, "outcomes")
+    spark, sql = warehouse.spark, ReadOnlySql(warehouse, GOLD_TABLES)
+    results = warehouse.section(f"chat_results/{warehouse.table(GOLD_FACTS).stamp()}")
+    finished = results.log("chat_outcomes")
 
     def run(asked: Row) -> Outcome:
-        folder, written = f"{run_folder}/{hashlib.sha256(asked.statement.encode()).hexdigest()}", Observation()
+        folder, written = results.path(f"rows/{uuid.uuid4().hex}"), Observation()
         try:
             result = sql.query(asked.statement)
             names = [f"_{position}" for position in range(len(result.columns))]
             cells = result.toDF(*names).selectExpr(f"array({', '.join(f'string({name})' for name in names)}) AS cells")
             cells.observe(written, F.expr("count(*) AS n")).write.parquet(folder)
-        except Refused as reason:
-            return Outcome(*asked, "refused", str(reason))
-        except (ForeignTable, PySparkException, Py4JJavaError) as error:
-            return Outcome(*asked, "failed", str(error))
-        return Outcome(*asked, "ok", None, result.columns, written.get["n"], folder)
-
-    statements = routed.filter("route = 'sql'").groupBy("statement").count()
-    outcomes = local_frame(spark, [], _OUTCOME_SCHEMA)
-    for page in batched(statements.toLocalIterator(), STATEMENTS_PER_PAGE):
-        local_frame(spark, side_by_side(spark, run, page), _OUTCOME_SCHEMA).write.mode("append").parquet(pages)
-        outcomes = spark.read.schema(_OUTCOME_SCHEMA).parquet(pages)
-    return warehouse.table(STATEMENTS_TABLE).overwrite(outcomes)
+        except (Refused, ForeignTable) as reason:
+            return Outcome(asked.statement, "refused" if isinstance(reason, Refused) else "failed", str(reason))
+        except (PySparkException, Py4JJavaError) as error:
+            if _is_fault_of_platform(error):
+                raise
+            return Outcome(asked.statement, "failed", str(error))
+        return Outcome(asked.statement, "ok", None, result.columns, written.get["n"], folder)
+
+    counted = routed.filter("route = 'sql'").groupBy("statement").agg(F.count("*").alias("times_asked"))
+    statements = materialise(counted.withColumn("refusal", refusal(F.col("statement"))))
+    finished.append(local_frame(spark, [], _OUTCOME_SCHEMA), "start")
+    due = statements.filter("refusal IS NULL").join(finished.read(), "statement", "left_anti")
+    for page in batched(due.toLocalIterator(), STATEMENTS_PER_PAGE):
+        outcomes = local_frame(spark, side_by_side(spark, run, page), _OUTCOME_SCHEMA)
+        finished.append(outcomes.coalesce(1), uuid.uuid4().hex)
+    judged = statements.join(finished.read(), "statement", "left").fillna("refused", ["status"])
+    return warehouse.table(STATEMENTS_TABLE).overwrite(
+        judged.withColumn("error", F.coalesce("error", "refusal")).drop("refusal")
+    )
 
 
 def chat_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +182,5 @@ def chat_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_sql_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the chat's logged SQL against the five gold tables, read-only, and report each statement's outcome."""
-    warehouse = Warehouse.of(spark)
-    sql = ReadOnlySql(warehouse, current_gold(data_dir, warehouse))
-    outcomes = run_statements(chat_route(spark, data_dir), sql, warehouse)
+    outcomes = run_statements(chat_route(spark, data_dir), gold_for_chat(data_dir, Warehouse.of(spark)))
     return outcomes.select("statement", "times_asked", "status", F.array_size("columns").alias("n_columns"), "n_rows")

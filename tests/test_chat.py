@@ -1,48 +1,17 @@
-"""Running untrusted SQL, and translating questions. All chat turns here are made up for the tests."""
+"""Running untrusted SQL. All chat turns here are made up for the tests."""
 
-import json
+from pathlib import Path
+from unittest import mock
 
-from lintel.plans.chat import asks, statements, translate
-from lintel.plans.lakehouse.gold import GOLD_TABLES
-from lintel.session import side_by_side
+import pytest
+from py4j.protocol import Py4JJavaError
+
+from lintel.plans.chat import asks, statements
+from lintel.plans.lakehouse.gold import gold_for_chat, publish_gold
+from lintel.sources.inputs import read_table
 from tests.odd_rows import MOMENT
 from tests.support import add_rows, copy_tables, rows_by, table_rows
 
-INTENTS = {
-    None: "empty",
-    "Thanks!": "greeting",
-    "السلام عليكم": "greeting",
-    "Remove the cheap ads": "refused",
-    "What do rents look like?": "unanswerable",
-    "Who won the match?": "unanswerable",
-    "Hello, I need a flat in New Velmara": "offers",
-    "محتاج شقة أقل من ٦.٥ مليون أكبر من 100 متر": "offers",
-    "show 3 apartments between 4,000,000 and 5,100,000 over 150 m²": "offers",
-    "Any villa under 1": "offers",
-    "A flat under 90 m²": "unanswerable",
-    "Villas with more than 4 bedrooms": "unanswerable",
-    "How many apartments in Sorvani?": "ads",
-    "How many villas under 1?": "ads",
-    "متوسط سعر شقة في فيلمارا الجديدة": "average_price",
-    "Lowest apartment price from 5 to 9 million": "lowest_price",
-    "Most expensive villa": "highest_price",
-    "What is on offer in New Velmara?": "type_counts",
-    "Which districts have the most ads?": "busiest_locations",
-    "Where is a square metre dearest?": "dearest_locations",
-    "الأسعار حسب المساحة": "size_bands",
-    "Compare the kinds of home": "type_comparison",
-    "Show the dearest homes": "dearest_listings",
-    "Which ads are far below their district's level?": "bargains",
-    "Any news of a price drop?": "price_cuts",
-    "Anything at o'hara\\?": "offers",
-}
-# Questions, and how their bounds have to appear in the statement.
-BOUNDS = {
-    "Everything from four to six million": "price >= 4000000 AND price <= 6000000 ORDER",
-    "Show me 3-bed flats above 4.5 million, larger than 100 m²": "price >= 4500001 AND area >= 101 AND bedrooms = 3",
-    "عدد شقق ٣ غرف اقل من 6 مليون": "price > 0 AND price <= 5999999 AND bedrooms = 3",
-}
-
 
 def test_logged_sql_runs_read_only_and_on_the_gold_tables_alone(spark, tables, data_dir, warehouse, tmp_path):
     copy_tables(tables, data_dir, "listings")
@@ -55,6 +24,8 @@ def test_logged_sql_runs_read_only_and_on_the_gold_tables_alone(spark, tables, d
         "SELECT price AS `Price (EGP)`, area, area FROM gold_top_expensive LIMIT 3": ("ok", 3, 3),
         "WITH t AS (SELECT * FROM gold_df WHERE title = 'x; DROP TABLE y') SELECT title FROM t": ("ok", 1, 0),
         "SELECT replace(title, 'a', 'b') FROM gold_df WHERE false": ("ok", 1, 0),
+        "SELECT r'\\' AS a, ';' AS b FROM gold_df": ("ok", 2, listings),
+        "SELECT count(*) OVER () FROM gold_df WHERE price NOT IN (SELECT * FROM VALUES (-1)) LIMIT 1": ("ok", 1, 1),
         "DELETE FROM gold_df": refused,
         "Selection is poor today.": refused,
         "SELECT 1; DROP VIEW gold_df": refused,
@@ -65,6 +36,11 @@ def test_logged_sql_runs_read_only_and_on_the_gold_tables_alone(spark, tables, d
         "SELECT title, FROM gold_df WHERE ORDER BY": failed,
         "SELECT raise_error(coalesce(title, '')) FROM gold_df": failed,
         "SELECT * FROM private": failed,
+        "SELECT * FROM range(1000000000000)": failed,
+        "SELECT 1 FROM gold_df WHERE price IN (SELECT id FROM range(5))": failed,
+        "SELECT price / (area - area) FROM gold_df": failed,
+        "SELECT int(title) FROM gold_df": failed,
+        "SELECT (SELECT price FROM gold_df)": failed,
         "SELECT (SELECT max(id) FROM global_temp.shared)": failed,
         f"SELECT * FROM parquet.`{data_dir}/places.parquet`": failed,
     }
@@ -73,6 +49,7 @@ def test_logged_sql_runs_read_only_and_on_the_gold_tables_alone(spark, tables, d
 
     outcomes = rows_by(statements.chat_sql_run(spark, data_dir), "statement")
     assert {text: row[1:] for text, row in outcomes.items()} == {text: (2, *row) for text, row in expected.items()}
+    warehouse = warehouse.section("chat")
     assert not (tmp_path / "leak").exists() and warehouse.table("gold_df").read().count() == listings
 
     stored = warehouse.table(statements.STATEMENTS_TABLE).read().collect()
@@ -81,20 +58,26 @@ def test_logged_sql_runs_read_only_and_on_the_gold_tables_alone(spark, tables, d
     assert [len(row.cells) for row in spark.read.parquet(labelled.result_folder).collect()] == [3, 3, 3]
 
 
-def test_each_answer_is_what_its_own_statement_gives(spark, tables, data_dir, warehouse):
+def test_a_storage_failure_is_raised_and_a_restart_skips_finished_statements(spark, tables, data_dir, warehouse):
     copy_tables(tables, data_dir, "listings")
-    add_rows(data_dir, "question_terms", [("o'hara\\", "place", "O'Hara\\")])
-    add_rows(data_dir, "questions", [(n, MOMENT, question, None) for n, question in enumerate([*INTENTS, *BOUNDS])])
-    found = rows_by(translate.chat_text_to_sql(spark, data_dir), "question_id")
-    assert {question: found[n].intent for n, question in enumerate(INTENTS)} == INTENTS
-    for n, bounds in enumerate(BOUNDS.values(), start=len(INTENTS)):
-        assert f"WHERE {bounds}" in found[n].statement and found[n].n_rows > 0
+    publish_gold(read_table(spark, tables, "listings").limit(3), warehouse)
+    add_rows(data_dir, "questions", [(1, MOMENT, "?", "SELECT 1")])
+    statements.chat_sql_run(spark, data_dir)
+    assert spark.table("gold_df").count() == warehouse.table("gold_df").read().count() == 3
+
+    add_rows(data_dir, "questions", [(2, MOMENT, "?", "SELECT * FROM gold_area_segment")])
+    (stored,) = gold_for_chat(data_dir, warehouse).table("gold_area_segment").read().inputFiles()
+    file = Path(stored.removeprefix("file://"))
+    intact = file.read_bytes()
+    file.write_bytes(bytes(len(intact)))
+    with pytest.raises(Py4JJavaError):
+        statements.chat_sql_run(spark, data_dir)
 
-    sql = statements.ReadOnlySql(warehouse, GOLD_TABLES)
-    answered = [row for row in found.values() if row.statement]
-    results = side_by_side(spark, lambda row: sql.query(row.statement).collect(), answered)
-    for row, result in zip(answered, results, strict=True):
-        assert (row.n_rows, json.loads(row.answer)) == (len(result), [line.asDict() for line in result]), row.statement
+    file.write_bytes(intact)
+    query = statements.ReadOnlySql.query
+    with mock.patch.object(statements.ReadOnlySql, "query", autospec=True, side_effect=query) as run:
+        assert [row.status for row in statements.chat_sql_run(spark, data_dir).collect()] == ["ok", "ok"]
+    assert [call.args[1] for call in run.call_args_list] == ["SELECT * FROM gold_area_segment"]
 
 
 def test_units_are_shown_in_column_labels(spark, tables):

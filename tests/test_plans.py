@@ -49,6 +49,11 @@ def test_cleaning_shuffles_once_and_text_work_stays_in_the_jvm(spark, tables, pl
     assert "Python" not in cleaning + signals + extraction
 
 
+def test_counts_by_place_filter_before_they_shuffle(spark, tables, plan_of):
+    steps = re.findall(r"^\(\d+\) (Filter|Exchange)", plan_of(asks.ask_type_counts(spark, tables)), re.MULTILINE)
+    assert steps[:2] == ["Filter", "Exchange"]
+
+
 def test_a_hot_group_is_cut_to_its_top_rows_before_the_shuffle(spark, tables, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(asks.ask_cheapest_by_place(spark, tables)))
 
