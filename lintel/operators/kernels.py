@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 EDGES_PER_BLOCK = 4_000_000
@@ -72,12 +73,78 @@ def nearest_rows(query_ids: np.ndarray, queries: np.ndarray, items: pa.Table | p
     return pa.table({"query_id": asked_by, "id": ids.ravel(), "similarity": similarities.ravel()})
 
 
-def nearest_cells(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.Array:
+def nearest_centres(vectors: pa.Array, centres: np.ndarray, count: int) -> pa.Array:
     """For each vector, the numbers of its ``count`` closest centres."""
     cells, _ = best_matches(unit_rows(vectors), centres, np.arange(len(centres), dtype=np.int32), count)
     return _as_lists(cells)
 
 
+def _in_steps(rows: int, products_per_row: int) -> list[np.ndarray]:
+    return np.array_split(np.arange(rows), rows * products_per_row // PRODUCTS_PER_BLOCK + 1)
+
+
+def _cell_centres(vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    sums = np.stack([np.bincount(cells, coordinate) for coordinate in vectors.T], axis=1)
+    return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-30)).astype(np.float32)
+
+
+def in_cells(tile: pa.Table, cell_size: int, seed: int, rounds: int = 6) -> pa.Table:
+    """Add each vector's ``cell``, by spherical k-means. Cells are numbered without gaps."""
+    tile = tile.sort_by("id")
+    vectors = unit_rows(tile["vector"]).astype(np.float32)
+    centres = np.random.default_rng(seed).permutation(vectors)[: len(vectors) // cell_size + 1]
+    for _ in range(rounds):
+        nearest = [(vectors[rows] @ centres.T).argmax(axis=1) for rows in _in_steps(len(vectors), len(centres))]
+        cells = np.unique(np.concatenate(nearest), return_inverse=True)[1]
+        centres = _cell_centres(vectors, cells)
+    return tile.append_column("cell", pa.array(cells))
+
+
+def cell_ranks(asked: pa.Table, tile: pa.Table) -> pa.Table:
+    """For each query whose ``sought`` item is in the tile: how many cells it has to look into to reach that item."""
+    asked = asked.filter(pc.is_in(asked["sought"], tile["id"]))
+    cells, ranks = tile["cell"].to_numpy(), []
+    if asked.num_rows:
+        closeness = unit_rows(asked["vector"]) @ _cell_centres(unit_rows(tile["vector"]), cells).T
+        own = cells[pc.index_in(asked["sought"], tile["id"]).to_numpy()]
+        ranks = (closeness >= np.take_along_axis(closeness, own[:, None], axis=1)).sum(axis=1)
+    return asked.select(["id", "shard"]).append_column("cell_rank", pa.array(ranks, pa.int64()))
+
+
+def nearest_in_cells(asked: pa.Table, tile: pa.Table, n_cells: int, k: int) -> pa.Table:
+    """``query_id, id, similarity`` for each query's ``k`` closest items within its ``n_cells`` closest cells."""
+    tile = tile.sort_by("cell")
+    queries, vectors, cells = unit_rows(asked["vector"]), unit_rows(tile["vector"]), tile["cell"].to_numpy()
+    centres, ids = _cell_centres(vectors, cells), tile["id"].to_numpy()
+    probes = np.empty((len(centres), len(queries)), dtype=bool)
+    for rows in _in_steps(len(queries), len(centres)):
+        closeness, last = queries[rows].astype(np.float32) @ centres.T, max(0, len(centres) - n_cells)
+        probes[:, rows] = (closeness >= np.partition(closeness, last, axis=1)[:, [last]]).T
+
+    best, best_ids = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), dtype=np.int64)
+    for probing, members in zip(map(np.flatnonzero, probes), np.split(np.arange(len(ids)), np.cumsum(np.bincount(cells))[:-1])):
+        for rows in (probing[step] for step in _in_steps(len(probing), len(members))):
+            products = queries[rows] @ vectors[members].T
+            improved = products.max(axis=1) >= best[rows, -1]
+            rows, products = rows[improved], products[improved]
+            leading = np.argsort(-products, axis=1)[:, :k]
+            pooled = np.hstack([best[rows], np.take_along_axis(products, leading, axis=1)])
+            pooled_ids = np.hstack([best_ids[rows], ids[members][leading]])
+            order = np.lexsort((pooled_ids, -pooled))[:, :k]
+            best[rows], best_ids[rows] = (np.take_along_axis(each, order, axis=1) for each in (pooled, pooled_ids))
+    filled = np.isfinite(best)
+    asked_by = asked["id"].to_numpy().repeat(filled.sum(axis=1))
+    return pa.table({"query_id": asked_by, "id": best_ids[filled], "similarity": best[filled]})
+
+
+def minhash_bands(hashes: pa.Array, bands: int, rows: int) -> pa.Array:
+    """Per non-empty list of word hashes, one signature for each band of ``rows`` independent minima."""
+    words, starts = hashes.flatten().to_numpy(), hashes.offsets.to_numpy()[:-1] - hashes.offsets[0].as_py()
+    multipliers = np.random.default_rng(0).integers(2**63, size=(bands, rows)) | 1
+    signatures = [sum(np.minimum.reduceat(words * odd, starts) for odd in band) for band in multipliers]
+    return _as_lists(np.stack(signatures, axis=1))
+
+
 def sums_of_directions(senses: pa.Array) -> pa.Array:
     """Per non-empty list of ``(code, points)``: the sum of the codes' 64 bits, read as -1 or 1, times their points."""
     codes, points = (field.to_numpy() for field in senses.flatten().flatten())

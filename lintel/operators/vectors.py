@@ -6,7 +6,8 @@ Items and queries are both rows of ``id`` and ``vector``. Results are ``query_id
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,21 +16,27 @@ from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lintel.operators.frames import collect_if_at_most, local_frame, materialise, measured
 from lintel.operators.joins import attach
-from lintel.operators.kernels import TIE_DECIMALS, nearest_cells, nearest_rows, unit_rows
+from lintel.operators.kernels import TIE_DECIMALS, cell_ranks, in_cells, nearest_centres, nearest_in_cells, nearest_rows, unit_rows
 from lintel.operators.ranking import top_per_group
 from lintel.sources.warehouse import Versions
 
 MAX_BROADCAST_QUERIES = 10_000
 VECTORS_PER_TILE = 65_536
 # This bounds the centres, which are broadcast, to 16 MB for vectors of 64 numbers.
-MAX_CELLS = 32_768
-SAMPLES_PER_CELL = 128
+MAX_SHARDS = 32_768
+VECTORS_PER_SHARD, SAMPLES_PER_SHARD = 32_768, 1024
+VECTORS_PER_CELL = 64
+# A query is compared with about this many vectors, and with more only if trials show that its recall needs them.
+CANDIDATES = 6_000
 TRIAL_QUERIES = 256
 
-_CENTRES = "cell int, centre array<double>"
+_CENTRES = "shard int, centre array<double>"
+_FILED = "shard int, tile bigint, id bigint, vector array<float>, cell bigint"
 _MATCHES = "query_id bigint, id bigint, similarity double"
 
 
@@ -55,37 +62,28 @@ def _scan(items: DataFrame, queries: list[Row], k: int) -> DataFrame:
     return items.select("id", "vector").mapInArrow(compare, _MATCHES)
 
 
-def _compare_by_cell(items: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Compare the queries and items of each ``cell``. A large cell is cut into tiles of bounded size on both sides."""
-    sides = items.selectExpr("cell", "true AS is_item").union(queries.selectExpr("cell", "false"))
-    grid = measured(
-        sides.groupBy("cell")
-        .agg(
-            F.expr(f"ceil(count_if(is_item) / {VECTORS_PER_TILE}) AS item_tiles"),
-            F.expr(f"ceil(count_if(NOT is_item) / {VECTORS_PER_TILE}) AS query_tiles"),
-        )
-        .filter("item_tiles > 0 AND query_tiles > 0")
-    )
+def _by_tile(
+    items: DataFrame, queries: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str = _MATCHES
+) -> DataFrame:
+    """Compare each ``shard`` and ``tile`` of the items with the queries of that shard, a bounded number at a time."""
+    sizes = queries.groupBy("shard").agg(F.ceil(F.count("*") / VECTORS_PER_TILE).alias("turns"))
+    grid = measured(items.groupBy("shard").agg(F.max("tile").alias("last_tile")).join(sizes, "shard"))
+    asked = attach(queries, grid, ["shard"], "inner").withColumn("tile", F.expr("explode(sequence(0L, last_tile))"))
+    asked = asked.withColumn("turn", F.expr("pmod(xxhash64(id), turns)"))
+    held = attach(items, grid, ["shard"], "inner").withColumn("turn", F.expr("explode(sequence(0L, turns - 1))"))
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
-    def tiled(rows: DataFrame, own: str, other: str):
-        return (
-            attach(rows, grid, ["cell"], "inner")
-            .selectExpr(
-                "cell AS tiled_cell",
-                f"pmod(xxhash64(id), {own}_tiles) AS {own}_tile",
-                f"explode(sequence(0L, {other}_tiles - 1)) AS {other}_tile",
-                "id AS id",
-                "vector AS vector",
-            )
-            .groupBy("tiled_cell", "item_tile", "query_tile")
-        )
+    def if_any(some_queries: pa.Table, some_items: pa.Table) -> pa.Table:
+        return compare(some_queries, some_items) if some_queries.num_rows and some_items.num_rows else nothing
 
-    def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
-        if not (asked.num_rows and held.num_rows):
-            return pa.schema({"query_id": pa.int64(), "id": pa.int64(), "similarity": pa.float64()}).empty_table()
-        return nearest_rows(asked["id"].to_numpy(), unit_rows(asked["vector"]), held, k)
+    left, right = (side.toDF(*side.columns).groupBy("shard", "tile", "turn") for side in (asked, held))
+    return left.cogroup(right).applyInArrow(if_any, schema)
 
-    return tiled(queries, "query", "item").cogroup(tiled(items, "item", "query")).applyInArrow(compare, _MATCHES)
+
+def _in_tiles(items: DataFrame) -> DataFrame:
+    """Add ``tile``, which deals each shard into parts that one task can hold."""
+    tiles = measured(items.groupBy("shard").agg(F.ceil(F.count("*") / VECTORS_PER_TILE).alias("tiles")))
+    return attach(items, tiles, ["shard"]).selectExpr("shard", "pmod(xxhash64(id), tiles) AS tile", "id", "vector")
 
 
 def exact_search(items: DataFrame, queries: DataFrame, k: int, max_broadcast: int = MAX_BROADCAST_QUERIES) -> DataFrame:
@@ -97,86 +95,119 @@ def exact_search(items: DataFrame, queries: DataFrame, k: int, max_broadcast: in
     if few is not None:
         matches = _scan(items, few, k)
     else:
-        matches = _compare_by_cell(*(rows.withColumn("cell", F.lit(0)) for rows in (items, materialise(queries))), k)
+        items, queries = (rows.withColumn("shard", F.lit(0)) for rows in (items, materialise(queries)))
+        matches = _by_tile(
+            _in_tiles(items), queries, lambda asked, held: nearest_rows(asked["id"].to_numpy(), unit_rows(asked["vector"]), held, k)
+        )
     closeness = F.rint(F.col("similarity") * 10.0**TIE_DECIMALS)
     nearest = top_per_group(matches, ["query_id"], k, closeness.desc(), "id")
     return nearest.select("query_id", "rank", "id", "similarity")
 
 
-def _with_cells(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+def _in_shards(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+    """Each row once for each of the ``count`` shards whose centres are closest to its vector."""
     shared = rows.sparkSession.sparkContext.broadcast(centres)
 
     @F.arrow_udf("array<int>")
-    def cells_of(vectors: pa.Array) -> pa.Array:
-        return nearest_cells(vectors, shared.value, count)
+    def shards_of(vectors: pa.Array) -> pa.Array:
+        return nearest_centres(vectors, shared.value, count)
+
+    return rows.withColumn("shard", F.explode_outer(shards_of("vector")))
+
+
+def _shard_centres(items: DataFrame, seed: int) -> list[list[float]]:
+    """Every vector is filed, but a sample is enough to place the centres."""
+    size = items.count()
+    shards = min(MAX_SHARDS, math.ceil(size / VECTORS_PER_SHARD))
+    if shards <= 1:
+        return [row.vector for row in items.head(1)] or [[0.0]]
+    sample = items.sample(min(1.0, shards * SAMPLES_PER_SHARD / size), seed=seed)
+    directions = Normalizer(inputCol="raw", outputCol="features").transform(sample.select(array_to_vector("vector").alias("raw")))
+    model = KMeans(k=shards, initMode="random", maxIter=8, seed=seed).fit(directions.checkpoint())
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+class Reach(NamedTuple):
+    """How many shards a query visits, and how many cells in each."""
+
+    shards: int
+    cells: int
 
-    return rows.withColumn("cells", cells_of("vector"))
+    @property
+    def candidates(self) -> int:
+        return self.shards * self.cells * VECTORS_PER_CELL
 
 
 class VectorIndex:
-    """Vectors stored by their nearest k-means centre. A search looks only into the cells nearest to each query."""
+    """Vectors under two levels of k-means centres: shards that a task holds, and cells of a few dozen within those.
+
+    A query travels to its nearest shards and is compared there with the vectors of its nearest cells. Both keep
+    their size as the index grows.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.versions = Versions(spark, path)
 
-    def build(self, items: DataFrame, seed: int = 42) -> None:
-        """Replace the index. Cells are few and large, as comparing within one is far cheaper than shuffling to it."""
-        size = items.count()
-        cells = min(MAX_CELLS, math.isqrt(size) // 4)
-        if cells > 1:
-            # Every vector is filed, but a sample is enough to place the centres.
-            sample = items.sample(min(1.0, cells * SAMPLES_PER_CELL / size), seed=seed)
-            directions = Normalizer(inputCol="raw", outputCol="features").transform(
-                sample.select(array_to_vector("vector").alias("raw"))
-            )
-            model = KMeans(k=cells, initMode="random", maxIter=4, seed=seed).fit(directions.checkpoint())
-            centres = [centre.tolist() for centre in model.clusterCenters()]
-        else:
-            centres = [row.vector for row in items.head(1)] or [[0.0]]
-
+    def build(self, items: DataFrame, most_wanted: int, seed: int = 42) -> None:
+        """Replace the index. Of identical vectors it holds the first ``most_wanted``, as no search can return others."""
+        items = materialise(top_per_group(items, [F.xxhash64("vector"), "vector"], most_wanted, "id").select("id", "vector"))
+        centres, cell_size = _shard_centres(items, seed), VECTORS_PER_CELL
+        tiles = _in_tiles(materialise(_in_shards(items, unit_rows(centres), 1))).groupBy("shard", "tile")
         previous, load = self.versions.latest(), self.versions.new_load()
         folder = self.versions.folder(load)
         local_frame(self.spark, enumerate(centres), _CENTRES).write.parquet(f"{folder}/centres")
-        filed = _with_cells(items, unit_rows(centres), 1).selectExpr("cells[0] AS cell", "id", "vector")
-        filed.sortWithinPartitions("cell").write.parquet(f"{folder}/vectors")
+        tiles.applyInArrow(lambda tile: in_cells(tile, cell_size, seed), _FILED).write.parquet(f"{folder}/vectors")
         self.versions.publish({"load": load}, previous)
 
     def vectors(self) -> DataFrame:
-        return self._read("vectors", "cell int, id bigint, vector array<float>")
+        return self._read("vectors", _FILED)
 
-    def search(self, queries: DataFrame, k: int, recall: float = 0.8) -> DataFrame:
-        """``k`` items for each query with their true similarities, about the share ``recall`` of them truly nearest.
+    def search(self, queries: DataFrame, k: int, recall: float = 0.6) -> DataFrame:
+        """``k`` items for each query with their true similarities, at least about the share ``recall`` truly nearest.
 
-        Identical queries are searched once, and of identical items only the first ``k`` take part.
+        Identical queries are searched once.
         """
-        centres = unit_rows([row.centre for row in sorted(self._read("centres", _CENTRES).collect())])
-        items = materialise(top_per_group(self.vectors(), [F.xxhash64("vector"), "vector"], k, "id").drop("rank"))
-        distinct = queries.groupBy("vector").agg(F.min("id").alias("id"))
-        probing = materialise(_with_cells(distinct, centres, _cells_to_probe(items, queries, centres, k, recall)))
-
-        matches = _compare_by_cell(items, probing.withColumn("cell", F.explode("cells")), k)
+        distinct = materialise(queries.groupBy("vector").agg(F.min("id").alias("id")))
+        shards, cells = self.reach(distinct, k, recall)
+        probing = materialise(_in_shards(distinct, self._centres(), shards))
+        matches = _by_tile(self.vectors(), probing, lambda asked, held: nearest_in_cells(asked, held, cells, k))
         nearest = top_per_group(matches.toDF("first", "id", "similarity"), ["first"], k, F.desc("similarity"), "id")
-        firsts = probing.selectExpr("id AS first", "vector")
+        firsts = distinct.selectExpr("id AS first", "vector")
         copies = attach(queries.selectExpr("id AS query_id", "vector"), firsts, ["vector"]).drop("vector")
         return attach(copies, nearest, ["first"], "inner").select("query_id", "rank", "id", "similarity")
 
-    def _read(self, part: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.versions.folder(self.versions.current()['load'])}/{part}")
+    def reach(self, queries: DataFrame, k: int, recall: float) -> Reach:
+        """How far queries have to look, measured on a few whose true neighbours are worked out.
 
+        They never visit so few shards that the smallest together would hold fewer than ``k`` items.
+        """
+        items, centres = self.vectors(), self._centres()
+        trials = queries.select("id", "vector").orderBy(F.xxhash64("id")).head(TRIAL_QUERIES)
+        # An item equal to the query is always found, and would flatter the measurement.
+        truth = top_per_group(_scan(items, trials, k), ["query_id"], k, F.desc("similarity"), "id")
+        located = items.drop("vector").join(F.broadcast(truth.filter("similarity < 1 - 1e-9")), "id").collect()
+        vector_of = dict(trials)
+        sought = [(row.query_id, vector_of[row.query_id], row.shard, row.id) for row in located]
+        sought = local_frame(self.spark, sought, "id bigint, vector array<float>, shard int, sought bigint")
+        found = _by_tile(items, sought, cell_ranks, "id bigint, shard int, cell_rank bigint").collect()
+
+        closeness = {number: centres @ np.array(vector) for number, vector in trials}
+        shard_ranks = np.array([(closeness[row.id] >= closeness[row.id][row.shard]).sum() for row in found] or [1])
+        ranks = np.array([row.cell_rank for row in found] or [1])
+        sizes = dict(items.groupBy("shard").count().collect())
+        fewest = int(np.searchsorted(np.cumsum(sorted(sizes.get(shard, 0) for shard in range(len(centres)))), k)) + 1
+        options = []
+        for shards in np.unique(np.maximum(shard_ranks, fewest)).tolist():
+            within = np.sort(ranks[shard_ranks <= shards])
+            if len(within) >= recall * len(ranks):
+                allowed, needed = CANDIDATES // (shards * VECTORS_PER_CELL), within[math.ceil(recall * len(ranks)) - 1]
+                option = Reach(shards, int(max(k, allowed, needed)))
+                options.append((max(option.candidates, CANDIDATES), -(within <= option.cells).sum(), option))
+        return min(options)[-1]
+
+    def _centres(self) -> np.ndarray:
+        return unit_rows([row.centre for row in sorted(self._read("centres", _CENTRES).collect())])
 
-def _cells_to_probe(items: DataFrame, queries: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many cells a query has to look into, measured on a few queries whose true neighbours are worked out.
-
-    It is never so few that the smallest cells together would hold fewer than ``k`` items.
-    """
-    trials = queries.orderBy(F.xxhash64("id")).head(TRIAL_QUERIES)
-    truth = top_per_group(_scan(items, trials, k), ["query_id"], k, F.desc("similarity"), "id")
-    # An item equal to the query is always found, and would flatter the measurement.
-    found = items.join(F.broadcast(truth.filter("similarity < 1 - 1e-9")), "id").select("query_id", "cell").collect()
-    closeness = {trial.id: centres @ np.array(trial.vector) for trial in trials}
-    needed = [(closeness[query] >= closeness[query][cell]).sum() for query, cell in found]
-
-    sizes = dict(items.groupBy("cell").count().collect())
-    held_by_smallest = np.cumsum(sorted(sizes.get(cell, 0) for cell in range(len(centres))))
-    return max(math.ceil(np.quantile(needed or [1], recall)), int(np.searchsorted(held_by_smallest, k)) + 1)
+    def _read(self, part: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.versions.folder(self.versions.current()['load'])}/{part}")

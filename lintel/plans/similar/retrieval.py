@@ -90,7 +90,7 @@ def retrieve_listings(questions: DataFrame, listings: DataFrame, warehouse: Ware
         return materialise(embed(rows.select(F.col(key).alias("id"), text.alias("text")), meanings))
 
     index = VectorIndex(warehouse.spark, warehouse.path("title_index"))
-    index.build(embedded(titled, "listing_id", _description()))
+    index.build(embedded(titled, "listing_id", _description()), k)
     asked = embedded(questions, "question_id", western_digits("question"))
     found = index.search(asked, k, recall=0.95).toDF("question_id", "rank", "listing_id", "similarity")
     return fetch(found, listings.select("listing_id", "title", "location", "property_type", "price"), "listing_id")
@@ -115,8 +115,9 @@ def embedding_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a stored index over all vectors, and use it to find each vector's five nearest neighbours approximately."""
     neighbours = 5
     index = VectorIndex(spark, Warehouse.of(spark).path("embedding_index"))
-    index.build(_usable(spark, data_dir))
-    others = index.search(index.vectors(), neighbours + 1).filter("id != query_id")
+    vectors = _usable(spark, data_dir)
+    index.build(vectors, neighbours + 1)
+    others = index.search(vectors, neighbours + 1).filter("id != query_id")
     ranked = top_per_group(others, ["query_id"], neighbours, F.desc("similarity"), "id")
     return ranked.toDF("vec_id", "rank", "neighbour_id", "similarity")
 

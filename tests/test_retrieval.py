@@ -51,6 +51,23 @@ def test_index_finds_most_true_neighbours_of_every_usable_vector(spark, tables):
     assert np.mean([row.similarity >= best[position[row.vec_id], 0] - 1e-9 for row in found]) >= 0.7
 
 
+def test_candidates_stay_level_as_the_index_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vectors, "VECTORS_PER_SHARD", 4096)
+    monkeypatch.setattr(vectors, "VECTORS_PER_TILE", 5000)
+    monkeypatch.setattr(vectors, "CANDIDATES", 600)
+    candidates = []
+    for size in (3000, 30_000):
+        items = np.random.default_rng(size).normal(size=(size, 16)).astype(np.float32).tolist()
+        rows = local_frame(spark, enumerate(items), "id bigint, vector array<float>")
+        index, queries = vectors.VectorIndex(spark, str(tmp_path / str(size))), rows.filter("id < 300")
+        index.build(rows.filter("id >= 300"), 5)
+        true = np.argsort(-cosines(items[:300], items[300:]))[:, :5] + 300
+        hits = [row.id in true[row.query_id] for row in index.search(queries, 5).collect()]
+        assert len(hits) == 1500 and np.mean(hits) >= 0.55
+        candidates.append(index.reach(queries, 5, recall=0.6).candidates)
+    assert candidates[1] <= 1.5 * candidates[0]
+
+
 def test_index_of_fewer_vectors_than_neighbours(spark, data_dir):
     add_rows(data_dir, "embeddings", [(n, [1.0] * 64, None) for n in range(3)])
     pairs = [(a, b) for a in range(3) for b in range(3) if a != b]
