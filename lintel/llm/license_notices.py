@@ -17,7 +17,7 @@ NAMES = {
     "AGPL": ("AGPL-3.0", "AGPLv3", "GNU Affero General Public License, version 3"),
     "MPL": ("MPL-2.0", "Mozilla Public License"),
     "EPL": ("EPL-2.0", "Eclipse Public License"),
-    "CC-BY": ("CC BY 4.0", "Creative Commons Attribution 4.0 International License"),
+    "CC-BY": ("CC BY 4.0", "Creative Commons Attribution 4.0", "Creative Commons Attribution License"),
     "CC-BY-SA": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-ND": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
     "CC-BY-NC": (

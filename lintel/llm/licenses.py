@@ -33,7 +33,7 @@ _COMMON_WORDS = " of the and to in a is that for it as was with be by on not thi
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """A classifier whose probabilities are calibrated, and for each family the n-grams of each of its templates."""
+    """A classifier whose probabilities are calibrated, and for each family the word pairs of each of its templates."""
 
     families: list[str]
     classifier: SparseModel
@@ -44,7 +44,7 @@ class LicenseModel:
         """``paragraph, family, probability, similarity, confirmed`` for each paragraph that has a licensing term.
 
         The family is unknown if that is the likeliest class or no other is likely enough. ``similarity`` is the
-        share of the closest template's n-grams that the paragraph holds. A null or empty text has no notices.
+        share of the closest template's word pairs that the paragraph holds. A null or empty text has no notices.
         """
 
         def of_text(lower: Column) -> Column:
@@ -121,7 +121,7 @@ def fit_licenses(
     sharpness, min_probability = _calibrate(classifier.logits([row.grams for row in unseen]), targets(unseen))
     templates = defaultdict(set)
     for row in seen:
-        templates[row.family].add(tuple(row.template))
+        templates[row.family].add(tuple([gram for gram in row.template if " " in gram] or row.template))
     known = [sorted(map(list, filter(None, templates[family]))) if family != UNKNOWN else [] for family in families]
     return LicenseModel(families, classifier.scaled(sharpness), min_probability, known)
 
