@@ -7,6 +7,7 @@ train a classifier on the votes, shape and surroundings of a span, and that has
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,6 @@ from lintel.llm.corpus import whole_text
 from lintel.llm.expressions import located_matches, lookup, lower_words, running, total
 from lintel.llm.logistic import fit_sparse, sigmoid
 from lintel.llm.pii_kinds import BASE_KINDS, COUNTER_CUES, KINDS, NEEDS, Kind
-from lintel.operators.ranking import top_per_group
 
 CONTEXT_CHARACTERS, CUE_WORDS = 40, 3
 
@@ -104,18 +104,23 @@ def candidates(text: Column | str) -> Column:
     return F.sort_array(F.transform(F.transform(let(whole_text(text), of_text), _with_words), _voted))
 
 
-def fit_pii(proposed: DataFrame, max_spans_per_kind: int = 1000) -> PiiModel:
+def fit_pii(proposed: DataFrame, spans_per_kind: int = 1000) -> PiiModel:
     """Fit to a corpus's column ``candidates``; no labels are needed.
 
-    Reliabilities come from the votes on all candidates. The classifier is fitted on at most ``max_spans_per_kind``
-    distinct ones of each kind, chosen by a hash. Without candidates the model adds no spans.
+    Reliabilities come from the votes on all candidates. The classifier is fitted on about ``spans_per_kind``
+    distinct ones of each kind, chosen by a hash, and never on more than twice as many in all. Without candidates
+    the model adds no spans.
     """
     distinct = proposed.select(F.inline("candidates")).groupBy("kind", "votes", "features").count()
-    combinations = sorted(distinct.groupBy("votes").agg(F.sum("count")).collect())
-    accuracies = estimate_accuracies(_matrix([votes for votes, _ in combinations]), [n for _, n in combinations])
-
-    sample = top_per_group(distinct, ["kind"], max_spans_per_kind, F.xxhash64("features"))
-    sample = sorted(sample.select("features", "votes").collect())
+    counts = F.sum("count").alias("spans"), F.count("*").alias("different")
+    combinations, different = sorted(distinct.groupBy("kind", "votes").agg(*counts).collect()), Counter()
+    accuracies = estimate_accuracies(_matrix([row.votes for row in combinations]), [row.spans for row in combinations])
+
+    for row in combinations:
+        different[row.kind] += row.different
+    lot = F.pmod(F.xxhash64("features"), constant(different, "map<string,bigint>")[F.col("kind")])
+    sample = distinct.filter(lot < spans_per_kind).select("features", "votes")
+    sample = sorted(sample.limit(2 * spans_per_kind * len(KINDS)).collect())
     chance = _posterior(_matrix([votes for _, votes in sample]), accuracies)
     fitted = fit_sparse([features for features, _ in sample], np.column_stack([1 - chance, chance]), penalty=0.1)
     weights = {name: round(yes - no, 4) for name, (no, yes) in fitted.weights.items()}
