@@ -78,7 +78,8 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_documents: int) -> DataFrame:
     """``doc_id, text, label`` for at most ``max_documents`` documents that aren't held out, chosen by a hash of the id.
 
-    Documents whose labels are null or contradict each other are left out, and repeated rows count once.
+    Documents whose labels are null or contradict each other are left out. Copies of a text count once, so that the
+    quirks of a much-copied one aren't taken for marks of its class.
     """
     agreed = (
         labels.filter(~is_held_out())
@@ -86,6 +87,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_doc
         .agg(F.min(F.col(label) != 0).alias("label"), F.max(F.col(label) != 0).alias("highest"))
         .filter("label = highest")
     )
-    chosen = agreed.orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    # Thinning first keeps every task from sending its own first documents to the one that picks the sample.
+    thinned = agreed.filter(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= 2 * max_documents / max(agreed.count(), 1))
+    chosen = thinned.orderBy(F.xxhash64("doc_id")).limit(max_documents)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy("doc_id", "label").agg(F.max(whole_text("text")).alias("text"))
+    one_each = texts.groupBy("doc_id", "label").agg(F.max(whole_text("text")).alias("text"))
+    return one_each.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
