@@ -21,6 +21,7 @@ from lintel.functions.basics import constant
 from lintel.operators.components import connected_components
 from lintel.operators.frames import materialise, measured, spread, with_columns_once
 from lintel.operators.joins import attach, join_in_lanes, look_up
+from lintel.operators.kernels import minhash_bands
 from lintel.operators.ranking import top_per_group
 
 THRESHOLD = Fraction(4, 5)
@@ -38,6 +39,10 @@ FREQUENCY_TIERS = (32, 192, 1024)
 # The members of a crowded signature are tried in turns: first about 4 of them, then 16 times as many, and so on.
 FIRST_REACH = 4
 REACH_GROWTH = 16
+# Sets just at the threshold share a band with a chance of 96%, and sets that share half their words with one of 7%.
+BANDS, BAND_ROWS = 18, 8
+
+_UNORDERED = ("0 AS skips", "true AS leads")
 
 
 def _signature_choices(size: int, length: int) -> list[dict]:
@@ -92,6 +97,17 @@ def _entries_by_words(sets: DataFrame) -> DataFrame:
         .select("*", F.inline(F.coalesce(F.get(of_short_sets, "size"), of_long_sets)))
         .selectExpr(f"xxhash64(cell, {first_words}) AS signature", "id", "size", "bitmap", "skips", "leads")
     )
+    return _shared(entries)
+
+
+def _entries_by_bands(sets: DataFrame) -> DataFrame:
+    """The same for signatures that are bands of minimum hashes."""
+    bands = F.arrow_udf(lambda hashes: minhash_bands(hashes, BANDS, BAND_ROWS), "array<bigint>")("hashes")
+    entries = spread(sets).withColumn("band", F.explode_outer(bands))
+    return _shared(entries.selectExpr("xxhash64(cell, band) AS signature", "id", "size", "bitmap", *_UNORDERED))
+
+
+def _shared(entries: DataFrame) -> DataFrame:
     crowds = entries.groupBy("signature").agg(F.count("*").alias("crowd"), F.max("leads").alias("led"))
     return materialise(attach(entries, crowds.filter("crowd > 1 AND led").drop("led"), ["signature"], "inner"))
 
@@ -106,17 +122,19 @@ class SimilarSets:
 
     Two sets match if they have the same ``block``, a common element of ``cells``, similar ``words``, and meet
     ``compatible``, a condition on the structs ``left`` and ``right``. Identical sets should be merged beforehand.
+    Unless the search is ``exact``, sets in crowded cells meet by MinHash bands, and a few matches are missed.
     """
 
-    def __init__(self, sets: DataFrame, compatible: Column | None = None):
+    def __init__(self, sets: DataFrame, compatible: Column | None = None, exact: bool = True):
         self.sets = sets
         self.compatible = F.lit(True) if compatible is None else compatible
         placed, is_crowded = _in_shared_cells(sets), F.col("population") > POPULATIONS[0]
         self.entries = placed.filter(~is_crowded).selectExpr(
-            "cell AS signature", "id", "size", "bitmap", "0 AS skips", "true AS leads", "population AS crowd"
+            "cell AS signature", "id", "size", "bitmap", *_UNORDERED, "population AS crowd"
         )
         if not placed.filter(is_crowded).isEmpty():
-            self.entries = self.entries.unionByName(_entries_by_words(placed.filter(is_crowded)))
+            signed = _entries_by_words if exact else _entries_by_bands
+            self.entries = self.entries.unionByName(signed(placed.filter(is_crowded)))
 
     def pairs(self) -> DataFrame:
         """Every match as ``left_id < right_id`` with its ``similarity``."""

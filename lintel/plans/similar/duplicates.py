@@ -114,8 +114,11 @@ def homes_by_location(clusters: DataFrame) -> DataFrame:
     )
 
 
-def reposts(listings: DataFrame) -> DataFrame:
-    """Every listing whose title shares 80% of its words with an earlier one in its location, and one such listing."""
+def reposts(listings: DataFrame, exact: bool = False) -> DataFrame:
+    """Listings whose title shares 80% of its words with an earlier one in their location, and one such listing.
+
+    No row is false and no title with the very same words is missed. Of the others a few are, unless ``exact`` is set.
+    """
     titles = materialise(listings.select("listing_id", fold("location").alias("block"), _wording()))
     titles = titles.filter("block IS NOT NULL AND wording != ''")
     firsts = materialise(
@@ -124,7 +127,7 @@ def reposts(listings: DataFrame) -> DataFrame:
 
     repeated = attach(titles, firsts.filter("copies > 1"), ["wording", "block"], "inner").filter("listing_id != id")
     sets = firsts.selectExpr("id", "block", "array(0) AS cells", "split(wording, ' ') AS words")
-    reworded = SimilarSets(sets).earlier_matches()
+    reworded = SimilarSets(sets, exact=exact).earlier_matches()
     return repeated.selectExpr("listing_id", "id AS earlier_id", "1D AS similarity").union(reworded)
 
 

@@ -4,10 +4,11 @@ import math
 import re
 from collections import defaultdict
 
+from lintel.operators import similar_sets
 from lintel.plans.lakehouse.quality import approx_distinct_ads
 from lintel.plans.market.distribution import approx_price_trim, approx_segment_quantiles
 from lintel.plans.pricing.frame import holdout_split, split_by_ad
-from lintel.plans.similar.duplicates import reposted_titles_approx
+from lintel.plans.similar.duplicates import reposted_titles_approx, reposts
 from lintel.schemas import RAW_FIELDS, SILVER_FIELDS
 from lintel.sources.inputs import read_table
 from tests.odd_rows import LISTING
@@ -71,7 +72,7 @@ def test_copies_of_an_ad_share_a_split_whatever_else_is_in_the_table(spark, tabl
     assert all(row.split == found[row.listing_id].split for row in some)
 
 
-def test_every_repost_is_found_and_none_is_false(spark, tables):
+def test_every_repost_is_found_and_none_is_false(spark, tables, monkeypatch):
     titles = {
         row["listing_id"]: (row["location"].strip().lower(), set(re.findall(r"[^\W_²]+", row["title"].lower())))
         for row in table_rows(tables, "listings")
@@ -82,6 +83,12 @@ def test_every_repost_is_found_and_none_is_false(spark, tables):
         (place, a), (other_place, b) = titles[one], titles[other]
         return len(a & b) / len(a | b) if place == other_place and a else 0
 
-    found = rows_by(reposted_titles_approx(spark, tables), "listing_id")
-    assert set(found) == {one for one in titles for other in titles if other < one and similarity(one, other) >= 0.8}
-    assert all(earlier < one and 0.8 <= score == similarity(one, earlier) for one, earlier, score in found.values())
+    closest = {one: max((similarity(one, other) for other in titles if other < one), default=0) for one in titles}
+    every = rows_by(reposts(read_table(spark, tables, "listings"), exact=True), "listing_id")
+    assert set(every) == {one for one in titles if closest[one] >= 0.8}
+
+    monkeypatch.setattr(similar_sets, "POPULATIONS", (1,))
+    most = rows_by(reposted_titles_approx(spark, tables), "listing_id")
+    assert len(most) >= 0.9 * len(every) and all(closest[one] < 1 for one in every.keys() - most.keys())
+    for one, earlier, score in (*every.values(), *most.values()):
+        assert earlier < one and 0.8 <= score == similarity(one, earlier)
