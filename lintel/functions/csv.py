@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CELL = r'(?:"[^"]*+(?:""[^"]*+)*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-RECORD = rf"(?!\r?\n|\z)({_CELL}(?:,{_CELL})*+)"
+RECORD = rf"(?!\r?\n)(?=[\s\S])({_CELL}(?:,{_CELL})*+)"
 _BYTE_ORDER_MARK = "\ufeff"
 
 

@@ -123,9 +123,8 @@ def _levels(heads: Column) -> Column:
     def by_position(keys: Column) -> Column:
         def of_kind(closing: int) -> Column:
             indexes = F.filter(F.transform(keys, lambda _, i: i), lambda i: keys[i].bitwiseAND(1) == closing)
-            return F.transform(
-                indexes, lambda i, k: pair(F.shiftright(low(keys[i]), 1), 2**30 + (i - 2 * k - 1 if closing else 2 * k - i))
-            )
+            sign = -1 if closing else 1
+            return F.transform(indexes, lambda i, k: pair(low(keys[i]) / 2, 2**30 + sign * (2 * k - i) - closing))
 
         return F.transform(F.sort_array(F.concat(of_kind(0), of_kind(1))), lambda packed: low(packed) - 2**30)
 

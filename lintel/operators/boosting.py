@@ -47,7 +47,7 @@ class TreeEnsemble:
         self.spark.createDataFrame(self.trees).coalesce(1).write.parquet(path)
 
     def predict(self, features: Sequence[str]) -> Column:
-        shared = self.spark.sparkContext.broadcast([self._matrix(name) for name in ("features", "thresholds", "leaves")])
+        shared = self.spark.sparkContext.broadcast(list(map(self._matrix, ("features", "thresholds", "leaves"))))
         mean, lowest, highest = (self.trees[name][0].as_py() for name in ("mean", "lowest", "highest"))
 
         @F.arrow_udf("double")
@@ -85,7 +85,7 @@ class BinnedRows:
             firsts = np.cumsum([0, *map(len, edges)])
             for batch in batches:
                 values = (column.to_numpy(zero_copy_only=False) for column in batch.columns[3:])
-                bins = [pa.array(first + np.searchsorted(*own), pa.int32()) for first, *own in zip(firsts, edges, values)]
+                bins = [(first + np.searchsorted(*own)).astype(np.int32) for first, *own in zip(firsts, edges, values)]
                 yield pa.record_batch(batch.columns[:3] + bins, batch.schema.names)
 
         residual = (F.rint(F.col(label) / UNIT) - mean).alias("residual")
@@ -129,7 +129,8 @@ class _SpreadResiduals:
             def updated(batch: pa.RecordBatch, block: Block) -> pa.RecordBatch:
                 return batch.set_column(2, "residual", pa.array(block.residuals))
 
-            self._stored, self._newer_trees = materialise(self._per_block(self._stored, updated, self._stored.schema)), ()
+            self._stored = materialise(self._per_block(self._stored, updated, self._stored.schema))
+            self._newer_trees = ()
 
         def error(_: pa.RecordBatch, block: Block) -> pa.RecordBatch:
             return pa.record_batch({"error": [block.held_out_error()]})

@@ -122,7 +122,8 @@ def nearest_in_cells(asked: pa.Table, tile: pa.Table, n_cells: int, k: int) -> p
         probes[:, rows] = (closeness >= np.partition(closeness, last, axis=1)[:, [last]]).T
 
     best, best_ids = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), dtype=np.int64)
-    for probing, members in zip(map(np.flatnonzero, probes), np.split(np.arange(len(ids)), np.cumsum(np.bincount(cells))[:-1])):
+    of_cells = np.split(np.arange(len(ids)), np.cumsum(np.bincount(cells))[:-1])
+    for probing, members in zip(map(np.flatnonzero, probes), of_cells, strict=True):
         for rows in (probing[step] for step in _in_steps(len(probing), len(members))):
             products = queries[rows] @ vectors[members].T
             improved = products.max(axis=1) >= best[rows, -1]

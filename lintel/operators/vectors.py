@@ -21,7 +21,15 @@ from pyspark.sql.types import StructType
 
 from lintel.operators.frames import collect_if_at_most, local_frame, materialise, measured
 from lintel.operators.joins import attach
-from lintel.operators.kernels import TIE_DECIMALS, cell_ranks, in_cells, nearest_centres, nearest_in_cells, nearest_rows, unit_rows
+from lintel.operators.kernels import (
+    TIE_DECIMALS,
+    cell_ranks,
+    in_cells,
+    nearest_centres,
+    nearest_in_cells,
+    nearest_rows,
+    unit_rows,
+)
 from lintel.operators.ranking import top_per_group
 from lintel.sources.warehouse import Versions
 
@@ -32,7 +40,7 @@ MAX_SHARDS = 32_768
 VECTORS_PER_SHARD, SAMPLES_PER_SHARD = 32_768, 1024
 VECTORS_PER_CELL = 64
 # A query is compared with about this many vectors, and with more only if trials show that its recall needs them.
-CANDIDATES = 6_000
+CANDIDATES = 10_000
 TRIAL_QUERIES = 256
 
 _CENTRES = "shard int, centre array<double>"
@@ -96,9 +104,11 @@ def exact_search(items: DataFrame, queries: DataFrame, k: int, max_broadcast: in
         matches = _scan(items, few, k)
     else:
         items, queries = (rows.withColumn("shard", F.lit(0)) for rows in (items, materialise(queries)))
-        matches = _by_tile(
-            _in_tiles(items), queries, lambda asked, held: nearest_rows(asked["id"].to_numpy(), unit_rows(asked["vector"]), held, k)
-        )
+
+        def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
+            return nearest_rows(asked["id"].to_numpy(), unit_rows(asked["vector"]), held, k)
+
+        matches = _by_tile(_in_tiles(items), queries, compare)
     closeness = F.rint(F.col("similarity") * 10.0**TIE_DECIMALS)
     nearest = top_per_group(matches, ["query_id"], k, closeness.desc(), "id")
     return nearest.select("query_id", "rank", "id", "similarity")
@@ -122,7 +132,8 @@ def _shard_centres(items: DataFrame, seed: int) -> list[list[float]]:
     if shards <= 1:
         return [row.vector for row in items.head(1)] or [[0.0]]
     sample = items.sample(min(1.0, shards * SAMPLES_PER_SHARD / size), seed=seed)
-    directions = Normalizer(inputCol="raw", outputCol="features").transform(sample.select(array_to_vector("vector").alias("raw")))
+    raw = sample.select(array_to_vector("vector").alias("raw"))
+    directions = Normalizer(inputCol="raw", outputCol="features").transform(raw)
     model = KMeans(k=shards, initMode="random", maxIter=8, seed=seed).fit(directions.checkpoint())
     return [centre.tolist() for centre in model.clusterCenters()]
 
@@ -150,8 +161,9 @@ class VectorIndex:
         self.versions = Versions(spark, path)
 
     def build(self, items: DataFrame, most_wanted: int, seed: int = 42) -> None:
-        """Replace the index. Of identical vectors it holds the first ``most_wanted``, as no search can return others."""
-        items = materialise(top_per_group(items, [F.xxhash64("vector"), "vector"], most_wanted, "id").select("id", "vector"))
+        """Replace the index. Of identical vectors it holds the first ``most_wanted``, as no search returns others."""
+        firsts = top_per_group(items, [F.xxhash64("vector"), "vector"], most_wanted, "id")
+        items = materialise(firsts.select("id", "vector"))
         centres, cell_size = _shard_centres(items, seed), VECTORS_PER_CELL
         tiles = _in_tiles(materialise(_in_shards(items, unit_rows(centres), 1))).groupBy("shard", "tile")
         previous, load = self.versions.latest(), self.versions.new_load()

@@ -133,7 +133,9 @@ class Outcome(NamedTuple):
     result_folder: str | None = None
 
 
-_OUTCOME_SCHEMA = "statement string, status string, error string, columns array<string>, n_rows long, result_folder string"
+_OUTCOME_SCHEMA = (
+    "statement string, status string, error string, columns array<string>, n_rows bigint, result_folder string"
+)
 
 
 def run_statements(routed: DataFrame, warehouse: Warehouse) -> DataFrame:

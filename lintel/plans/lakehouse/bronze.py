@@ -85,7 +85,7 @@ def load_bronze(
     **notes: str,
 ) -> DataFrame:
     """Replace the bronze table with the records of a landing folder, and list the files that were refused."""
-    refused = refused_files(read_landing(warehouse.spark, landing, even_if_empty=r"(?<!\.csv)$"))
+    refused = refused_files(read_landing(warehouse.spark, landing, ending=r"(?<!\.csv)", include_empty=True))
     warehouse.table(REFUSED_FILES_TABLE).overwrite(refused)
     records = file_records(spread(read_landing(warehouse.spark, landing)), headers, keep)
     schema = ", ".join([*(f"{name} {dict(records.dtypes)[name]}" for name in keep), *(f"{f} string" for f in headers)])
@@ -137,5 +137,5 @@ def bronze_load_mapped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every landed file's format and header, and spot files that were delivered twice."""
-    findings = check_files(spread(read_landing(spark, landing_path(spark, data_dir), even_if_empty=".")))
+    findings = check_files(spread(read_landing(spark, landing_path(spark, data_dir), include_empty=True)))
     return Warehouse.of(spark).table("landing_file_check").overwrite(findings)

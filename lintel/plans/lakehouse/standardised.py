@@ -52,7 +52,7 @@ def merge_into_homes(passing: DataFrame, warehouse: Warehouse) -> DataFrame:
 def _numbered(bronze: DataFrame) -> DataFrame:
     """Add a ``listing_id`` that rises with file and record, and stays the same when files with higher ids land."""
     positions = measured(with_position(materialise(bronze.select("file_id").distinct()), [], "file_id"))
-    return attach(bronze, positions, ["file_id"]).withColumn("listing_id", F.expr("shiftleft(position, 32) + record_no"))
+    return attach(bronze, positions, ["file_id"]).selectExpr("*", "shiftleft(position, 32) + record_no AS listing_id")
 
 
 def files_section(spark: SparkSession, output: str | None) -> Warehouse:

@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _normal_equations(homes: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """For each market, the sums of ``product`` of a ``row`` and a ``column`` variable, taken around each segment's means.
+    """For each market, the summed ``product`` of a ``row`` and a ``column`` variable, around each segment's means.
 
     The variables are one per month, ``size`` and ``price``. Centring within segments accounts for the segments'
     own effects, so the equations stay as few as the months however many segments there are.
@@ -41,7 +41,8 @@ def _normal_equations(homes: DataFrame, gazetteer: DataFrame) -> DataFrame:
     )
     total = F.sum("n").over(segment)
     centred = {name: F.col(name) - F.sum(F.col(name) * F.col("n")).over(segment) / total for name in ("x", "y")}
-    cells = cells.withColumns({**centred, "total": total, "months": F.collect_list(F.struct("month", "n")).over(segment)})
+    months = F.collect_list(F.struct("month", "n")).over(segment)
+    cells = cells.withColumns({**centred, "total": total, "months": months})
     entries = """inline(concat(
         array(
             (month AS row, 'size' AS column, n * x AS product, n AS listings),
@@ -51,7 +52,8 @@ def _normal_equations(homes: DataFrame, gazetteer: DataFrame) -> DataFrame:
             ('size' AS row, 'price' AS column, n * (xy + x * y) AS product, 0L AS listings)
         ),
         transform(months, other -> (
-            month AS row, other.month AS column, n * (int(month = other.month) - other.n / total) AS product, 0L AS listings
+            month AS row, other.month AS column,
+            n * (int(month = other.month) - other.n / total) AS product, 0L AS listings
         ))
     ))"""
     return (

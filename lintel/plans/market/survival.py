@@ -16,7 +16,7 @@ from lintel.sources.inputs import read_tables
 
 
 def ad_lifetimes(raw: DataFrame, aliases: DataFrame, closed_after_days: int) -> DataFrame:
-    """Each ad's latest segment, its ``days``, whether it is ``closed``, and its ``cut_days`` since a first price cut."""
+    """Each ad's latest segment, its ``days``, whether it is ``closed``, and its ``cut_days`` since a first cut."""
     typed = valid_sightings(spread(raw), aliases).withColumn("title", F.lower("title"))
     typed = typed.withColumn("property_type", title_type(F.col("title")))
     sightings = materialise(typed.select(*AD_KEY, "scraped_at", "record_id", "price", *SEGMENT))
@@ -64,4 +64,5 @@ def ad_time_on_market(spark: SparkSession, data_dir: str, closed_after_days: int
 
     An ad counts as closed once its portal has been scraped for more than ``closed_after_days`` without it.
     """
-    return time_on_market(ad_lifetimes(*read_tables(spark, data_dir, "raw_listings", "place_aliases"), closed_after_days))
+    raw, aliases = read_tables(spark, data_dir, "raw_listings", "place_aliases")
+    return time_on_market(ad_lifetimes(raw, aliases, closed_after_days))

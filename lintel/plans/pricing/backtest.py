@@ -7,7 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.functions.basics import constant, month_of
+from lintel.functions.basics import constant, let, month_of
 from lintel.operators.frames import local_frame, materialise
 from lintel.operators.quantiles import exact_quantiles
 from lintel.operators.trees import Boosting
@@ -44,7 +44,8 @@ def backtest(homes: DataFrame, settings: Boosting, warehouse: Warehouse) -> Data
         known = for_boosting(featured.filter(is_known))
         in_logs = F.struct(F.count("*"), *_log_errors("predicted_log_price"), *_log_errors("loc_type_encoded"))
         scored = predict(known.fit(settings), featured.filter(~is_known)).rollup("month")
-        errors = {month: both for month, *both in scored.agg(in_logs, F.struct(*price_errors("predicted_log_price"))).collect()}
+        in_prices = F.struct(*price_errors("predicted_log_price"))
+        errors = {month: both for month, *both in scored.agg(in_logs, in_prices).collect()}
         run = Run(f"backtest {cutoff}", asdict(settings), known.fitted, *errors.pop(None)[1])
         return run, [(cutoff, month, known.fitted, *logs) for month, (logs, _) in sorted(errors.items())]
 
@@ -60,14 +61,17 @@ def feature_drift(requests: DataFrame, train: DataFrame, threshold: float) -> Da
     )
     rounded, deciles = F.round("value", 9), {f"edge_{k}": k / DRIFT_BINS for k in range(1, DRIFT_BINS)}
     cuts = exact_quantiles(trained, ["feature"], rounded, deciles, interpolate=False).collect()
-    edges = constant({feature: sorted(set(own)) for feature, _, *own in cuts}, "map<string,array<double>>")[F.col("feature")]
+    distinct_cuts = {feature: sorted(set(own)) for feature, _, *own in cuts}
+    edges = constant(distinct_cuts, "map<string,array<double>>")[F.col("feature")]
 
     def profile(values: DataFrame, keys: list[str], size: str, side: str) -> DataFrame:
-        binned = values.withColumn("rounded", rounded).withColumn("bin", F.size(F.filter(edges, lambda x: x < F.col("rounded"))))
-        counts = F.array(*(F.count_if(F.col("bin") == number) for number in range(DRIFT_BINS)))
-        summed = binned.groupBy(*keys).agg(F.count("*").alias(size), F.avg("value").alias(f"{side}_mean"), counts.alias(side))
-        bins = F.size(edges) + 1
-        return summed.withColumn(side, F.transform(F.slice(side, 1, bins), lambda n: (n + 0.5) / (F.col(size) + 0.5 * bins)))
+        counts, bins = F.array(*(F.count_if(F.col("bin") == number) for number in range(DRIFT_BINS))), F.size(edges) + 1
+        return (
+            values.withColumn("bin", let(rounded, lambda value: F.size(F.filter(edges, lambda edge: edge < value))))
+            .groupBy(*keys)
+            .agg(F.count("*").alias(size), F.avg("value").alias(f"{side}_mean"), counts.alias(side))
+            .withColumn(side, F.transform(F.slice(side, 1, bins), lambda n: (n + 0.5) / (F.col(size) + 0.5 * bins)))
+        )
 
     terms = F.zip_with("request", "train", lambda now, then: (now - then) * F.log(now / then))
     return (

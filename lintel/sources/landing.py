@@ -114,18 +114,20 @@ def _empty_files(binary_files: DataFrame, names: str) -> DataFrame:
     return listed.join(binary_files, "path", "left_anti").selectExpr("path", _WHOLE_FILE)
 
 
-def read_landing(spark: SparkSession, path: str, even_if_empty: str | None = None) -> DataFrame:
+def read_landing(spark: SparkSession, path: str, ending: str = "", include_empty: bool = False) -> DataFrame:
     """``file_id, source, file_name, landed_at, content, records_before`` for each part of each landed file.
 
-    ``records_before`` is 0 exactly for a file's first part. A folder's files without any bytes are left out, unless
-    their path matches the pattern ``even_if_empty``.
+    ``records_before`` is 0 exactly for a file's first part. ``ending`` is a pattern that the end of a name has to
+    match. A folder's files without any bytes are left out unless they are asked for, which costs a join.
     """
+    names = f"{ending}$"
     if path.endswith(".parquet"):
-        return spark.read.schema(INPUT_SCHEMAS["landing_files"]).parquet(path).selectExpr("*", _WHOLE_FILE)
-    found = files.all_files(spark, path)
+        packed = spark.read.schema(INPUT_SCHEMAS["landing_files"]).parquet(path)
+        return packed.filter(F.col("file_name").rlike(names)).selectExpr("*", _WHOLE_FILE)
+    found = files.all_files(spark, path).filter(F.col("path").rlike(names))
     parts = _contents(found)
-    if even_if_empty:
-        parts = parts.unionByName(_empty_files(found, even_if_empty), allowMissingColumns=True)
+    if include_empty:
+        parts = parts.unionByName(_empty_files(found, names), allowMissingColumns=True)
     return _as_deliveries(parts)
 
 

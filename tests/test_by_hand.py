@@ -51,7 +51,7 @@ def test_marts(spark, folder):
 def test_trend_doesnt_bridge_a_missing_month(spark, folder):
     later = {"listed_at": FEBRUARY, "price": 3_000_000}, {"listed_at": datetime(2025, 4, 30), "price": 750_000}
     add_listings(folder, {}, {"price": 2_000_000}, *later, {"location": None}, {"price": 0})
-    months = [("2025-01", 2, 15_000.0, None, 1.0), ("2025-02", 1, 30_000.0, 2.0, 2.0), ("2025-04", 1, 7500.0, None, 0.5)]
+    months = [("2025-01", 2, 15e3, None, 1.0), ("2025-02", 1, 30e3, 2.0, 2.0), ("2025-04", 1, 7.5e3, None, 0.5)]
     assert_rows(distribution.price_trend(spark, folder), [("Norvale", *month) for month in months])
 
 
@@ -77,7 +77,7 @@ def test_payment_plans_count_a_unit_as_it_was_last_seen(spark, folder):
 
 
 def test_geocoding(spark, folder):
-    add_listings(folder, {"location": " NORVALE\n"}, {"location": "Nv"}, {"location": "Norvale East"}, {"location": None})
+    add_listings(folder, *({"location": name} for name in (" NORVALE\n", "Nv", "Norvale East", None)))
     place, nowhere = ("Norvale", "North", 1.0, 2.0), ("none", None, None, None, None)
     expected = [(1, "name", *place), (2, "alias", *place), (3, *nowhere), (4, *nowhere)]
     assert_rows(dashboards.geocode_listings(spark, folder), expected)
@@ -86,7 +86,8 @@ def test_geocoding(spark, folder):
 def test_unseen_names(spark, folder):
     add_listings(folder, {}, {})
     home = {"area": 90, "bedrooms": 2, "bathrooms": 1, "location": "Norvale", "property_type": "Villa"}
-    bodies = [home, {**home, "location": "Far"}, {**home, "location": "Far", "property_type": "Igloo"}, {"location": "X"}]
+    far = {**home, "location": "Far"}
+    bodies = [home, far, {**far, "property_type": "Igloo"}, {"location": "X"}]
     add_rows(folder, "price_requests", [(n, JANUARY + timedelta(n), json.dumps(body)) for n, body in enumerate(bodies)])
     third = datetime(2025, 1, 3)
     expected = [("location", "Far", 2, third), ("property_type", "Igloo", 1, third)]
@@ -116,7 +117,8 @@ def test_time_on_market(spark, folder):
 
 def test_price_index_equals_a_plain_least_squares_fit(spark):
     draw = np.random.default_rng(0)
-    homes = [(f"p{n % 3}", "AB"[n % 2], f"m{draw.integers(3)}", int(draw.integers(50, 400)), draw.normal(15)) for n in range(90)]
+    areas = draw.integers(50, 400, 90).tolist()
+    homes = [(f"p{n % 3}", "AB"[n % 2], f"m{draw.integers(3)}", area, draw.normal(15)) for n, area in enumerate(areas)]
     # No segment links the last month to the others, and in the south a change of size can't be told from one of month.
     homes += [("p0", "C", "m3", 80, 15.0), ("south", "A", "m1", 100, 15.0), ("south", "A", "m2", 200, 16.0)]
     regions = {"p0": "North", "p1": "North", "south": "South"}
@@ -128,9 +130,11 @@ def test_price_index_equals_a_plain_least_squares_fit(spark):
         effects = np.linalg.lstsq(design, [home[4] for home in own])[0]
         for month, effect in zip(months, effects):
             index = None if month == "m3" or (market, month) == ("South", "m2") else 100 * math.exp(effect - effects[0])
-            expected.append(("total" if market == "ALL" else "region", market, month, sum(h[2] == month for h in own), index))
+            listings = sum(home[2] == month for home in own)
+            expected.append(("total" if market == "ALL" else "region", market, month, listings, index))
     rows = local_frame(spark, homes, "location string, property_type string, month string, area int, log_price double")
-    assert_rows(price_index.price_index(rows, local_frame(spark, regions.items(), "location string, region string")), expected)
+    gazetteer = local_frame(spark, regions.items(), "location string, region string")
+    assert_rows(price_index.price_index(rows, gazetteer), expected)
 
 
 def test_drift(spark):

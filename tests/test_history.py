@@ -5,7 +5,7 @@ import pytest
 from lintel.plans.lakehouse import history, sql
 from lintel.sources.inputs import read_table, read_tables
 from lintel.sources.warehouse import SchemaMismatch
-from tests.support import add_rows, assert_matches_sql, assert_rows, stopped_before_publishing, table_rows
+from tests.support import add_rows, assert_matches_sql, assert_rows, copy_tables, stopped_before_publishing, table_rows
 
 
 def test_bronze_history_holds_each_delivery_once(spark, tables, warehouse):
@@ -41,16 +41,6 @@ def test_summary_takes_late_listings_of_months_that_it_already_holds(spark, tabl
         assert_matches_sql(history.gold_summary_merge(spark, data_dir), sql.LOCATION_TYPE_SUMMARY, data_dir)
 
 
-def deliver(spark, job, table, deliveries, tmp_path, statement):
-    """Offer each delivery alone, and expect the result of all rows so far each time."""
-    known = {}
-    for number, rows in enumerate(deliveries):
-        known |= {next(iter(row.values())): row for row in rows}
-        add_rows(tmp_path / f"delivery{number}", table, rows)
-        add_rows(tmp_path / f"all{number}", table, known.values())
-        assert_matches_sql(job(spark, tmp_path / f"delivery{number}"), statement, tmp_path / f"all{number}")
-
-
 @pytest.mark.parametrize(
     ("job", "table", "moment", "statement"),
     [
@@ -62,4 +52,11 @@ def deliver(spark, job, table, deliveries, tmp_path, statement):
 def test_deliveries_are_told_apart_by_content(spark, samples, warehouse, tmp_path, job, table, moment, statement):
     rows = [row for row in table_rows(samples / "sf0.01", table) if row[moment].month == 2]
     equal_size, late, grown, repeated = rows[150:300], rows[300:350], rows[:400], rows[:150]
-    deliver(spark, job, table, [rows[:150], equal_size, late, grown, repeated], tmp_path, statement)
+    known = {}
+    for number, delivery in enumerate([rows[:150], equal_size, late, grown, repeated]):
+        known |= {next(iter(row.values())): row for row in delivery}
+        alone, so_far = tmp_path / f"alone{number}", tmp_path / f"so_far{number}"
+        for folder, contents in ((alone, delivery), (so_far, known.values())):
+            add_rows(folder, table, contents)
+            copy_tables(samples / "sf0.01", folder, "place_aliases")
+        assert_matches_sql(job(spark, alone), statement, so_far)

@@ -94,7 +94,8 @@ def test_many_tasks_grow_the_same_trees_as_one(spark, data, monkeypatch):
 
 
 def test_a_split_and_its_leaves_worked_out_by_hand(spark):
-    rows = spark.sql("SELECT * FROM VALUES (1, 7D, 1D, 0D), (2, 7D, 2D, 0D), (3, 7D, 3D, 0D), (4, 7D, 9D, 8D) t(id, a, b, y)")
+    values = "(1, 7D, 1D, 0D), (2, 7D, 2D, 0D), (3, 7D, 3D, 0D), (4, 7D, 9D, 8D)"
+    rows = spark.sql(f"SELECT * FROM VALUES {values} AS t(id, a, b, y)")
     examples = boosting.BinnedRows(rows, ["a", "b"], "y", "id", F.lit(False))
     stump = Boosting(n_trees=1, max_depth=1, learning_rate=0.5, row_sample=1, feature_sample=1, l1=2, l2=1)
     # Around the mean of 2, the sides' residuals add up to -6 and 6, and to -4 and 4 after the first penalty.
@@ -266,6 +267,6 @@ def test_a_home_described_in_the_chat_costs_what_a_request_for_it_gets(spark, ma
 
     price = scoring.score_requests(spark, data_dir).first().price_egp
     found = rows_by(chat_price_estimates(spark, data_dir), "question_id")
-    assert {number: row.within_budget for number, row in found.items()} == {0: False, 1: True, 2: None, 5: None, 6: None}
+    assert {n: row.within_budget for n, row in found.items()} == {0: False, 1: True, 2: None, 5: None, 6: None}
     assert found[5][1:] == found[6][1:]
     assert found[0].price_egp == found[1].price_egp == price and 150 < found[2].area < 600

@@ -131,7 +131,8 @@ def test_elements_may_be_nested_to_any_depth(spark, data_dir):
 def test_the_last_of_repeated_json_keys_wins(spark, data_dir):
     catalogue = '{"x": 1, "x": 2, "total": 9, "total": 1, "results": [{"id": 4, "title": "Old", "title": "New"}]}'
     listings = '{"searchResult": {"listings": [{"property": {"title": "Old", "title": "New"}}]}}'
-    embedded = f'<meta itemprop="numberOfItems" content="1"><script id="__NEXT_DATA__">{{"props": {{"pageProps": {listings}}}}}'
+    embedded = '<meta itemprop="numberOfItems" content="1"><script id="__NEXT_DATA__">'
+    embedded += f'{{"props": {{"pageProps": {listings}}}}}'
     pages = [(1, "apisite", catalogue), (2, "jsonsite", f"{embedded}</script>")]
     add_rows(data_dir, "crawl_pages", [(n, source, n, 1, MOMENT, 200, "u", body) for n, source, body in pages])
     for job in (json_pages.scrape_api_catalogue, json_pages.scrape_embedded_json):
