@@ -10,6 +10,7 @@ import base64
 import codecs
 import struct
 from collections.abc import Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -69,7 +70,8 @@ def serialise_model(ranks: Mapping[bytes, int]) -> bytes:
     """A SentencePiece model file in which each token's id is its rank."""
     if sorted(ranks.values()) != list(range(len(ranks))) or any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("The ranks have to run from 0 without gaps and include every single byte.")
-    pieces = [{_PIECE_TEXT: _spell(token), _PIECE_SCORE: -float(ranks[token])} for token in sorted(ranks, key=ranks.get)]
+    by_rank = sorted(ranks, key=ranks.get)
+    pieces = [{_PIECE_TEXT: _spell(token), _PIECE_SCORE: -float(rank)} for rank, token in enumerate(by_rank)]
     pieces.append({_PIECE_TEXT: UNKNOWN_PIECE, _PIECE_TYPE: _TYPE_UNKNOWN})
     trainer = {_MODEL_TYPE: _TYPE_BPE, _VOCABULARY_SIZE: len(pieces), _UNKNOWN_ID: len(ranks)}
     normaliser = {_RULE_NAME: "identity", _ADD_DUMMY_PREFIX: 0, _REMOVE_EXTRA_SPACES: 0, _ESCAPE_SPACES: 0}
@@ -97,9 +99,8 @@ def _field(number: int, value: int | float | str | dict) -> bytes:
 
 class _Encoder:
     def __init__(self, model: bytes, split_pattern: str):
-        self._processor = SentencePieceProcessor(model_proto=model)
         self._pre_tokens = regex.compile(split_pattern).findall
-        self._packed_ids = Memo(self._merge)
+        self._packed_ids = Memo(partial(_merge, SentencePieceProcessor(model_proto=model)))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         pre_tokens = (self._pre_tokens(text, concurrent=False) for text in objects(texts))
@@ -107,14 +108,15 @@ class _Encoder:
         ids = np.frombuffer(b"".join(packed), "<i4")
         return pa.ListArray.from_arrays(offsets_of(len(of_text) // 4 for of_text in packed), ids)
 
-    def _merge(self, pre_tokens: list[str]) -> list[bytes]:
-        """A pre-token that is in the vocabulary is one token, whether or not merges would lead to it."""
-        spelt, unknown = [_spell(pre_token.encode()) for pre_token in pre_tokens], self._processor.unk_id()
-        merged = (
-            self._processor.encode(piece) if whole == unknown else [whole]
-            for piece, whole in zip(spelt, self._processor.piece_to_id(spelt), strict=True)
-        )
-        return [struct.pack(f"<{len(ids)}i", *ids) for ids in merged]
+
+def _merge(processor: SentencePieceProcessor, pre_tokens: list[str]) -> list[bytes]:
+    """A pre-token that is in the vocabulary is one token, whether or not merges would lead to it."""
+    spelt, unknown = [_spell(pre_token.encode()) for pre_token in pre_tokens], processor.unk_id()
+    merged = (
+        processor.encode(piece) if whole == unknown else [whole]
+        for piece, whole in zip(spelt, processor.piece_to_id(spelt), strict=True)
+    )
+    return [struct.pack(f"<{len(ids)}i", *ids) for ids in merged]
 
 
 class _Decoder:
