@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lintel import plans, streaming
 from lintel.plans.chat.asks import for_display
-from lintel.session import build_session, clear_scratch
+from lintel.session import build_session, clear_scratch, temporary_steps
 from lintel.sources.warehouse import WAREHOUSE_SETTING
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -54,10 +54,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(settings={WAREHOUSE_SETTING: options.warehouse} if options.warehouse else None)
     try:
         for name in options.jobs:
-            result = jobs[name](spark, options.data)
-            if options.results:
-                result.write.parquet(f"{options.results}/{name}")
-                result = spark.read.parquet(f"{options.results}/{name}")
-            for_display(result).show(truncate=60)
+            with temporary_steps(spark):
+                result = jobs[name](spark, options.data)
+                if options.results:
+                    result.write.parquet(f"{options.results}/{name}")
+                    result = spark.read.parquet(f"{options.results}/{name}")
+                for_display(result).show(truncate=60)
     finally:
         clear_scratch(spark)

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from lintel.operators.frames import materialise
 from lintel.operators.quantiles import log_bucket
 from lintel.operators.trees import UNIT, Block, Boosting, Tree, boost, sum_of_leaves
+from lintel.session import temporary_steps
 
 ROWS_IN_ONE_TASK_SETTING = "spark.lintel.boosting.rowsInOneTask"
 ROWS_IN_ONE_TASK = 500_000
@@ -104,7 +105,8 @@ class BinnedRows:
         if self.size <= int(spark.conf.get(ROWS_IN_ONE_TASK_SETTING, str(ROWS_IN_ONE_TASK))):
             trees = self._rows.coalesce(1).mapInArrow(in_one_task, _TREE_SCHEMA).toArrow()
         else:
-            trees = pa.Table.from_pylist(list(boost(_SpreadResiduals(self._rows), edges, settings, any_watched)))
+            with temporary_steps(spark):
+                trees = pa.Table.from_pylist(list(boost(_SpreadResiduals(self._rows), edges, settings, any_watched)))
         if any_watched:
             trees = trees[: int(np.argmin(trees["held_out_error"])) + 1]
         for name, value in self._labels.items():

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lintel.session import scratch_folder
+from lintel.session import step_folder
 from lintel.sources import files
 
 # Up to this size rows may be broadcast or ranked in one task. It is just under Spark's limit for broadcasts.
@@ -31,7 +31,7 @@ def materialise(rows: DataFrame) -> DataFrame:
 
     The result survives the loss of any executor, has no lineage to replay, and has a size that Spark knows.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
+    folder = step_folder(rows.sparkSession)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -88,12 +88,12 @@ def _cell_centres(vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-30)).astype(np.float32)
 
 
-def in_cells(tile: pa.Table, cell_size: int, seed: int, rounds: int = 6) -> pa.Table:
+def in_cells(tile: pa.Table, cell_size: int, seed: int, iterations: int = 6) -> pa.Table:
     """Add each vector's ``cell``, by spherical k-means. Cells are numbered without gaps."""
     tile = tile.sort_by("id")
     vectors = unit_rows(tile["vector"]).astype(np.float32)
     centres = np.random.default_rng(seed).permutation(vectors)[: len(vectors) // cell_size + 1]
-    for _ in range(rounds):
+    for _ in range(iterations):
         nearest = [(vectors[rows] @ centres.T).argmax(axis=1) for rows in _in_steps(len(vectors), len(centres))]
         cells = np.unique(np.concatenate(nearest), return_inverse=True)[1]
         centres = _cell_centres(vectors, cells)

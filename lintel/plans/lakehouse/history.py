@@ -16,6 +16,7 @@ from lintel.operators.frames import materialise, spread, with_columns_once
 from lintel.operators.runs import value_runs
 from lintel.plans.lakehouse.silver import clean
 from lintel.schemas import INPUT_SCHEMAS, RAW_FIELDS, SEGMENT, SILVER_FIELDS
+from lintel.session import temporary_steps
 from lintel.sources.inputs import read_table, read_tables
 from lintel.sources.warehouse import BatchLog, Table, Warehouse, check_schema
 
@@ -232,9 +233,10 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     _update_ads(warehouse)
     if due := [batch for batch in monthly_batches(raw, "landed_at", "record_id") if not ledger.has_batch(batch.name)]:
         landed = spread(raw).filter(" OR ".join(batch.condition for batch in due))
-        sightings = materialise(valid_sightings(landed, aliases))
-        for batch in due:
-            upsert_ads(sightings.filter(F.col("landed_month") == batch.month), batch.name, warehouse)
+        with temporary_steps(spark):
+            sightings = materialise(valid_sightings(landed, aliases))
+            for batch in due:
+                upsert_ads(sightings.filter(F.col("landed_month") == batch.month), batch.name, warehouse)
     return current_ads(warehouse)
 
 

@@ -89,5 +89,5 @@ def silver_standardised(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the standardised silver table: converted units, geocoded places, and one row per home across portals."""
     warehouse, raw = Warehouse.of(spark), spread(read_table(spark, data_dir, "raw_listings"))
     records = raw.selectExpr("record_id AS listing_id", "source", *RAW_FIELDS).distinct()
-    homes = merge_into_homes(standardise(records, *read_tables(spark, data_dir, *LOOKUPS)), warehouse)
-    return warehouse.table(HOMES_TABLE).overwrite(homes)
+    passing = standardise(records, *read_tables(spark, data_dir, *LOOKUPS))
+    return warehouse.table(HOMES_TABLE).rebuild(lambda: merge_into_homes(passing, warehouse))

@@ -143,9 +143,9 @@ def near_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the listings of each home, and store one listing per home and the map from every listing to it."""
     warehouse = Warehouse.of(spark)
-    clusters = NearDuplicates(_listings(spark, data_dir)).clusters()
-    stored = warehouse.table("listing_clusters").overwrite(
-        clusters.select("listing_id", "cluster_id", "cluster_size", "portals", "keep")
+    columns = "listing_id", "cluster_id", "cluster_size", "portals", "keep"
+    stored = warehouse.table("listing_clusters").rebuild(
+        lambda: NearDuplicates(_listings(spark, data_dir)).clusters().select(*columns)
     )
     kept = read_table(spark, data_dir, "listings").join(stored.filter("NOT keep"), "listing_id", "left_anti")
     warehouse.table("deduplicated_listings").overwrite(kept)

@@ -6,8 +6,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +23,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _RUN_FOLDER = f"lintel-{uuid.uuid4().hex}"
+_OPEN_STEPS: ContextVar[list[str]] = ContextVar("open_steps")
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -67,6 +71,25 @@ def scratch_folder(spark: SparkSession, label: str, key: str | None = None) -> s
     return f"{_run_folder(spark)}/{label}-{key or uuid.uuid4().hex}"
 
 
+def step_folder(spark: SparkSession) -> str:
+    """A new scratch folder for intermediate rows, which goes when the enclosing :func:`temporary_steps` block ends."""
+    folder = scratch_folder(spark, "step")
+    _OPEN_STEPS.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate rows that the block wrote when it ends. It has to store its results elsewhere."""
+    token = _OPEN_STEPS.set(made := [])
+    try:
+        yield
+    finally:
+        _OPEN_STEPS.reset(token)
+        for folder in map(partial(hadoop_path, spark), made):
+            file_system(spark, folder).delete(folder, True)
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made. Results that were read from them become unusable."""
     folder = hadoop_path(spark, _run_folder(spark))
@@ -82,5 +105,5 @@ def side_by_side(
 ) -> list[Result]:
     """Submit ``job`` for several items at a time, so that small Spark jobs don't leave the cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lintel.session import scratch_folder
+from lintel.session import scratch_folder, temporary_steps
 from lintel.sources import files
 
 WAREHOUSE_SETTING = "spark.lintel.warehouse"
@@ -137,7 +137,12 @@ class Table(_Parquet):
         """Overwrite the table with ``build()`` unless it was already built from the same inputs."""
         if self.notes().get("built_from") == built_from:
             return self.read()
-        return self.overwrite(build(), built_from=built_from)
+        return self.rebuild(build, built_from=built_from)
+
+    def rebuild(self, build: Callable[[], DataFrame], **notes: Any) -> DataFrame:
+        """Overwrite the table with ``build()``, and remove the intermediate rows that this wrote to scratch."""
+        with temporary_steps(self.spark):
+            return self.overwrite(build(), **notes)
 
     def has_batch(self, batch: str) -> bool:
         return files.exists(self.spark, self._receipt(batch)) or self.notes().get("batch") == batch

@@ -10,6 +10,7 @@ from lintel.operators.frames import materialise, spread, with_columns_once
 from lintel.plans.lakehouse.history import AD_KEY, priced_sightings
 from lintel.plans.lakehouse.silver import clean, passes, with_reasons
 from lintel.schemas import RAW_FIELDS, SILVER_SCHEMA
+from lintel.session import temporary_steps
 from lintel.sources.inputs import read_table, stream_table
 from lintel.sources.warehouse import BatchLog, Warehouse
 from lintel.streaming.runner import catch_up
@@ -37,6 +38,7 @@ def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     silver, rejected = warehouse.log("live_silver", schema=SILVER_SCHEMA), warehouse.log("live_quarantine")
     seen = warehouse.log("live_silver_digests")
 
+    @temporary_steps(spark)
     def store(raw: DataFrame, batch: str) -> None:
         rows = materialise(first_sightings(spread(raw), seen))
         silver.append(clean(rows, aliases), batch)

@@ -27,6 +27,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
+            # Executors need not have the package, so the tests keep its folder off their path.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # No result may depend on the time zone, so the tests use one with daylight saving time.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lintel.operators.frames import local_frame, materialise, spread
 from lintel.plans.lakehouse.gold import GOLD_TABLES, gold_build
-from lintel.session import CHECKPOINT_SETTING, scratch_root
+from lintel.session import CHECKPOINT_SETTING, scratch_root, side_by_side, temporary_steps
 from lintel.sources.inputs import inputs_stamp, read_table
 from lintel.sources.warehouse import SchemaMismatch, Warehouse
 from tests.support import add_rows, assert_rows, stopped_before_publishing, table_rows
@@ -91,6 +91,13 @@ def test_scratch_data_goes_to_the_shared_folder(spark, rows):
     assert Warehouse.of(spark).root.startswith(shared)
 
 
+def test_only_a_blocks_own_steps_are_removed_with_it(spark, rows):
+    outer = materialise(rows((1, None, 5)))
+    with temporary_steps(spark):
+        inner = [file for step in side_by_side(spark, materialise, [outer, outer]) for file in step.inputFiles()]
+    assert inner and not any(Path(file.removeprefix("file://")).exists() for file in inner) and outer.count() == 1
+
+
 def test_a_cluster_has_to_name_the_shared_folder():
     on_a_cluster = mock.Mock()
     on_a_cluster.sparkContext.master = "yarn"
