@@ -8,7 +8,9 @@ the dictionaries haven't seen.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import astuple, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lintel.llm.batches import Kernel, Memo, mapped, objects
+from lintel.llm.batches import Kernel, Memo, mapped, objects, offsets_of, slices
 from lintel.llm.corpus import labelled_sample, whole_text
 from lintel.llm.logistic import fit_sigmoid, sigmoid
 
@@ -58,7 +60,16 @@ class Windows:
         word = in_order.flatten().to_numpy()
         pairs = np.sort((text << 32 | word)[pc.binary_length(words.dictionary).to_numpy()[word] > 0])
         pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-        return cls(len(texts), words.dictionary, pairs >> 32, pairs & 0xFFFFFFFF)
+        return cls(len(texts), words.dictionary, (pairs >> 32).astype(np.int32), pairs.astype(np.int32))
+
+    @classmethod
+    def joined(cls, parts: list[Windows]) -> Windows:
+        words = pa.concat_arrays([part.words for part in parts]).dictionary_encode()
+        first_text = offsets_of(part.n_texts for part in parts)
+        first_word = offsets_of(len(part.words) for part in parts)
+        text = np.concatenate([part.text + first for part, first in zip(parts, first_text)])
+        word = np.concatenate([words.indices.to_numpy()[part.word + first] for part, first in zip(parts, first_word)])
+        return cls(int(first_text[-1]), words.dictionary, text, word)
 
     def uses(self, chosen_texts: np.ndarray) -> np.ndarray:
         """For each word, how many of the chosen texts hold it."""
@@ -66,7 +77,8 @@ class Windows:
 
     def per_cell(self, cell_of_word: np.ndarray) -> np.ndarray:
         """For each text and cell, the number of windows."""
-        return np.bincount(self.text * CELLS + cell_of_word[self.word], minlength=self.n_texts * CELLS).reshape(-1, CELLS)
+        counts = np.bincount(self.text.astype(int) * CELLS + cell_of_word[self.word], minlength=self.n_texts * CELLS)
+        return counts.reshape(-1, CELLS)
 
 
 @dataclass(frozen=True)
@@ -82,7 +94,7 @@ class Dictionaries:
         def compress(words: list[str]) -> list[int]:
             windows = [_window(word) + FILLER for word in words]
             plain = np.fromiter(map(len, windows), int) - len(FILLER) - 1
-            by_toxic, by_ordinary = (np.fromiter(map(len, map(by, windows)), int) - overhead for by in (toxic, ordinary))
+            by_toxic, by_ordinary = (np.fromiter(map(len, map(f, windows)), int) - overhead for f in (toxic, ordinary))
             steps = by_toxic, plain - by_toxic, by_ordinary - by_toxic - LEAST_LEAD
             return np.ravel_multi_index(steps, CELL_STEPS, mode="clip").tolist()
 
@@ -98,13 +110,13 @@ class Evidence:
     toxic_share: float
 
     @classmethod
-    def fit(cls, counts: np.ndarray, toxic: np.ndarray, rounds: int = 30) -> Evidence:
+    def fit(cls, counts: np.ndarray, toxic: np.ndarray, iterations: int = 30) -> Evidence:
         """Estimate by expectation-maximisation in which cells the added windows fall, and how many there are."""
         ordinary = (counts[~toxic].sum(axis=0) + 0.5) / max(counts[~toxic].sum(), 1)
         counts = counts[toxic]
         added = (counts.sum(axis=0) > 2 * ordinary * counts.sum()) / CELLS
         sizes, windows, share = np.maximum(counts.sum(axis=1), 1), 2.0, 0.01
-        for _ in range(rounds if added.any() else 0):
+        for _ in range(iterations if added.any() else 0):
             expected = windows + share * sizes
             blamed = counts * np.outer(expected, added) / (np.outer(expected, added) + np.outer(sizes, ordinary))
             added, excess = blamed.sum(axis=0) / blamed.sum(), blamed.sum(axis=1) / expected
@@ -131,21 +143,23 @@ class ToxicityModel:
 
         A repeated word counts once. Null texts and texts without words score 0.
         """
-        return mapped(whole_text(text), "double", self._kernel)
+        scorer = partial(_scorer, self.dictionaries, self.evidence, self.slope, self.intercept)
+        return mapped(whole_text(text), "double", scorer)
 
     def drop_toxic(self, documents: DataFrame) -> DataFrame:
         """The rows whose ``text`` scores under one half, with all their columns and as often as they occur."""
         return documents.filter(self.score("text") < TOXIC_FROM)
 
-    def _kernel(self) -> Kernel:
-        cells = self.dictionaries.cells()
 
-        def score(texts: pa.Array) -> pa.Array:
-            windows = Windows.of(texts)
-            counts = windows.per_cell(np.array(cells(objects(windows.words)), dtype=int))
-            return pa.array(sigmoid(self.slope * self.evidence.weigh(counts) + self.intercept) * counts.any(axis=1))
+def _scorer(dictionaries: Dictionaries, evidence: Evidence, slope: float, intercept: float) -> Kernel:
+    cells = dictionaries.cells()
+
+    def score(texts: pa.Array) -> pa.Array:
+        windows = Windows.of(texts)
+        counts = windows.per_cell(np.array(cells(objects(windows.words)), dtype=int))
+        return pa.array(sigmoid(slope * evidence.weigh(counts) + intercept) * counts.any(axis=1))
 
-        return score
+    return score
 
 
 def fit_toxicity(
@@ -157,12 +171,26 @@ def fit_toxicity(
     """
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy(F.xxhash64("doc_id")))
     sample = labelled_sample(documents, labels, "toxic", max_documents).filter(F.octet_length("text") <= max_bytes // 8)
-    sample = sample.withColumn("so_far", bytes_so_far).filter(F.col("so_far") <= max_bytes).toArrow()
-    toxic, windows = sample["label"].to_numpy(), Windows.of(sample["text"].combine_chunks())
+    sample = sample.withColumn("so_far", bytes_so_far).filter(F.col("so_far") <= max_bytes).select("text", "label")
+    fitted = sample.coalesce(1).mapInArrow(_fit_sample, "dictionaries array<binary>, numbers array<double>").first()
+    if fitted is None:
+        return ToxicityModel(Dictionaries(b"", b""), Evidence(np.zeros(CELLS), 0.0, 0.0), 0.0, -np.inf)
+    slope, intercept, toxic_windows, toxic_share, *cell_ratios = fitted.numbers
+    evidence = Evidence(np.array(cell_ratios), toxic_windows, toxic_share)
+    return ToxicityModel(Dictionaries(*map(bytes, fitted.dictionaries)), evidence, slope, intercept)
+
+
+def _fit_sample(sample: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs in one task, which keeps only the windows of the texts. It gives the model as one row, or no row."""
+    labels, parts = [], [Windows.of(pa.array([], pa.string()))]
+    for batch in sample:
+        labels += batch["label"].to_pylist()
+        parts += (Windows.of(batch["text"][rows]) for rows in slices(batch["text"]))
+    toxic, windows = np.array(labels, dtype=bool), Windows.joined(parts)
     stems, folds = _stems(windows.words), np.arange(len(toxic)) % CALIBRATION_FOLDS
     final = _train(windows, stems, toxic, ~toxic)
     if not final.toxic:
-        return ToxicityModel(final, Evidence(np.zeros(CELLS), 0.0, 0.0), 0.0, -np.inf)
+        return
 
     counts = np.zeros((len(toxic), CELLS), dtype=np.int32)
     for unseen in (folds == fold for fold in range(CALIBRATION_FOLDS)):
@@ -171,7 +199,9 @@ def fit_toxicity(
         cells[needed] = dictionaries.cells()(objects(windows.words.filter(needed)))
         counts[unseen] = windows.per_cell(cells)[unseen]
     evidence = Evidence.fit(counts, toxic)
-    return ToxicityModel(final, evidence, *fit_sigmoid(evidence.weigh(counts), toxic))
+    line = fit_sigmoid(evidence.weigh(counts), toxic)
+    numbers = [*line, evidence.toxic_windows, evidence.toxic_share, *evidence.cell_ratios]
+    yield pa.record_batch({"dictionaries": [astuple(final)], "numbers": [numbers]})
 
 
 def _stems(words: pa.Array) -> list[np.ndarray]:
