@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -56,8 +57,8 @@ class _ByWords:
     """No byte-level token reaches across the space before a word, so each distinct word is encoded only once."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._ids_of = tokenizer, Memo(self._encode)
-        self._token_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(tokenizer.get_vocab_size())])
+        token_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(tokenizer.get_vocab_size())])
+        self._ids_of = Memo(partial(_encode_words, tokenizer, token_bytes))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         encoded = objects(texts.cast(pa.binary()))
@@ -71,10 +72,11 @@ class _ByWords:
         ids = pa.array(self._ids_of(objects(words.dictionary)), pa.binary()).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(np.searchsorted(cuts, bounds).astype(np.int32), ids), b"")
 
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        """Encode many words per call, and tell by the tokens' lengths where each ends. A text's first word starts a call."""
-        first_words = (n for n, word in enumerate(words) if word[0] != 0x20 or len(word) < 2 or not _BEGINS_WORD[word[1]])
-        calls = sorted({*first_words, *range(0, len(words), WORDS_PER_CALL), len(words)})
-        ids = _ids(self._tokenizer, [b"".join(words[start:end]).decode() for start, end in pairwise(calls)])
-        token_ends = np.cumsum(self._token_bytes[ids])
-        return objects(binary_array(ids, np.searchsorted(token_ends, offsets_of(map(len, words)), side="right")))
+
+def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: list[bytes]) -> list[bytes]:
+    """Encode runs of words, and tell by the tokens' lengths where each ends. A text's first word starts a run."""
+    first_words = (n for n, word in enumerate(words) if word[0] != 0x20 or len(word) < 2 or not _BEGINS_WORD[word[1]])
+    calls = sorted({*first_words, *range(0, len(words), WORDS_PER_CALL), len(words)})
+    ids = _ids(tokenizer, [b"".join(words[start:end]).decode() for start, end in pairwise(calls)])
+    token_ends = np.cumsum(token_bytes[ids])
+    return objects(binary_array(ids, np.searchsorted(token_ends, offsets_of(map(len, words)), side="right")))
