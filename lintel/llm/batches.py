@@ -8,9 +8,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from lintel.session import prefer
+
+# Spark's own limit is 64 MiB, which the JVM and the Python worker each hold several times over.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 SLICE_BYTES = 2 * 2**20
 MEMO_BYTES = 96 * 2**20
 MEMO_ENTRY_BYTES = 120
@@ -35,7 +39,9 @@ def mapped(column: Column, result_type: str, make_kernel: Callable[[], Kernel])
             kernel = kernel or make_kernel()
             for rows in slices(batch):
                 yield kernel(batch[rows])
+        pa.default_memory_pool().release_unused()
 
+    prefer(SparkSession.active(), BATCH_BYTES_SETTING, str(BATCH_BYTES))
     return F.arrow_udf(over_slices, result_type)(column)
 
 
@@ -55,7 +61,10 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 class Memo:
-    """Remembers a function's results for words, which recur. It starts afresh whenever it outgrows its memory."""
+    """Remembers a function's results for words, which recur. It starts afresh whenever it outgrows its memory.
+
+    The function must not refer to the memo's owner: in a reference cycle the memo would outlive its task.
+    """
 
     def __init__(self, compute: Callable[[list], Iterable]):
         self._compute, self._known, self._bytes = compute, {}, 0
