@@ -8,6 +8,7 @@ are few enough for one task skip the thousands of small jobs and are boosted the
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,15 @@ from pyspark.sql.types import StructType
 from lintel.operators.frames import materialise
 from lintel.operators.quantiles import log_bucket
 from lintel.operators.trees import UNIT, Block, Boosting, Tree, boost, sum_of_leaves
-from lintel.session import temporary_steps
+from lintel.session import remove_step, step_folder, temporary_steps
 
 ROWS_IN_ONE_TASK_SETTING = "spark.lintel.boosting.rowsInOneTask"
 ROWS_IN_ONE_TASK = 500_000
 MAX_BINS = 256
 BUCKETS_PER_E = 4096
 # Stored residuals are brought up to date after this many trees; until then each pass subtracts the newer ones.
-TREES_PER_REWRITE = 16
+TREES_PER_REWRITE = 4
+BATCHES_PER_BLOCK = 50
 
 _TREE_SCHEMA = (
     "tree bigint, features array<bigint>, thresholds array<double>, gains array<double>, leaves array<double>, "
@@ -106,7 +108,8 @@ class BinnedRows:
             trees = self._rows.coalesce(1).mapInArrow(in_one_task, _TREE_SCHEMA).toArrow()
         else:
             with temporary_steps(spark):
-                trees = pa.Table.from_pylist(list(boost(_SpreadResiduals(self._rows), edges, settings, any_watched)))
+                residuals = _SpreadResiduals(self._rows, any_watched)
+                trees = pa.Table.from_pylist(list(boost(residuals, edges, settings, any_watched)))
         if any_watched:
             trees = trees[: int(np.argmin(trees["held_out_error"])) + 1]
         for name, value in self._labels.items():
@@ -117,8 +120,9 @@ class BinnedRows:
 class _SpreadResiduals:
     """Residuals in a stored table that many tasks read; a lost executor costs only its share of one pass."""
 
-    def __init__(self, rows: DataFrame):
-        self._stored, self._newer_trees = rows, ()
+    def __init__(self, rows: DataFrame, any_watched: bool):
+        self._stored, self._any_watched = rows, any_watched
+        self._newer_trees, self._own_folder = (), None
 
     def histogram(self, tree: Tree) -> pa.Table:
         sums = self._per_block(self._stored, lambda _, block: block.histogram(tree), "cell long, total long, rows long")
@@ -127,27 +131,33 @@ class _SpreadResiduals:
     def subtract(self, tree: Tree) -> int:
         self._newer_trees += (tree,)
         if len(self._newer_trees) == TREES_PER_REWRITE:
-
-            def updated(batch: pa.RecordBatch, block: Block) -> pa.RecordBatch:
-                return batch.set_column(2, "residual", pa.array(block.residuals))
-
-            self._stored = materialise(self._per_block(self._stored, updated, self._stored.schema))
-            self._newer_trees = ()
-
-        def error(_: pa.RecordBatch, block: Block) -> pa.RecordBatch:
-            return pa.record_batch({"error": [block.held_out_error()]})
-
-        return self._per_block(self._stored.filter("watched"), error, "error long").agg(F.sum("error")).first()[0] or 0
-
-    def _per_block(self, rows: DataFrame, result: Callable[..., pa.RecordBatch], schema: str | StructType) -> DataFrame:
+            self._rewrite()
+        if not self._any_watched:
+            return 0
+        watched = self._stored.filter("watched")
+        errors = self._per_block(watched, lambda _, block: pa.table({"error": [block.held_out_error()]}), "error long")
+        return errors.agg(F.sum("error")).first()[0]
+
+    def _rewrite(self) -> None:
+        def updated(rows: pa.Table, block: Block) -> pa.Table:
+            return rows.set_column(2, "residual", pa.array(block.residuals))
+
+        spark, schema, stale = self._stored.sparkSession, self._stored.schema, self._own_folder
+        self._own_folder = step_folder(spark)
+        self._per_block(self._stored, updated, schema).write.parquet(self._own_folder)
+        self._stored, self._newer_trees = spark.read.schema(schema).parquet(self._own_folder), ()
+        if stale:
+            remove_step(spark, stale)
+
+    def _per_block(self, rows: DataFrame, result: Callable[..., pa.Table], schema: str | StructType) -> DataFrame:
         newer_trees = self._newer_trees
 
         def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                block = Block(batch)
+            for table in map(pa.Table.from_batches, batched(batches, BATCHES_PER_BLOCK)):
+                block = Block(table)
                 for tree in newer_trees:
                     block.subtract(tree)
-                yield result(batch, block)
+                yield from result(table, block).to_batches()
 
         return rows.mapInArrow(results, schema)
 

@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -78,6 +77,13 @@ def step_folder(spark: SparkSession) -> str:
     return folder
 
 
+def remove_step(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the current :func:`temporary_steps` block made, before the block ends."""
+    _OPEN_STEPS.get().remove(folder)
+    path = hadoop_path(spark, folder)
+    file_system(spark, path).delete(path, True)
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate rows that the block wrote when it ends. It has to store its results elsewhere."""
@@ -85,9 +91,9 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
+        while made:
+            remove_step(spark, made[0])
         _OPEN_STEPS.reset(token)
-        for folder in map(partial(hadoop_path, spark), made):
-            file_system(spark, folder).delete(folder, True)
 
 
 def clear_scratch(spark: SparkSession) -> None:

@@ -181,7 +181,7 @@ class BatchLog(_Parquet):
         return files.exists(self.spark, self._folder(batch))
 
     def batches(self) -> list[str]:
-        return [name.partition("=")[2] for name in files.matching_names(self.spark, self._folder("*"))]
+        return [name.removeprefix("batch=b") for name in files.matching_names(self.spark, self._folder("*"))]
 
     def partitions(self) -> set[str]:
         return {name.partition("=")[2] for name in files.matching_names(self.spark, f"{self._folder('*')}/*=*")}
@@ -215,7 +215,8 @@ class BatchLog(_Parquet):
         self.append(self.unseen(rows, key), batch)
 
     def _folder(self, batch: str) -> str:
-        return f"{self.path}/data/batch={batch}"
+        """The letter before the name keeps Spark from reading it as a number or a date."""
+        return f"{self.path}/data/batch=b{batch}"
 
     def _stored_schema(self) -> dict:
         return json.loads(files.read_text(self.spark, f"{self.path}/schema.json"))

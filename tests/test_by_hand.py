@@ -146,3 +146,20 @@ def test_drift(spark):
     psi = sum((1 / 3 - share) * math.log(1 / 3 / share) for share in (10.5 / 21.5, 10.5 / 21.5, 0.5 / 21.5))
     assert_rows([found["area"]], [("2025-01", "area", 3, 20, 1.0, 0.5, psi, True)])
     assert set(found) == set(FEATURES) and not found["bedrooms"].drifted
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        backtest.price_model_backtest,
+        backtest.request_drift,
+        price_index.hedonic_price_index,
+        standardised.silver_standardised,
+        survival.ad_time_on_market,
+    ],
+)
+def test_no_usable_rows_give_no_rows(spark, folder, job):
+    add_raw(folder, {"price": None})
+    add_listings(folder, {"price": None})
+    add_rows(folder, "price_requests", [(1, JANUARY, json.dumps({**LISTING, "listed_at": None}))])
+    assert job(spark, folder).collect() == []
