@@ -1,9 +1,9 @@
 """Exact top-k search by inner product.
 
-Queries and vectors are cut into blocks of bounded size, and each pair of blocks is one group of work. There the
-vectors are taken longest first. A query is finished once the product of the two lengths falls under its k-th best
-score. Before that, a pair is dropped if its partial sum over the leading singular directions, plus the product of
-the lengths that remain (the Cauchy-Schwarz bound), falls short. What is left is scored in integers.
+Vectors are cut into blocks of bounded size, longest first. The first block gives every query a score to beat, and
+a query then travels only to the blocks whose vectors are long enough to beat it. Within a block the same holds step
+by step. A pair is also dropped if its partial sum over the leading singular directions, plus the product of the
+lengths that remain (the Cauchy-Schwarz bound), falls short. What is left is scored in integers.
 """
 
 from __future__ import annotations
@@ -16,12 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lintel.llm.corpus import store
+from lintel.functions.basics import constant, let
+from lintel.llm.corpus import add_column, store
 from lintel.operators.ranking import top_per_group
 
 VALUES_PER_BLOCK = 4_000_000
 QUERIES_PER_STEP, VECTORS_PER_STEP = 512, 2048
 VALUES_PER_GATHER = 2_000_000
+BANDS_PER_DOUBLING = 32
 
 # The leading directions are those that hold this share of the vectors' squared length.
 LEADING_ENERGY = 0.8
@@ -38,7 +40,8 @@ def quantised(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """
     finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    return store(embeddings.filter(F.col("vec_id").isNotNull() & finite).select("vec_id", vector.alias("vector")).distinct())
+    usable = embeddings.filter(F.col("vec_id").isNotNull() & finite)
+    return store(usable.select("vec_id", vector.alias("vector")).distinct())
 
 
 def top_inner_products(
@@ -56,33 +59,68 @@ def top_inner_products(
     vectors; it decides how much is pruned, never what is found.
     """
     queries, vectors = (side.select(F.col("vec_id").cast("bigint"), "vector") for side in (queries, vectors))
-    (n_queries, query_width), (n_vectors, vector_width) = (
-        side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, vectors)
-    )
-    width = max(query_width or 1, vector_width or 1)
+    n_queries, query_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+    bands = vectors.groupBy(_band(_length())).agg(F.count("*"), F.max(F.size("vector"))).collect()
+    n_vectors, width = sum(count for _, count, _ in bands), max([query_width or 1, *(size for *_, size in bands)])
     sample = vectors.sample(min(1.0, rotation_sample / max(n_vectors, 1)), seed=0).limit(rotation_sample).toArrow()
     leading = _leading_directions(_matrix(sample["vector"], width))
 
+    per_core = math.ceil(n_vectors / vectors.sparkSession.sparkContext.defaultParallelism)
+    blocks = _LengthBlocks({band: count for band, count, _ in bands}, max(1, min(per_core, values_per_block // width)))
     query_blocks = max(1, math.ceil(n_queries * width / values_per_block))
-    idle_cores = math.ceil(vectors.sparkSession.sparkContext.defaultParallelism / query_blocks)
-    vector_blocks = max(idle_cores, math.ceil(n_vectors * width / values_per_block))
-    asked = queries.withColumn("row", _one_of(query_blocks)).withColumn("column", _each_of(vector_blocks))
-    offered = vectors.withColumn("row", _each_of(query_blocks)).withColumn("column", _one_of(vector_blocks))
 
     def search(some_queries: pa.Table, some_vectors: pa.Table) -> pa.Table:
         return _search(_Block(some_queries, leading), _Block(some_vectors, leading), k)
 
-    tiles = asked.groupBy("row", "column").cogroup(offered.toDF(*offered.columns).groupBy("row", "column"))
-    found = tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    return top_per_group(found, ["query_id"], k, F.desc("score"), "vec_id").select("query_id", "rank", "vec_id", "score")
+    def best_in(asked: DataFrame, first: int, last: int) -> DataFrame:
+        """Each pair of a block of queries and a block of vectors is one group of work."""
+        asked = asked.withColumn("turn", F.pmod(F.xxhash64("vec_id", "vector"), F.lit(query_blocks)).cast("int"))
+        offered = add_column(vectors, "block", blocks.of_vector()).filter(F.col("block").between(first, last))
+        offered = offered.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
+        tiles = asked.groupBy("turn", "block").cogroup(offered.toDF(*offered.columns).groupBy("turn", "block"))
+        return tiles.applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
 
+    def ranked(found: DataFrame) -> DataFrame:
+        best = top_per_group(found, ["query_id"], k, F.desc("score"), "vec_id")
+        return best.select("query_id", "rank", "vec_id", "score")
 
-def _one_of(blocks: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int")
+    among_longest = store(ranked(best_in(queries.selectExpr("*", "0L AS block"), 0, 0)))
+    to_beat = among_longest.filter(f"rank = {k} AND score > {_INT64.min + 1}")
+    asked = queries.join(to_beat.selectExpr("query_id AS vec_id", "double(score) AS to_beat"), "vec_id", "left")
+    least_length = F.when(F.col("to_beat") > 0, F.try_divide("to_beat", _length() * (1 + ROUNDING_MARGIN)))
+    asked = store(asked.withColumn("last", blocks.last_with(F.coalesce(least_length, F.lit(0)))).filter("last > 0"))
+    last = asked.agg(F.max("last")).first()[0] or 0
+    others = best_in(asked.selectExpr("*", "explode(sequence(1L, last)) AS block"), 1, last)
+    return ranked(others.unionByName(among_longest.drop("rank")))
 
 
-def _each_of(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+def _length() -> Column:
+    return F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+
+
+def _band(length: Column) -> Column:
+    return F.ceil(BANDS_PER_DOUBLING * F.log2(length + 1)).cast("int")
+
+
+class _LengthBlocks:
+    """Blocks of about ``size`` vectors in descending order of length, from the counts in narrow bands of lengths."""
+
+    def __init__(self, counts: dict[int, int], size: int):
+        per_band = [counts.get(band, 0) for band in range(max(counts, default=0) + 2)]
+        self._from_band, self._size = constant(np.cumsum(per_band[::-1])[::-1].tolist(), "array<bigint>"), size
+
+    def of_vector(self) -> Column:
+        """A hash orders the vectors within a band, so even a third of all rows in one band fill blocks evenly."""
+
+        def position(band: Column) -> Column:
+            longer = self._from_band[band + 1]
+            return longer + F.pmod(F.xxhash64("vec_id", "vector"), self._from_band[band] - longer)
+
+        return F.floor(let(_band(_length()), position) / self._size)
+
+    def last_with(self, length: Column) -> Column:
+        """The last block that may hold a vector this long; negative or null if none does."""
+        return F.floor((F.get(self._from_band, _band(length)) - 1) / self._size)
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -106,6 +144,9 @@ class _Block:
         lengths = np.linalg.norm(values, axis=1)
         order = np.lexsort((ids, -lengths))
         self.ids, self.values, self.lengths = ids[order], values[order], lengths[order]
+        self.to_beat = np.full(len(ids), -np.inf)
+        if "to_beat" in rows.column_names:
+            self.to_beat = rows["to_beat"].fill_null(-np.inf).to_numpy()[order]
         head = self.values @ leading
         rest = np.linalg.norm(self.values - head @ leading.T, axis=1)
         self.bounding = np.column_stack([head, rest, math.sqrt(ROUNDING_MARGIN) * self.lengths])
@@ -119,7 +160,7 @@ def _search(queries: _Block, vectors: _Block, k: int) -> pa.Table:
 
 def _best(queries: _Block, active: np.ndarray, vectors: _Block, k: int) -> np.ndarray:
     """Rows of query position, vector id and score for the ``k`` best vectors of each active query."""
-    best, to_beat = np.empty((3, 0), dtype=np.int64), np.full(len(queries.ids), -np.inf)
+    best, to_beat = np.empty((3, 0), dtype=np.int64), queries.to_beat
     start, step = 0, 2 * k
     while start < len(vectors.ids) and len(active):
         bounds = queries.bounding[active] @ vectors.bounding[start : start + step].T

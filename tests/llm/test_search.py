@@ -24,7 +24,8 @@ def test_sample_and_odd_vectors_against_sql(spark, samples, tmp_path):
 
 @pytest.mark.parametrize(("size", "largest"), [(900, 2), (900, 10**8), (60, 10**12), (4, 5), (1, 5)])
 def test_many_blocks_equal_brute_force(spark, size, largest):
-    values = np.random.default_rng(size).integers(-largest, largest, (size, 6))
+    chance = np.random.default_rng(size)
+    values = chance.integers(-largest, largest, (size, 6)) // chance.integers(1, 1 + min(largest, 30), (size, 1))
     products = np.clip(values.astype(object) @ values.T.astype(object), -(2**63), 2**63 - 1)
     expected = [
         (query, rank, other, products[query, other])
@@ -39,7 +40,8 @@ def test_many_blocks_equal_brute_force(spark, size, largest):
 def test_bounds_spare_most_products(monkeypatch):
     chance, scored, score = np.random.default_rng(0), [], search._products
     values = (1000 * chance.normal(size=(20_000, 32)) * 0.6 ** np.arange(32)).astype(np.int64)
-    rows, leading = pa.table({"vec_id": np.arange(len(values)), "vector": values.tolist()}), search._leading_directions(values)
+    rows = pa.table({"vec_id": np.arange(len(values)), "vector": values.tolist()})
+    leading = search._leading_directions(values)
     monkeypatch.setattr(search, "_products", lambda *pairs: scored.append(len(pairs[1])) or score(*pairs))
     search._search(search._Block(rows[:100], leading), search._Block(rows, leading), 10)
     assert sum(scored) < 0.05 * 100 * len(values)
