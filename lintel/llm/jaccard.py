@@ -19,10 +19,11 @@ from lintel.llm import shingles
 from lintel.llm.batches import mapped
 from lintel.llm.corpus import add_fields, beside_texts, store, whole_text
 from lintel.operators.components import connected_components
-from lintel.operators.joins import attach, join_in_lanes
+from lintel.operators.joins import attach
 
 SHINGLES_PER_BUCKET = 2_000_000
 MIN_BUCKETS = 64
+POSTINGS_PER_LANE = 500
 
 # What tells rows apart even where they share an id.
 _ROW_KEY = ["doc_id", "text_hash"]
@@ -156,11 +157,19 @@ class JaccardJoin:
             .agg(F.sum("count").alias("n"), F.max(F.struct("count", "component")).alias("largest"))
             .filter("largest.count < n")
         )
-        posting = F.struct(*_POSTING, "component")
         open_postings = store(attach(postings, contested, ["shingle"], "inner"))
-        everyone = open_postings.select("shingle", "n", posting.alias("a"))
-        outsiders = open_postings.filter("component != largest.component").select("shingle", "n", posting.alias("b"))
-        met = join_in_lanes(everyone, outsiders, ["shingle"], "n", F.col("a.set_id"))
+        tasks, tile = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["shingle", "a_lane", "b_lane"]
+        lanes = {"a": f"ceil(n / {POSTINGS_PER_LANE})", "b": f"ceil((n - largest.count) / {POSTINGS_PER_LANE})"}
+
+        def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+            """Both sides of a crowded shingle are dealt into lanes, and each pair of lanes may go to another task."""
+            dealt = f"pmod(xxhash64(set_id), {lanes[own]}) AS {own}_lane"
+            repeated = f"explode(sequence(0L, {lanes[other]} - 1)) AS {other}_lane"
+            posting = f"struct({', '.join(_POSTING)}, component) AS {own}"
+            return side.selectExpr("shingle", posting, dealt, repeated).repartition(tasks, *tile)
+
+        outsiders = open_postings.filter("component != largest.component")
+        met = in_tiles(open_postings, "a", "b").join(in_tiles(outsiders, "b", "a"), tile)
         return self._candidates(met.filter("a.component != b.component"))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
