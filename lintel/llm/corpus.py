@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.operators.frames import is_small, spread
-from lintel.session import scratch_folder
+from lintel.session import step_folder
 from lintel.sources.inputs import table_path
 
 SCHEMAS = {
@@ -52,10 +53,10 @@ def add_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return add_fields(rows, F.struct(value.alias(name)))
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write a step's rows to the shared scratch folder, release its shuffle files, and read the rows back."""
+def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write rows, by default to the shared scratch folder, release their shuffle files, and read them back."""
     spark = rows.sparkSession
-    folder, cleanup = scratch_folder(spark, "corpus"), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    folder, cleanup = folder or step_folder(spark), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         rows.write.parquet(folder, compression="zstd")
@@ -70,6 +71,12 @@ def beside_texts(facts: DataFrame) -> DataFrame:
     return F.broadcast(stored) if is_small(stored) else stored
 
 
+def in_repeatable_order(rows: DataFrame) -> DataFrame:
+    """Make a task that runs again get its rows in the same order. Files give them so, but a shuffle doesn't."""
+    is_shuffled = re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString())
+    return rows.sortWithinPartitions(*rows.columns) if is_shuffled else rows
+
+
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """The fifth of the documents whose labels no model may learn from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == 0

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from lintel.llm import shingles
 from lintel.llm.batches import mapped
-from lintel.llm.corpus import add_fields, beside_texts, store, whole_text
+from lintel.llm.corpus import add_fields, beside_texts, in_repeatable_order, store, whole_text
 from lintel.operators.components import connected_components
 from lintel.operators.joins import attach
 
 SHINGLES_PER_BUCKET = 2_000_000
-MIN_BUCKETS = 64
+MIN_BUCKETS, MAX_FAN = 64, 8192
 POSTINGS_PER_LANE = 500
 
 # What tells rows apart even where they share an id.
@@ -91,19 +91,21 @@ class JaccardJoin:
     def _sets(self) -> DataFrame:
         """The distinct sets, each with a ``set_id``, the key of its first row and its number of ``copies``."""
         first = F.min(F.struct(*_ROW_KEY, "n_shingles")).alias("first")
-        merged = self._profiles.dropna(subset="fingerprint").groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
+        copies = self._profiles.dropna(subset="fingerprint").groupBy("fingerprint")
+        merged = copies.agg(first, F.count("*").alias("copies"))
         return store(merged.select(F.monotonically_increasing_id().alias("set_id"), "fingerprint", "first.*", "copies"))
 
     def _linkable_sets(self) -> DataFrame:
         """``set_id, shingles`` of the sets that share enough shingles with the rest of the corpus to have a link."""
         total = self._profiles.agg(F.sum("n_shingles")).first()[0] or 0
-        buckets = max(MIN_BUCKETS, math.ceil(total / SHINGLES_PER_BUCKET))
+        counting = shingles.Counting(self._width, max(MIN_BUCKETS, math.ceil(total / SHINGLES_PER_BUCKET)), MAX_FAN)
+        documents = in_repeatable_order(self._rows.select("doc_id", "text").dropna(subset="doc_id"))
+        parcels = documents.mapInArrow(counting.send, shingles.PARCEL_SCHEMA)
+        for hop in range(2, counting.hops + 1):
+            parcels = parcels.groupBy("bucket", "lane").applyInArrow(counting.relay(hop), shingles.PARCEL_SCHEMA)
         shared = (
-            self._rows.select("doc_id", "text")
-            .dropna(subset="doc_id")
-            .mapInArrow(partial(shingles.parcels, width=self._width, buckets=buckets), shingles.PARCEL_SCHEMA)
-            .groupBy("bucket")
-            .applyInArrow(shingles.count_shared, "doc_id bigint, n_shared bigint")
+            parcels.groupBy("bucket", "lane")
+            .applyInArrow(lambda group: counting.receive(group), "doc_id bigint, n_shared bigint")
             .groupBy("doc_id")
             .agg(F.sum("n_shared").alias("n_shared"))
         )
@@ -158,7 +160,8 @@ class JaccardJoin:
             .filter("largest.count < n")
         )
         open_postings = store(attach(postings, contested, ["shingle"], "inner"))
-        tasks, tile = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["shingle", "a_lane", "b_lane"]
+        tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tile = ["shingle", "a_lane", "b_lane"]
         lanes = {"a": f"ceil(n / {POSTINGS_PER_LANE})", "b": f"ceil((n - largest.count) / {POSTINGS_PER_LANE})"}
 
         def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
@@ -189,17 +192,20 @@ class JaccardJoin:
         """
 
         def components(links: DataFrame) -> DataFrame:
-            return store(connected_components(links.withColumn("locality", F.col("left_id"))).toDF("set_id", "component"))
+            labels = connected_components(links.withColumn("locality", F.col("left_id")))
+            return store(labels.toDF("set_id", "component"))
 
         tried = store(self._with_leaders())
         known = components(self._verified(tried))
         labelled = attach(self._postings, known, ["set_id"]).withColumn("component", F.coalesce("component", "set_id"))
         bridges = self._verified(self._across(labelled).join(tried, ["left_id", "right_id"], "left_anti"))
-        return known if bridges.isEmpty() else components(bridges.drop("jaccard").union(known.select("component", "set_id")))
+        if bridges.isEmpty():
+            return known
+        return components(bridges.drop("jaccard").union(known.select("component", "set_id")))
 
     @cached_property
     def _groups(self) -> DataFrame:
-        """For the ``fingerprint`` of each set with copies or links, the key of its component's first row, the ``keeper``."""
+        """For the ``fingerprint`` of each set with copies or links, the ``keeper``: its component's first row key."""
         labelled = self._sets.join(self._linked_sets(), "set_id", "left").filter("copies > 1 OR component IS NOT NULL")
         labelled = labelled.withColumn("component", F.coalesce("component", "set_id"))
         keepers = labelled.groupBy("component").agg(F.min(F.struct(*_ROW_KEY)).alias("keeper"))

@@ -6,7 +6,9 @@ than one in a million that any of their shingles are confused.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ SIGNATURE_WORDS = 4
 SIGNATURE = [f"suffix_{word}" for word in range(SIGNATURE_WORDS)]
 
 PROFILE_TYPE = "struct<n_shingles: bigint, fingerprint: binary>"
-PARCEL_SCHEMA = "bucket bigint, single binary, owners binary, repeated binary, tallies binary"
+PARCEL_SCHEMA = "bucket bigint, lane bigint, single binary, owners binary, repeated binary, tallies binary"
 POSTING_SCHEMA = "shingle bigint, position int, set_id bigint, size int, " + ", ".join(f"{s} bigint" for s in SIGNATURE)
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -28,7 +30,7 @@ _TALLY = np.dtype([("doc_id", np.int64), ("n_shared", np.int64)])
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's distinct shingles in ascending order. Fewer words than ``width`` make one shingle, and none make none."""
+    """Each text's distinct shingles in ascending order. Fewer words than ``width`` make one, and no words none."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     is_word = pc.binary_length(split.flatten()).to_numpy() > 0
     text_of, words = pc.list_parent_indices(split).to_numpy()[is_word], split.flatten().dictionary_encode()
@@ -61,45 +63,87 @@ def shingle_lists(texts: pa.Array, width: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(map(len, sets)), np.concatenate(sets).view(np.int64))
 
 
-def parcels(documents: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Deal the shingles of each block of ``doc_id, text`` into buckets, one packed row per block and bucket.
+class Counts(NamedTuple):
+    """What a task knows about some shingles.
 
-    A shingle that one document of the block holds is ``single`` and travels with its owner. One that several hold
-    is ``repeated`` and travels once, however common it is; the ``tallies`` say how many of those each document has.
-    Within a bucket 32 bits name a shingle: a collision can only make it look shared, which loses no link.
+    One that it has seen once is ``single`` and travels with its owner. One that it has seen more often is
+    ``repeated`` and travels once, however common it is; the ``tallies`` say how many of those each document has.
     """
-    for batch in documents:
-        for rows in slices(batch["text"], BLOCK_BYTES):
-            sets, doc_ids = shingle_sets(batch["text"][rows], width), batch["doc_id"][rows].to_numpy()
-            shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
-            first, repeated = _repeats(shingles)
-            bucket = ((shingles >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-            tallies = np.rec.fromarrays([doc_ids, np.bincount(owner[repeated], minlength=len(sets))], _TALLY)
-            tallies = np.asarray(tallies[tallies["n_shared"] > 0])
-            contents = {
-                "single": (shingles[~repeated].astype(np.uint32), bucket[~repeated]),
-                "owners": (doc_ids[owner[~repeated]], bucket[~repeated]),
-                "repeated": (shingles[repeated & first].astype(np.uint32), bucket[repeated & first]),
-                "tallies": (tallies, np.arange(len(tallies)) * 7919 % buckets),
-            }
-            used = np.union1d(np.unique(bucket), contents["tallies"][1])
-            yield pa.record_batch({"bucket": used, **{name: _deal(*part, used) for name, part in contents.items()}})
 
+    single: np.ndarray
+    owners: np.ndarray
+    repeated: np.ndarray
+    tallies: np.ndarray
+
+    @classmethod
+    def unpacked(cls, parcels: pa.Table, key_type: type) -> Counts:
+        kinds = zip(cls._fields, (key_type, np.int64, key_type, _TALLY), strict=True)
+        return cls(*(np.frombuffer(b"".join(objects(parcels[name])), kind) for name, kind in kinds))
+
+    def merged(self) -> Counts:
+        """Turn the singles that have met their like into repeated shingles and tallies."""
+        shingles = np.concatenate([self.single, self.repeated])
+        first, again = _repeats(shingles)
+        again[len(self.single) :], alone = True, ~again[: len(self.single)]
+        doc_ids, place = np.unique(np.concatenate([self.tallies["doc_id"], self.owners[~alone]]), return_inverse=True)
+        amounts = np.concatenate([self.tallies["n_shared"], np.ones(len(alone) - alone.sum())])
+        tallies = np.asarray(np.rec.fromarrays([doc_ids, np.bincount(place, amounts)], _TALLY))
+        return Counts(self.single[alone], self.owners[alone], shingles[first & again], tallies)
+
+
+class Counting:
+    """Brings equal shingles together in at least ``buckets`` groups, as one packed row per sender and group.
+
+    A sender addresses at most ``max_fan`` groups, so that rows stay well filled and no group hears from too many
+    senders. More buckets than that are reached in several ``hops``, each of which fixes one more digit of a
+    shingle's bucket and merges counts on the way. After the last hop 32 bits name a shingle: a collision can only
+    make it look shared, which loses no link.
+    """
 
-def count_shared(bucket: pa.Table) -> pa.Table:
-    """``doc_id, n_shared``: how many of a document's shingles the parcels of this bucket show to be shared."""
-    kinds = {"single": np.uint32, "owners": np.int64, "repeated": np.uint32, "tallies": _TALLY}
-    single, owners, repeated, tallies = (np.frombuffer(b"".join(objects(bucket[n])), kind) for n, kind in kinds.items())
-    sharers = owners[_repeats(np.concatenate([single, repeated]))[1][: len(single)]]
-    counts = {
-        "doc_id": np.concatenate([sharers, tallies["doc_id"]]),
-        "n": np.concatenate([np.ones_like(sharers), tallies["n_shared"]]),
-    }
-    return pa.table(counts).group_by("doc_id", use_threads=False).aggregate([("n", "sum")]).rename_columns(_TALLY.names)
+    def __init__(self, width: int, buckets: int, max_fan: int):
+        self.width, self.hops = width, max(1, math.ceil(math.log(buckets, max_fan)))
+        self.fan = math.ceil(buckets ** (1 / self.hops))
+
+    def send(self, documents: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in documents:
+            for rows in slices(batch["text"], BLOCK_BYTES):
+                sets, doc_ids = shingle_sets(batch["text"][rows], self.width), batch["doc_id"][rows].to_numpy()
+                owners = doc_ids.repeat(list(map(len, sets)))
+                counts = Counts(np.concatenate(sets), owners, np.empty(0, np.uint64), np.empty(0, _TALLY))
+                yield self._dealt(counts.merged(), 1, lane=xxh3_64_intdigest(doc_ids))
+
+    def relay(self, hop: int) -> Callable[[pa.Table], pa.Table]:
+        def pass_on(parcels: pa.Table) -> pa.Table:
+            return pa.table(self._dealt(Counts.unpacked(parcels, np.uint64).merged(), hop, parcels["lane"][0].as_py()))
+
+        return pass_on
+
+    def receive(self, parcels: pa.Table) -> pa.Table:
+        """``doc_id, n_shared``: how many of a document's shingles this group's parcels show to be shared."""
+        tallies = Counts.unpacked(parcels, np.uint32).merged().tallies
+        return pa.table({name: tallies[name] for name in _TALLY.names})
+
+    def _dealt(self, counts: Counts, hop: int, lane: int) -> pa.RecordBatch:
+        buckets, key_type = self.fan**hop, np.uint32 if hop == self.hops else np.uint64
+        of_single, of_repeated, of_tallies = (
+            ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+            for hashes in (counts.single, counts.repeated, counts.tallies["doc_id"].astype(np.uint64) * _ODD_MULTIPLIER)
+        )
+        used = np.unique(np.concatenate([of_single, of_repeated, of_tallies]))
+        return pa.record_batch(
+            {
+                "bucket": used.astype(np.int64),
+                "lane": np.full(len(used), lane % self.fan ** (self.hops - hop)),
+                "single": _deal(counts.single.astype(key_type), of_single, used),
+                "owners": _deal(counts.owners, of_single, used),
+                "repeated": _deal(counts.repeated.astype(key_type), of_repeated, used),
+                "tallies": _deal(counts.tallies, of_tallies, used),
+            }
+        )
 
 
 def prefix_postings(sets: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """One row for each shared shingle in a set's prefix, from ``set_id, size`` and its ``shared`` shingles, rarest first.
+    """A row for each shared shingle of each prefix, from ``set_id, size`` and the ``shared`` shingles, rarest first.
 
     The unshared shingles count as coming first. The signature sorts the shingles after this one into classes, and
     has a bit for each class that says whether it got an odd number.

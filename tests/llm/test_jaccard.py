@@ -3,6 +3,7 @@ from itertools import combinations
 
 import pytest
 
+from lintel.llm import jaccard
 from lintel.llm.jaccard import JaccardJoin
 from lintel.llm.jobs import near_duplicate_documents
 from lintel.llm.sql import SHINGLE_COMPONENTS
@@ -31,8 +32,9 @@ def edited_families(chance):
     return chance.sample(texts, len(texts))
 
 
-@pytest.mark.parametrize(("width", "percent"), [(5, 80), (2, 55)])
-def test_components_and_pairs_equal_brute_force(spark, as_if_large, width, percent):
+@pytest.mark.parametrize(("width", "percent", "fan"), [(5, 80, 64), (2, 55, 5)])
+def test_components_and_pairs_equal_brute_force(spark, as_if_large, monkeypatch, width, percent, fan):
+    monkeypatch.setattr(jaccard, "MAX_FAN", fan)
     texts = edited_families(random.Random(width)) + 2 * ODD_TEXTS
     texts += ["a b c d e f g h", "A  B c d e f g h i", "É b", "é b", "é\tB", "b é"]
     sets = [shingles(text, width) for text in texts]
@@ -60,7 +62,8 @@ def test_one_row_of_each_group_stays(spark):
     one, two, three = (prose(seed, 100) for seed in range(3))
     kept = [(1, one), (2, two), (3, None), (4, None), (None, one), (7, three)]
     dropped = [(1, one), (2, one + " more"), (5, two.upper()), (7, three)]
-    rows, expected = (with_clashing_columns(local_frame(spark, x, "doc_id int, text string")) for x in (kept + dropped, kept))
+    schema = "doc_id int, text string"
+    rows, expected = (with_clashing_columns(local_frame(spark, some, schema)) for some in (kept + dropped, kept))
     result = JaccardJoin(rows).one_per_component()
     assert result.dtypes == rows.dtypes
     assert_rows(result, expected)
@@ -70,6 +73,11 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     words, size, verified = prose(0, 150).split(), 1500, []
     texts = [" ".join([*words[: n % 150], f"edit{n}", *words[n % 150 + 1 :]]) for n in range(size)]
     verify = JaccardJoin._verified
-    monkeypatch.setattr(JaccardJoin, "_verified", lambda join, pairs: verified.append(pairs.count()) or verify(join, pairs))
+
+    def counting(join, pairs):
+        verified.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counting)
     assert_rows(JaccardJoin(documents(spark, texts)).components().select("component_id").distinct(), [(0,)])
     assert sum(verified) < 20 * size
