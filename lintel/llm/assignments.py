@@ -89,10 +89,10 @@ def _literal(text: str, term: Term) -> Constant | None:
 def _split_interpolations(term: re.Match) -> Iterator[Term]:
     origin, end = term.span(term.lastindex)
     start = origin
-    for reference in _INTERPOLATION.finditer(term[term.lastindex]):
-        if start < origin + reference.start():
-            yield Term(start, origin + reference.start(), literal=True)
-        start = origin + reference.end()
-        yield Term(origin + reference.start(), start, literal=False, name=reference[reference.lastindex])
+    for mention in _INTERPOLATION.finditer(term[term.lastindex]):
+        if start < origin + mention.start():
+            yield Term(start, origin + mention.start(), literal=True)
+        start = origin + mention.end()
+        yield Term(origin + mention.start(), start, literal=False, name=mention[mention.lastindex])
     if start < end:
         yield Term(start, end, literal=True, name=term["bare"])

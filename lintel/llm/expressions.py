@@ -30,7 +30,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def located_matches(text: Column, pattern: str, context: int) -> Column:
-    """Each non-empty match as ``start, end, value``, with up to ``context`` unmatched characters ``before`` and ``after``."""
+    """Each match as ``start, end, value``, with up to ``context`` unmatched characters ``before`` and ``after``."""
 
     def locate(found: Column, gaps: Column) -> Column:
         def described(value: Column, i: Column, end: Column) -> Column:
@@ -46,13 +46,14 @@ def located_matches(text: Column, pattern: str, context: int) -> Column:
         return F.transform(ends, lambda end, i: described(found[i], i, end))
 
     def if_any(found: Column) -> Column:
-        return F.when(F.size(found) > 0, let(F.split(text, pattern), lambda gaps: locate(found, gaps))).otherwise(F.array())
+        located = let(F.split(text, pattern), lambda gaps: locate(found, gaps))
+        return F.when(F.size(found) > 0, located).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
 
 
 def lookup(table: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
-    """A function from a key to its value in a small table, or null. Spark scans a map, so the table is cut into many."""
+    """A function from a key to its value in a small table, or null. Spark scans a map, so there are many tiny ones."""
     buckets = [{} for _ in range(len(table) // KEYS_PER_BUCKET + 1)]
     for key, value in table.items():
         buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value

@@ -80,7 +80,8 @@ def warc_round_trip(spark: SparkSession, data_dir: str, folder: str | None = Non
     )
     responses = records.filter("record_type = 'response'")
     payloads = responses.selectExpr("response", "payload_bytes", "payload_digest", "page_id AS refers_to").distinct()
-    revisits = attach(records.filter("record_type = 'revisit'").drop("payload_bytes", "payload_digest"), payloads, ["response"])
+    revisits = records.filter("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
+    revisits = attach(revisits, payloads, ["response"])
     return responses.unionByName(revisits, allowMissingColumns=True).drop("response")
 
 
@@ -106,7 +107,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus(spark, data_dir)
     rules = quality.fit_quality_rules(documents, read_corpus(spark, data_dir, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return add_fields(documents, quality.assess("text", rules)).select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+    assessed = add_fields(documents, quality.assess("text", rules))
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
 
 
 def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +126,8 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listing(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(places, ",")
 
     return found.select(
         "doc_id",

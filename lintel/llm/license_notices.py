@@ -84,7 +84,7 @@ PASSAGES = {
         "No part of this publication may be reproduced without the prior written permission of the publisher.",
     ),
     UNKNOWN: (
-        "A driver's license is required to rent a car, and it has to be valid for the whole of the trip.",
+        "A driving license is required to rent a car, and it has to be valid for the whole of the trip.",
         "The bar is licensed to sell wine under the terms of a permit from the general public office.",
         "They were released without permission under the cover of night.",
         "This is a work on the history of copyright and of the rights of authors.",

@@ -54,8 +54,10 @@ class LicenseModel:
 
             return F.array_compact(F.transform(F.split(lower, PARAGRAPH_BREAK), of_paragraph))
 
-        lower = F.lower(whole_text(text))
-        return let(lower, lambda lower: F.when(contains_any(lower, LICENSING_TERMS), of_text(lower)).otherwise(F.array()))
+        def if_any(lower: Column) -> Column:
+            return F.when(contains_any(lower, LICENSING_TERMS), of_text(lower)).otherwise(F.array())
+
+        return let(F.lower(whole_text(text)), if_any)
 
     def scan(self, documents: DataFrame) -> DataFrame:
         """Add ``license, families, notices`` to every row, in place of any columns of these names.
@@ -84,7 +86,7 @@ class LicenseModel:
         def likeliest(logits: Column) -> Column:
             position = (F.array_position(logits, F.array_max(logits)) - 1).cast("int")
             templates = constant(self.templates, "array<array<array<string>>>")[position]
-            shares = F.transform(templates, lambda template: F.size(F.array_intersect(grams, template)) / F.size(template))
+            shares = F.transform(templates, lambda pairs: F.size(F.array_intersect(grams, pairs)) / F.size(pairs))
             return F.struct(
                 F.lit(self.families)[position].alias("family"),
                 (1 / total(F.transform(logits, lambda logit: F.exp(logit - F.array_max(logits))))).alias("probability"),
@@ -141,18 +143,23 @@ def _ngrams(words: Column) -> Column:
 
 def _variants(spark: SparkSession, texts: list[tuple[str, str, str]]) -> DataFrame:
     rows = spark.range(1).select(F.explode(constant(texts, "array<array<string>>")).alias("given"))
-    rows = rows.select("given", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS + CALIBRATION_VARIANTS - 1))).alias("variant"))
+    rows = rows.withColumn("variant", F.explode(F.lit(list(range(VARIANTS + CALIBRATION_VARIANTS)))))
     (family, text, template), variant = (F.col("given")[n] for n in range(3)), F.col("variant")
     kept = F.filter(_words(text), lambda _, i: (variant < 2) | (F.xxhash64(text, variant, i) % ONE_WORD_IN != 0))
     before = _words(F.when((variant % 3 == 1) & (family != UNKNOWN), _COPYRIGHT_LINE).otherwise(""))
     after = _words(F.when(variant % 2 == 1, _COMMON_WORDS).otherwise(""))
     grams = _ngrams(F.concat(before, kept, after))
-    return rows.select(family.alias("family"), variant, grams.alias("grams"), _ngrams(_words(template)).alias("template"))
+    return rows.select(family, variant, grams, _ngrams(_words(template))).toDF("family", "variant", "grams", "template")
 
 
 def _calibrate(logits: np.ndarray, targets: np.ndarray) -> tuple[float, float]:
     """The factor on logits with the best likelihood, and the cut under which predictions are more wrong than right."""
-    factor = max(np.geomspace(0.25, 4, 33), key=lambda factor: np.log(softmax(factor * logits)[targets > 0] + 1e-12).sum())
+
+    def likelihood(factor: float) -> float:
+        return np.log(softmax(factor * logits)[targets > 0] + 1e-12).sum()
+
+    factor = max(np.geomspace(0.25, 4, 33), key=likelihood)
     chances = softmax(factor * logits)
     gains = np.where(chances.argmax(axis=1) == targets.argmax(axis=1), 1, -1)
-    return float(factor), float(max(np.arange(0.5, 0.95, 0.05), key=lambda cut: gains[chances.max(axis=1) >= cut].sum()))
+    least = max(np.arange(0.5, 0.95, 0.05), key=lambda cut: gains[chances.max(axis=1) >= cut].sum())
+    return float(factor), float(least)

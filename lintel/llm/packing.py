@@ -23,7 +23,7 @@ from lintel.operators.frames import local_frame
 SEQUENCE_TOKENS = 2048
 PIECES_PER_LANE = 100_000
 MAX_LANES = 200_000
-_SLOT_SCHEMA = "length bigint, first_rank bigint, n_pieces bigint, per_sequence bigint, first_sequence bigint, at bigint"
+_SLOT_SCHEMA = "length long, first_rank long, n_pieces long, per_sequence long, first_sequence long, at long"
 
 
 class Pattern(NamedTuple):
@@ -133,6 +133,7 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
         .join(F.broadcast(local_frame(spark, lanes, "length bigint, lanes bigint")), "length")
         .select("piece", "length", "lot", F.pmod("lot", "lanes").alias("lane"))
     )
+    # There are at most MAX_LANES lanes and one more per length, so their starts can be broadcast.
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lane_starts = dealt.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
     rank = F.col("before") + F.row_number().over(Window.partitionBy("length", "lane").orderBy("lot")) - 1

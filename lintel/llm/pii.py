@@ -26,6 +26,7 @@ CONTEXT_CHARACTERS, CUE_WORDS = 40, 3
 PRIOR_SHARE, PRIOR_ACCURACY, PRIOR_VOTES = 0.35, 0.8, 20
 ACCURACY_RANGE = (0.55, 0.98)
 
+_COUNTER_CUES = COUNTER_CUES.split()
 # One digit over and over, or digits that count upwards.
 _DUMMY_DIGITS = r"\A\D*+(?:(\d)(?:\D*+\1){5,}+|1\D*+2\D*+3\D*+4\D*+5\D*+6\D*+7\D*+8\D*+9\D*+0)\z"
 
@@ -39,6 +40,11 @@ def _among(span: Column, part: str, field: str) -> Column:
     return F.arrays_overlap(span[part], _listed(span, field))
 
 
+def _is_embedded(span: Column) -> Column:
+    """Whether the span is only a piece of a longer word, number or path."""
+    return span["before"].rlike(r"(?:[\w/#]|\d )\z") | span["after"].rlike(r"\A[\w/]")
+
+
 # Each labeler says true for personal data, false for something else, or null to abstain.
 LABELERS = {
     "regex_format": lambda span: span["valid"],
@@ -46,8 +52,8 @@ LABELERS = {
     "gazetteer_typical": lambda span: F.when(F.size(_listed(span, "typical")) > 0, _among(span, "words", "typical")),
     "gazetteer_impersonal": lambda span: F.when(_among(span, "words", "impersonal"), False),
     "context_cue": lambda span: F.when(_among(span, "words_before", "cues"), True),
-    "context_counter_cue": lambda span: F.when(F.arrays_overlap(span["words_before"], F.lit(COUNTER_CUES.split())), False),
-    "context_embedded": lambda span: F.when(span["before"].rlike(r"(?:[\w/#]|\d )\z") | span["after"].rlike(r"\A[\w/]"), False),
+    "context_counter_cue": lambda span: F.when(F.arrays_overlap(span["words_before"], F.lit(_COUNTER_CUES)), False),
+    "context_embedded": lambda span: F.when(_is_embedded(span), False),
 }
 
 
@@ -72,12 +78,13 @@ class PiiModel:
 
             def verdict(probability: Column) -> Column:
                 place = (span[name].alias(name) for name in ("kind", "start", "end"))
-                return F.when(span["base"] | (added & (probability >= 0.5)), F.struct(*place, probability.alias("probability")))
+                stays = span["base"] | (added & (probability >= 0.5))
+                return F.when(stays, F.struct(*place, probability.alias("probability")))
 
             return let(1 / (1 + F.exp(-log_odds)), verdict)
 
         def chosen(spans: Column) -> Column:
-            base_ends = running(F.transform(spans, lambda span: F.when(span["base"], span["end"]).otherwise(0)), F.greatest)
+            base_ends = running(F.transform(spans, lambda span: span["base"].cast("int") * span["end"]), F.greatest)
             return F.array_compact(F.zip_with(spans, base_ends, judged))
 
         return let(proposed, chosen)
@@ -128,10 +135,10 @@ def fit_pii(proposed: DataFrame, spans_per_kind: int = 1000) -> PiiModel:
     return PiiModel(dict(zip(LABELERS, accuracies.tolist(), strict=True)), weights, float(bias))
 
 
-def estimate_accuracies(votes: np.ndarray, counts: list[int], rounds: int = 100) -> np.ndarray:
+def estimate_accuracies(votes: np.ndarray, counts: list[int], iterations: int = 100) -> np.ndarray:
     """Expectation-maximisation over combinations of votes (1, -1, or 0 to abstain) and how often each occurs."""
     weights, accuracies = np.array(counts, dtype=float), np.full(votes.shape[1], PRIOR_ACCURACY)
-    for _ in range(rounds):
+    for _ in range(iterations):
         chance = _posterior(votes, accuracies)[:, None]
         right = weights @ ((votes > 0) * chance + (votes < 0) * (1 - chance)) + PRIOR_ACCURACY * PRIOR_VOTES
         accuracies = np.clip(right / (weights @ (votes != 0) + PRIOR_VOTES), *ACCURACY_RANGE)

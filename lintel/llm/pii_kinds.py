@@ -80,7 +80,8 @@ def _passes_luhn(value: Column) -> Column:
     def check(digits: Column) -> Column:
         def add_digit(so_far: Column, place: Column) -> Column:
             digit = F.substring(digits, -place, F.lit(1))
-            return so_far + F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
+            doubled = F.translate(digit, "0123456789", "0246813579")
+            return so_far + F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
 
         checksum = F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add_digit)
         return F.when(F.length(digits).between(12, 19), checksum % 10 == 0).otherwise(False)

@@ -51,7 +51,8 @@ def statistics(text: Column | str) -> Column:
         return F.struct(*(value.cast("bigint").alias(name) for name, value in values.items()))
 
     def of_text(text: Column) -> Column:
-        words, lines = F.regexp_extract_all(text, F.lit(WORD), 0), F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
+        words = F.regexp_extract_all(text, F.lit(WORD), 0)
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
         return let(words, lambda words: let(lines, lambda lines: counts(text, words, lines)))
 
     def judged(counted: Column) -> Column:
@@ -74,7 +75,7 @@ def fit_quality_rules(documents: DataFrame, labels: DataFrame, max_documents: in
 
 
 def assess(text: Column | str, rules: DecisionList) -> Column:
-    """The statistics with ``kept``, and ``rejected_by``: the first learnt rule that rejects a text, if it comes to them."""
+    """The statistics with ``kept`` and ``rejected_by``, the learnt rule that rejects a text which passed the base."""
 
     def verdict(counted: Column) -> Column:
         rule = F.when(~counted["base_failed"], rules.first_match(_features(counted)))
@@ -89,7 +90,8 @@ def drop_low_quality(documents: DataFrame, rules: DecisionList) -> DataFrame:
 
 
 def _features(counted: Column) -> Column:
-    return F.struct(*(F.try_divide(counted[part], counted[whole]).alias(name) for name, (part, whole) in FEATURES.items()))
+    ratios = (F.try_divide(counted[part], counted[whole]).alias(name) for name, (part, whole) in FEATURES.items())
+    return F.struct(*ratios)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -115,6 +117,6 @@ def _with_equals(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose key another item has too. Sorting the items has to bring equal keys together."""
 
     def beside_equal(ordered: Column) -> Column:
-        return F.filter(ordered, lambda x, i: (key(x) == key(F.get(ordered, i - 1))) | (key(x) == key(F.get(ordered, i + 1))))
+        return F.filter(ordered, lambda item, i: key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
 
     return let(F.sort_array(items), beside_equal)

@@ -21,7 +21,7 @@ SPAN_TYPE = "array<struct<start: int, kind: string, end: int, value_start: int,
 REDACTED = "[REDACTED]"
 MIN_VALUE_LENGTH, MIN_SCORE = 6, 0.5
 
-_ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+_ASSIGN = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 _BY_FORM = {"access": re.compile(r"AKIA[A-Z0-9]{16,}"), "hex": re.compile(r"[0-9a-f]{24,}")}
 _MAY_ASSIGN = re.compile(r"[=:<(#]|ENV|ARG")
 
@@ -38,7 +38,8 @@ DESCRIPTIVE_WORDS = frozenset(
     "path pattern policy prefix prompt provider regex size timeout ttl type uri url user var version".split()
 )
 _PLACEHOLDER = re.compile(
-    r"(?i)change.?me|example|placeholder|undefined|required|your[_ -].*|(.)\1{5,}+|<.*>|\[.*\]|\{\{.*\}\}|process\.env\..*"
+    r"(?i)change.?me|example|placeholder|undefined|required|your[_ -].*|process\.env\..*"
+    r"|(.)\1{5,}+|<.*>|\[.*\]|\{\{.*\}\}"
 )
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _VARIABLE = re.compile(r"[A-Za-z_.]+")
@@ -69,7 +70,11 @@ def redact_secrets(documents: DataFrame) -> DataFrame:
 
     Every row stays, with all its columns. A text without secrets, null included, is left exactly as it is.
     """
-    redacted = mapped(whole_text("text"), "string", lambda: lambda texts: pa.array(map(_redact, objects(texts)), pa.string()))
+
+    def redact_all(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_redact, objects(texts)), pa.string())
+
+    redacted = mapped(whole_text("text"), "string", lambda: redact_all)
     rows = add_column(documents.select(F.struct("*").alias("row"), "text"), "new", redacted)
     changes = {"text": F.col("new"), "n_chars": F.length("new")}
     row = F.col("row")
@@ -112,7 +117,9 @@ def _sensitive_literals(text: str) -> Iterator[Span]:
             reported.add(constant)
             waiting += constant.parts
             term = constant.literal
-            if term and not _VARIABLE.fullmatch(term.name or "") and not _PLACEHOLDER.fullmatch(text, term.start, term.end):
+            if not term or _VARIABLE.fullmatch(term.name or ""):
+                continue
+            if not _PLACEHOLDER.fullmatch(text, term.start, term.end):
                 yield Span(term.start, "literal", term.end, term.start, name, score)
 
 

@@ -31,7 +31,9 @@ PAGE_ID_HEADER = "Lintel-Page-ID"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 # The name that the WARC standard gives to a revisit with an unchanged payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD_SCHEMA = "path string, offset bigint, headers map<string,string>, http_headers string, payload binary, error string"
+RECORD_SCHEMA = (
+    "path string, offset bigint, headers map<string,string>, http_headers string, payload binary, error string"
+)
 
 
 def read_warc(
@@ -49,7 +51,8 @@ def read_warc(
     """
     listed, schema = files.all_files(spark, path), StructType.fromDDL(RECORD_SCHEMA)
     is_large = F.col("length") >= stream_from_bytes
-    archives = listed.filter(~is_large).select("path", "content").union(listed.filter(is_large).select("path", F.lit(None)))
+    streamed = listed.filter(is_large).select("path", F.lit(None))
+    archives = listed.filter(~is_large).select("path", "content").union(streamed)
     return archives.mapInArrow(partial(_records, schema=to_arrow_schema(schema), limit=max_record_bytes), schema)
 
 
@@ -134,7 +137,8 @@ def _page_record(
         PAGE_ID_HEADER: page_id,
     }
     if original is not None:
-        headers |= {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": _record_id(original, digest)}
+        response = _record_id(original, digest)
+        headers |= {"WARC-Type": "revisit", "WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": response}
     return warc_format.format_record(headers, HTTP_HEAD % length + payload)
 
 

@@ -43,7 +43,8 @@ def test_ids_are_those_of_the_tokenizer(spark, name):
 
 
 def test_every_id_lies_in_one_piece_and_little_is_padding(spark, samples, tmp_path):
-    texts = ODD_TEXTS + [" a" * 2047, " a" * 2048] + [row["text"] for row in table_rows(samples / "sf0.01", "documents")]
+    texts = [*ODD_TEXTS, " a" * 2047, " a" * 2048]
+    texts += [row["text"] for row in table_rows(samples / "sf0.01", "documents")]
     pieces = packed_documents(spark, write_documents(spark, tmp_path, texts)).collect()
     ids, done = [np.array([*own, 1], "<u4") for own in encode(TOKENIZER_FILE, texts)], defaultdict(int)
     for piece in sorted(pieces):

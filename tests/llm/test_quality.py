@@ -28,7 +28,8 @@ def counted(text):
 
 def test_statistics_equal_brute_force_and_without_labels_only_they_decide(spark, samples, tmp_path):
     chance = random.Random(1)
-    texts = ["".join(chance.choices(["a ", "b ", "A\t", "#😀", "\n", "\r"], k=chance.randrange(200))) for _ in range(400)]
+    bits = ["a ", "b ", "A\t", "#😀", "\n", "\r"]
+    texts = ["".join(chance.choices(bits, k=chance.randrange(200))) for _ in range(400)]
     texts += ODD_TEXTS + [row["text"] for row in table_rows(samples / "sf0.001", "documents")]
     support.write_table(spark, tmp_path, "labels", [])
     expected = [(n, *counted(text or ""), not counted(text or "")[-1], None) for n, text in enumerate(texts)]

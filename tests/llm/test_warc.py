@@ -35,7 +35,8 @@ def test_round_trip_against_sql(spark, samples, tmp_path, as_if_large):
 
 def test_files_have_a_dictionary_and_are_plain_zstandard(spark, tmp_path):
     folder, texts = tmp_path / "an archive", [prose(n, 200) for n in range(400)]
-    pages = local_frame(spark, [(n, "http://a.example", x) for n, x in enumerate(texts)], "page_id int, url string, html string")
+    rows = [(n, "http://a.example", text) for n, text in enumerate(texts)]
+    pages = local_frame(spark, rows, "page_id int, url string, html string")
     write_warc(with_clashing_columns(pages).coalesce(1), str(folder), archive_bytes=250_000)
     archives, records = [path.read_bytes() for path in folder.glob("*.warc.zst")], 0
     for data in archives:
@@ -46,7 +47,8 @@ def test_files_have_a_dictionary_and_are_plain_zstandard(spark, tmp_path):
         records += reader.read().count(b"WARC/1.1\r\n")
     assert len(archives) == 3 and records == 400
     for limit in (0, 2**30):
-        assert_rows(read_warc(spark, str(folder), stream_from_bytes=limit).select("payload"), [(x.encode(),) for x in texts])
+        payloads = read_warc(spark, str(folder), stream_from_bytes=limit).select("payload")
+        assert_rows(payloads, [(text.encode(),) for text in texts])
 
 
 @pytest.mark.parametrize(
