@@ -15,6 +15,7 @@ from lintel.llm.packing import pack
 from lintel.llm.quality import drop_low_quality, fit_quality_rules
 from lintel.llm.secret_scan import redact_secrets
 from lintel.llm.toxicity import fit_toxicity
+from lintel.session import scratch_folder, temporary_steps
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +53,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's result is written to the shared scratch folder."""
+    """Apply the stages to the folder's documents. Their results, and nothing else, stay in the scratch folder."""
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with temporary_steps(spark):
+            docs = store(stage(spark, docs, sf_dir), scratch_folder(spark, name))
     return docs
