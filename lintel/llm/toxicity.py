@@ -33,6 +33,9 @@ DICTIONARY_WINDOWS = 8_000
 STEM_LETTERS = range(3, 10)
 MIN_TOXIC_SHARE, MIN_SURPRISE = 0.7, 10.0
 
+# How much of a toxic text is toxic, and how likely that is. The small parts let one passage of a long text count.
+TOXIC_EXTENTS = {1: 0.9, 1 / 8: 0.05, 1 / 64: 0.05}
+
 # Zstandard stores very short inputs as they are. A run of a byte that UTF-8 never uses makes it compress them.
 FILLER = b"\xfe" * 24
 # Steps of a cell: bytes with the toxic dictionary, bytes that it saves, and its lead over the ordinary one from -3.
@@ -75,6 +78,15 @@ class Windows:
         """For each word, how many of the chosen texts hold it."""
         return np.bincount(self.word[chosen_texts[self.text]], minlength=len(self.words))
 
+    def originals(self, bands: int = 6, rows: int = 10) -> np.ndarray:
+        """Which texts have words, and don't share a band of minimum hashes with an earlier one as near copies do."""
+        starts, draw = np.flatnonzero(np.diff(self.text, prepend=-1)), np.random.default_rng(0)
+        leads = np.zeros(self.n_texts, dtype=int)
+        for _ in range(bands):
+            minima = [np.minimum.reduceat(draw.random(len(self.words))[self.word], starts) for _ in range(rows)]
+            leads[self.text[starts[np.unique(sum(minima), return_index=True)[1]]]] += 1
+        return leads == bands
+
     def per_cell(self, cell_of_word: np.ndarray) -> np.ndarray:
         """For each text and cell, the number of windows."""
         counts = np.bincount(self.text.astype(int) * CELLS + cell_of_word[self.word], minlength=self.n_texts * CELLS)
@@ -126,9 +138,12 @@ class Evidence:
     def weigh(self, counts: np.ndarray) -> np.ndarray:
         """Each text's log likelihood ratio, damped so that long texts don't rule the calibration."""
         sizes, telling = np.maximum(counts.sum(axis=1), 1), self.cell_ratios > 0
-        expected = self.toxic_windows + self.toxic_share * sizes
-        found = counts[:, telling] * np.log1p(np.outer(expected / sizes, self.cell_ratios[telling]))
-        return np.arcsinh((found.sum(axis=1) - expected) / 4)
+        ratios = []
+        for extent, chance in TOXIC_EXTENTS.items():
+            expected = self.toxic_windows + self.toxic_share * sizes * extent
+            found = counts[:, telling] * np.log1p(np.outer(expected / sizes, self.cell_ratios[telling]))
+            ratios.append(found.sum(axis=1) - expected + np.log(chance))
+        return np.arcsinh(np.logaddexp.reduce(ratios) / 4)
 
 
 @dataclass(frozen=True)
@@ -186,18 +201,22 @@ def _fit_sample(sample: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sample:
         labels += batch["label"].to_pylist()
         parts += (Windows.of(batch["text"][rows]) for rows in slices(batch["text"]))
-    toxic, windows = np.array(labels, dtype=bool), Windows.joined(parts)
+    windows = Windows.joined(parts)
+    # The ordinary words of a much-copied toxic text would otherwise look toxic themselves.
+    original, labels = windows.originals(), np.array(labels, dtype=bool)
+    toxic, ordinary = original & labels, original & ~labels
     stems, folds = _stems(windows.words), np.arange(len(toxic)) % CALIBRATION_FOLDS
-    final = _train(windows, stems, toxic, ~toxic)
+    final = _train(windows, stems, toxic, ordinary)
     if not final.toxic:
         return
 
     counts = np.zeros((len(toxic), CELLS), dtype=np.int32)
     for unseen in (folds == fold for fold in range(CALIBRATION_FOLDS)):
         cells, needed = np.zeros(len(windows.words), dtype=int), windows.uses(unseen) > 0
-        dictionaries = _train(windows, stems, toxic & ~unseen, ~toxic & ~unseen)
+        dictionaries = _train(windows, stems, toxic & ~unseen, ordinary & ~unseen)
         cells[needed] = dictionaries.cells()(objects(windows.words.filter(needed)))
         counts[unseen] = windows.per_cell(cells)[unseen]
+    counts, toxic = counts[original], toxic[original]
     evidence = Evidence.fit(counts, toxic)
     line = fit_sigmoid(evidence.weigh(counts), toxic)
     numbers = [*line, evidence.toxic_windows, evidence.toxic_share, *evidence.cell_ratios]

@@ -48,6 +48,20 @@ def test_odd_texts_score_low_and_whole_texts_are_read(spark, model):
     assert scores(model, documents(spark, [late]))[0] > 0.5
 
 
+def test_one_toxic_passage_in_a_long_text_counts(spark, model):
+    long = prose(1003, 2000)
+    clean, toxic = scores(model, documents(spark, [long, " ".join([long, *INSULTS])]))
+    assert clean < 0.5 < toxic
+
+
+def test_near_copies_of_a_toxic_text_dont_taint_its_ordinary_words(spark, corpus):
+    texts, labels = corpus
+    copies = [(n, f"{prose(1004, 200)} blorgwit fumpkoz {n}", 1) for n in range(1000, 1030)]
+    copies = local_frame(spark, copies, "doc_id bigint, text string, toxic int")
+    model = fit_toxicity(texts.union(copies.drop("toxic")), labels.union(copies.drop("text")))
+    assert scores(model, documents(spark, [prose(1004, 200)]))[0] < 0.5
+
+
 def test_filter_keeps_columns_and_repeats(spark, model):
     rows = with_clashing_columns(documents(spark, [prose(1001, 60), prose(1002, 60) + " whackjaw gadzybk", None]))
     kept = model.drop_toxic(rows.union(rows))
