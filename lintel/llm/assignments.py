@@ -30,7 +30,7 @@ _TERM = re.compile(
     [ \t]*+(?:\(\s*+)?
     (?: [rRbBuUfF]{0,2}
         (?: \"\"\"(.*?)\"\"\" | '''(.*?)''' | "((?:[^"\\\n]|\\.)*+)" | '((?:[^'\\\n]|\\.)*+)' | `([^`\n]*+)` )
-      | (?P<bare>(?:\$\{\w+\}|[^\s"'`,;&<>()\[\]{}])++)(?![(\[])
+      | (?P<bare>(?:\$\{\w+\}|[^\s"'`,;&<>()\[\]{}])++)
     )
     """,
     re.VERBOSE | re.DOTALL,
@@ -60,10 +60,14 @@ class Constant:
 
 def assignments(text: str) -> Iterator[tuple[str, list[Term]]]:
     """Each target with the terms of its value. Quoted values are searched in turn, as they may hold settings."""
-    position = 0
+    position = callee_end = 0
     while target := _TARGET.search(text, position):
         terms, position, cursor = [], target.end(), target
-        while cursor and (term := _TERM.match(text, cursor.end())):
+        while cursor and cursor.end() >= callee_end and (term := _TERM.match(text, cursor.end())):
+            # A call or subscript has no constant value, and neither has any target within the word before it.
+            if term["bare"] and text.startswith(("(", "["), term.end()):
+                callee_end = term.end()
+                break
             terms += _split_interpolations(term)
             position = term.end() if term["bare"] else term.start(term.lastindex)
             cursor = _JOINER.match(text, term.end())

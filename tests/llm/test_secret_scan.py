@@ -72,6 +72,12 @@ def test_hostile_texts_take_linear_time(piece):
     assert len(scan('a = "q7!Lm0pZ"\n' + piece * 30_000)) <= 1
 
 
+@pytest.mark.parametrize("piece", ["a=", "a:", "${a}b="])
+def test_a_long_chain_of_targets_before_a_call_takes_linear_time(piece):
+    text = piece * 200_000 + 'user.setPassword("q7!Lm0pZ")'
+    assert [text[span.start : span.end] for span in scan(text)] == ["q7!Lm0pZ"]
+
+
 def test_redaction_changes_only_secret_values(spark):
     secret, clean = '😀 token = "0123456789abcdef01234567" x', '😀 token = "[REDACTED]" x'
     schema, same = "doc_id bigint, text string, n_chars bigint", [(None, None, None), (2, "plain", 99), (3, "", 0)]
