@@ -11,6 +11,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
+URL_PASSWORD = "URL password"
+
 _NAME = r"[A-Za-z_][\w.-]*+"
 _TARGET = re.compile(
     rf"""
@@ -19,6 +21,7 @@ _TARGET = re.compile(
       (?::[ \t]*[\w&\[\]<>]++[ \t]+(?==))?                                                   # a type annotation
       (?::=|=>|<-|=(?!=)|:(?![:/]))
     | (?:\#define|\bENV|\bARG)[ \t]+({_NAME})[ \t]
+    | (?<!\S)--({_NAME})[ \t]++(?!-|{_NAME}[:=])                                             # --x value
     | <({_NAME})>
     | \(["']({_NAME})["'],                                                                   # setenv("X",
     | \bset_?({_NAME})\(
@@ -30,12 +33,14 @@ _TERM = re.compile(
     [ \t]*+(?:\(\s*+)?
     (?: [rRbBuUfF]{0,2}
         (?: \"\"\"(.*?)\"\"\" | '''(.*?)''' | "((?:[^"\\\n]|\\.)*+)" | '((?:[^'\\\n]|\\.)*+)' | `([^`\n]*+)` )
-      | (?P<bare>(?:\$\{\w+\}|[^\s"'`,;&<>()\[\]{}])++)
+      | (?:Bearer[ ]|Basic[ ])?(?P<bare>(?:\$\{\w+\}|[^\s"'`,;&<>()\[\]{}])++)
     )
     """,
     re.VERBOSE | re.DOTALL,
 )
 _JOINER = re.compile(r"""\s*+(?:\+|\|\|)\s*+|[ \t]++(?:\.\.?|&)[ \t]|(?<=["'])\s++(?=["'](?![\w.-]++["'][ \t]*[:=]))""")
+_BLOCK = re.compile(r"[ \t]*+[|>][+-]?\r?\n( ++)([^\r\n]*+(?:\r?\n\1[^\r\n]*+)*+)")
+_URL_PASSWORD = re.compile(r"""://[^\s/:@"']*+:([^\s/@"']++)@""")
 _INTERPOLATION = re.compile(r"\$?\{(\w+)\}|\$([A-Z_][A-Z0-9_]*)\b|%\((\w+)\)s|^[$*]([a-z_]+)$")
 
 
@@ -59,19 +64,26 @@ class Constant:
 
 
 def assignments(text: str) -> Iterator[tuple[str, list[Term]]]:
-    """Each target with the terms of its value. Quoted values are searched in turn, as they may hold settings."""
-    position = callee_end = 0
+    """Each target with the terms of its value; the password in a URL counts as assigned to ``URL_PASSWORD``.
+
+    Quoted values and YAML's indented blocks are searched in turn, as they may hold settings.
+    """
+    position = callee_end = block_end = 0
     while target := _TARGET.search(text, position):
         terms, position, cursor = [], target.end(), target
+        if position >= block_end and (block := _BLOCK.match(text, position)):
+            terms, block_end, cursor = list(_split_interpolations(block)), block.end(), None
         while cursor and cursor.end() >= callee_end and (term := _TERM.match(text, cursor.end())):
             # A call or subscript has no constant value, and neither has any target within the word before it.
             if term["bare"] and text.startswith(("(", "["), term.end()):
                 callee_end = term.end()
                 break
-            terms += _split_interpolations(term)
+            terms += _split_interpolations(term, term["bare"])
             position = term.end() if term["bare"] else term.start(term.lastindex)
             cursor = _JOINER.match(text, term.end())
         yield target[target.lastindex], terms
+    for password in _URL_PASSWORD.finditer(text):
+        yield URL_PASSWORD, list(_split_interpolations(password))
 
 
 def constants(text: str) -> Iterator[tuple[str, Constant]]:
@@ -90,7 +102,7 @@ def _literal(text: str, term: Term) -> Constant | None:
     return Constant(term.end - term.start, frozenset(text[term.start : term.end]), term) if term.literal else None
 
 
-def _split_interpolations(term: re.Match) -> Iterator[Term]:
+def _split_interpolations(term: re.Match, name: str | None = None) -> Iterator[Term]:
     origin, end = term.span(term.lastindex)
     start = origin
     for mention in _INTERPOLATION.finditer(term[term.lastindex]):
@@ -99,4 +111,4 @@ def _split_interpolations(term: re.Match) -> Iterator[Term]:
         start = origin + mention.end()
         yield Term(origin + mention.start(), start, literal=False, name=mention[mention.lastindex])
     if start < end:
-        yield Term(start, end, literal=True, name=term["bare"])
+        yield Term(start, end, literal=True, name=name)

@@ -56,6 +56,12 @@ def test_base_spans_equal_a_plain_search(spark, samples, tmp_path):
         ('#define MASTER_KEY "q7!L" "m0pZ"', ["q7!L", "m0pZ"]),
         ('conf.set("db.credential", "q7!Lm0pZ"); user.setPassword("r8!Lm0pZ")', ["q7!Lm0pZ", "r8!Lm0pZ"]),
         ('url = "Server=db;Pwd=q7!Lm0pZ;"', ["q7!Lm0pZ"]),
+        ("private_key: |\n  q7!Lm0pZ\n  r8!Lm0pZ\nhost: db1", ["q7!Lm0pZ\n  r8!Lm0pZ"]),
+        ("app.ini: |\n  host=db1\n  pwd=q7!Lm0pZ\n", ["q7!Lm0pZ"]),
+        ("login --verbose --password q7!Lm0pZ --env DB_PWD=r8!Lm0pZ --host db1.example", ["q7!Lm0pZ", "r8!Lm0pZ"]),
+        ("Authorization: Bearer q7Lm0pZr8Lm0pZ", ["q7Lm0pZr8Lm0pZ"]),
+        ('P=q7!Lm0pZ\nA="pg://jo:${P}@db1/app"\nB=redis://:r8!Lm0pZ@db2', ["q7!Lm0pZ", "r8!Lm0pZ"]),
+        ("See https://a.example:808080/@jo or pg://jo:${FROM_VAULT}@db1, and use --password instead.", []),
         ('a = "q7!Lm0pZ"\na = fetch()\ndb_pass = a', []),
         ('db_pass = os.environ["DB"]\npwd = settings.value\nauth = "${FROM_VAULT}"', []),
         ('password_file = "/etc/q7Lm0pZ"\ntitle = "q7!Lm0pZ"\npublic_key = "q7!Lm0pZ"', []),
@@ -67,7 +73,9 @@ def test_literals_that_reach_sensitive_names(text, expected):
     assert [text[span.start : span.end] for span in scan(text) if span.kind == "literal"] == expected
 
 
-@pytest.mark.parametrize("piece", ["a=", 'a="', '\\"', "a = a + a\npwd = a\n", "a: (", '"a": "b" + ', "a:b "])
+@pytest.mark.parametrize(
+    "piece", ["a=", 'a="', '\\"', "a = a + a\npwd = a\n", "a: (", '"a": "b" + ', "a:b ", " a: |\n", "://a:b", " --a"]
+)
 def test_hostile_texts_take_linear_time(piece):
     assert len(scan('a = "q7!Lm0pZ"\n' + piece * 30_000)) <= 1
 
