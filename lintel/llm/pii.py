@@ -89,6 +89,18 @@ class PiiModel:
 
         return let(proposed, chosen)
 
+    def redact(self, text: Column | str) -> Column:
+        """The whole text with each span replaced by its kind, as in ``[EMAIL]``; overlapping spans go as the first.
+
+        A text without spans, null included, is left exactly as it is.
+        """
+
+        def if_any(spans: Column) -> Column:
+            rewritten = let(F.split(whole_text(text), ""), lambda characters: _replaced(characters, spans))
+            return F.when(F.size(spans) > 0, rewritten)
+
+        return F.coalesce(let(self.spans(candidates(text)), if_any), text)
+
 
 def candidates(text: Column | str) -> Column:
     """All candidate spans of a whole text with their ``votes`` and ``features``; none for a null or empty text.
@@ -157,6 +169,23 @@ def _posterior(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
     return sigmoid(_log_odds(PRIOR_SHARE) + votes @ _log_odds(accuracies))
 
 
+def _replaced(characters: Column, spans: Column) -> Column:
+    """Characters are picked one by one, as a substring or slice costs time in proportion to the whole text."""
+
+    def between(start: Column, end: Column) -> Column:
+        picked = F.transform(F.sequence(start, end - 1), lambda place: characters[place])
+        return F.when(start < end, F.array_join(picked, "")).otherwise("")
+
+    def joined(covered: Column) -> Column:
+        def up_to_marker(span: Column, i: Column) -> Column:
+            marker = F.format_string("[%s]", F.upper(span["kind"]))
+            return F.when(span["start"] >= covered[i], F.concat(between(covered[i], span["start"]), marker))
+
+        return F.concat_ws("", F.transform(spans, up_to_marker), between(F.array_max(covered), F.size(characters)))
+
+    return let(running(F.array_prepend(spans["end"], 0), F.greatest), joined)
+
+
 def _with_words(span: Column) -> Column:
     nearest_first = F.slice(F.reverse(lower_words(span["before"])), 1, CUE_WORDS)
     return span.withField("words", lower_words(span["value"])).withField("words_before", nearest_first)

@@ -8,7 +8,7 @@ import numpy as np
 
 from lintel.llm import pii
 from lintel.llm.jobs import personal_data
-from tests.llm.support import ODD_TEXTS, assert_native_and_unshuffled, write_documents
+from tests.llm.support import ODD_TEXTS, assert_native_and_unshuffled, documents, prose, write_documents
 from tests.support import rows_by, table_rows
 
 
@@ -74,6 +74,52 @@ def test_the_classifier_adds_personal_spans_and_leaves_lookalikes(spark, tmp_pat
         assert [(kind, text[int(start) : int(end)]) for kind, start, end in spans] == expected, text
 
 
+def planted(seed):
+    """A text with one personal value or one lookalike, and the place of the value if it is personal."""
+    chance = random.Random(seed)
+
+    def number(shape):
+        return "".join(str(chance.randint(1, 8)) if mark == "9" else mark for mark in shape)
+
+    name = f"{chance.choice(['Maria', 'Omar', 'Tovik', 'Yelsa'])} {chance.choice(['Smith', 'Khan', 'Brandolo'])}"
+    before, value, personal = chance.choice(
+        [
+            (chance.choice(["dear", "signed", "met"]), name, True),
+            (chance.choice(["call", "mobile", "try"]), number(chance.choice(["(999) 999-9999", "999-999-9999"])), True),
+            (chance.choice(["ssn", "has"]), number("499-99-9999"), True),
+            (chance.choice(["born", "dob"]), number("09/09/2009"), True),
+            (chance.choice(["lives at", "near"]), number("99 Elm Road"), True),
+            (chance.choice(["order", "serial", "about"]), number("9999999999"), False),
+            (chance.choice(["published", "until"]), number("2019-09-09"), False),
+            ("at", chance.choice(["Velmara City Council", "Quorn Software", "Blue Harbour"]), False),
+        ]
+    )
+    head = f"{prose(seed, 8)} {before} "
+    return f"{head}{value} {prose(seed + 10**6, 8)}", (len(head), len(head) + len(value)) if personal else None
+
+
+def test_added_spans_in_texts_that_the_fit_never_saw(spark):
+    seen, unseen = (dict(map(planted, range(first, first + 600))) for first in (0, 600))
+    model = pii.fit_pii(documents(spark, seen).select(pii.candidates("text").alias("candidates")))
+    scanned = documents(spark, unseen).select("text", model.spans(pii.candidates("text"))).collect()
+    found = {(text, (span.start, span.end)) for text, spans in scanned for span in spans}
+    true = {(text, place) for text, place in unseen.items() if place}
+    precision, recall = len(found & true) / len(found), len(found & true) / len(true)
+    assert precision >= 0.95 and recall >= 0.85
+
+
+def test_redaction_replaces_exactly_the_spans(spark):
+    cases = {
+        "😀 jo@a.example, 1.2.3.4 é": "😀 [EMAIL], [IP] é",
+        "jo@1.2.3.4": "[EMAIL]",
+        "+4242 4242 4242.": "[PHONE].",
+        "é jo@a.example" * 20_000: "é [EMAIL]" * 20_000,
+        **{text: text for text in ODD_TEXTS[:7]},
+    }
+    redacted = documents(spark, cases).select("text", pii.PiiModel({}, {}, -1.0).redact("text"))
+    assert dict(redacted.collect()) == cases
+
+
 def test_clean_documents_get_no_spans(spark, samples):
     found = personal_data(spark, str(samples / "sf0.01"))
     assert found.filter("n_email + n_ip + n_card + n_phone = 0 AND spans != ''").isEmpty()
@@ -89,3 +135,4 @@ def test_reliabilities_are_recovered_without_labels():
 def test_scanning_stays_in_the_jvm(spark):
     texts = spark.range(3).selectExpr("string(id) AS text")
     assert_native_and_unshuffled(texts.select(pii.PiiModel({}, {"name": 1.0}, 0.0).spans(pii.candidates("text"))))
+    assert_native_and_unshuffled(texts.select(pii.PiiModel({}, {"name": 1.0}, 0.0).redact("text")))
