@@ -18,7 +18,6 @@ from lintel.llm.licenses import fit_licenses
 from lintel.llm.search import quantised, top_inner_products
 from lintel.llm.tokens import ID_TYPE, token_ids
 from lintel.llm.toxicity import TOXIC_FROM, fit_toxicity
-from lintel.operators.joins import attach
 from lintel.session import scratch_folder
 
 RANKS_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
@@ -68,21 +67,24 @@ def warc_round_trip(spark: SparkSession, data_dir: str, folder: str | None = Non
     folder = folder or scratch_folder(spark, "warc")
     warc.write_warc(read_corpus(spark, data_dir, "pages"), folder)
     problem = F.raise_error(F.format_string("%s at byte %d of %s", "error", "offset", "path"))
-    headers = F.col("headers")
+    page_id = F.col("headers")[warc.PAGE_ID_HEADER.lower()].cast("bigint")
+    links = F.map_filter("headers", lambda name, _: name.isin(*warc.LINK_HEADERS))
     records = store(
         warc.read_warc(spark, folder).select(
-            headers[warc.PAGE_ID_HEADER.lower()].cast("bigint").alias("page_id"),
+            page_id.alias("page_id"),
+            page_id.alias("holder"),
             F.octet_length("payload").cast("bigint").alias("payload_bytes"),
             F.sha2("payload", 256).alias("payload_digest"),
-            F.when(F.isnull("error"), headers["warc-type"]).otherwise(problem).alias("record_type"),
-            F.coalesce(headers["warc-refers-to"], headers["warc-record-id"]).alias("response"),
+            F.when(F.isnull("error"), links).otherwise(problem).alias("headers"),
         )
     )
-    responses = records.filter("record_type = 'response'")
-    payloads = responses.selectExpr("response", "payload_bytes", "payload_digest", "page_id AS refers_to").distinct()
-    revisits = records.filter("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
-    revisits = attach(revisits, payloads, ["response"])
-    return responses.unionByName(revisits, allowMissingColumns=True).drop("response")
+    return warc.resolve_revisits(records, ["holder", "payload_bytes", "payload_digest"]).selectExpr(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "headers['warc-type'] AS record_type",
+        "if(headers['warc-type'] = 'revisit', holder, NULL) AS refers_to",
+    )
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

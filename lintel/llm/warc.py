@@ -5,9 +5,10 @@ from __future__ import annotations
 import io
 import string
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,15 +20,19 @@ from pyspark.sql.types import StructType
 
 from lintel.llm import warc_format
 from lintel.llm.batches import slices
-from lintel.llm.corpus import beside_texts
+from lintel.llm.corpus import beside_texts, quoted
+from lintel.operators.joins import attach
+from lintel.session import side_by_side
 from lintel.sources import files
 
 ARCHIVE_BYTES = 32 * 2**20
 BATCH_BYTES = 4 * 2**20
 MIN_REVISIT_BYTES = 100
 SUFFIX = ".warc.zst"
+RENAMES_PER_PAGE = 1024
 
 PAGE_ID_HEADER = "Lintel-Page-ID"
+LINK_HEADERS = ("warc-type", "warc-record-id", "warc-refers-to")
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 # The name that the WARC standard gives to a revisit with an unchanged payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -56,6 +61,20 @@ def read_warc(
     return archives.mapInArrow(partial(_records, schema=to_arrow_schema(schema), limit=max_record_bytes), schema)
 
 
+def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
+    """Give each revisit these columns of the response that it refers to; they are null if that isn't there.
+
+    Records need only the ``LINK_HEADERS``. Every row stays, with all its columns, and only revisits change. Should
+    responses share a record id, the one with the least values counts. A much-revisited one is split among tasks.
+    """
+    kind, own_id, referred_id = (F.col("headers")[name] for name in LINK_HEADERS)
+    responses = records.filter(kind == "response").groupBy(own_id.alias("response"))
+    originals = responses.agg(F.min(F.struct(*map(quoted, columns))).alias("original"))
+    revisits = records.filter(kind == "revisit").select(F.struct("*").alias("row"), referred_id.alias("response"))
+    filled = (F.col("original" if name in columns else "row")[name].alias(name) for name in records.columns)
+    return records.filter(~kind.eqNullSafe("revisit")).union(attach(revisits, originals, ["response"]).select(*filled))
+
+
 def write_warc(
     pages: DataFrame,
     folder: str,
@@ -94,11 +113,17 @@ def _write_files(archives: DataFrame, folder: str) -> None:
     """
     writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep=warc_format.EMPTY_SKIPPABLE_FRAME.decode("ascii"))
-    spark, root = archives.sparkSession, files.hadoop_path(archives.sparkSession, folder)
-    system = files.file_system(spark, root)
-    for status in system.listStatus(root):
-        if (written := status.getPath().toString()).endswith(".txt"):
-            system.rename(status.getPath(), files.hadoop_path(spark, written.removesuffix(".txt") + SUFFIX))
+    spark = archives.sparkSession
+    for page in batched(_text_files(spark, folder), RENAMES_PER_PAGE):
+        side_by_side(spark, lambda path: files.move_into_place(spark, path, path.removesuffix(".txt") + SUFFIX), page)
+
+
+def _text_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    root = files.hadoop_path(spark, folder)
+    listing = files.file_system(spark, root).listStatusIterator(root)
+    while listing.hasNext():
+        if (path := listing.next().getPath().toString()).endswith(".txt"):
+            yield path
 
 
 def _bundles(items: Iterable, size_of: Callable[..., int], size: int) -> Iterator[list]:

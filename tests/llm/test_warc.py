@@ -11,7 +11,7 @@ import zstandard
 from lintel.llm import warc_format
 from lintel.llm.jobs import warc_round_trip
 from lintel.llm.sql import ARCHIVED_PAGES
-from lintel.llm.warc import read_warc, write_warc
+from lintel.llm.warc import read_warc, resolve_revisits, write_warc
 from lintel.operators.frames import local_frame
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns, write_table
 from tests.support import assert_matches_sql, assert_rows, table_rows
@@ -51,6 +51,19 @@ def test_files_have_a_dictionary_and_are_plain_zstandard(spark, tmp_path):
         assert_rows(payloads, [(text.encode(),) for text in texts])
 
 
+def test_revisits_get_the_payload_of_their_response(spark, tmp_path):
+    folder, copied = tmp_path / "archive", prose(0, 100)
+    rows = [(1, None, copied), (1, None, copied), (2, None, copied), (3, None, copied), (4, None, "short")]
+    write_warc(local_frame(spark, rows, "page_id int, url string, html string"), str(folder))
+    (folder / "broken.warc.zst").write_bytes(b"plain text")
+    records = read_warc(spark, str(folder)).selectExpr("*", "1 AS row", "2 AS response", "3 AS original", "4 AS `a.b`")
+    resolved = resolve_revisits(records)
+    assert resolved.dtypes == records.dtypes
+    assert_rows(resolved.select("payload"), [*4 * [(copied.encode(),)], (b"short",), (None,)])
+    orphans = resolve_revisits(records.filter("headers['warc-type'] = 'revisit'"))
+    assert_rows(orphans.select("payload", "original"), 2 * [(None, 3)])
+
+
 @pytest.mark.parametrize(
     ("damaged", "error"),
     [
