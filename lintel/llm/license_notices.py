@@ -5,41 +5,62 @@ RESERVED = "Proprietary"
 
 _GNU_GRANT = "is free software: you can redistribute it and/or modify it under the terms of the"
 _GNU_SOURCE = "as published by the Free Software Foundation"
+_GNU_COPY = "You should have received a copy of the"
+
+# The elements of the Creative Commons licences, and how they are spelt out.
+_CC_ELEMENTS = {"BY": "Attribution", "SA": "ShareAlike", "ND": "NoDerivatives", "NC": "NonCommercial"}
+
+
+def _creative_commons(*codes: str) -> tuple[str, ...]:
+    spelt = ("-".join(map(_CC_ELEMENTS.get, code.split("-"))) for code in codes)
+    return *(f"CC {code}" for code in codes), *(f"Creative Commons {elements}" for elements in spelt)
+
+
+def _gnu_notices(name: str) -> tuple[str, ...]:
+    return f"This program {_GNU_GRANT} {name} {_GNU_SOURCE}", f"{_GNU_COPY} {name} along with this program."
+
 
 # Each family's identifiers and names.
 NAMES = {
-    "Apache": ("Apache-2.0", "Apache License", "Apache License, Version 2.0"),
+    "Apache": ("Apache-2.0", "Apache License", "Apache Software License"),
     "MIT": ("MIT License", "Expat License"),
     "BSD": ("BSD-2-Clause", "BSD-3-Clause", "BSD License", "BSD-style license"),
     "ISC": ("ISC License",),
-    "GPL": ("GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3", "GNU GPL", "GNU General Public License, version 3"),
-    "LGPL": ("LGPL-2.1", "LGPL-3.0", "GNU Lesser General Public License", "GNU Library General Public License"),
-    "AGPL": ("AGPL-3.0", "AGPLv3", "GNU Affero General Public License, version 3"),
+    "GPL": ("GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3", "GNU GPL", "GNU General Public License"),
+    "LGPL": ("LGPL", "LGPLv2", "LGPLv3", "GNU Lesser General Public License", "GNU Library General Public License"),
+    "AGPL": ("AGPL", "AGPLv3", "GNU Affero General Public License"),
     "MPL": ("MPL-2.0", "Mozilla Public License"),
     "EPL": ("EPL-2.0", "Eclipse Public License"),
-    "CC-BY": ("CC BY 4.0", "Creative Commons Attribution 4.0", "Creative Commons Attribution License"),
-    "CC-BY-SA": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-ND": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"),
-    "CC-BY-NC": (
-        "CC BY-NC 4.0",
-        "CC BY-NC-SA 4.0",
-        "CC BY-NC-ND 4.0",
-        "Creative Commons Attribution-NonCommercial 4.0 International License",
-        "Creative Commons Attribution-NonCommercial-ShareAlike License",
-    ),
-    "Public-Domain": ("CC0 1.0", "Unlicense", "Creative Commons Public Domain Dedication"),
-    UNKNOWN: ("license", "Vendor License, Version 2.0", "Research Use License 4.0", "End User License Agreement"),
+    "CC-BY": _creative_commons("BY"),
+    "CC-BY-SA": _creative_commons("BY-SA"),
+    "CC-BY-ND": _creative_commons("BY-ND"),
+    "CC-BY-NC": _creative_commons("BY-NC", "BY-NC-SA", "BY-NC-ND"),
+    "Public-Domain": ("CC0", "Unlicense", "Creative Commons Public Domain Dedication"),
+    UNKNOWN: ("license", "Vendor License", "Research Use License", "End User License Agreement"),
 }
 
+# What may follow a name. All families are trained with all of these, so that a version says nothing of the family.
+EDITIONS = ("", " 4.0 International License", ", Version 2.0", " License", " 3.0", " 2.1 or later", " 1.0")
+
 # Sentences in which a name may stand.
 FRAMES = (
     "Licensed under the {}.",
     "Released under {}.",
     "This work is licensed under the {}.",
     "This software is distributed under the terms of the {}.",
+    "The content is available under {}.",
+    "License: {}",
     "SPDX-License-Identifier: {}",
 )
 
+# Other spellings of the words that tell families apart, as patterns for lower-case text.
+SPELLINGS = {
+    "licenc": "licens",
+    r"non[\s-]commercial": "noncommercial",
+    r"share[\s-]alike": "sharealike",
+    r"no[\s-]?deriv(?:atives?|s)": "noderivatives",
+}
+
 # Passages of the licences themselves and of their recommended notices.
 PASSAGES = {
     "Apache": (
@@ -54,21 +75,24 @@ PASSAGES = {
         "The above copyright notice and this permission notice shall be included in all copies or substantial "
         "portions of the Software.",
         "SPDX-License-Identifier: MIT",
+        "License: MIT",
     ),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met:",
         "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
         "following disclaimer.",
+        "License: BSD",
     ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
         "SPDX-License-Identifier: ISC",
+        "License: ISC",
     ),
-    "GPL": (f"This program {_GNU_GRANT} GNU General Public License {_GNU_SOURCE}",),
-    "LGPL": (f"This library {_GNU_GRANT} GNU Lesser General Public License {_GNU_SOURCE}",),
-    "AGPL": (f"This program {_GNU_GRANT} GNU Affero General Public License {_GNU_SOURCE}",),
+    "GPL": (*_gnu_notices("GNU General Public License"), "License: GPL"),
+    "LGPL": _gnu_notices("GNU Lesser General Public License"),
+    "AGPL": _gnu_notices("GNU Affero General Public License"),
     "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "EPL": (
         "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
@@ -77,6 +101,7 @@ PASSAGES = {
         "This is free and unencumbered software released into the public domain.",
         "This work is dedicated to the public domain.",
         "This work is in the public domain.",
+        "Hereby placed in the public domain.",
     ),
     RESERVED: (
         "All rights reserved.",

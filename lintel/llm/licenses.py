@@ -6,8 +6,8 @@ family is confirmed by comparing the paragraph with the family's templates.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lintel.functions.basics import constant, let
 from lintel.llm.corpus import add_column, add_fields, whole_text
 from lintel.llm.expressions import contains_any, lookup, lower_words, total
-from lintel.llm.license_notices import FRAMES, LICENSING_TERMS, NAMES, PASSAGES, RESERVED, UNKNOWN
+from lintel.llm.license_notices import EDITIONS, FRAMES, LICENSING_TERMS, NAMES, PASSAGES, RESERVED, SPELLINGS, UNKNOWN
 from lintel.llm.logistic import SparseModel, fit_sparse, softmax
 
 NO_NOTICE = "none"
@@ -44,7 +44,8 @@ class LicenseModel:
         """``paragraph, family, probability, similarity, confirmed`` for each paragraph that has a licensing term.
 
         The family is unknown if that is the likeliest class or no other is likely enough. ``similarity`` is the
-        share of the closest template's word pairs that the paragraph holds. A null or empty text has no notices.
+        share of the closest template's word pairs that the paragraph holds. Part of a template confirms a family
+        only with a pair that no other family has. A null or empty text has no notices.
         """
 
         def of_text(lower: Column) -> Column:
@@ -78,6 +79,12 @@ class LicenseModel:
         )
         return add_fields(add_column(documents, "notices", self.notices("text")), summary)
 
+    def _own_pairs(self) -> dict[str, list[str]]:
+        """The word pairs that only one family's templates hold."""
+        held = [{pair for template in templates for pair in template} for templates in self.templates]
+        shared = {pair for pair, n in Counter(pair for pairs in held for pair in pairs).items() if n > 1}
+        return {family: sorted(pairs - shared) for family, pairs in zip(self.families, held, strict=True)}
+
     def _classify(self, grams: Column) -> Column:
         weights = F.array_compact(F.transform(grams, lookup(self.classifier.weights, "array<double>")))
         bias = constant(self.classifier.bias, "array<double>")
@@ -95,7 +102,8 @@ class LicenseModel:
 
         def judged(best: Column) -> Column:
             family = F.when(best["probability"] >= self.min_probability, best["family"]).otherwise(UNKNOWN)
-            confirmed = (family != UNKNOWN) & (best["similarity"] >= MIN_SIMILARITY)
+            has_own_pair = F.arrays_overlap(grams, constant(self._own_pairs(), "map<string,array<string>>")[family])
+            confirmed = (family != UNKNOWN) & (best["similarity"] >= F.when(has_own_pair, MIN_SIMILARITY).otherwise(1))
             return best.withField("family", family).withField("confirmed", confirmed)
 
         return let(let(logits, likeliest), judged)
@@ -106,13 +114,13 @@ def fit_licenses(
 ) -> LicenseModel:
     """Train on a few variants of each family's passages and of sentences with its names; these are its templates too.
 
-    Variants lose words and gain harmless ones. Those that the fit doesn't see set the temperature of the
-    probabilities, and the least probability at which a family is named.
+    Variants gain harmless words and lose others, but none of the family's names. Those that the fit doesn't see set
+    the temperature of the probabilities, and the least probability at which a family is named.
     """
     families = sorted({*names, *passages, UNKNOWN})
     texts = [(family, text, text) for family, wordings in passages.items() for text in wordings]
-    texts += [(family, frame.format(name), name) for family in names for name in names[family] for frame in FRAMES]
-    examples = _variants(spark, texts).collect()
+    texts += [(family, text, name) for family in names for text, name in _sentences(names[family])]
+    examples = _variants(spark, [(*given, " ".join(names.get(given[0], ()))) for given in texts]).collect()
     seen, unseen = ([row for row in examples if (row.variant >= VARIANTS) == late] for late in (False, True))
 
     def targets(rows: list) -> np.ndarray:
@@ -128,8 +136,18 @@ def fit_licenses(
     return LicenseModel(families, classifier.scaled(sharpness), min_probability, known)
 
 
+def _sentences(names: Sequence[str]) -> Iterator[tuple[str, str]]:
+    """Each name in each frame, with the editions in turn."""
+    for first, name in enumerate(names):
+        for turn, frame in enumerate(FRAMES, first):
+            yield frame.format(name + EDITIONS[turn % len(EDITIONS)]), name
+
+
 def _words(text: Column) -> Column:
-    return F.transform(lower_words(text), lambda word: F.replace(word, F.lit("licenc"), F.lit("licens")))
+    text = F.lower(text)
+    for pattern, usual in SPELLINGS.items():
+        text = F.regexp_replace(text, pattern, usual)
+    return lower_words(text)
 
 
 def _ngrams(words: Column) -> Column:
@@ -141,11 +159,15 @@ def _ngrams(words: Column) -> Column:
     return let(words, grams)
 
 
-def _variants(spark: SparkSession, texts: list[tuple[str, str, str]]) -> DataFrame:
+def _variants(spark: SparkSession, texts: list[tuple[str, str, str, str]]) -> DataFrame:
     rows = spark.range(1).select(F.explode(constant(texts, "array<array<string>>")).alias("given"))
     rows = rows.withColumn("variant", F.explode(F.lit(list(range(VARIANTS + CALIBRATION_VARIANTS)))))
-    (family, text, template), variant = (F.col("given")[n] for n in range(3)), F.col("variant")
-    kept = F.filter(_words(text), lambda _, i: (variant < 2) | (F.xxhash64(text, variant, i) % ONE_WORD_IN != 0))
+    (family, text, template, names), variant = (F.col("given")[n] for n in range(4)), F.col("variant")
+
+    def stays(word: Column, place: Column) -> Column:
+        return (variant < 2) | (F.xxhash64(text, variant, place) % ONE_WORD_IN != 0) | F.lower(names).contains(word)
+
+    kept = F.filter(_words(text), stays)
     before = _words(F.when((variant % 3 == 1) & (family != UNKNOWN), _COPYRIGHT_LINE).otherwise(""))
     after = _words(F.when(variant % 2 == 1, _COMMON_WORDS).otherwise(""))
     grams = _ngrams(F.concat(before, kept, after))
