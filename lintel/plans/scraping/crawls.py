@@ -34,8 +34,29 @@ def fetch_report(pages: DataFrame) -> DataFrame:
     )
 
 
+def _gaps(fetched: DataFrame, declared: DataFrame) -> DataFrame:
+    """For each crawl that lacks some of its ``expected_pages``, the ``gaps`` as ranges ``first, last``.
+
+    A page has a border on either side, and so has the expected range. Borders that meet cancel out, which leaves
+    those of the gaps. The work thus follows the pages fetched, however many a portal declares.
+    """
+    expected = declared.filter("expected_pages > 0").select("crawl_id", "expected_pages")
+    within = attach(fetched, expected, ["crawl_id"], "inner").filter("page_no BETWEEN 1 AND expected_pages")
+    ranges = "transform(sequence(0, size(borders) - 2, 2), at -> (borders[at] + 1 AS first, borders[at + 1] AS last))"
+    return (
+        within.selectExpr("crawl_id", "explode(array(page_no - 1, page_no)) AS border")
+        .union(expected.selectExpr("crawl_id", "explode(array(0, expected_pages))"))
+        .groupBy("crawl_id", "border")
+        .count()
+        .filter("count = 1")
+        .groupBy("crawl_id")
+        .agg(F.sort_array(F.collect_list("border")).alias("borders"))
+        .selectExpr("crawl_id", f"{ranges} AS gaps")
+    )
+
+
 def catalogue_completeness(pages: DataFrame, page_size: int = CATALOGUE_PAGE_SIZE) -> DataFrame:
-    """Per catalogue crawl: the total that the portal declared, the pages still missing, and the ads received."""
+    """Per catalogue crawl: the total that the portal declared, the ranges of pages missing, and the ads received."""
     good = parse_catalogue(pages).filter("total IS NOT NULL")
     good = good.selectExpr("crawl_id", "page_no", "page_id", "total", "records.id AS ids")
     counted = materialise(top_per_group(good, ["crawl_id", "page_no"], 1, "page_id"))
@@ -45,24 +66,17 @@ def catalogue_completeness(pages: DataFrame, page_size: int = CATALOGUE_PAGE_SIZ
         .agg(F.min_by("total", "page_no").alias("declared_total"), F.sum(F.array_size("ids")).alias("records"))
         .withColumn("expected_pages", F.ceil(F.col("declared_total") / page_size).try_cast("int"))
     )
-    missing = (
-        declared.filter("expected_pages > 0")
-        .selectExpr("crawl_id", "explode(sequence(1, expected_pages)) AS page_no")
-        .join(counted, ["crawl_id", "page_no"], "left_anti")
-        .groupBy("crawl_id")
-        .agg(F.sort_array(F.collect_list("page_no")).alias("gaps"))
-    )
     ids = counted.selectExpr("crawl_id", "explode(ids) AS id")
     received = ids.groupBy("crawl_id").agg(F.count_distinct("id").alias("distinct_ids"))
 
     crawls = pages.filter("source = 'apisite'").select("crawl_id").distinct()
-    for facts in (declared, missing, received):
+    for facts in (declared, _gaps(counted, declared), received):
         crawls = attach(crawls, facts, ["crawl_id"])
     return crawls.fillna(0, ["records", "distinct_ids"]).selectExpr(
         "crawl_id",
         "declared_total",
         "expected_pages",
-        "IF(expected_pages IS NULL, NULL, coalesce(gaps, array())) AS missing_pages",
+        "IF(expected_pages IS NULL, NULL, coalesce(gaps, array())) AS missing_ranges",
         "records",
         "distinct_ids",
         "coalesce(gaps IS NULL AND distinct_ids >= declared_total, false) AS complete",
@@ -76,4 +90,6 @@ def crawl_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each catalogue crawl against the total that the portal declared, and name the pages to fetch again."""
-    return catalogue_completeness(spread(read_table(spark, data_dir, "crawl_pages")))
+    crawls = catalogue_completeness(spread(read_table(spark, data_dir, "crawl_pages")))
+    pages = F.flatten(F.transform("missing_ranges", lambda gap: F.sequence(gap["first"], gap["last"])))
+    return crawls.withColumn("missing_ranges", pages).withColumnRenamed("missing_ranges", "missing_pages")
