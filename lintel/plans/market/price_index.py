@@ -1,4 +1,4 @@
-"""A hedonic house price index: what prices did from month to month for the same place, type and size."""
+"""House price indices: what prices did from month to month for the same place, type and size, or for the same ad."""
 
 from __future__ import annotations
 
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from lintel.functions.basics import month_of
 from lintel.functions.places import UNKNOWN_LOCATION
+from lintel.operators.frames import spread
 from lintel.operators.joins import look_up
+from lintel.plans.lakehouse.history import AD_KEY, valid_sightings
 from lintel.plans.pricing.frame import model_rows
 from lintel.schemas import SEGMENT
 from lintel.sources.inputs import read_tables
@@ -45,8 +47,8 @@ def _normal_equations(homes: DataFrame, gazetteer: DataFrame) -> DataFrame:
     cells = cells.withColumns({**centred, "total": total, "months": months})
     entries = """inline(concat(
         array(
-            (month AS row, 'size' AS column, n * x AS product, n AS listings),
-            (month AS row, 'price' AS column, n * y AS product, 0L AS listings),
+            (month AS row, 'size' AS column, n * x AS product, 0L AS listings),
+            (month AS row, 'price' AS column, n * y AS product, n AS listings),
             ('size' AS row, month AS column, n * x AS product, 0L AS listings),
             ('size' AS row, 'size' AS column, n * (xx + x * x) AS product, 0L AS listings),
             ('size' AS row, 'price' AS column, n * (xy + x * y) AS product, 0L AS listings)
@@ -56,6 +58,11 @@ def _normal_equations(homes: DataFrame, gazetteer: DataFrame) -> DataFrame:
             n * (int(month = other.month) - other.n / total) AS product, 0L AS listings
         ))
     ))"""
+    return _per_market(cells, entries, gazetteer)
+
+
+def _per_market(cells: DataFrame, entries: str, gazetteer: DataFrame) -> DataFrame:
+    """Sum what each ``location`` enters into the equations, for its region and for the whole country."""
     return (
         look_up(cells, F.col("location"), gazetteer.select("location", "region"), "own", F.lit(UNKNOWN_LOCATION))
         .selectExpr("own", entries)
@@ -69,7 +76,7 @@ def _solve(equations: pa.Table) -> pa.Table:
     """One market's index. A month is null if solutions of the equations disagree on its distance from the first."""
     entries = {(entry["row"], entry["column"]): entry for entry in equations.to_pylist()}
     months = sorted({row for row, _ in entries} - {"size"})
-    counts, unknowns = np.array([entries[month, "size"]["listings"] for month in months]), [*months, "size"]
+    counts, unknowns = np.array([entries[month, "price"]["listings"] for month in months]), [*months, "size"]
     sums = np.array([[entries.get((r, c), {"product": 0})["product"] for c in [*unknowns, "price"]] for r in unknowns])
 
     scale = np.sqrt([*counts, max(sums[-1, -2], SINGULAR * counts.sum())])
@@ -87,8 +94,45 @@ def price_index(homes: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return _normal_equations(homes, gazetteer).groupBy("scope", "region").applyInArrow(_solve, _INDEX_SCHEMA)
 
 
+def repeat_index(sightings: DataFrame, gazetteer: DataFrame, max_ratio: float) -> DataFrame:
+    """Per region and overall, fit the changes in each ad's log price as differences of monthly effects.
+
+    An ad's last price in a month is paired with that of the month in which it was last seen before (Bailey, Muth and
+    Nourse 1963). A pair counts if location and area stayed and the price moved by at most the factor ``max_ratio``;
+    more is taken for a slip or a deposit. ``n_pairs`` counts the pairs that begin or end in a month.
+    """
+    state = F.max(F.struct("scraped_at", "record_id", "location", "area", "price")).alias("now")
+    changes = (
+        sightings.filter("scraped_at IS NOT NULL AND price > 0")
+        .groupBy(*AD_KEY, month_of("scraped_at").alias("month"))
+        .agg(state)
+        .withColumn("before", F.lag("now").over(Window.partitionBy(*AD_KEY).orderBy("month")))
+        .filter("now.location = before.location AND now.area = before.area")
+        .filter(F.expr("greatest(now.price, before.price) / least(now.price, before.price)") <= max_ratio)
+        .groupBy("now.location", month_of("before.scraped_at").alias("earlier"), "month")
+        .agg(F.count("*").alias("n"), F.expr("sum(ln(now.price / before.price)) AS change"))
+    )
+    entries = """inline(array(
+        (month AS row, month AS column, double(n) AS product, 0L AS listings),
+        (month AS row, earlier AS column, double(-n) AS product, 0L AS listings),
+        (month AS row, 'price' AS column, change AS product, n AS listings),
+        (earlier AS row, earlier AS column, double(n) AS product, 0L AS listings),
+        (earlier AS row, month AS column, double(-n) AS product, 0L AS listings),
+        (earlier AS row, 'price' AS column, -change AS product, n AS listings)
+    ))"""
+    markets = _per_market(changes, entries, gazetteer).groupBy("scope", "region")
+    return markets.applyInArrow(_solve, _INDEX_SCHEMA).withColumnRenamed("n_listings", "n_pairs")
+
+
 def hedonic_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a monthly price index for the country and each region, free of changes in what is on offer."""
     listings, gazetteer = read_tables(spark, data_dir, "listings", "places")
     index = price_index(model_rows(listings, month_of("listed_at").alias("month")), gazetteer)
     return Warehouse.of(spark).table("gold_price_index").overwrite(index)
+
+
+def repeat_listing_index(spark: SparkSession, data_dir: str, max_ratio: float = 2.0) -> DataFrame:
+    """Publish a monthly index of what sellers ask for the very same ads, for the country and each region."""
+    raw, aliases, gazetteer = read_tables(spark, data_dir, "raw_listings", "place_aliases", "places")
+    index = repeat_index(valid_sightings(spread(raw), aliases), gazetteer, max_ratio)
+    return Warehouse.of(spark).table("gold_repeat_index").overwrite(index)

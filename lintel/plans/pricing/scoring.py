@@ -18,9 +18,9 @@ from lintel.sources.inputs import read_tables
 from lintel.sources.warehouse import Warehouse
 
 
-def whole_price() -> Column:
+def whole_price(log_price: Column | str = "predicted_log_price") -> Column:
     """A scored row's price in whole EGP, rounded half to even."""
-    return F.rint(F.expm1("predicted_log_price")).try_cast("bigint")
+    return F.rint(F.expm1(log_price)).try_cast("bigint")
 
 
 def answer_requests(parsed: DataFrame, model: PriceModel, keep: Sequence[str] = ()) -> DataFrame:

@@ -10,8 +10,10 @@ import pytest
 from lintel.operators.frames import local_frame
 from lintel.plans.lakehouse import quality, standardised
 from lintel.plans.market import dashboards, distribution, payments, price_index, survival
-from lintel.plans.pricing import backtest, monitoring
+from lintel.plans.pricing import backtest, intervals, monitoring
 from lintel.plans.pricing.features import FEATURES
+from lintel.plans.scraping import crawls
+from lintel.sources.inputs import read_table
 from tests.support import add_rows, assert_rows, rows_by
 
 JANUARY, FEBRUARY = datetime(2025, 1, 1), datetime(2025, 2, 1)
@@ -137,6 +139,38 @@ def test_price_index_equals_a_plain_least_squares_fit(spark):
     assert_rows(price_index.price_index(rows, gazetteer), expected)
 
 
+def test_repeat_index(spark, folder):
+    # Ad 1 rises by a tenth by its last sighting in February, and ad 2 falls by a fifth from then to April. Ad 3 gains a
+    # zero, ad 4 is seen once, ad 5 changes its size, and no pair links the months of ad 6 to January.
+    seen = [(1, 1, 100), (1, 2, 150), (1, 2, 110), (2, 2, 50), (2, 4, 40), (3, 1, 10), (3, 2, 100), (4, 3, 7)]
+    seen += [(5, 1, 10), (6, 5, 10), (6, 6, 11)]
+    changes = [{"ad_id": ad, "scraped_at": datetime(2025, month, 1), "price": str(p)} for ad, month, p in seen]
+    add_raw(folder, *changes, {"ad_id": 5, "scraped_at": FEBRUARY, "price": "15", "area": "150"})
+    add_raw(folder, *changes[:3])
+    months = [("2025-01", 1, 100), ("2025-02", 2, 110), ("2025-04", 1, 88), ("2025-05", 1, None), ("2025-06", 1, None)]
+    expected = [(*market, *month) for market in (("total", "ALL"), ("region", "North")) for month in months]
+    assert_rows(price_index.repeat_listing_index(spark, folder), expected)
+
+
+def test_margins_come_from_the_narrowest_peers_that_are_enough(spark, as_if_large):
+    errors = [("a", "Villa", e) for e in (-0.2, 0.0, 0.2)] + [("b", "Villa", 0.4), ("c", "Villa", 0.6)]
+    errors = local_frame(spark, [*errors, ("a", "Flat", -1.0)], "location string, property_type string, error double")
+    homes = [("a", "Villa"), ("b", "Villa"), ("a", "Flat")]
+    homes = local_frame(spark, homes, "location string, property_type string")
+    found = intervals.with_margins(homes, intervals.error_margins(errors, coverage=0.5, min_peers=3))
+    expected = [("a", "Villa", "segment", 3, -0.1, 0.1), ("b", "Villa", "type", 5, 0.0, 0.4)]
+    assert_rows(found.select(*homes.columns, "margin.*"), [*expected, ("a", "Flat", "market", 6, -0.15, 0.35)])
+
+
+def test_an_absurd_declared_total_costs_only_one_range(spark, folder):
+    fetches = [(1, page, 10**11) for page in (0, 2, 3, 3, 6)] + [(2, page, 100) for page in (1, 2, 3)]
+    bodies = [(crawl, page, json.dumps({"total": total, "results": []})) for crawl, page, total in fetches]
+    pages = [(n, "apisite", crawl, page, JANUARY, 200, "u", body) for n, (crawl, page, body) in enumerate(bodies)]
+    add_rows(folder, "crawl_pages", pages)
+    found = crawls.catalogue_completeness(read_table(spark, folder, "crawl_pages")).select("crawl_id", "missing_ranges")
+    assert dict(found.collect()) == {1: [(1, 1), (4, 5), (7, 2 * 10**9)], 2: []}
+
+
 def test_drift(spark):
     others = [f"0D AS {name}" for name in FEATURES[1:]]
     train = spark.range(20).selectExpr("double(id div 10) AS area", *others)
@@ -154,6 +188,7 @@ def test_drift(spark):
         backtest.price_model_backtest,
         backtest.request_drift,
         price_index.hedonic_price_index,
+        price_index.repeat_listing_index,
         standardised.silver_standardised,
         survival.ad_time_on_market,
     ],

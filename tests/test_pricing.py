@@ -13,8 +13,8 @@ from lintel.operators import boosting
 from lintel.operators.frames import materialise
 from lintel.operators.trees import Boosting
 from lintel.plans.chat.estimates import chat_price_estimates
-from lintel.plans.pricing import backtest, monitoring, scoring, sql, training, tuning
-from lintel.plans.pricing.features import FEATURES, LABEL, ModelData, prepare
+from lintel.plans.pricing import backtest, intervals, monitoring, scoring, sql, training, tuning
+from lintel.plans.pricing.features import FEATURES, HOME_COLUMNS, LABEL, ModelData, prepare
 from lintel.plans.pricing.learners import for_boosting, predict
 from lintel.plans.pricing.registry import RUNS_TABLE, SERVED_MODEL, ModelExport
 from lintel.sources.warehouse import WAREHOUSE_SETTING, Warehouse
@@ -241,6 +241,20 @@ def test_fair_prices_cover_outliers_and_are_centred_on_held_out_rows(spark, mark
     assert 0.9 < np.median([found[row.listing_id].price_ratio for row in data.test.collect()]) < 1.1
 
 
+def test_intervals_enclose_the_estimate_and_cover_listings_that_they_never_saw(spark, market, released, data, shared):
+    ranges = intervals.price_intervals(spark, market)
+    priced = scoring.score_requests(spark, market).filter("status = 'ok'")
+    assert_rows(ranges.select("request_id", "price_egp"), priced.drop("status"))
+    assert ranges.filter("0 < low_egp AND low_egp < price_egp AND price_egp < high_egp").count() == priced.count()
+
+    scored = training.served_model(market, shared).score(data.test.select("listing_id", *HOME_COLUMNS, LABEL))
+    errors = materialise(scored.selectExpr("*", f"{LABEL} - predicted_log_price AS error"))
+    margins = intervals.error_margins(errors.filter("xxhash64(listing_id) < 0"), coverage=0.8, min_peers=100)
+    judged = intervals.with_margins(errors.filter("xxhash64(listing_id) >= 0"), materialise(margins))
+    covered = judged.selectExpr("avg(int(error BETWEEN margin.low AND margin.high))").first()[0]
+    assert covered == pytest.approx(0.8, abs=0.08)
+
+
 def test_errors_by_location_add_up_to_those_of_the_release(spark, market, released):
     found = monitoring.model_error_by_location(spark, market).collect()
     rows = column(found, "test_rows")
