@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lintel.functions.basics import constant
 from lintel.operators.frames import materialise, measured
-from lintel.operators.joins import attach
+from lintel.operators.joins import attach, shuffled_if_many
 from lintel.operators.quantiles import log_bucket
 from lintel.operators.ranking import top_per_group
 
@@ -64,6 +64,10 @@ def _nodes_of_asks(asks: DataFrame, floors: Mapping[str, str], rows: DataFrame)
     return asks
 
 
+def _probed(rows: DataFrame, probes: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.join(shuffled_if_many(materialise(probes.select(keys).distinct())), keys, "left_semi")
+
+
 def first_in_range(
     rows: DataFrame, asks: DataFrame, floors: Mapping[str, str], k: int, order: Sequence[str]
 ) -> DataFrame:
@@ -74,9 +78,9 @@ def first_in_range(
     if order[0] not in floors:
         # Many rows are then alike in all that can be asked for, and only the first k of those can be an answer.
         contenders = top_per_group(contenders, [*floors, "scopes"], k, *order)
-    probed = _in_asked_nodes(contenders, floors, probes).select(*node_keys, *order).join(probes, node_keys, "left_semi")
-    per_node = top_per_group(probed, node_keys, k, *order)
-    return top_per_group(attach(probes, per_node, node_keys, "inner").select(*ask_keys, *order), ask_keys, k, *order)
+    probed = _probed(_in_asked_nodes(contenders, floors, probes).select(*node_keys, *order), probes, node_keys)
+    found = attach(shuffled_if_many(probes), top_per_group(probed, node_keys, k, *order), node_keys, "inner")
+    return top_per_group(found.select(*ask_keys, *order), ask_keys, k, *order)
 
 
 def totals_in_range(rows: DataFrame, asks: DataFrame, floors: Mapping[str, str], value: str, ceiling: str) -> DataFrame:
@@ -113,7 +117,7 @@ def totals_in_range(rows: DataFrame, asks: DataFrame, floors: Mapping[str, str],
         _in_asked_nodes(cells, floors, probes)
         .selectExpr(*_node_keys(floors), *_TOTALS, on_both_levels("_rung", "_value"))
         .filter("position IS NOT NULL")
-        .join(probes, shelf_keys, "left_semi")
+        .transform(_probed, probes, shelf_keys)
     )
     so_far = Window.partitionBy(*shelf_keys).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     running = (
@@ -123,4 +127,5 @@ def totals_in_range(rows: DataFrame, asks: DataFrame, floors: Mapping[str, str],
         .withColumns({name: combine(name).over(so_far) for name, combine in _TOTALS.items()})
         .filter("asked AND n IS NOT NULL")
     )
-    return attach(probes, running, [*shelf_keys, "position"], "inner").groupBy(ask_keys).agg(*combined)
+    found = attach(shuffled_if_many(probes), running, [*shelf_keys, "position"], "inner")
+    return found.groupBy(ask_keys).agg(*combined)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lintel.operators.joins import attach
+from lintel.operators.joins import attach, shuffled_if_many
 from lintel.plans.chat.answers import cheapest_offers, offer_statistics
 from lintel.plans.chat.statements import route_turns, run_statements
 from lintel.plans.lakehouse.standardised import files_section, gold_from_files, record_keys
@@ -25,7 +25,8 @@ def files_to_chat_answers(spark: SparkSession, data_dir: str, output: str | None
     unanswered = routed.filter("route = 'no_reply'")
 
     def store_offers() -> DataFrame:
-        picks = attach(cheapest_offers(unanswered, terms, gold), record_keys(warehouse), ["listing_id"])
+        records = shuffled_if_many(record_keys(warehouse))
+        picks = attach(cheapest_offers(unanswered, terms, gold), records, ["listing_id"])
         return warehouse.table("chat_offers").overwrite(picks)
 
     steps = lambda: run_statements(routed, warehouse), lambda: offer_statistics(unanswered, terms, gold), store_offers
@@ -37,8 +38,8 @@ def files_to_chat_answers(spark: SparkSession, data_dir: str, output: str | None
     END AS outcome"""
     return (
         attach(routed, outcomes, ["statement"])
-        .join(statistics, "question_id", "left")
-        .join(prices, "question_id", "left")
+        .join(statistics.hint("merge"), "question_id", "left")
+        .join(prices.hint("merge"), "question_id", "left")
         .selectExpr(
             "question_id",
             outcome,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lintel.functions.basics import digest
 from lintel.functions.text import word_set
 from lintel.operators.frames import materialise, measured, spread
-from lintel.operators.joins import attach
+from lintel.operators.joins import attach, shuffled_if_many
 from lintel.operators.ranking import with_position
 from lintel.plans.lakehouse.bronze import BRONZE_TABLE, PORTAL_HEADERS, REFUSED_FILES_TABLE, load_bronze
 from lintel.plans.lakehouse.gold import publish_gold
@@ -46,7 +46,7 @@ def merge_into_homes(passing: DataFrame, warehouse: Warehouse) -> DataFrame:
     homes = warehouse.table(HOME_MAP_TABLE).overwrite(
         clusters.selectExpr("listing_id AS record_id", "cluster_id AS listing_id", "cluster_size AS records", "portals")
     )
-    return passing.join(homes.filter("record_id = listing_id").drop("record_id"), "listing_id")
+    return passing.join(shuffled_if_many(homes).filter("record_id = listing_id").drop("record_id"), "listing_id")
 
 
 def _numbered(bronze: DataFrame) -> DataFrame:

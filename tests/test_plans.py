@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lintel.operators.joins import attach
+from lintel.operators.ranges import first_in_range, totals_in_range
 from lintel.plans.chat import answers, asks
 from lintel.plans.lakehouse import gold, silver
 from lintel.plans.market import distribution, titles
@@ -74,3 +75,15 @@ def test_a_hot_key_is_shared_among_tasks_when_its_facts_are_too_large_to_broadca
 @pytest.mark.parametrize("job", JOINING_JOBS)
 def test_nothing_is_cross_joined_broadcast_by_force_or_gathered_in_one_task(spark, tables, plan_of, as_if_large, job):
     assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition", plan_of(job(spark, tables)))
+
+
+def test_many_asks_stay_off_the_driver_however_small_their_files_are(spark, plan_of):
+    homes = spark.range(5).selectExpr("array(id) AS scopes", "100 AS area", "id + 1 AS price")
+    wishes = spark.range(5_000).selectExpr("id AS scope", "1L AS area_from", "9L AS price_to")
+    floors = {"area": "area_from"}
+    for found in (
+        first_in_range(homes, wishes, floors, 1, ["price"]),
+        totals_in_range(homes, wishes, floors, "price", "price_to"),
+    ):
+        assert re.findall(r"SortMergeJoin (Inner|LeftSemi)", plan_of(found)) == ["Inner", "LeftSemi"]
+        assert sorted(row.scope for row in found.collect()) == [0, 1, 2, 3, 4]
