@@ -93,6 +93,21 @@ def test_many_tasks_grow_the_same_trees_as_one(spark, data, monkeypatch):
     assert in_many.n_trees == 3 and in_many.trees.to_pylist() == in_one_task.trees.to_pylist()
 
 
+def test_a_level_of_a_tree_is_one_job_and_no_block_stays_cached(spark, data):
+    context, examples, wanted = spark.sparkContext, for_boosting(data.train), Boosting(n_trees=4, max_depth=3)
+    cached = set(context._jsc.getPersistentRDDs())
+    context.setLocalProperty("spark.jobGroup.id", "spread fit")
+    try:
+        with settings(spark, {boosting.ROWS_IN_ONE_TASK_SETTING: examples.size - 1}):
+            model = examples.fit(wanted)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # One more job deals the rows out to the tasks.
+    assert len(context.statusTracker().getJobIdsForGroup("spread fit")) == 4 * 3 + 1
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+    assert model.trees.to_pylist() == examples.fit(wanted).trees.to_pylist()
+
+
 def test_a_split_and_its_leaves_worked_out_by_hand(spark):
     values = "(1, 7D, 1D, 0D), (2, 7D, 2D, 0D), (3, 7D, 3D, 0D), (4, 7D, 9D, 8D)"
     rows = spark.sql(f"SELECT * FROM VALUES {values} AS t(id, a, b, y)")
