@@ -2,6 +2,7 @@
 
 import json
 import math
+import threading
 from dataclasses import asdict, replace
 from unittest import mock
 
@@ -206,6 +207,20 @@ def test_a_restarted_search_skips_finished_trials_and_stores_the_best(spark, tab
     assert best.rmse == pytest.approx(errors(validation, column(validation, "predicted_log_price"))[0])
 
 
+def test_a_search_has_a_trial_running_on_every_core(data, tmp_path, spark):
+    all_running = threading.Barrier(12, timeout=30)
+
+    def meet(*_) -> tuple[int, float]:
+        return 1, float(all_running.wait())
+
+    with (
+        mock.patch.object(type(spark.sparkContext), "defaultParallelism", 12),
+        mock.patch.object(tuning, "_try_settings", meet),
+    ):
+        trials = tuning.search_settings(data.train, "busy", Warehouse(spark, tmp_path), trials=12)
+    assert [row.trial for row in trials.collect()] == list(range(1, 13))
+
+
 def test_release_reports_what_its_export_predicts(released, data, shared):
     export = ModelExport(shared)
     test = predict(export.load().regressor, data.test).collect()
