@@ -2,6 +2,7 @@
 
 import json
 import math
+import pickle
 import threading
 from dataclasses import asdict, replace
 from unittest import mock
@@ -10,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lintel.operators import boosting
+from lintel.operators import boosting, trees
 from lintel.operators.frames import materialise
 from lintel.operators.trees import Boosting
 from lintel.plans.chat.estimates import chat_price_estimates
@@ -109,6 +110,31 @@ def test_a_level_of_a_tree_is_one_job_and_no_block_stays_cached(spark, data):
     assert model.trees.to_pylist() == examples.fit(wanted).trees.to_pylist()
 
 
+@pytest.mark.parametrize(("sums_per_step", "received"), [(64, 3), (2, 1)])
+def test_a_task_sends_one_histogram_however_many_blocks_it_holds(spark, data, monkeypatch, sums_per_step, received):
+    examples, wanted = for_boosting(data.train), Boosting(n_trees=2, max_depth=3)
+    in_small_blocks = {
+        boosting.ROWS_IN_ONE_TASK_SETTING: examples.size - 1,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 10,
+    }
+    monkeypatch.setattr(boosting, "SUMS_PER_STEP", sums_per_step)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    arrivals, add_up = [], boosting.add_up
+    monkeypatch.setattr(boosting, "add_up", lambda parts: arrivals.append(len(parts)) or add_up(parts))
+    with settings(spark, in_small_blocks):
+        model = examples.fit(wanted)
+    assert len(arrivals) >= 2 * 3 and arrivals[-1] == received and max(arrivals) <= 3
+    assert model.trees.to_pylist() == examples.fit(wanted).trees.to_pylist()
+
+
+@pytest.mark.parametrize("residual", [0, 127, 128, -128, -129, 2**31, -(2**52)])
+def test_histograms_travel_without_their_empty_cells_and_add_up_exactly(residual):
+    one, other, empty = np.zeros((3, 2, 4, 1001), np.int64)
+    one[:, 0, 0], one[:, 3, 1000], other[:, 3, 1000] = (residual, 128), (residual, 127), (residual, 127)
+    assert np.array_equal(trees.add_up([trees.sparse(sums) for sums in (empty, one, other)]), one + other)
+    assert len(pickle.dumps(trees.sparse(one))) < one.nbytes / 50
+
+
 def test_a_split_and_its_leaves_worked_out_by_hand(spark):
     values = "(1, 7D, 1D, 0D), (2, 7D, 2D, 0D), (3, 7D, 3D, 0D), (4, 7D, 9D, 8D)"
     rows = spark.sql(f"SELECT * FROM VALUES {values} AS t(id, a, b, y)")
