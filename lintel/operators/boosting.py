@@ -103,8 +103,11 @@ class BinnedRows:
         unbinned = rows.select(F.xxhash64(key).alias("key"), watched.alias("watched"), residual, *features)
         self._rows = materialise(unbinned.mapInArrow(binned, schema))
 
-    def fit(self, settings: Boosting) -> TreeEnsemble:
-        """All the trees or, if rows are watched, as many as give those the lowest error."""
+    def fit(self, settings: Boosting, share_of_cores: float = 1.0) -> TreeEnsemble:
+        """All the trees or, if rows are watched, as many as give those the lowest error.
+
+        Fits that run side by side should each take a share of the cores, so that their tasks don't queue.
+        """
         spark, edges, any_watched = self._rows.sparkSession, self._edges, self.fitted < self.size
 
         def in_one_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,7 +118,8 @@ class BinnedRows:
         if self.size <= task_rows:
             trees = self._rows.coalesce(1).mapInArrow(in_one_task, _TREE_SCHEMA).toArrow()
         else:
-            tasks = min(spark.sparkContext.defaultParallelism, math.ceil(2 * self.size / max(task_rows, 1)))
+            cores = max(2, math.ceil(spark.sparkContext.defaultParallelism * share_of_cores))
+            tasks = min(cores, math.ceil(2 * self.size / max(task_rows, 1)))
             with temporary_steps(spark), closing(_SpreadResiduals(self._rows, tasks, any_watched)) as residuals:
                 trees = pa.Table.from_pylist(list(boost(residuals, edges, settings, any_watched)))
         if any_watched:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict
+from itertools import accumulate, batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from lintel.sources.inputs import read_tables
 from lintel.sources.warehouse import Warehouse
 
 DRIFT_BINS = 10
+FITS_AT_ONCE = 8
 _BACKTEST_SCHEMA = (
     "cutoff_month string, test_month string, train_rows bigint, test_rows bigint, "
     "log_rmse double, log_bias double, yardstick_rmse double, yardstick_bias double"
@@ -34,22 +37,31 @@ def _log_errors(prediction: str) -> list[Column]:
     return [F.sqrt(F.avg(error * error)), F.avg(error)]
 
 
+def _shares_of_cores(rows_by_month: Mapping[str, int]) -> dict[str, float]:
+    """Each month but the first, in order, with its share of the training rows of the fits that run at once."""
+    months, shares = sorted(rows_by_month), {}
+    for fits in batched(zip(months[1:], accumulate(map(rows_by_month.get, months))), FITS_AT_ONCE):
+        total = sum(rows for _, rows in fits)
+        shares |= {cutoff: rows / total for cutoff, rows in fits}
+    return shares
+
+
 def backtest(homes: DataFrame, settings: Boosting, warehouse: Warehouse) -> DataFrame:
     """Before each ``month`` but the first, fit maps and a model; judge them on that month and on each later one."""
-    months = sorted(month for (month,) in homes.select("month").distinct().collect())
+    shares = _shares_of_cores(dict(homes.groupBy("month").count().collect()))
 
     def replay(cutoff: str) -> tuple[Run, list[tuple]]:
         is_known = F.col("month") < cutoff
         featured = with_features(homes, Encodings(materialise(fit_maps(homes.filter(is_known)))))
         known = for_boosting(featured.filter(is_known))
         in_logs = F.struct(F.count("*"), *_log_errors("predicted_log_price"), *_log_errors("loc_type_encoded"))
-        scored = predict(known.fit(settings), featured.filter(~is_known)).rollup("month")
+        scored = predict(known.fit(settings, shares[cutoff]), featured.filter(~is_known)).rollup("month")
         in_prices = F.struct(*price_errors("predicted_log_price"))
         errors = {month: both for month, *both in scored.agg(in_logs, in_prices).collect()}
         run = Run(f"backtest {cutoff}", asdict(settings), known.fitted, *errors.pop(None)[1])
         return run, [(cutoff, month, known.fitted, *logs) for month, (logs, _) in sorted(errors.items())]
 
-    replays = side_by_side(warehouse.spark, replay, months[1:])
+    replays = side_by_side(warehouse.spark, replay, shares, FITS_AT_ONCE)
     record_runs([run for run, _ in replays], warehouse)
     return local_frame(warehouse.spark, [row for _, rows in replays for row in rows], _BACKTEST_SCHEMA)
 

@@ -177,6 +177,20 @@ def test_backtest_fits_on_earlier_months_only(spark, market, data, shared):
     assert ModelExport(shared).versions.latest() == before
 
 
+def test_backtest_fits_share_the_cores_by_their_rows(spark, data, tmp_path):
+    months = F.explode(F.lit(["2025-01", "2025-02", "2025-03", "2025-04"]))
+    homes = materialise(data.rows.select("listing_id", "price", LABEL, *HOME_COLUMNS, months.alias("month")))
+    wanted, warehouse = Boosting(n_trees=2, max_depth=2), Warehouse(spark, tmp_path)
+    with (
+        settings(spark, {boosting.ROWS_IN_ONE_TASK_SETTING: 0}),
+        mock.patch.object(type(spark.sparkContext), "defaultParallelism", 12),
+        mock.patch.object(boosting, "_SpreadResiduals", wraps=boosting._SpreadResiduals) as fits,
+    ):
+        found = backtest.backtest(homes, wanted, warehouse)
+    assert sorted(call.args[1] for call in fits.call_args_list) == [2, 4, 6]
+    assert_rows(found, backtest.backtest(homes, wanted, warehouse))
+
+
 def test_importances_are_ranked_shares(spark, tables, warehouse):
     found = sorted(training.feature_importance(spark, tables).collect(), key=lambda row: (-row.importance, row.feature))
     assert {row.feature for row in found} == set(FEATURES)
