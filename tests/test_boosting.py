@@ -91,3 +91,9 @@ def test_deep_trees_are_the_same_after_cached_rows_are_lost(spark, examples, mon
     with settings(spark, IN_MANY_TASKS):
         model = examples.fit(wanted)
     assert model.trees.to_pylist() == examples.fit(wanted).trees.to_pylist()
+
+
+def test_passes_do_not_carry_the_code_that_they_share(spark, examples):
+    last = collected_during_fit(spark, examples, Boosting(n_trees=2, max_depth=2))[-1]
+    for one_pass in (last, last.prev):
+        assert len(cloudpickle.dumps(one_pass.func)) < 3000
