@@ -35,7 +35,7 @@ from lintel.operators.trees import (
     sum_of_leaves,
 )
 from lintel.operators.workers import broadcast_code, expect_short_task
-from lintel.session import remove_step, step_folder, temporary_steps
+from lintel.session import checkpoint_step, remove_step, scratch_root, temporary_steps
 
 ROWS_IN_ONE_TASK_SETTING = "spark.lintel.boosting.rowsInOneTask"
 ROWS_IN_ONE_TASK = 500_000
@@ -160,7 +160,7 @@ class _SpreadResiduals:
         self._spark, self._tasks, self._any_watched = rows.sparkSession, tasks, any_watched
         self._cached, self._newer_trees, self._trees, self._own_folder = [], [], 0, None
         self._blocks = self._cache(blocks.map(lambda row: cloudpickle.loads(row.block)))
-        self._samples = self._histograms = None
+        self._samples = self._histograms = self._being_stored = None
         self._code = broadcast_code(self._spark.sparkContext, Block, Sample, expect_short_task, joint_histogram, sparse)
 
     def start(self, tree: Tree) -> None:
@@ -182,6 +182,7 @@ class _SpreadResiduals:
             sums = add_up([self._histograms.treeReduce(lambda *both: sparse(add_up(both)), steps)])
         else:
             sums = add_up(self._histograms.collect())
+        self._take_up_stored()
         self._keep_cached(self._blocks, self._samples)
         return sums
 
@@ -189,13 +190,14 @@ class _SpreadResiduals:
         self._newer_trees.append((tree.splits, tree.leaves))
         self._trees += 1
         if self._trees % TREES_PER_REWRITE == 0:
-            self._blocks, self._newer_trees = self._cache(self._stored(self._up_to_date())), []
+            self._blocks, self._newer_trees = self._stored(self._cache(self._up_to_date())), []
         elif len(self._newer_trees) == TREES_PER_CACHING:
             self._blocks, self._newer_trees = self._cache(self._up_to_date()), []
         return self._up_to_date(lambda block: block.held_out_error()).sum() if self._any_watched else 0
 
     def close(self) -> None:
         self._spark.sparkContext.setLocalProperty(_LEVEL_PROPERTY, None)
+        self._take_up_stored()
         self._keep_cached()
         self._code.unpersist()
 
@@ -223,13 +225,21 @@ class _SpreadResiduals:
         self._cached = list(needed)
 
     def _stored(self, blocks: RDD) -> RDD:
-        stale, self._own_folder = self._own_folder, step_folder(self._spark)
-        blocks.saveAsPickleFile(self._own_folder, batchSize=1)
-        stored = self._spark.sparkContext.pickleFile(self._own_folder, minPartitions=1)
-        self._tasks = stored.getNumPartitions()
+        """Have the next pass end with a checkpoint, which copies the cached bytes without a Python worker."""
+        scratch_root(self._spark)
+        blocks.checkpoint()
+        self._being_stored = blocks
+        return blocks
+
+    def _take_up_stored(self) -> None:
+        if self._being_stored is None or not self._being_stored.isCheckpointed():
+            return
+        stored, self._being_stored = self._being_stored, None
+        stale, self._own_folder = self._own_folder, checkpoint_step(stored)
+        # Tasks follow cached blocks, so blocks that piled up on one executor are dealt out again from the files.
+        stored.unpersist(blocking=True).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         if stale:
             remove_step(self._spark, stale)
-        return stored
 
 
 def _bin_edges(rows: DataFrame, features: Sequence[str]) -> list[np.ndarray]:

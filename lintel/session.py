@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from lintel.sources.files import file_system, hadoop_path
@@ -77,6 +77,13 @@ def step_folder(spark: SparkSession) -> str:
     return folder
 
 
+def checkpoint_step(checkpointed: RDD) -> str:
+    """The folder that was made for an RDD's checkpoint, which from now on goes like any :func:`step_folder`."""
+    folder = checkpointed.getCheckpointFile()
+    _OPEN_STEPS.get([]).append(folder)
+    return folder
+
+
 def remove_step(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the current :func:`temporary_steps` block made, before the block ends."""
     _OPEN_STEPS.get().remove(folder)

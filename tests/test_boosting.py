@@ -4,6 +4,7 @@ import os
 import socket
 import stat
 from contextlib import suppress
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -97,3 +98,21 @@ def test_passes_do_not_carry_the_code_that_they_share(spark, examples):
     last = collected_during_fit(spark, examples, Boosting(n_trees=2, max_depth=2))[-1]
     for one_pass in (last, last.prev):
         assert len(cloudpickle.dumps(one_pass.func)) < 3000
+
+
+def test_residuals_are_checkpointed_and_only_the_latest_are_kept(spark, examples, monkeypatch):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    others, kept, subtract = set(folder.iterdir()), [], boosting._SpreadResiduals.subtract
+
+    def after_a_look(residuals, tree) -> int:
+        kept.append(set(folder.iterdir()) - others)
+        return subtract(residuals, tree)
+
+    monkeypatch.setattr(boosting, "TREES_PER_REWRITE", 2)
+    monkeypatch.setattr(boosting._SpreadResiduals, "subtract", after_a_look)
+    wanted = Boosting(n_trees=6, max_depth=2)
+    with settings(spark, IN_MANY_TASKS):
+        model = examples.fit(wanted)
+    assert list(map(len, kept)) == [0, 0, 1, 1, 1, 1] and kept[3] != kept[4]
+    assert set(folder.iterdir()) == others
+    assert model.trees.to_pylist() == examples.fit(wanted).trees.to_pylist()
