@@ -116,3 +116,9 @@ def test_residuals_are_checkpointed_and_only_the_latest_are_kept(spark, examples
     assert list(map(len, kept)) == [0, 0, 1, 1, 1, 1] and kept[3] != kept[4]
     assert set(folder.iterdir()) == others
     assert model.trees.to_pylist() == examples.fit(wanted).trees.to_pylist()
+
+
+def test_the_bins_of_a_row_are_stored_as_one_value(spark):
+    rows = spark.range(200).selectExpr("double(id) AS rising", "double(-id) AS falling", "0D AS level", "id")
+    stored = boosting.BinnedRows(rows, ["rising", "falling", "level"], "rising", "id", F.lit(False))._rows
+    assert [row[3:] for row in stored.orderBy("residual").collect()] == [(bytes([n, 199 - n, 0]),) for n in range(200)]
