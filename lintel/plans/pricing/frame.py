@@ -53,15 +53,15 @@ class Screen:
     """
 
     def __init__(self, listings: DataFrame):
-        rows = _tidied(listings)
         complete = "location IS NOT NULL AND price >= 0 AND area >= 0 AND bedrooms >= 0 AND bathrooms >= 0"
         self.filters = {"complete": F.expr(complete), "known_type": F.col("property_type").isin(MODEL_TYPES)}
 
-        cuts = exact_quantiles(rows.filter(self.passes), [], F.col("price"), PRICE_CUTS).first()
+        cuts = exact_quantiles(listings.filter(self.passes), [], F.col("price"), PRICE_CUTS).first()
         self.filters["price_trim"] = F.col("price").between(cuts.low_cut, cuts.high_cut) if cuts else F.lit(False)
         self.filters["unit_price"] = F.try_divide("price", "area") >= MIN_UNIT_PRICE
 
-        self.fences = price_fences(rows.filter(self.passes))
+        # Tidying is costly and never makes a location null, so it comes after the filters.
+        self.fences = price_fences(_tidied(listings.filter(self.passes)))
         self.filters["segment_fence"] = F.expr("log_price BETWEEN low_fence AND high_fence")
 
     @property

@@ -15,10 +15,11 @@ from lintel.operators import boosting, trees
 from lintel.operators.frames import materialise
 from lintel.operators.trees import Boosting
 from lintel.plans.chat.estimates import chat_price_estimates
-from lintel.plans.pricing import backtest, intervals, monitoring, scoring, sql, training, tuning
+from lintel.plans.pricing import backtest, frame, intervals, monitoring, scoring, sql, training, tuning
 from lintel.plans.pricing.features import FEATURES, HOME_COLUMNS, LABEL, ModelData, prepare
 from lintel.plans.pricing.learners import for_boosting, predict
 from lintel.plans.pricing.registry import RUNS_TABLE, SERVED_MODEL, ModelExport
+from lintel.sources.inputs import read_table
 from lintel.sources.warehouse import WAREHOUSE_SETTING, Warehouse
 from lintel.streaming.scoring import stream_score_requests
 from tests.odd_rows import MOMENT, ODD_ROWS
@@ -354,3 +355,11 @@ def test_a_home_described_in_the_chat_costs_what_a_request_for_it_gets(spark, ma
     assert {n: row.within_budget for n, row in found.items()} == {0: False, 1: True, 2: None, 5: None, 6: None}
     assert found[5][1:] == found[6][1:]
     assert found[0].price_egp == found[1].price_egp == price and 150 < found[2].area < 600
+
+
+def test_price_cuts_are_found_without_tidying_locations(spark, market, capsys):
+    with mock.patch.object(frame, "exact_quantiles", wraps=frame.exact_quantiles) as cuts:
+        frame.Screen(read_table(spark, market, "listings"))
+    cuts.call_args.args[0].select("price").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "isnotnull(location" in plan and "trim(" not in plan
