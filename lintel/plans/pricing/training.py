@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lintel.operators.boosting import TreeEnsemble
-from lintel.operators.frames import local_frame
+from lintel.operators.frames import local_frame, materialise
 from lintel.operators.trees import Boosting
 from lintel.plans.pricing.features import (
     FEATURES,
@@ -76,9 +76,10 @@ def price_model_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     data = prepare(data_dir, warehouse)
     model, parameters, train_rows = _boost(data, Boosting())
     ModelExport(warehouse, BASELINE_MODEL).publish(PriceModel(model, data.encodings))
-    record_runs([Run("baseline", parameters, train_rows, **_test_errors(model, data))], warehouse)
-    predicted_price = to_price("predicted_log_price").alias("predicted_price")
-    return predict(model, data.test).select("listing_id", "price", LABEL, "predicted_log_price", predicted_price)
+    predicted = materialise(predict(model, data.test).select("listing_id", "price", LABEL, "predicted_log_price"))
+    errors = predicted.agg(*price_errors("predicted_log_price")).first().asDict()
+    record_runs([Run("baseline", parameters, train_rows, **errors)], warehouse)
+    return predicted.withColumn("predicted_price", to_price("predicted_log_price"))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

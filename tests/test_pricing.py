@@ -363,3 +363,9 @@ def test_price_cuts_are_found_without_tidying_locations(spark, market, capsys):
     cuts.call_args.args[0].select("price").explain("formatted")
     plan = capsys.readouterr().out
     assert "isnotnull(location" in plan and "trim(" not in plan
+
+
+def test_the_baseline_returns_the_predictions_that_it_was_judged_on(spark, tables, warehouse, capsys):
+    training.price_model_baseline(spark, tables).explain()
+    plan = capsys.readouterr().out
+    assert "predicted_log_price" in plan and "EvalPython" not in plan and "Join" not in plan
