comparable_listings: shuffle fewer and narrower search rows

Symptom: comparable_listings shuffled 216 MB for 15 MB of listings.
Evidence: The join that fetches nearby homes read 2.5 million rows (41 MB) for 201,410 spots, because thin lines were probed in many narrow buckets; the homes found were then shuffled twice under five-column keys (45 and 27 MB).
Fix: with_nearest sizes a line's buckets by its homes and gathers the asking rows under one number per spot, so ranking and the last join share one narrow shuffle; crowded lines are dealt into lanes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 429 -> 453 s, shuffle 1.24 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.28 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 294 -> 138 MB; at 6 GB of input CPU 1275 -> 1222 s, shuffle 4.04 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.54 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 721 -> 310 MB; with hot keys, at 1 GB of input CPU 525 -> 508 s, shuffle 1.17 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.28 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 289 -> 138 MB.

@@ -1,8 +1,8 @@
 """Exact nearest homes by area, bedrooms and bathrooms, without comparing all homes of a group.
 
 Homes with equal room counts lie on a *line* along the area, and a group has few such lines. A search reads off
-one well-stocked line how far away ``k`` homes are at most. It then fetches, by equality on narrow area buckets,
-only the stretches of each line that lie within that radius.
+one well-stocked line how far away ``k`` homes are at most. It then fetches, by equality on area buckets,
+only the stretches of each line that lie within that radius. The fuller a line is, the narrower are its buckets.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lintel.operators.frames import materialise, measured
-from lintel.operators.joins import attach
+from lintel.operators.joins import attach, shuffled_if_many
 from lintel.operators.quantiles import log_bucket
 from lintel.operators.ranking import top_per_group
 
@@ -22,13 +22,19 @@ MEASURES = ("area", *ROOMS)
 
 # Distances that agree to this many decimals are ties.
 TIE_DECIMALS = 9
+# Per factor of e in area, a line gets a bucket for every HOMES_PER_BUCKET of its homes, and this many at most.
 AREA_BUCKETS_PER_E = 32
+HOMES_PER_BUCKET = 32
 # Any line gives a valid radius, so only a group's fullest lines are considered for it.
 LINES_FOR_RADIUS = 32
+# Wanted rows are gathered per spot. On a line with more than this many they are dealt into lanes, to keep lists short.
+WANTED_PER_LANE = 20_000
 
 
 def _bucket(area: Column | str) -> Column:
-    return log_bucket(F.col(area) if isinstance(area, str) else area, AREA_BUCKETS_PER_E)
+    """The area's bucket on a line of so many ``homes``. A thin line is one bucket, so one probe covers it."""
+    buckets_per_e = F.least(F.floor(F.col("homes") / HOMES_PER_BUCKET), F.lit(AREA_BUCKETS_PER_E))
+    return log_bucket(F.col(area) if isinstance(area, str) else area, buckets_per_e)
 
 
 class _Ruler:
@@ -52,23 +58,27 @@ def _with_radius(
 ) -> DataFrame:
     """Add a ``radius`` within which there are ``k`` homes; null in a group where no line has that many."""
     fullest = top_per_group(lines.filter(F.col("homes") >= k), keys, LINES_FOR_RADIUS, F.desc("homes"), *ROOMS)
-    choices = fullest.groupBy(*keys).agg(F.collect_list(F.struct(*ROOMS, "smallest", "largest")).alias("lines"))
+    choice = F.struct(*ROOMS, "homes", "smallest", "largest")
+    choices = fullest.groupBy(*keys).agg(F.collect_list(choice).alias("lines"))
 
     def approach(line: Column) -> Column:
         landing = F.greatest(line["smallest"], F.least(line["largest"], "at_area"))
         squared = ruler.squared_to_line(line["bedrooms"], line["bathrooms"]) + ruler.squared("area", landing)
-        return F.struct(squared.alias("squared"), *(line[name].alias(name) for name in ROOMS), landing.alias("landing"))
+        kept = (line[name].alias(name) for name in (*ROOMS, "homes"))
+        return F.struct(squared.alias("squared"), *kept, landing.alias("landing"))
 
     along = Window.partitionBy(*keys, *ROOMS).orderBy("area")
     stretches = (
         stock.select(
             *keys,
             *MEASURES,
+            "homes",
             F.lead("area").over(along).alias("next_area"),
             F.collect_list("area").over(along.rowsBetween(1 - k, k)).alias("around"),
         )
         .filter("next_area IS DISTINCT FROM area")
         .withColumn("bucket", F.explode(F.sequence(_bucket("area"), _bucket(F.coalesce("next_area", "area")))))
+        .drop("homes")
     )
     on_line = [*keys, *ROOMS, "bucket"]
     landed = (
@@ -108,6 +118,22 @@ def _within_radius(
     return nearby.withColumn("distance", distance).filter(F.col("distance") <= radius)
 
 
+def _gathered(wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The different spots, each with the ``_rows`` that ask for it and a number ``_ask``, which storing makes final."""
+    line = [*keys, *ROOMS]
+    lanes = wanted.groupBy(*line).agg(F.ceil(F.count("*") / WANTED_PER_LANE).alias("_lanes"))
+    crowded = shuffled_if_many(materialise(lanes.filter("_lanes > 1")))
+    lane = F.pmod(F.xxhash64(*wanted.columns), F.coalesce("_lanes", F.lit(1)))
+    spot = {f"at_{name}": F.col(name).cast("double") for name in (*ROOMS, "area")}
+    return materialise(
+        attach(wanted, crowded, line)
+        .withColumns({**spot, "_lane": lane})
+        .groupBy(*keys, *spot, "_lane")
+        .agg(F.collect_list(F.struct(*wanted.drop(*keys).columns)).alias("_rows"))
+        .select(F.monotonically_increasing_id().alias("_ask"), *keys, *spot, "_rows")
+    )
+
+
 def with_nearest(wanted: DataFrame, homes: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """Add ``nearest`` to ``wanted``: its ``k`` closest ``homes`` with equal keys, or null if there is none.
 
@@ -117,21 +143,22 @@ def with_nearest(wanted: DataFrame, homes: DataFrame, keys: Sequence[str], k: in
     details = [name for name in homes.columns if name not in (*keys, *MEASURES)]
     ruler = _Ruler(homes.agg(*(F.stddev_pop(name).alias(name) for name in MEASURES)).first().asDict())
     # Of any number of homes on one spot only the first k can be anyone's neighbours.
-    stock = materialise(top_per_group(homes, [*MEASURES, *keys], k, "id").drop("rank"))
+    firsts = top_per_group(homes, [*keys, *ROOMS, "area"], k, "id").drop("rank")
+    stock = materialise(firsts.withColumn("homes", F.count("*").over(Window.partitionBy(*keys, *ROOMS))))
     extent = F.count("*").alias("homes"), F.min("area").alias("smallest"), F.max("area").alias("largest")
     lines = measured(stock.groupBy(*keys, *ROOMS).agg(*extent))
 
-    spot = {f"at_{name}": F.col(name).cast("double") for name in MEASURES}
-    ask_keys = [*spot, *keys]
-    wanted = wanted.withColumns(spot)
-    # The different spots are few but each is much work, so Spark is kept from merging them into one task.
-    cores = wanted.sparkSession.sparkContext.defaultParallelism
-    spots = wanted.select(ask_keys).distinct().repartition(cores, *ask_keys)
-    asks = _with_radius(spots, stock, lines, keys, ruler, k)
-    candidates = _within_radius(asks, stock, lines, keys, ruler).select(*ask_keys, "distance", *details)
+    spots = _gathered(wanted, keys)
+    asks = _with_radius(spots.drop("_rows"), stock, lines, keys, ruler, k)
+    nearby = _within_radius(asks, stock, lines, keys, ruler)
+    # A radius seldom holds many more than k homes, so they are ranked after the shuffle only, which saves a sort.
+    candidates = nearby.select("_ask", "distance", *details).repartition("_ask")
+    ranked = F.collect_list(F.struct("rank", "distance", *details)).over(Window.partitionBy("_ask"))
     nearest = (
-        top_per_group(candidates, ask_keys, k, F.rint(F.col("distance") * 10.0**TIE_DECIMALS), "id")
-        .groupBy(ask_keys)
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "distance", *details))).alias("nearest"))
+        top_per_group(candidates, ["_ask"], k, F.rint(F.col("distance") * 10.0**TIE_DECIMALS), "id")
+        .withColumn("nearest", ranked)
+        .filter("rank = 1")
+        .select("_ask", F.sort_array("nearest").alias("nearest"))
     )
-    return attach(wanted, nearest, ask_keys).drop(*spot)
+    answered = spots.join(nearest, "_ask", "left").select(*keys, F.inline("_rows"), "nearest")
+    return answered.select(*wanted.columns, "nearest")

@@ -113,6 +113,22 @@ def rows_by(result: DataFrame, key: str) -> dict:
     return keyed
 
 
+def shuffled_rows(result: DataFrame, *columns: str) -> list[int]:
+    """For each shuffle of a collected result that carried all these columns, the number of rows that it wrote."""
+
+    def written(node) -> Iterator[int]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        while node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Exchange" and set(columns) <= set(node.schema().fieldNames()):
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        for at in range(node.children().size()):
+            yield from written(node.children().apply(at))
+
+    return list(written(result._jdf.queryExecution().executedPlan()))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""
