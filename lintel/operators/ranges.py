chat_answer_stats: add up listings that no bound tells apart

Symptom: chat_answer_stats shuffled 158 MB for 17 MB of listings and questions.
Evidence: 249,411 cells, kept apart by exact area and price, were repeated per scope and area node into 4.5 million rows (88 MB), which were shuffled before any of them were added up.
Fix: totals_in_range maps areas and prices to the intervals between the bounds that are asked for and adds up each interval before that shuffle; single prices are kept only between bounds that lie close together.
Effect: at 1 GB of input CPU 418 -> 350 s, shuffle 1.38 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 346 -> 104 MB; at 6 GB of input CPU 766 -> 463 s, shuffle 5.77 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.54 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 312 -> 104 MB; with hot keys, at 1 GB of input CPU 347 -> 285 s, shuffle 1.38 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 312 -> 103 MB.

@@ -12,8 +12,9 @@ and the work grows with rows plus asks instead of their product.
 from __future__ import annotations
 
 import math
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,40 @@ BUCKETS = math.ceil(math.log(LARGEST) * BUCKETS_PER_E) + 1
 _TOTALS = {"n": F.sum, "total": F.sum, "lowest": F.min, "highest": F.max}
 
 
+class _Cuts:
+    """Where asks cut a measure: a cut parts the values up to it from those above it.
+
+    However many asks there are, only one *span* per bucket is collected, from the bucket's first cut to its last.
+    No ask can tell apart the values between two spans.
+    """
+
+    def __init__(self, asks: DataFrame, cut: Column):
+        by_bucket = asks.filter(cut >= 0).groupBy(log_bucket(cut, BUCKETS_PER_E))
+        spans = sorted(by_bucket.agg(F.min(cut), F.max(cut)).collect())
+        buckets, self.firsts, self.lasts = zip(*spans, (BUCKETS, LARGEST, LARGEST), strict=True)
+        self.next_span = [bisect_left(buckets, bucket) for bucket in range(BUCKETS)]
+        self.widths = [last - first + 1 for first, last in zip(self.firsts, self.lasts, strict=True)]
+        self.top_step = sum(self.widths[:-1])
+
+    def _span(self, value: Column) -> Column:
+        return _entry(self.next_span, log_bucket(F.greatest(value, F.lit(0)), BUCKETS_PER_E))
+
+    def rung(self, value: Column) -> Column:
+        """Rises with the value: odd from just above a span's first cut to its last, and even in between spans."""
+        span = self._span(value)
+        return 2 * span + sum((value > _entry(ends, span)).cast("int") for ends in (self.firsts, self.lasts))
+
+    def step(self, value: Column) -> Column:
+        """How many whole numbers below the value lie in a span, so it rises past every cut. Null is on step 0."""
+        span = self._span(value)
+        inside = F.greatest(value, _entry(self.firsts, span)) - _entry(self.firsts, span)
+        return _entry([0, *accumulate(self.widths[:-1])], span) + F.least(inside, _entry(self.widths, span))
+
+
+def _entry(numbers: Sequence[int], index: Column) -> Column:
+    return constant(numbers, "array<bigint>")[index.cast("int")]
+
+
 def _node_keys(floors: Mapping[str, str]) -> list[str]:
     return ["scope", *(f"_{measure}_node" for measure in floors)]
 
@@ -88,44 +123,51 @@ def totals_in_range(rows: DataFrame, asks: DataFrame, floors: Mapping[str, str],
 
     An ask that no row fits is left out. It may also set an inclusive upper bound on that value, in its column
     ``ceiling``. That is a running total within each node, taken on two levels so that no window is long: over whole
-    buckets of values on shelf 0, and over single values on the shelf of the bucket that the bound cuts through.
+    rungs of values on shelf 0, and over single values on the shelf of a rung that the bound cuts through.
+
+    Rows that no bound tells apart are added up before they are repeated for their scopes and nodes. The nodes are
+    those of a measure's steps, of which there are far fewer than of its values.
     """
-    ask_keys, shelf_keys = ["scope", *floors.values(), ceiling], [*_node_keys(floors), "shelf"]
+    ask_keys, node_keys = ["scope", *floors.values(), ceiling], _node_keys(floors)
+    shelf_keys = [*node_keys, "shelf"]
     limit = F.greatest(F.coalesce(ceiling, F.lit(LARGEST)), F.lit(0))
-    asks = asks.select(ask_keys).distinct().withColumn("_limit", limit)
-    cuts = sorted(cut for (cut,) in asks.select(log_bucket(F.col("_limit"), BUCKETS_PER_E)).distinct().collect())
-    # Cut buckets get the odd rungs, and all the buckets between two of them share an even one.
-    rungs = constant([bisect_left(cuts, at) + bisect_right(cuts, at) for at in range(BUCKETS)], "array<bigint>")
-
-    def rung_of(number: str) -> Column:
-        return rungs[log_bucket(F.col(number), BUCKETS_PER_E).cast("int")]
-
-    def on_both_levels(coarse: str, fine: str) -> str:
-        return f"inline(array((0L AS shelf, {coarse} AS position), (_rung AS shelf, {fine} AS position)))"
-
-    probes = _nodes_of_asks(asks.withColumn("_rung", rung_of("_limit")), floors, rows)
-    probes = materialise(probes.selectExpr("* EXCEPT (_limit, _rung)", on_both_levels("_rung - 1", "_limit")))
+    limits = _Cuts(asks, limit)
+    cuts = {measure: _Cuts(asks, F.col(bound) - 1) for measure, bound in floors.items()}
+    step_floors = {measure: f"_{measure}_from" for measure in floors}
+
+    def on_rungs(frame: DataFrame, number: Column) -> DataFrame:
+        in_span = F.col("_rung") % 2 == 1
+        return frame.withColumn("_rung", limits.rung(number)).withColumn("_value", F.when(in_span, number))
+
+    bounds = {step_floors[measure]: cuts[measure].step(F.col(bound)) for measure, bound in floors.items()}
+    different = asks.select(ask_keys).dropna(subset="scope").distinct()
+    probes = _nodes_of_asks(on_rungs(different, limit).withColumns(bounds), step_floors, rows)
+    for measure in floors:
+        probes = probes.filter(F.col(f"_{measure}_node") <= cuts[measure].top_step)
+    levels = "inline(array((0L AS shelf, _rung - _rung % 2 AS position), (_rung AS shelf, _value AS position)))"
+    probes = materialise(probes.selectExpr(*ask_keys, *node_keys[1:], levels).filter("position IS NOT NULL"))
 
     combined = [combine(name).alias(name) for name, combine in _TOTALS.items()]
     one_row = {"n": F.lit(1), "total": F.col(value).cast("double"), "lowest": F.col(value), "highest": F.col(value)}
-    cells = (
-        rows.withColumns({"_rung": rung_of(value), **one_row})
-        .groupBy(*floors, "scopes", "_rung", F.expr(f"IF(_rung % 2 = 1, {value}, NULL) AS _value"))
+    cells = materialise(
+        on_rungs(rows.withColumns(one_row), F.col(value))
+        .withColumns({measure: cuts[measure].step(F.col(measure)) for measure in floors})
+        .groupBy(*floors, "scopes", "_rung", "_value")
         .agg(*combined)
     )
-    shelved = (
-        _in_asked_nodes(cells, floors, probes)
-        .selectExpr(*_node_keys(floors), *_TOTALS, on_both_levels("_rung", "_value"))
-        .filter("position IS NOT NULL")
-        .transform(_probed, probes, shelf_keys)
-    )
+    # Stored on their own, the asked nodes are known to be few, so Spark doesn't broadcast the cells in their place.
+    in_nodes = _in_asked_nodes(cells, floors, materialise(probes.select(node_keys).distinct()))
+    coarse = in_nodes.selectExpr(*node_keys, *_TOTALS, "0L AS shelf", "_rung AS position")
+    fine = in_nodes.dropna(subset="_value").selectExpr(*node_keys, *_TOTALS, "_rung AS shelf", "_value AS position")
     so_far = Window.partitionBy(*shelf_keys).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    # The probes grow with the asks, so both joins with them are kept from being broadcast.
     running = (
-        shelved.unionByName(probes.selectExpr(*shelf_keys, "position", "true AS asked"), allowMissingColumns=True)
+        coarse.unionByName(_probed(fine.hint("merge"), probes.filter("shelf > 0"), shelf_keys))
+        .unionByName(probes.selectExpr(*shelf_keys, "position", "true AS asked"), allowMissingColumns=True)
         .groupBy(*shelf_keys, "position")
         .agg(F.max("asked").alias("asked"), *combined)
         .withColumns({name: combine(name).over(so_far) for name, combine in _TOTALS.items()})
         .filter("asked AND n IS NOT NULL")
     )
-    found = attach(shuffled_if_many(probes), running, [*shelf_keys, "position"], "inner")
+    found = attach(probes.hint("merge"), running, [*shelf_keys, "position"], "inner")
     return found.groupBy(ask_keys).agg(*combined)
