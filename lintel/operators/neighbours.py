@@ -53,6 +53,22 @@ class _Ruler:
         return self.squared("bedrooms", bedrooms) + self.squared("bathrooms", bathrooms)
 
 
+def _along_lines(stock: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """Add the number of ``homes`` on each home's line, and let every k-th home start a stretch up to ``next_area``.
+
+    Such a home has the areas ``around`` it, among which are the line's ``k`` nearest to any point of the stretch.
+    """
+    along = Window.partitionBy(*keys, *ROOMS).orderBy("area")
+    starts = (F.row_number().over(along) - 1) % k == 0
+    return stock.withColumns(
+        {
+            "homes": F.count("*").over(along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "next_area": F.when(starts, F.lead("area", k).over(along)),
+            "around": F.when(starts, F.collect_list("area").over(along.rowsBetween(1 - k, 2 * k - 1))),
+        }
+    )
+
+
 def _with_radius(
     asks: DataFrame, stock: DataFrame, lines: DataFrame, keys: Sequence[str], ruler: _Ruler, k: int
 ) -> DataFrame:
@@ -67,19 +83,9 @@ def _with_radius(
         kept = (line[name].alias(name) for name in (*ROOMS, "homes"))
         return F.struct(squared.alias("squared"), *kept, landing.alias("landing"))
 
-    along = Window.partitionBy(*keys, *ROOMS).orderBy("area")
-    stretches = (
-        stock.select(
-            *keys,
-            *MEASURES,
-            "homes",
-            F.lead("area").over(along).alias("next_area"),
-            F.collect_list("area").over(along.rowsBetween(1 - k, k)).alias("around"),
-        )
-        .filter("next_area IS DISTINCT FROM area")
-        .withColumn("bucket", F.explode(F.sequence(_bucket("area"), _bucket(F.coalesce("next_area", "area")))))
-        .drop("homes")
-    )
+    buckets = F.sequence(_bucket("area"), _bucket(F.coalesce("next_area", F.array_max("around"))))
+    starts = stock.filter("around IS NOT NULL")
+    stretches = starts.select(*keys, *MEASURES, "next_area", "around", F.explode(buckets).alias("bucket"))
     on_line = [*keys, *ROOMS, "bucket"]
     landed = (
         attach(asks, choices, keys)
@@ -144,7 +150,7 @@ def with_nearest(wanted: DataFrame, homes: DataFrame, keys: Sequence[str], k: in
     ruler = _Ruler(homes.agg(*(F.stddev_pop(name).alias(name) for name in MEASURES)).first().asDict())
     # Of any number of homes on one spot only the first k can be anyone's neighbours.
     firsts = top_per_group(homes, [*keys, *ROOMS, "area"], k, "id").drop("rank")
-    stock = materialise(firsts.withColumn("homes", F.count("*").over(Window.partitionBy(*keys, *ROOMS))))
+    stock = materialise(_along_lines(firsts, keys, k))
     extent = F.count("*").alias("homes"), F.min("area").alias("smallest"), F.max("area").alias("largest")
     lines = measured(stock.groupBy(*keys, *ROOMS).agg(*extent))
 

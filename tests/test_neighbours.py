@@ -5,7 +5,7 @@ import pytest
 from lintel.operators import neighbours
 from lintel.operators.frames import local_frame
 from lintel.operators.neighbours import with_nearest
-from lintel.plans.similar.comparables import comparables_of_listings
+from lintel.plans.similar.comparables import comparables_of_listings, comparables_of_requests
 from tests.support import assert_rows, shuffled_rows
 
 HOMES = "id int, key string, area int, bedrooms int, bathrooms int"
@@ -43,3 +43,25 @@ def test_repeated_and_unusable_listings(spark, copies):
     unusable = [(3, 30, None, "Villa", 100, 2, 1), (4, 0, "a", "Villa", 100, 2, 1), (5, 50, "a", "Villa", 100, None, 1)]
     found = comparables_of_listings(local_frame(spark, repeated + unusable, LISTINGS))
     assert_rows(found, [(n, rank, 3 - n, 2.0, 30 - 10 * n) for n in (1, 2) for rank in (1, 2)] * copies)
+
+
+def test_the_radius_is_read_off_one_stretch_per_k_homes(spark, as_if_large):
+    homes = local_frame(spark, [(n, "a", 100 + n, 2, 1) for n in range(30)], HOMES)
+    found = with_nearest(local_frame(spark, [(1, "a", 114, 2, 1)], HOMES), homes, ["key"], 5).select("nearest.id")
+    assert_rows(found, [([14, 13, 15, 12, 16],)])
+    assert shuffled_rows(found, "around") == [6]
+
+
+def test_requests_all_along_a_full_line_and_beside_it(spark):
+    areas = {n: 40 + n * n % 211 for n in range(303)} | dict.fromkeys(range(303, 311), 100)
+    listings = local_frame(spark, [(n, n + 1, "a", "Villa", area, 2, 1) for n, area in areas.items()], LISTINGS)
+    asked = [(n, "a", n / 2) for n in range(600)] + 2 * [(600, None, 90.0), (601, "b", 90.0)]
+    requests = local_frame(spark, asked, "request_id long, location string, area double").selectExpr(
+        "*", "'ok' AS status", "'Villa' AS property_type", "2D AS bedrooms", "1D AS bathrooms"
+    )
+
+    def answer(location: str | None, area: float) -> tuple:
+        ids = sorted(areas, key=lambda n: abs(areas[n] - area))[:5]
+        return (ids, sorted(ids)[2] + 1.0) if location == "a" else ([], None)
+
+    assert_rows(comparables_of_requests(requests, listings), [(n, *answer(*ask)) for n, *ask in asked])
